@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.detectors import outliers, rules, trends
+from claimsieve.detectors import outliers, replay, rules, trends
 from claimsieve.detectors.settings import STANDARD_SETTINGS, judge_saved_settings
+from claimsieve.functions.dates import CLAIMS_YEAR, quarter_ends
 from claimsieve.sources.tables import read_table
 
 
@@ -26,6 +27,11 @@ def cost_per_member_learned_peers(spark: SparkSession, data_dir: str) -> DataFra
     return flagged.select("outlier_rule", "provider_id", "peer_group", "score", "monetary")
 
 
+def cost_flags_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the cost detector would have flagged providers, on the bills up to each quarter."""
+    return replay.cost_flags_as_of(read_table(spark, data_dir, "claims"), quarter_ends(CLAIMS_YEAR))
+
+
 def fraction_expensive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers who earn an unusual share from expensive tiers, compared with their specialism."""
     claims = read_table(spark, data_dir, "claims")

@@ -23,6 +23,11 @@ def as_date(day: dt.date | str) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
+def quarter_ends(year: int) -> list[dt.date]:
+    """The last day of each quarter."""
+    return [dt.date(year, *end) for end in ((3, 31), (6, 30), (9, 30), (12, 31))]
+
+
 def is_holiday(day: str = "treatment_date", holidays: Holidays = HOLIDAYS) -> Column:
     """Whether the day is one of the holidays."""
     return F.col(day).isin([as_date(holiday) for holiday in holidays])

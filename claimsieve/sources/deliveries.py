@@ -6,13 +6,16 @@ lie, next to the layout of their header, so no file has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.csv_text import split_fields, typed, unquote
 from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import materialize
-from claimsieve.schemas import CLAIMS, CSV_HEADERS
+from claimsieve.options import require_choice
+from claimsieve.schemas import CLAIMS, CSV_HEADERS, ddl
+from claimsieve.sources.exports import FORMATS
 from claimsieve.sources.store import publish_all
 
 LINE_KEY = {"file_id": "bigint", "line_no": "int"}
@@ -24,6 +27,24 @@ REASONS = ("bad_header", "bad_shape", "bad_value")
 IS_HEADER = "line_no = 0"
 
 
+def read_delivery(spark: SparkSession, path: str, format: str = "csv") -> DataFrame:
+    """The numbered lines of a folder of CSV files, or of a Parquet table that holds such lines.
+
+    A CSV file's ``file_id`` is ``xxhash64`` of its path, and line breaks always end a record.
+    """
+    require_choice("format", format, FORMATS)
+    if format == "parquet":
+        return spark.read.schema(ddl(RAW_LINES)).parquet(path)
+    lines = spark.read.text(path).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place_in_block",
+        "value AS line_text",
+    )
+    numbered = rank_rows(lines, ["block", "place_in_block"], ["file_id"])
+    return numbered.selectExpr("file_id", "int(rank - 1) AS line_no", "line_text")
+
+
 def header_layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header names every claims column once: ``n_fields`` and ``positions``."""
     wanted = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
