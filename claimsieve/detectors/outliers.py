@@ -19,7 +19,7 @@ from claimsieve.functions import codes
 from claimsieve.functions.numbers import ratio, total
 from claimsieve.operators.dbscan import NOISE
 from claimsieve.operators.outliers import RULES, peer_outliers, with_excess_score
-from claimsieve.options import require_choice
+from claimsieve.options import require_choice, require_choices
 from claimsieve.patterns import clustering
 from claimsieve.patterns.peers import DECLARED_GROUPINGS, PEER_KEY, with_declared_groups
 
@@ -46,7 +46,7 @@ def cost_outliers(
     claims: Claims, groupings: Sequence[str] = DECLARED_GROUPINGS, rules: Sequence[str] = RULES
 ) -> DataFrame:
     """Providers whose cost per member is above the limit; that excess on all members is the money."""
-    _require_all("rule", rules, RULES)
+    require_choices("rule", rules, RULES)
     return peer_outliers(peer_costs(claims, groupings), "cost_per_member", PEER_KEY, rules).selectExpr(
         "peer_grouping",
         "outlier_rule",
@@ -67,8 +67,8 @@ def upcoding_outliers(
 
     By price, the money is the excess share of the expensive revenue; by number there is none.
     """
-    _require_all("mode", modes, EXPENSIVE_MODES)
-    _require_all("rule", rules, SHARE_AND_RATE_RULES)
+    require_choices("mode", modes, EXPENSIVE_MODES)
+    require_choices("rule", rules, SHARE_AND_RATE_RULES)
     tiered = Rollups.of(claims).by_code().withColumn("expensive", codes.is_expensive())
     expensive_paid = total(F.expr("if(expensive, revenue, NULL)"))
     share_and_stake = {
@@ -105,8 +105,8 @@ def free_rate_outliers(
 
     The money is what would have been saved had the mean rate been the limit.
     """
-    _require_all("mode", modes, FREE_RATE_MODES)
-    _require_all("rule", rules, SHARE_AND_RATE_RULES)
+    require_choices("mode", modes, FREE_RATE_MODES)
+    require_choices("rule", rules, SHARE_AND_RATE_RULES)
     judged_as = {"pooled": F.lit(POOLED_FAMILY), "per_family": codes.family()}
     per_mode = F.array(*(F.struct(F.lit(mode), judged_as[mode]) for mode in modes))
     free = Rollups.of(claims).by_code().where(codes.in_families(families))
@@ -190,8 +190,3 @@ def billing_pattern(
     placed = clustering.pattern_map(claims, k, eps, min_samples)
     flagged = placed.where(f"cluster_id = {NOISE} AND nearest_id IS NOT NULL")
     return as_hits(flagged, MODELS["billing"], weight, score="relative_distance", monetary="0")
-
-
-def _require_all(name: str, values: Sequence[str], allowed: Sequence[str]) -> None:
-    for value in values:
-        require_choice(name, value, allowed)

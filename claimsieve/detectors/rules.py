@@ -16,7 +16,7 @@ from claimsieve.functions.dates import HOLIDAYS, Holidays, is_off_day
 from claimsieve.functions.numbers import exceeds
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import materialize
-from claimsieve.options import require_choice, require_non_negative
+from claimsieve.options import require_choice, require_number
 from claimsieve.schemas import VISIT
 from claimsieve.session import concurrently
 
@@ -49,7 +49,7 @@ def periodic_often(
     weight: float = 1.0,
 ) -> DataFrame:
     """Flag providers who give a member a periodic treatment on more than ``max_number`` dates."""
-    require_non_negative("max_number", max_number, whole=True)
+    require_number("max_number", max_number, whole=True)
     counts = lines.periodic_counts(claims, max_number, family)
     loss = f"periodic_excess * {float(unit_loss)}"
     return violation_hits(counts, "periodic_excess", loss, MODELS["periodic_often"], weight)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimsieve.detectors import outliers, rules, trends
 from claimsieve.functions.numbers import finite
 from claimsieve.operators.outliers import RULES
-from claimsieve.options import require_choice, require_non_negative
+from claimsieve.options import require_choice, require_dates, require_number, require_texts
 from claimsieve.patterns.peers import DECLARED_GROUPINGS, GROUPINGS
 
 Settings = Mapping[str, Mapping[str, Any]]
@@ -65,6 +65,22 @@ STANDARD_SETTINGS: Settings = {
     "periodic_often": {"weight": 1, "max_number": 2},
 }
 
+# What the options of built-in detectors must be, where they are not chosen from a list.
+_CHECKS = {
+    "weight": require_number,
+    "max_number": partial(require_number, whole=True),
+    "sigmas": require_number,
+    "threshold": require_number,
+    "unit_loss": require_number,
+    "eps": partial(require_number, positive=True),
+    "k": partial(require_number, whole=True, positive=True),
+    "min_samples": partial(require_number, whole=True, positive=True),
+    "codes": partial(require_texts, count=2),
+    "families": require_texts,
+    "family": lambda name, value: require_texts(name, [value], count=1),
+    "holidays": require_dates,
+}
+
 # The column that holds each option in a table of saved profiles.
 SAVED_AS = {
     "weight": "weight",
@@ -109,11 +125,11 @@ def _validate_options(detector: Detector, options: Mapping[str, Any]) -> None:
     if missing:
         raise ValueError(f"missing {', '.join(missing)}")
     inspect.signature(detector.find).bind("claims", **options)
-    require_non_negative("weight", options["weight"])
-    for option, allowed in detector.choices.items():
-        require_choice(option, options[option], allowed)
-    for option in detector.counts:
-        require_non_negative(option, options[option], whole=True)
+    for option, value in options.items():
+        if option in detector.choices:
+            require_choice(option, value, detector.choices[option])
+        elif option == "weight" or detector in DETECTORS.values():
+            _CHECKS[option](option, value)
 
 
 def _fails(demands: list[Column]) -> Column:

@@ -47,7 +47,7 @@ def _cluster(mix: DataFrame, k: int) -> DataFrame:
     vectors = materialize(_sparse_vectors(mix))
     if vectors.isEmpty():
         return vectors.selectExpr("provider_id", "0 AS label")
-    runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="label") for seed in range(_STARTS)]
+    runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="label") for seed in range(_STARTS)]
     models = concurrently(mix.sparkSession, [partial(run.fit, vectors) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select("provider_id", "label")

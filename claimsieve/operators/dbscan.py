@@ -25,6 +25,7 @@ from claimsieve.operators.graph import connected_components
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import Staged, materialize, stage
+from claimsieve.options import require_number
 from claimsieve.session import concurrently, max_task_rows
 
 NOISE = -1
@@ -39,8 +40,8 @@ def dbscan(
     neighbouring cores form clusters, numbered from 0 by their smallest core key. A ``border`` point
     takes the lowest cluster among its neighbouring cores. The rest is ``noise``, with cluster -1.
     """
-    if not eps > 0 or min_samples < 1:
-        raise ValueError(f"Need eps > 0 and min_samples >= 1, not {eps} and {min_samples}")
+    require_number("eps", eps, positive=True)
+    require_number("min_samples", min_samples, whole=True, positive=True)
     grid = _Grid(len(axes), float(eps))
     located = materialize(
         points.selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import group_key
 from claimsieve.operators.staging import materialize, stage
+from claimsieve.options import require_number
 
 _WHOLE = "decimal(38,0)"
 
@@ -24,8 +25,7 @@ def histogram(
     holds its ``lower_edge`` but not its ``upper_edge``, except that the last one holds the maximum.
     If all numbers are equal, bin 1 holds them. Returns ``by``, ``bin_no``, the edges and ``n_rows``.
     """
-    if bins < 1:
-        raise ValueError(f"bins must be at least 1, not {bins}")
+    require_number("bins", bins, whole=True, positive=True)
     numbers = materialize(
         df.dropna(subset=[value]).select(group_key(by).alias("_group"), _fraction(df, value, per))
     )

@@ -12,6 +12,7 @@ from claimsieve.functions.numbers import exceeds
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.quantiles import group_percentiles, relative_to_median
 from claimsieve.operators.staging import Staged, stage
+from claimsieve.options import require_choices
 
 # The highest acceptable value under each outlier rule, from the percentiles of the peer group.
 UPPER_LIMITS = {
@@ -29,9 +30,7 @@ def peer_limits(
 
     ``n_values``, ``min_value``, ``median_value`` and ``max_value`` describe the group.
     """
-    unknown = sorted(set(rules) - set(RULES))
-    if unknown:
-        raise ValueError(f"Unknown outlier rules {unknown}; choose from {RULES}")
+    require_choices("rule", rules, RULES)
     per_rule = ", ".join(
         f"struct('{rule}' AS outlier_rule, {UPPER_LIMITS[rule]} AS upper_limit)" for rule in rules
     )

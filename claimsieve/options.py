@@ -1,4 +1,4 @@
-"""Checks of options, made before any Spark job starts."""
+"""Checks of options, made before any Spark job starts. Each raises ``ValueError``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import math
 from collections.abc import Sequence
 from numbers import Integral, Real
 
+from claimsieve.functions.dates import as_date
+
 
 def require_choice(name: str, value: object, allowed: Sequence[str]) -> None:
     """Refuse a value that is not one of the allowed ones."""
@@ -13,9 +15,31 @@ def require_choice(name: str, value: object, allowed: Sequence[str]) -> None:
         raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
 
 
-def require_non_negative(name: str, value: object, whole: bool = False) -> None:
-    """Refuse anything but a finite number of 0 or more."""
+def require_choices(name: str, values: Sequence[object], allowed: Sequence[str]) -> None:
+    """Refuse an empty list, and any value that is not one of the allowed ones."""
+    for value in values or [None]:
+        require_choice(name, value, allowed)
+
+
+def require_number(name: str, value: object, whole: bool = False, positive: bool = False) -> None:
+    """Refuse anything but a finite number that is not negative."""
     is_number = isinstance(value, Integral if whole else Real) and not isinstance(value, bool)
-    if not (is_number and 0 <= value < math.inf):
-        kind = "a whole number" if whole else "a finite number"
-        raise ValueError(f"{name} must be {kind} of 0 or more, not {value!r}")
+    if not is_number or not 0 <= value < math.inf or (positive and value == 0):
+        kind, bound = "whole" if whole else "finite", "above 0" if positive else "of 0 or more"
+        raise ValueError(f"{name} must be a {kind} number {bound}, not {value!r}")
+
+
+def require_texts(name: str, value: object, count: int | None = None) -> None:
+    """Refuse anything but a list of different texts: ``count`` of them, or at least one."""
+    is_list = isinstance(value, (list, tuple)) and all(isinstance(text, str) for text in value)
+    if not is_list or not value or not len(value) == len(set(value)) == (count or len(value)):
+        raise ValueError(f"{name} must be {count or 'some'} different texts, not {value!r}")
+
+
+def require_dates(name: str, value: object) -> None:
+    """Refuse anything but a list of dates or their ISO texts."""
+    try:
+        for day in value:
+            as_date(day)
+    except (TypeError, ValueError):
+        raise ValueError(f"{name} must be a list of dates, not {value!r}") from None

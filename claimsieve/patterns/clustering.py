@@ -14,7 +14,7 @@ from claimsieve.operators.clusters import cluster_profiles, nearest_cluster
 from claimsieve.operators.dbscan import NOISE, dbscan
 from claimsieve.operators.pca import axis_names, pca_project, standardize
 from claimsieve.operators.staging import materialize
-from claimsieve.options import require_choice
+from claimsieve.options import require_choices
 from claimsieve.session import concurrently
 
 # The standard clustering: three standardized components, radius 0.5 and five providers per core.
@@ -77,8 +77,7 @@ def radius_sweep(
 
     A fixed radius merges ever more as providers grow in number, so it needs retuning with the data.
     """
-    for space, _ in trials:
-        require_choice("space", space, tuple(SPACES))
+    require_choices("space", [space for space, _ in trials], tuple(SPACES))
     points = pattern_points(claims)
 
     def tally(space: str, eps: float) -> DataFrame:

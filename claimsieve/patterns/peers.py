@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from claimsieve.features.rollups import Claims, complete
-from claimsieve.options import require_choice
+from claimsieve.options import require_choices
 from claimsieve.patterns.clustering import learned_peers
 
 # The peer group of a line, under the groupings that can be read from the line itself.
@@ -21,8 +21,7 @@ PEER_KEY = ["peer_grouping", "peer_group"]
 
 def with_declared_groups(df: DataFrame, groupings: Sequence[str]) -> DataFrame:
     """Each row once per grouping under which it has a group, with ``peer_grouping`` and ``peer_group``."""
-    for grouping in groupings:
-        require_choice("grouping", grouping, DECLARED_GROUPINGS)
+    require_choices("grouping", groupings, DECLARED_GROUPINGS)
     groups = ", ".join(
         f"struct('{grouping}' AS peer_grouping, {_GROUP_OF_LINE[grouping]} AS peer_group)"
         for grouping in groupings

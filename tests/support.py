@@ -6,15 +6,18 @@ import math
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimsieve.schemas import CLAIMS, HITS, TABLES, ddl
 from claimsieve.session import build_session
+from claimsieve.sources import store
 
 MONDAY, SATURDAY = "2016-03-07", "2016-03-05"
 
@@ -47,6 +50,22 @@ def configured(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_before_commit(table_name):
+    """Make the block fail once the named table's files are written, but not yet marked complete."""
+    start_version = store.new_version
+
+    @contextmanager
+    def doomed(spark, path, number=None):
+        with start_version(spark, path, number) as folder:
+            yield folder
+            if Path(path).name.startswith(table_name):
+                raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(store, "new_version", doomed), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def day(text):
     return text and dt.date.fromisoformat(text)
 
