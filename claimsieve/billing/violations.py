@@ -2,52 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.features.rollups import complete
 from claimsieve.functions.numbers import total
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.quantiles import relative_to_median
-from claimsieve.operators.staging import stage
 from claimsieve.schemas import TOTAL, VISIT
 
-_BROKEN_VISITS = """size(filter(second_days, later -> exists(first_days, earlier ->
-    datediff(later, earlier) BETWEEN min_days AND max_days
-    AND (first_code <> second_code OR earlier <> later))))"""
-
 
 def code_rule_violations(claims: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule and provider, the visits that break it, their money, and a score with median 1.
 
     A visit breaks a rule if it has ``second_code``, and the same provider billed the same member
-    ``first_code`` from ``min_days`` to ``max_days`` earlier. Lines are reduced to sets of dates
-    before the shuffle, so even the busiest member takes no more room than the calendar.
+    ``first_code`` from ``min_days`` to ``max_days`` earlier. Visits are not paired: each first code
+    opens a ban, and one sweep through a member's days finds the second codes billed under a ban.
     """
-    terms = stage(rules)
-    roles = terms.frame.selectExpr(
-        "rule_id", "stack(2, first_code, true, second_code, false) AS (procedure_code, comes_first)"
-    )
-    histories = (
-        lookup_join(complete(claims, *VISIT), roles, "procedure_code")
-        .groupBy("member_id", "provider_id", "rule_id")
+    history = ["member_id", "provider_id", "rule_id"]
+    so_far = Window.partitionBy(*history).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    offenders = (
+        lookup_join(complete(claims, *VISIT), _code_roles(rules), "procedure_code")
+        .groupBy(*history, F.expr("unix_date(treatment_date) + ban_from AS day"))
         .agg(
-            F.expr("collect_set(if(comes_first, treatment_date, NULL)) AS first_days"),
-            F.expr("collect_set(if(comes_first, NULL, treatment_date)) AS second_days"),
+            F.expr("max(unix_date(treatment_date) + ban_until) AS banned_until"),
+            F.expr("any(ban_until IS NULL) AS has_second_code"),
         )
-        .where("size(first_days) > 0 AND size(second_days) > 0")
-    )
-    offenders = (
-        lookup_join(histories, terms, "rule_id")
-        .groupBy("rule_id", "provider_id", "unit_loss")
-        .agg(F.expr(f"sum({_BROKEN_VISITS}) AS n_visits"))
-        .where("n_visits > 0")
+        .withColumn("banned_until", F.max("banned_until").over(so_far))
+        .where("has_second_code AND day <= banned_until")
+        .groupBy("rule_id", "provider_id")
+        .agg(F.expr("count(*) AS n_visits"))
     )
-    return relative_to_median(offenders, "n_visits", "score", ["rule_id"]).selectExpr(
+    scored = relative_to_median(offenders, "n_visits", "score", ["rule_id"])
+    return lookup_join(scored, rules, "rule_id").selectExpr(
         "rule_id", "provider_id", "n_visits", "score", f"CAST(n_visits * unit_loss AS {TOTAL}) AS monetary"
     )
 
 
+def _code_roles(rules: DataFrame) -> DataFrame:
+    """Per rule, a row without a ban for its second code, and the bans that its first code opens.
+
+    Days count from the treatment. A code does not ban itself on its own day, which splits that ban.
+    """
+    roles = """stack(4,
+        second_code, 0L, NULL,
+        if(first_code <> second_code, first_code, NULL), bigint(min_days), bigint(max_days),
+        if(first_code = second_code, first_code, NULL), bigint(min_days), least(max_days, -1L),
+        if(first_code = second_code, first_code, NULL), greatest(min_days, 1L), bigint(max_days)
+    ) AS (procedure_code, ban_from, ban_until)"""
+    return rules.selectExpr("rule_id", roles).where("ban_until IS NULL OR ban_from <= ban_until")
+
+
 def repeated_billing(claims: DataFrame) -> DataFrame:
     """Providers who were paid more than once for the same procedure and amount within a visit."""
     return (

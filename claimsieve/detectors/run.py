@@ -29,7 +29,7 @@ def run_detector(claims: Claims, name: str, options: Mapping[str, Any]) -> DataF
 
 
 def run_detectors(
-    claims: DataFrame,
+    claims: Claims,
     settings: Settings = STANDARD_SETTINGS,
     custom: CustomDetectors | None = None,
     year: int | None = None,
@@ -41,9 +41,11 @@ def run_detectors(
     columns. Settings and custom results are checked before any built-in detector starts.
     """
     validate_settings(settings, custom)
-    lines = claims if year is None else claims.where(in_year(year))
+    rollups = claims if isinstance(claims, Rollups) else Rollups(claims)
+    if year is not None:
+        rollups = Rollups(rollups.lines.where(in_year(year)))
+    lines = rollups.lines
     own = [checked_hits(custom[name](lines, **settings[name]), name) for name in settings if name not in DETECTORS]
-    rollups = Rollups(lines)
 
     def finish(name: str) -> DataFrame:
         return materialize(run_detector(rollups, name, settings[name]))

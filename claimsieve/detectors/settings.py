@@ -91,6 +91,11 @@ SAVED_AS = {
 }
 
 
+def standard_settings(*detectors: str) -> Settings:
+    """The standard settings of just these detectors."""
+    return {name: STANDARD_SETTINGS[name] for name in detectors}
+
+
 def validate_settings(settings: Settings, custom: CustomDetectors | None = None) -> None:
     """Raise ``ValueError`` for an unknown detector and for unknown, missing or impossible options."""
     taken = sorted(DETECTORS.keys() & (custom or {}).keys())

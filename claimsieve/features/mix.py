@@ -44,5 +44,5 @@ def revenue_mix_wide(claims: Claims, codes: Sequence[str] = STANDARD_CODES) -> D
 
 
 def _code_revenue(claims: Claims) -> DataFrame:
-    by_code = Rollups.of(claims).by_code()
+    by_code = Rollups.of(claims).by_code().repartition("provider_id")
     return by_code.groupBy("provider_id", "procedure_code").agg(total("revenue").alias("revenue"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.features.lines import pair_counts, periodic_counts
@@ -40,17 +40,17 @@ def main_specialisms(claims: Claims) -> DataFrame:
 
 def provider_scorecard(claims: Claims) -> DataFrame:
     """The raw measures behind the rule and peer detectors, for every provider."""
-    paid, off_day = F.col("paid_amt"), is_off_day()
-    free = F.when(codes.in_families(codes.FREE_RATE_FAMILIES), paid)
-    expensive = codes.is_expensive()
     from_lines = (
         complete(claims, "provider_id")
+        .groupBy("provider_id", "procedure_code", is_off_day().alias("off_day"))
+        .agg(F.expr("count(*) AS n"), F.expr("count(paid_amt) AS n_paid"), total("paid_amt").alias("paid"))
+        .withColumns({"expensive": codes.is_expensive(), "free": codes.in_families(codes.FREE_RATE_FAMILIES)})
         .groupBy("provider_id")
         .agg(
-            F.expr("count(*) AS n_lines"),
-            ratio(F.count(F.when(off_day, paid)), F.count(F.when(off_day.isNotNull(), paid))).alias("off_day_share"),
-            ratio(total(F.when(expensive, paid)), total(F.when(expensive.isNotNull(), paid))).alias("expensive_share"),
-            ratio(total(free), F.count(free)).alias("free_rate"),
+            F.expr("sum(n) AS n_lines"),
+            ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")).alias("off_day_share"),
+            ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")).alias("expensive_share"),
+            ratio(_sum("paid", "free"), _sum("n_paid", "free")).alias("free_rate"),
         )
     )
     parts = [from_lines, member_costs(claims), pair_counts(claims), periodic_counts(claims)]
@@ -66,6 +66,10 @@ def provider_scorecard(claims: Claims) -> DataFrame:
     )
 
 
+def _sum(column: str, condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, {column}, 0))")
+
+
 def _declarations(claims: Claims) -> DataFrame:
     keys = ["provider_id", "prov_specialism"]
     return complete(claims, *keys).groupBy(*keys).agg(F.expr("count(*) AS n_lines"))

@@ -42,20 +42,35 @@ class Rollups:
             return self._results[key]
 
     def by_code(self) -> DataFrame:
-        """Partial sums ``n_lines`` and ``revenue`` of paid lines, by provider, specialism and code.
-
-        A key can have several rows: for a single use, grouping is left to the user of the sums.
-        """
-        keys = ["provider_id", "prov_specialism", "procedure_code"]
+        """``n_lines`` and ``revenue`` per provider, specialism (even if null) and procedure code."""
         paid = complete(self.lines, "provider_id", "procedure_code", "paid_amt")
-        if not self._shared:
-            return paid.selectExpr(*keys, "1L AS n_lines", "paid_amt AS revenue")
-        return self.once("code", lambda: materialize(paid.groupBy(*keys).agg(*_volume())))
+        codes = paid.groupBy("provider_id", "prov_specialism", "procedure_code").agg(*_volume())
+        return self._keep("code", codes)
 
     def by_month(self, holidays: Holidays = HOLIDAYS) -> DataFrame:
         """``provider_months`` by ``month_no``, 1 to 12, with all years together."""
         months = provider_months(self.lines, F.month("treatment_date").alias("month_no"), holidays)
-        return self.once(("month", *holidays), lambda: materialize(months)) if self._shared else months
+        return self._keep(("month", *holidays), months)
+
+    def _keep(self, key: Hashable, aggregate: DataFrame) -> DataFrame:
+        # For a single use it stays lazy, so that the user's filters and columns reach the scan.
+        return self.once(key, lambda: materialize(aggregate)) if self._shared else aggregate
+
+
+class StoredMonths(Rollups):
+    """A stored table of ``provider_months`` by ``month_start``, standing in for the claims.
+
+    The off-day, growth and seasonality detectors run on it without reading a single line. Its off
+    days are those that the table was kept with.
+    """
+
+    def __init__(self, months: DataFrame):
+        super().__init__(months, shared=False)
+
+    def by_month(self, holidays: Holidays = HOLIDAYS) -> DataFrame:
+        sums = ("n_lines", "revenue", "off_day_lines", "off_day_paid")
+        months = self.lines.groupBy("provider_id", F.month("month_start").alias("month_no"))
+        return months.agg(*(F.sum(name).alias(name) for name in sums))
 
 
 Claims = DataFrame | Rollups

@@ -1 +1,9 @@
 """Distributed operators that Spark lacks. They know nothing about claims."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# All Python that runs inside tasks is in this package. It travels with the tasks, so that
+# executors need NumPy and Arrow but no installation of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

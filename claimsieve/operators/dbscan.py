@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimsieve.operators.graph import connected_components
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import Staged, materialize, stage
+from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
 from claimsieve.options import require_number
 from claimsieve.session import concurrently, max_task_rows
 
@@ -32,7 +32,11 @@ NOISE = -1
 
 
 def dbscan(
-    points: DataFrame, key: str, axes: Sequence[str], eps: float = 0.5, min_samples: int = 5
+    points: DataFrame | Staged,
+    key: str,
+    axes: Sequence[str],
+    eps: float = 0.5,
+    min_samples: int = 5,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``point_kind`` to points that have a distinct integer ``key``.
 
@@ -43,12 +47,10 @@ def dbscan(
     require_number("eps", eps, positive=True)
     require_number("min_samples", min_samples, whole=True, positive=True)
     grid = _Grid(len(axes), float(eps))
-    located = materialize(
-        points.selectExpr(
-            "struct(*) AS point",
-            f"bigint({key}) AS id",
-            f"CAST(array({', '.join(axes)}) AS array<double>) AS x",
-        )
+    located = stage(points).frame.selectExpr(
+        "struct(*) AS point",
+        f"bigint({key}) AS id",
+        f"CAST(array({', '.join(axes)}) AS array<double>) AS x",
     ).withColumn("cell", grid.cell())
     dense = stage(grid.summarize(located).where(f"box.n >= {min_samples}"))
     placed = lookup_join(located, dense.select("cell", "box.first_id"), "cell", "left").selectExpr(
@@ -56,15 +58,10 @@ def dbscan(
     )
 
     contacts, cell_pairs = concurrently(
-        points.sparkSession,
+        placed.sparkSession,
         [lambda: _contacts(placed, grid, min_samples), lambda: _close_cells(dense, grid)],
     )
-    components = _core_components(placed, contacts, cell_pairs, grid)
-    return lookup_join(placed, _label_units(components, contacts), "unit", "left").selectExpr(
-        "point.*",
-        f"coalesce(cluster_id, {NOISE}) AS cluster_id",
-        "coalesce(point_kind, 'noise') AS point_kind",
-    )
+    return _label(placed, _core_components(placed, contacts, cell_pairs, grid), contacts)
 
 
 @dataclass(frozen=True)
@@ -79,6 +76,16 @@ class _Grid:
         # Slightly under the largest possible side, so that rounding cannot part a cell's points.
         return self.eps / math.sqrt(self.dimensions) * (1 - 1e-6)
 
+    @property
+    def steps(self) -> list[tuple[int, ...]]:
+        """The offsets from a cell to those that can hold a neighbour of one of its points."""
+        reach = math.ceil(self.eps / self.side)
+        return [
+            step
+            for step in itertools.product(range(-reach, reach + 1), repeat=self.dimensions)
+            if math.hypot(*(max(abs(cells) - 1, 0) for cells in step)) * self.side <= self.eps
+        ]
+
     def _each_axis(self, template: str, separator: str = ", ") -> str:
         return separator.join(template.replace("#", str(axis)) for axis in range(self.dimensions))
 
@@ -89,15 +96,9 @@ class _Grid:
         return F.expr(f"array({self._each_axis('shiftright(cell[#], 1)')})")
 
     def spread_to_nearby_cells(self, df: DataFrame) -> DataFrame:
-        """Copy each row to every cell that can hold a neighbour of a point in its own cell."""
-        reach = math.ceil(self.eps / self.side)
-        steps = ", ".join(
-            f"array({', '.join(map(str, step))})"
-            for step in itertools.product(range(-reach, reach + 1), repeat=self.dimensions)
-            if math.hypot(*(max(abs(cells) - 1, 0) for cells in step)) * self.side <= self.eps
-        )
-        stepped = df.selectExpr("*", f"explode(array({steps})) AS step")
-        return stepped.withColumn("cell", F.expr(f"array({self._each_axis('cell[#] + step[#]')})")).drop("step")
+        steps = ", ".join(f"array({', '.join(map(str, step))})" for step in self.steps)
+        nearby = F.expr(f"array({self._each_axis('cell[#] + step[#]')})")
+        return df.selectExpr("*", f"explode(array({steps})) AS step").withColumn("cell", nearby).drop("step")
 
     def summarize(self, points: DataFrame) -> DataFrame:
         return points.groupBy("cell").agg(
@@ -124,9 +125,10 @@ class _Grid:
 
 def _contacts(placed: DataFrame, grid: _Grid, min_samples: int) -> Staged:
     """For each point ``src`` of a sparse cell, the units that hold its neighbours."""
-    probes = placed.where("NOT dense").selectExpr("id AS src", "x AS src_x", "cell")
+    sparse = stage(placed.where("NOT dense").selectExpr("id AS src", "x AS src_x", "cell"))
+    probes = sparse.derive(grid.spread_to_nearby_cells(sparse.frame), per_row=len(grid.steps))
     return stage(
-        lookup_join(placed, grid.spread_to_nearby_cells(probes), "cell")
+        lookup_join(placed, probes, "cell")
         .where(grid.points_close("x", "src_x"))
         .groupBy("src", "unit", "dense")
         .count()
@@ -160,8 +162,8 @@ def _core_components(placed: DataFrame, contacts: Staged, cell_pairs: Staged, gr
     from_cores = contacts.where("src_is_core").select("src", "unit AS dst", "dense")
     sparse_cores = from_cores.where("src = dst").select("dst", "true AS dst_is_core")
     links = lookup_join(from_cores.frame, sparse_cores, "dst", "left").where("dense OR dst_is_core")
-    links = links.select("src", "dst").union(cell_pairs.frame.where("linked").select("src", "dst"))
-    components = connected_components(links)
+    links = contacts.derive(links.select("src", "dst"))
+    components = connected_components(links.union(cell_pairs.where("linked").select("src", "dst")))
 
     doubtful = cell_pairs.frame
     for end in ("src", "dst"):
@@ -172,7 +174,7 @@ def _core_components(placed: DataFrame, contacts: Staged, cell_pairs: Staged, gr
     bridges = stage(_touching_cells(placed, doubtful, grid))
     if not bridges.rows:
         return components
-    return connected_components(components.frame.toDF("src", "dst").union(bridges.frame))
+    return connected_components(bridges.union(components))
 
 
 def _touching_cells(placed: DataFrame, pairs: Staged, grid: _Grid) -> DataFrame:
@@ -192,11 +194,12 @@ def _touching_cells(placed: DataFrame, pairs: Staged, grid: _Grid) -> DataFrame:
         if large.isEmpty():
             return reduce(DataFrame.union, found).distinct()
         wanted = large.selectExpr("explode(array(src_cell, dst_cell)) AS cell").distinct()
-        points = materialize(lookup_join(points, wanted, "cell").withColumn("cell", grid.cell(halvings)))
+        points = lookup_join(points, wanted, "cell", "left_semi")
+        points = materialize(points.withColumn("cell", grid.cell(halvings)))
         part_pairs = _pairs_of_parts(large, points, grid)
         settled = part_pairs.where("linked").select("src", "dst").distinct()
         found.append(settled)
-        pairs = stage(lookup_join(part_pairs, settled, ["src", "dst"], "left_anti"))
+        pairs = stage_as_table(lookup_join(part_pairs, settled, ["src", "dst"], "left_anti"))
 
 
 def _pairs_of_parts(pairs: DataFrame, points_by_part: DataFrame, grid: _Grid) -> DataFrame:
@@ -211,17 +214,17 @@ def _pairs_of_parts(pairs: DataFrame, points_by_part: DataFrame, grid: _Grid) ->
     )
 
 
-def _label_units(components: Staged, contacts: Staged) -> DataFrame:
-    """The ``cluster_id`` and ``point_kind`` of every unit that is not noise."""
-    roots = components.where("node = component").select("component")
-    cores = stage(
-        lookup_join(components.frame, rank_rows(roots, ["component"]), "component").selectExpr(
-            "node AS unit", "int(rank - 1) AS cluster_id", "'core' AS point_kind"
-        )
+def _label(placed: DataFrame, components: Staged, contacts: Staged) -> DataFrame:
+    """Give cores their own component and other points the lowest that they touch, then number those."""
+    cores = components.select("node AS unit", "component")
+    touched = lookup_join(contacts.frame.where("NOT src_is_core"), cores, "unit")
+    borders = contacts.derive(touched.groupBy("src").min("component").toDF("unit", "touched"))
+    numbers = components.derive(rank_rows(cores.where("unit = component").select("component"), ["component"]))
+    labelled = lookup_join(lookup_join(placed, cores, "unit", "left"), borders, "unit", "left").selectExpr(
+        "point",
+        "coalesce(component, touched) AS component",
+        "nvl2(component, 'core', nvl2(touched, 'border', 'noise')) AS point_kind",
     )
-    borders = (
-        lookup_join(contacts.frame.where("NOT src_is_core"), cores, "unit")
-        .groupBy(F.col("src").alias("unit"))
-        .agg(F.expr("min(cluster_id) AS cluster_id"), F.expr("'border' AS point_kind"))
+    return lookup_join(labelled, numbers, "component", "left").selectExpr(
+        "point.*", f"coalesce(int(rank - 1), {NOISE}) AS cluster_id", "point_kind"
     )
-    return cores.frame.unionByName(borders)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -12,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, materialize, stage
+from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
 from claimsieve.session import max_task_rows
 
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
     merges = []
     while not graph.fits_task:
         merged = stage(_lowest_hash_neighbours(graph.frame, seed=len(merges)))
-        graph = stage(_contract(graph.frame, merged))
+        graph = stage_as_table(_contract(graph.frame, merged))
         merges.append(merged.frame)
 
     labels = graph.frame.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
@@ -98,7 +98,7 @@ def _expand_frontiers(arcs: DataFrame, starts: Staged) -> list[DataFrame]:
     frontier, levels = starts.select("node", "node AS source"), []
     while frontier.rows:
         arcs = materialize(lookup_join(arcs, frontier.select("node AS dst"), "dst", "left_anti"))
-        frontier = stage(
+        frontier = stage_as_table(
             lookup_join(arcs, frontier.select("node AS src", "source"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.expr("min(source) AS source"))
@@ -107,7 +107,7 @@ def _expand_frontiers(arcs: DataFrame, starts: Staged) -> list[DataFrame]:
     return levels
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _union_find(batches: Batches) -> Batches:
     edges = [np.column_stack([batch["src"], batch["dst"]]) for batch in batches]
     if not edges:
         return
@@ -120,7 +120,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
-def _breadth_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _breadth_first(batches: Batches) -> Batches:
     neighbours, best = defaultdict(list), {}
     for batch in batches:
         for arc in batch.to_pylist():

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import group_key
-from claimsieve.operators.staging import materialize, stage
+from claimsieve.operators.staging import stage
 from claimsieve.options import require_number
 
 _WHOLE = "decimal(38,0)"
@@ -26,12 +26,12 @@ def histogram(
     If all numbers are equal, bin 1 holds them. Returns ``by``, ``bin_no``, the edges and ``n_rows``.
     """
     require_number("bins", bins, whole=True, positive=True)
-    numbers = materialize(
+    numbers = stage(
         df.dropna(subset=[value]).select(group_key(by).alias("_group"), _fraction(df, value, per))
     )
-    ranges = stage(numbers.groupBy("_group").agg(F.expr("min(x) AS low"), F.expr("max(x) AS high")))
+    ranges = numbers.derive(numbers.frame.groupBy("_group").agg(F.expr("min(x) AS low"), F.expr("max(x) AS high")))
     counts = (
-        lookup_join(numbers, ranges, "_group")
+        lookup_join(numbers.frame, ranges, "_group")
         .groupBy("_group", _bin_no(bins).alias("bin_no"))
         .agg(F.expr("count(*) AS n_rows"))
     )

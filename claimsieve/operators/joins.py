@@ -43,8 +43,8 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_value(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the one column that ``per_group`` has beside ``by``, which may be empty."""
+def with_group_value(rows: Staged, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the one column that an aggregate of the rows has beside ``by`` (maybe empty)."""
     if by:
-        return lookup_join(rows, per_group, by)
-    return rows.withColumn(per_group.columns[0], per_group.scalar())
+        return lookup_join(rows.frame, rows.derive(per_group), by)
+    return rows.frame.withColumn(per_group.columns[0], per_group.scalar())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.arrays import to_column, to_matrix
+from claimsieve.operators.arrays import Batches, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage
 from claimsieve.session import max_task_rows
@@ -130,7 +130,7 @@ def _route(points: DataFrame, tiles: _Region) -> DataFrame:
     """Send each point to its own tile or, if it has a ``reach``, to the other tiles within that."""
     visiting = "reach" in points.columns
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         for batch in batches:
             x = to_matrix(batch["x"])
             if visiting:

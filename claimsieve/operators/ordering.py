@@ -30,7 +30,8 @@ def running_total(
     """Add the sum of ``weight`` up to and including each row. ``order`` must leave no ties."""
     frame = df.frame if isinstance(df, Staged) else df
     marks = {"_group": group_key(by), "_slice": F.spark_partition_id()}
-    if isinstance(df, Staged) and df.fits_task:
+    single_slice = isinstance(df, Staged) and df.fits_task
+    if single_slice:
         sliced = frame.coalesce(1).withColumns(marks)
     else:
         sliced = materialize(frame.repartitionByRange(*by, *order).withColumns(marks))
@@ -39,7 +40,7 @@ def running_total(
     running = sliced.withColumn(
         name, F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     )
-    if sliced.rdd.getNumPartitions() > 1:
+    if not single_slice and sliced.rdd.getNumPartitions() > 1:
         earlier = Window.partitionBy("_group").orderBy("_slice")
         carried = (
             sliced.groupBy("_group", "_slice")

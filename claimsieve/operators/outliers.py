@@ -54,7 +54,8 @@ def compare_with_peers(
     other rows both are null. Rows whose group is null have no peers and are left out.
     """
     rows = stage(df)
-    compared = lookup_join(rows.frame, peer_limits(rows, value, by, rules), by)
+    limits = rows.derive(peer_limits(rows, value, by, rules), per_row=len(rules))
+    compared = lookup_join(rows.frame, limits, by)
     excess = F.when(_above_limit(rows.frame, value), F.expr(f"{value} - upper_limit"))
     spread_score = F.expr("try_divide(double(excess), double(abs(upper_limit - median_value)))")
     return compared.withColumn("excess", excess).withColumn("spread_score", spread_score)

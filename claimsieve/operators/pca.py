@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import ROUNDING_NOISE
-from claimsieve.operators.arrays import to_matrix
+from claimsieve.operators.arrays import Batches, to_matrix
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import materialize
+from claimsieve.operators.staging import Staged, materialize, stage_and_observe, stage_as_table
 
 MAX_DENSE_WIDTH = 512
 
@@ -31,7 +31,7 @@ _CONVERGED = 1e-10
 _NO_VARIANCE = 1e-12
 _TIE_DIGITS = 10
 
-MatrixOf = Callable[[pa.RecordBatch], np.ndarray]
+MatrixReader = Callable[[Batches], Iterator[np.ndarray]]
 
 
 def axis_names(k: int, prefix: str = "pc") -> list[str]:
@@ -53,40 +53,39 @@ def pca_project(
     the key and ``pc1`` to ``pc<k>``. A component's largest loading is positive (on ties, that of
     the first feature), and a component that does not exist or has no variance gives 0.
     """
-    cells = materialize(features.selectExpr(f"bigint({key}) AS id", f"{feature} AS feature", f"double({value}) AS value"))
-    names = sorted(row.feature for row in cells.select("feature").distinct().take(max_dense_width + 1))
-    if len(names) <= max_dense_width:
-        projected = _project_narrow(cells, names, k)
+    cells = materialize(
+        features.repartition(key)
+        .sortWithinPartitions(key)
+        .selectExpr(f"bigint({key}) AS id", f"{feature} AS feature", f"double({value}) AS value")
+    )
+    some_names = cells.select("feature").distinct().take(max_dense_width + 1)
+    if len(some_names) <= max_dense_width:
+        projected = _project_narrow(cells, sorted(row.feature for row in some_names), k)
     else:
         projected = _project_wide(cells, k)
     return projected.withColumnRenamed("id", key)
 
 
-def standardize(points: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def standardize(points: DataFrame, columns: Mapping[str, str]) -> Staged:
     """Add each column, under its mapped name, at mean 0 and population deviation 1.
 
     A constant column gives 0 throughout.
     """
-    moments = points.agg(*(F.expr(f"array(avg({name}), stddev_pop({name}))") for name in columns))
+    wanted = [f"{moment}(double({name}))" for name in columns for moment in ("avg", "stddev_pop")]
+    staged, moments = stage_and_observe(points, wanted)
     scaled = {}
-    for (name, scaled_name), (mean, spread) in zip(columns.items(), moments.first()):
+    for name, mean, spread in zip(columns, moments[::2], moments[1::2]):
         varies = spread and spread > abs(mean) * ROUNDING_NOISE
-        scaled[scaled_name] = (F.col(name) - mean) / spread if varies else F.lit(0.0)
-    return points.withColumns(scaled)
+        scaled[columns[name]] = F.expr(f"({name} - {mean!r}D) / {spread!r}D" if varies else "0D")
+    return staged.derive(staged.frame.withColumns(scaled))
 
 
 def _project_narrow(cells: DataFrame, names: Sequence[str], k: int) -> DataFrame:
-    rows = materialize(cells.groupBy("id").agg(F.expr("collect_list(struct(feature, value)) AS cells")))
-
-    def dense(batch: pa.RecordBatch) -> np.ndarray:
-        entries = batch["cells"].flatten()
-        columns = pc.index_in(entries.field("feature"), pa.array(names))
-        matrix = np.zeros((len(batch), len(names)))
-        matrix[pc.list_parent_indices(batch["cells"]), columns] = entries.field("value")
-        return matrix
+    def with_ones(batches: Batches) -> Iterator[np.ndarray]:
+        return (np.insert(matrix, 0, 1, axis=1) for _, matrix in _dense_rows(batches, names))
 
     # With a column of ones in front, the factor's first row holds the means and the rest is centred.
-    factor = _triangular_factor(rows, lambda batch: np.insert(dense(batch), 0, 1, axis=1), len(names) + 1)
+    factor = _triangular_factor(cells, with_ones, len(names) + 1)
     mean = factor[0, 1:] / factor[0, 0]
     _, spreads, directions = np.linalg.svd(factor[1:, 1:])
     loadings = np.zeros((k, len(names)))
@@ -95,14 +94,27 @@ def _project_narrow(cells: DataFrame, names: Sequence[str], k: int) -> DataFrame
             largest = np.abs(direction).round(_TIE_DIGITS).argmax()
             loadings[axis] = direction * np.sign(direction[largest])
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            centred = dense(batch) - mean
+    def project(batches: Batches) -> Batches:
+        for ids, matrix in _dense_rows(batches, names):
             # Unlike a matrix product, row sums give equal rows exactly equal coordinates.
-            coordinates = [(centred * loading).sum(axis=1) for loading in loadings]
-            yield pa.record_batch([batch["id"], *coordinates], ["id", *axis_names(k)])
+            coordinates = [((matrix - mean) * loading).sum(axis=1) for loading in loadings]
+            yield pa.record_batch([ids, *coordinates], ["id", *axis_names(k)])
+
+    axes = ", ".join(f"{name} double" for name in axis_names(k))
+    return cells.mapInArrow(project, f"id bigint, {axes}")
+
 
-    return rows.mapInArrow(project, ", ".join(["id bigint", *(f"{name} double" for name in axis_names(k))]))
+def _dense_rows(batches: Batches, names: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells sorted by id, as ids and matrix rows. A batch's last row may go on in the next batch."""
+    open_id, open_row = np.zeros(0, np.int64), np.zeros((0, len(names)))
+    for batch in batches:
+        ids = np.union1d(open_id, batch["id"])
+        matrix = np.zeros((len(ids), len(names)))
+        matrix[: len(open_id)] = open_row
+        matrix[ids.searchsorted(batch["id"]), pc.index_in(batch["feature"], pa.array(names))] = batch["value"]
+        yield ids[:-1], matrix[:-1]
+        open_id, open_row = ids[-1:], matrix[-1:]
+    yield open_id, open_row
 
 
 def _project_wide(cells: DataFrame, k: int) -> DataFrame:
@@ -126,11 +138,9 @@ def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
 
     for iteration in range(_MAX_ITERATIONS):
         image = _weighted_sums(cells, _centred_scores(cells, basis, width), "id", "feature", width)
-        paired = materialize(basis.join(image.withColumnRenamed("v", "image"), "feature"))
+        paired = stage_as_table(basis.join(image.toDF("feature", "image"), "feature")).frame
         # The factor is a small stand-in for both tall matrices: it has the same inner products.
-        factor = _triangular_factor(
-            paired.selectExpr("concat(v, image) AS v"), lambda batch: to_matrix(batch["v"]), 2 * width
-        )
+        factor = _triangular_factor(paired.select(F.concat("v", "image")), _array_rows, 2 * width)
         before, after = np.hsplit(factor, 2)
         if iteration:
             variances, turn = np.linalg.eigh(before.T @ after)
@@ -166,7 +176,11 @@ def _vector(elements: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(elements)})").alias("v")
 
 
-def _triangular_factor(rows: DataFrame, matrix_of: MatrixOf, width: int) -> np.ndarray:
+def _array_rows(batches: Batches) -> Iterator[np.ndarray]:
+    return (to_matrix(batch.column(0)) for batch in batches)
+
+
+def _triangular_factor(rows: DataFrame, read: MatrixReader, width: int) -> np.ndarray:
     """The R of a QR decomposition of all rows: each task factors its own, and a tree merges them."""
 
     def combine(blocks: Iterable[np.ndarray]) -> np.ndarray:
@@ -175,14 +189,11 @@ def _triangular_factor(rows: DataFrame, matrix_of: MatrixOf, width: int) -> np.n
             factor = np.linalg.qr(np.vstack([factor, np.reshape(block, (-1, width))]), mode="r")
         return factor
 
-    def per_task(df: DataFrame, read: MatrixOf) -> DataFrame:
-        def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"factor": [combine(map(read, batches)).ravel()]})
-
-        return df.mapInArrow(factorize, "factor array<double>")
+    def factorize(batches: Batches) -> Batches:
+        yield pa.record_batch({"factor": [combine(read(batches)).ravel()]})
 
-    factors, count = per_task(rows, matrix_of), rows.rdd.getNumPartitions()
-    while count > _FACTORS_PER_MERGE:
-        count = math.ceil(count / _FACTORS_PER_MERGE)
-        factors = per_task(factors.repartition(count), lambda batch: to_matrix(batch["factor"]))
-    return combine(row.factor for row in factors.collect())
+    factors, n_factors = rows.mapInArrow(factorize, "factor array<double>"), rows.rdd.getNumPartitions()
+    if n_factors <= _FACTORS_PER_MERGE:
+        return combine(row.factor for row in factors.collect())
+    fewer = materialize(factors.repartition(math.ceil(n_factors / _FACTORS_PER_MERGE)))
+    return _triangular_factor(fewer, _array_rows, width)

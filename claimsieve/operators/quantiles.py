@@ -50,7 +50,7 @@ def relative_to_median(
     """Add ``value`` divided by its median within the group, so that a typical row gets 1."""
     rows = stage(df)
     medians = group_percentiles(rows, value, by, [50]).selectExpr(*by, "double(p50) AS _median")
-    joined = with_group_value(rows.frame, medians, by)
+    joined = with_group_value(rows, medians, by)
     return joined.withColumn(name, F.expr(f"try_divide(double({value}), _median)")).drop("_median")
 
 

@@ -7,22 +7,24 @@ single task and a distributed route from a measurement instead of an estimate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsieve.session import max_broadcast_bytes, max_task_rows, shared_folder
+from claimsieve.session import fresh_folder, max_broadcast_bytes, max_task_rows, shared_folder
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _WORD = 8
-_METRICS = "staged_size"
+_DERIVED_VALUE_BYTES = 48
+_METRICS = "staged"
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed DataFrame with upper bounds on its number of rows and bytes."""
+    """A DataFrame that is cheap to read again, with upper bounds on its rows and bytes."""
 
     frame: DataFrame
     rows: int
@@ -44,6 +46,19 @@ class Staged:
         """Filter rows; the bounds stay valid."""
         return replace(self, frame=self.frame.where(condition))
 
+    def union(self, other: Staged) -> Staged:
+        """The rows of both, by position; the bounds add up."""
+        return Staged(self.frame.union(other.frame), self.rows + other.rows, self.size + other.size)
+
+    def derive(self, result: DataFrame, per_row: int = 1) -> Staged:
+        """Stage a result with at most ``per_row`` rows for each row here, and only short new values.
+
+        If that already proves it small, it stays lazy and costs no job.
+        """
+        new_bytes = self.rows * len(result.columns) * _DERIVED_VALUE_BYTES
+        bounded = Staged(result, self.rows * per_row, (self.size + new_bytes) * per_row)
+        return bounded if bounded.fits_task and bounded.fits_broadcast else stage(result)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the DataFrame once and cut its lineage."""
@@ -53,15 +68,35 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame | Staged) -> Staged:
     """Materialize and measure the DataFrame, unless that has been done."""
-    if isinstance(df, Staged):
-        return df
-    row_size = " + ".join(_size_sql(field) for field in df.schema)
-    observed = df.observe(_METRICS, F.expr("count(*)"), F.expr(f"coalesce(sum({row_size}), 0)"))
+    return df if isinstance(df, Staged) else stage_and_observe(df, [])[0]
+
+
+def stage_and_observe(df: DataFrame, aggregates: Sequence[str]) -> tuple[Staged, list]:
+    """Stage the DataFrame, and get numeric SQL aggregates over it from the same job."""
+    wanted = [*_rows_and_bytes(df), *aggregates]
+    observed = df.observe(_METRICS, *map(F.expr, wanted))
     frame = materialize(observed)
     # An Observation object would wait for a listener event that a busy cluster may drop, and in
     # Spark 4.1 it leaves the session unserializable, which breaks MLlib models fitted afterwards.
-    measured = observed._jdf.queryExecution().observedMetrics().apply(_METRICS)
-    return Staged(frame, measured.getLong(0), measured.getLong(1))
+    metrics = observed._jdf.queryExecution().observedMetrics().apply(_METRICS)
+    rows, size, *values = (metrics.get(i) for i in range(len(wanted)))
+    return Staged(frame, rows, size), values
+
+
+def stage_as_table(df: DataFrame) -> Staged:
+    """Stage the DataFrame as a Parquet table; for the state of a loop.
+
+    A checkpoint keeps Spark's size estimate, which joins multiply. Fed back into itself, that number
+    soon has millions of digits and stalls the planner. A table starts again from its true size.
+    """
+    folder = fresh_folder(df.sparkSession, "staged")
+    df.write.parquet(folder)
+    frame = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return Staged(frame, *frame.selectExpr(*_rows_and_bytes(frame)).first())
+
+
+def _rows_and_bytes(df: DataFrame) -> list[str]:
+    return ["count(*)", f"coalesce(sum({' + '.join(map(_size_sql, df.schema))}), 0)"]
 
 
 def _size_sql(field: T.StructField) -> str:

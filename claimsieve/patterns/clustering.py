@@ -13,7 +13,7 @@ from claimsieve.features.rollups import Claims, Rollups
 from claimsieve.operators.clusters import cluster_profiles, nearest_cluster
 from claimsieve.operators.dbscan import NOISE, dbscan
 from claimsieve.operators.pca import axis_names, pca_project, standardize
-from claimsieve.operators.staging import materialize
+from claimsieve.operators.staging import Staged, materialize
 from claimsieve.options import require_choices
 from claimsieve.session import concurrently
 
@@ -32,11 +32,11 @@ def principal_coordinates(claims: Claims, k: int = COMPONENTS) -> DataFrame:
     return pca_project(revenue_mix(claims), "provider_id", "procedure_code", "share", k)
 
 
-def pattern_points(claims: Claims, k: int = COMPONENTS) -> DataFrame:
+def pattern_points(claims: Claims, k: int = COMPONENTS) -> Staged:
     """``principal_coordinates`` beside their standardized form, ``z1`` onwards."""
 
-    def project() -> DataFrame:
-        points = materialize(principal_coordinates(claims, k))
+    def project() -> Staged:
+        points = principal_coordinates(claims, k)
         return standardize(points, dict(zip(axis_names(k), axis_names(k, "z"))))
 
     return Rollups.of(claims).once(("points", k), project)
@@ -95,5 +95,5 @@ def radius_sweep(
             )
         )
 
-    tallies = concurrently(points.sparkSession, [partial(tally, *trial) for trial in trials])
+    tallies = concurrently(points.frame.sparkSession, [partial(tally, *trial) for trial in trials])
     return reduce(DataFrame.union, tallies)

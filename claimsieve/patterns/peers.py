@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsieve.features.rollups import Claims, complete
 from claimsieve.options import require_choices
@@ -22,11 +23,15 @@ PEER_KEY = ["peer_grouping", "peer_group"]
 def with_declared_groups(df: DataFrame, groupings: Sequence[str]) -> DataFrame:
     """Each row once per grouping under which it has a group, with ``peer_grouping`` and ``peer_group``."""
     require_choices("grouping", groupings, DECLARED_GROUPINGS)
-    groups = ", ".join(
-        f"struct('{grouping}' AS peer_grouping, {_GROUP_OF_LINE[grouping]} AS peer_group)"
-        for grouping in groupings
-    )
-    return df.selectExpr("*", f"inline(array({groups}))").where("peer_group IS NOT NULL")
+    groups = [
+        [F.lit(name).alias("peer_grouping"), F.expr(_GROUP_OF_LINE[name]).alias("peer_group")]
+        for name in groupings
+    ]
+    if len(groups) == 1:
+        grouped = df.select("*", *groups[0])
+    else:
+        grouped = df.select("*", F.inline(F.array(*map(F.struct, groups))))
+    return grouped.where("peer_group IS NOT NULL")
 
 
 def peer_groups(claims: Claims, groupings: Sequence[str] = GROUPINGS) -> DataFrame:

@@ -22,7 +22,7 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal coordinates at zero mean and unit spread, so that one radius fits any data."""
     points = clustering.pattern_points(read_table(spark, data_dir, "claims"))
-    return points.select("provider_id", *_SCALED)
+    return points.frame.select("provider_id", *_SCALED)
 
 
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def cluster_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How isolated each billing pattern is, by the distance to its four nearest neighbours."""
     points = clustering.pattern_points(read_table(spark, data_dir, "claims"))
-    return neighbour_distances(points, "provider_id", _SCALED, k=clustering.MIN_SAMPLES - 1)
+    return neighbour_distances(points.frame, "provider_id", _SCALED, k=clustering.MIN_SAMPLES - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.billing.tariff import paid_above_tariff
 from claimsieve.detectors import run
-from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings
+from claimsieve.detectors.settings import STANDARD_SETTINGS, standard_settings
 from claimsieve.functions.dates import CLAIMS_YEAR
 from claimsieve.plans import hybrid, overviews, profiles, reruns
 from claimsieve.schemas import HITS
@@ -37,7 +37,7 @@ def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of two built-in rules beside those of a plugged-in one: payments above the tariff."""
     claims, tariff = read_tables(spark, data_dir, "claims", "tariff")
-    settings = {**_standard("combination", "periodic_often"), "above_tariff": {"weight": 1, "tariff": tariff}}
+    settings = {**standard_settings("combination", "periodic_often"), "above_tariff": {"weight": 1, "tariff": tariff}}
     return run.run_detectors(claims, settings, custom={"above_tariff": paid_above_tariff})
 
 
@@ -50,8 +50,8 @@ def hybrid_settings_run(spark: SparkSession, data_dir: str, output: str | None =
 def hybrid_run_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop a run after the business rules, then resume it for all that need no clustering."""
     claims_path, output = table_path(data_dir, "claims"), output or fresh_folder(spark, "resumed")
-    reruns.finish_detectors(spark, claims_path, _standard("combination", "periodic_often"), output)
-    without_clustering = _standard(*(name for name in STANDARD_SETTINGS if name != "billing"))
+    reruns.finish_detectors(spark, claims_path, standard_settings("combination", "periodic_often"), output)
+    without_clustering = standard_settings(*(name for name in STANDARD_SETTINGS if name != "billing"))
     return reruns.resume_run(spark, claims_path, without_clustering, output)
 
 
@@ -59,7 +59,7 @@ def hit_list_retune(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store a hit list, then replace its cost hits by those under the interquartile rule."""
     claims, incoming = read_tables(spark, data_dir, "claims", "scenario_hits")
     output = output or fresh_folder(spark, "retuned")
-    own = run.run_detectors(claims, _standard("costs", "periodic_often"))
+    own = run.run_detectors(claims, standard_settings("costs", "periodic_often"))
     reruns.store_hit_list(incoming.select(*HITS).unionByName(own), output)
     return reruns.retune(claims, "costs", {**STANDARD_SETTINGS["costs"], "rule": "iqr"}, output)
 
@@ -81,7 +81,3 @@ def billing_pattern_report(spark: SparkSession, data_dir: str, output: str | Non
     """Every provider's place in three dimensions, its cluster, specialism and outlier score."""
     claims = read_table(spark, data_dir, "claims")
     return overviews.report_patterns(claims, output or fresh_folder(spark, "patterns"))
-
-
-def _standard(*detectors: str) -> Settings:
-    return {name: STANDARD_SETTINGS[name] for name in detectors}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.numbers import finite
 from claimsieve.operators.joins import with_group_value
 from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import materialize, stage
+from claimsieve.operators.staging import stage
 
 # The points that the highest severity, the most money and the most flags are each worth.
 STANDARD_BLEND = (40, 40, 20)
@@ -55,9 +55,9 @@ def blend_sums(
         for name, points in zip(_INGREDIENTS, blend, strict=True)
     )
     blended = f"{' + '.join(terms)} AS total_score"
-    providers = materialize(sums.withColumn("weighted_score", F.try_divide("score_sum", "weight_sum")))
+    providers = stage(sums.withColumn("weighted_score", F.try_divide("score_sum", "weight_sum")))
     maxima = ", ".join(f"max({name}) AS {name}" for name in _INGREDIENTS)
-    highest = providers.groupBy(*by).agg(F.expr(f"struct({maxima}) AS highest"))
+    highest = providers.frame.groupBy(*by).agg(F.expr(f"struct({maxima}) AS highest"))
     return with_group_value(providers, highest, by).selectExpr(*by, "provider_id", *_INGREDIENTS, blended)
 
 

@@ -18,16 +18,22 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_TASK_ROWS = "spark.claimsieve.maxTaskRows"
 MAX_BROADCAST_BYTES = "spark.claimsieve.maxBroadcastBytes"
 
+# A run makes many checkpoints, and more distinct plans than Spark's default code cache holds.
+_SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+}
 _CONCURRENT_JOBS = 12
 _checkpoint_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line; whatever is not given here comes from spark-submit."""
-    builder = SparkSession.builder.appName("claimsieve").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("claimsieve")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -60,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses, for a job that was given no output."""
+    """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 

@@ -7,6 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.detectors.run import run_detectors
+from claimsieve.detectors.settings import standard_settings
+from claimsieve.features.rollups import StoredMonths
+from claimsieve.operators.staging import materialize
 from claimsieve.session import fresh_folder
 from claimsieve.sources.tables import read_tables, stream_table
 from claimsieve.streaming import alerts, loading, totals
@@ -30,6 +34,12 @@ def stream_provider_months(spark: SparkSession, data_dir: str, output: str | Non
     return totals.track_provider_months(claims, output or fresh_folder(spark, "months")).finish()
 
 
+def stream_time_pattern_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the provider months up to date, and run the three time-pattern detectors on them."""
+    months = StoredMonths(materialize(stream_provider_months(spark, data_dir, output)))
+    return run_detectors(months, standard_settings("weekends", "increasing_revenue", "seasonality"))
+
+
 def stream_total_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every provider's total risk current while hits arrive from other scenarios."""
     hits = stream_table(spark, data_dir, "scenario_hits")

@@ -15,8 +15,14 @@ from claimsieve.sources.store import UpsertTable
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept off the heap and checkpointed as changes only.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,20 +45,18 @@ def start(
     output: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Hand each batch to ``store_batch``, which must do no harm when a batch is replayed.
-
-    State is never evicted, so it is kept off the heap in RocksDB unless the session names a store.
-    """
+    """Hand each batch to ``store_batch``, which must do no harm when a batch is replayed."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
+    # A query copies the session's settings as it starts, so the defaults need not stay behind.
     conf = stream.sparkSession.conf
-    chosen_by_session = conf.get(_STATE_STORE, None)
-    if not chosen_by_session:
-        conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _STATE_DEFAULTS[key])
     try:
         return writer.start(checkpointLocation=f"{output}/checkpoint")
     finally:
-        if not chosen_by_session:
-            conf.unset(_STATE_STORE)
+        for key in unset:
+            conf.unset(key)
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, trigger: Trigger) -> StreamJob:

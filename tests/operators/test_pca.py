@@ -63,4 +63,4 @@ def test_equal_rows_have_no_components(spark, n_rows):
 
 def test_standardize_uses_the_population_deviation(spark):
     points = frame(spark, [(1.0, 0.1), (3.0, 0.1)], "a double, b double")
-    assert_rows(standardize(points, {"a": "za", "b": "zb"}), [(1.0, 0.1, -1.0, 0.0), (3.0, 0.1, 1.0, 0.0)])
+    assert_rows(standardize(points, {"a": "za", "b": "zb"}).frame, [(1.0, 0.1, -1.0, 0.0), (3.0, 0.1, 1.0, 0.0)])
