@@ -24,14 +24,16 @@ def billing_due_date(claims: DataFrame, cycles: DataFrame, batches: DataFrame) -
         "batch": _next_batch(),
         "lag": F.date_add("treatment_date", "lag_days"),
     }
-    due_date = F.coalesce(*(F.when(F.col("billing_cycle") == cycle, day) for cycle, day in due_under.items()))
+    due_date = F.coalesce(
+        *(F.when(F.col("billing_cycle") == cycle, day) for cycle, day in due_under.items())
+    )
     agreements = cycles.join(_batch_calendars(batches), "provider_id", "left")
     agreed = lookup_join(claims, agreements, "provider_id", "left")
     return agreed.select(*claims.columns, "billing_cycle", due_date.alias("due_date"))
 
 
 def off_cycle_billing(claims: DataFrame, cycles: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per provider and billing day, the lines and money that were billed before or after their day."""
+    """Per provider and billing day, the lines and money billed before or after their due date."""
     return (
         billing_due_date(claims, cycles, batches)
         .where("billing_date <> due_date")

@@ -35,7 +35,11 @@ def code_rule_violations(claims: DataFrame, rules: DataFrame) -> DataFrame:
     )
     scored = relative_to_median(offenders, "n_visits", "score", ["rule_id"])
     return lookup_join(scored, rules, "rule_id").selectExpr(
-        "rule_id", "provider_id", "n_visits", "score", f"CAST(n_visits * unit_loss AS {TOTAL}) AS monetary"
+        "rule_id",
+        "provider_id",
+        "n_visits",
+        "score",
+        f"CAST(n_visits * unit_loss AS {TOTAL}) AS monetary",
     )
 
 
@@ -55,6 +59,7 @@ def _code_roles(rules: DataFrame) -> DataFrame:
 
 def repeated_billing(claims: DataFrame) -> DataFrame:
     """Providers who were paid more than once for the same procedure and amount within a visit."""
+    day_if_extra = "if(extra > 0, treatment_date, NULL)"
     return (
         complete(claims, *VISIT, "procedure_code")
         .where("paid_amt > 0")
@@ -64,7 +69,7 @@ def repeated_billing(claims: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(extra) AS n_extra"),
             total(F.expr("if(extra > 0, extra * paid_amt, NULL)")).alias("extra_paid"),
-            F.count_distinct(*(F.expr(f"if(extra > 0, {name}, NULL)") for name in VISIT[1:])).alias("n_visits"),
+            F.expr(f"count(DISTINCT member_id, {day_if_extra}) AS n_visits"),
             F.expr("sum(extra) / sum(extra + 1) AS extra_share"),
         )
         .where("n_extra > 0")

@@ -34,13 +34,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    ranking = run_hybrid(spark, args.claims, args.settings, args.output, format=args.format, year=args.year)
+    ranking = run_hybrid(
+        spark, args.claims, args.settings, args.output, format=args.format, year=args.year
+    )
     return top_suspects(ranking).orderBy("risk_rank")
 
 
 def _rank_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = read_delivery(spark, args.delivery, args.format)
-    return top_suspects(rank_delivery(lines, args.year, args.output, args.settings)).orderBy("risk_rank")
+    ranking = rank_delivery(lines, args.year, args.output, args.settings)
+    return top_suspects(ranking).orderBy("risk_rank")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     rank.set_defaults(job=_rank)
 
     delivery = commands.add_parser("rank-delivery", help="load delivered files and rank one year")
-    delivery.add_argument("delivery", help="a folder of CSV files, or a Parquet table of their lines")
+    delivery.add_argument(
+        "delivery", help="a folder of CSV files, or a Parquet table of their lines"
+    )
     delivery.add_argument("year", type=int, help="the year of treatment to score")
     delivery.set_defaults(job=_rank_delivery)
 

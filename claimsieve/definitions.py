@@ -12,10 +12,15 @@ from pathlib import Path
 
 def sql_definitions() -> dict[str, str]:
     """Every definition by name, each as one statement that includes what it uses."""
-    bodies = {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    bodies = {
+        path.stem: path.read_text("utf-8")
+        for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    }
 
     def used_by(name: str) -> list[str]:
-        direct = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", bodies[name], re.MULTILINE)))
+        direct = re.findall(
+            r"\w+", " ".join(re.findall(r"^-- uses:(.*)", bodies[name], re.MULTILINE))
+        )
         return list(dict.fromkeys(needed for part in direct for needed in [*used_by(part), part]))
 
     def statement(name: str) -> str:

@@ -43,16 +43,20 @@ def as_hits(
     )
 
 
-def violation_hits(counts: DataFrame, count: str, monetary: str, model: str, weight: float) -> DataFrame:
-    """Hits from a ``count`` of violations per provider, scored so that the median offender gets 1."""
+def violation_hits(
+    counts: DataFrame, count: str, monetary: str, model: str, weight: float
+) -> DataFrame:
+    """Hits from a ``count`` of violations per provider; the median offender scores 1."""
     return as_hits(relative_to_median(counts, count, "score"), model, weight, monetary=monetary)
 
 
 def checked_hits(result: object, detector: str) -> DataFrame:
-    """The hit columns of a detector's result, which must have them all with their declared types."""
+    """The hit columns of a detector's result, which must have them with their declared types."""
     if not isinstance(result, DataFrame):
         raise ValueError(f"Detector {detector!r} returned {type(result).__name__}, not a DataFrame")
     wrong = [f"{name} {kind}" for name, kind in HITS.items() if (name, kind) not in result.dtypes]
     if wrong:
-        raise ValueError(f"The result of detector {detector!r} lacks the columns {', '.join(wrong)}")
+        raise ValueError(
+            f"The result of detector {detector!r} lacks the columns {', '.join(wrong)}"
+        )
     return result.select(*HITS)

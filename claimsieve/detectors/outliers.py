@@ -36,7 +36,9 @@ def peer_costs(claims: Claims, groupings: Sequence[str]) -> DataFrame:
     declared = [grouping for grouping in groupings if grouping != "learned"]
     parts = []
     if declared:
-        parts.append(member_costs(with_declared_groups(Rollups.of(claims).lines, declared), PEER_KEY))
+        parts.append(
+            member_costs(with_declared_groups(Rollups.of(claims).lines, declared), PEER_KEY)
+        )
     if "learned" in groupings:
         parts.append(member_costs(claims).join(clustering.learned_peers(claims), "provider_id"))
     return reduce(DataFrame.unionByName, parts)
@@ -45,9 +47,10 @@ def peer_costs(claims: Claims, groupings: Sequence[str]) -> DataFrame:
 def cost_outliers(
     claims: Claims, groupings: Sequence[str] = DECLARED_GROUPINGS, rules: Sequence[str] = RULES
 ) -> DataFrame:
-    """Providers whose cost per member is above the limit; that excess on all members is the money."""
+    """Providers whose cost per member is above the limit, with that excess over all members."""
     require_choices("rule", rules, RULES)
-    return peer_outliers(peer_costs(claims, groupings), "cost_per_member", PEER_KEY, rules).selectExpr(
+    costs = peer_costs(claims, groupings)
+    return peer_outliers(costs, "cost_per_member", PEER_KEY, rules).selectExpr(
         "peer_grouping",
         "outlier_rule",
         "peer_group",
@@ -115,7 +118,10 @@ def free_rate_outliers(
         with_declared_groups(free, groupings)
         .select("*", F.inline(per_mode).alias("detector_mode", "family"))
         .groupBy(*by, "provider_id")
-        .agg(F.expr("sum(n_lines) AS n_lines"), ratio(total("revenue"), F.sum("n_lines")).alias("rate"))
+        .agg(
+            F.expr("sum(n_lines) AS n_lines"),
+            ratio(total("revenue"), F.sum("n_lines")).alias("rate"),
+        )
     )
     return with_excess_score(peer_outliers(rates, "rate", by, rules), by).selectExpr(
         "peer_grouping",
@@ -134,9 +140,16 @@ def member_outliers(claims: Claims, rule: str = "iqr") -> DataFrame:
     require_choice("rule", rule, RULES)
     by = ["prov_specialism"]
     spend = complete(claims, *by, "member_id", "paid_amt").groupBy(*by, "member_id")
-    outliers = peer_outliers(spend.agg(total("paid_amt").alias("total_paid")), "total_paid", by, [rule])
+    outliers = peer_outliers(
+        spend.agg(total("paid_amt").alias("total_paid")), "total_paid", by, [rule]
+    )
     return with_excess_score(outliers, by).selectExpr(
-        *by, "member_id", "total_paid", "double(upper_limit) AS upper_limit", "spread_score", "excess_score"
+        *by,
+        "member_id",
+        "total_paid",
+        "double(upper_limit) AS upper_limit",
+        "spread_score",
+        "excess_score",
     )
 
 
@@ -170,7 +183,7 @@ def freely_billed(
     families: Sequence[str] = codes.FREE_RATE_FAMILIES,
     weight: float = 1.0,
 ) -> DataFrame:
-    """Flag high rates for freely priced work. Hits also name their ``peer_group`` and ``family``."""
+    """Flag high free rates. Hits also name their ``peer_group`` and ``family``."""
     flagged = free_rate_outliers(claims, [grouping], [mode], [rule], families)
     return as_hits(flagged, MODELS["freely_billed"], weight, details=["peer_group", "family"])
 

@@ -35,7 +35,9 @@ def cost_flags_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraction_expensive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers who earn an unusual share from expensive tiers, compared with their specialism."""
     claims = read_table(spark, data_dir, "claims")
-    return _by_specialism(outliers.fraction_expensive(claims, **STANDARD_SETTINGS["fraction_expensive"]))
+    return _by_specialism(
+        outliers.fraction_expensive(claims, **STANDARD_SETTINGS["fraction_expensive"])
+    )
 
 
 def fraction_expensive_options(spark: SparkSession, data_dir: str) -> DataFrame:

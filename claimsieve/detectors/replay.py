@@ -30,7 +30,10 @@ def cost_flags_as_of(claims: DataFrame, days: Sequence[dt.date], rule: str = "p9
         .groupBy(*practice, "member_id")
         .agg(
             F.expr("min(billing_date) AS first_bill"),
-            *(F.expr(f"sum(paid_amt) FILTER (WHERE billing_date <= {day}) AS {paid}") for paid, day in cutoffs.items()),
+            *(
+                F.expr(f"sum(paid_amt) FILTER (WHERE billing_date <= {day}) AS {paid}")
+                for paid, day in cutoffs.items()
+            ),
         )
         .groupBy(*practice)
         .agg(F.expr(f"array({states}) AS states"))

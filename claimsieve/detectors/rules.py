@@ -88,14 +88,16 @@ def weekends_holidays(
 
 
 def rule_evidence(claims: DataFrame) -> DataFrame:
-    """The lines behind the standard hits of the three rules, once for each ``reason`` that applies."""
+    """The lines behind the standard hits of the three rules, once per ``reason`` that applies."""
 
     def pair() -> DataFrame:
         return lookup_join(lines.pair_lines(claims), lines.pair_visits(claims), VISIT, "left_semi")
 
     def periodic() -> DataFrame:
         member = ["provider_id", "member_id"]
-        overruns = lookup_join(lines.periodic_lines(claims), lines.periodic_overruns(claims), member)
+        overruns = lookup_join(
+            lines.periodic_lines(claims), lines.periodic_overruns(claims), member
+        )
         return overruns.where("treatment_date >= first_excess_date")
 
     def off_day() -> DataFrame:
@@ -104,5 +106,8 @@ def rule_evidence(claims: DataFrame) -> DataFrame:
 
     finders = {"pair": pair, "periodic": periodic, "off_day": off_day}
     found = concurrently(claims.sparkSession, finders.values())
-    labelled = (df.selectExpr(*claims.columns, f"'{reason}' AS reason") for reason, df in zip(finders, found))
+    labelled = (
+        df.selectExpr(*claims.columns, f"'{reason}' AS reason")
+        for reason, df in zip(finders, found)
+    )
     return reduce(DataFrame.union, labelled)

@@ -45,10 +45,16 @@ def run_detectors(
     if year is not None:
         rollups = Rollups(rollups.lines.where(in_year(year)))
     lines = rollups.lines
-    own = [checked_hits(custom[name](lines, **settings[name]), name) for name in settings if name not in DETECTORS]
+    own = [
+        checked_hits(custom[name](lines, **settings[name]), name)
+        for name in settings
+        if name not in DETECTORS
+    ]
 
     def finish(name: str) -> DataFrame:
         return materialize(run_detector(rollups, name, settings[name]))
 
-    built_in = concurrently(lines.sparkSession, [partial(finish, name) for name in settings if name in DETECTORS])
+    built_in = concurrently(
+        lines.sparkSession, [partial(finish, name) for name in settings if name in DETECTORS]
+    )
     return reduce(DataFrame.unionByName, built_in + own)

@@ -27,7 +27,7 @@ CustomDetectors = Mapping[str, Callable[..., DataFrame]]
 
 @dataclass(frozen=True)
 class Detector:
-    """A detector's function and its required options: ``choices`` from a list, and whole ``counts``."""
+    """A detector's function and required options: ``choices`` from lists, and whole ``counts``."""
 
     find: Callable[..., DataFrame]
     choices: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
@@ -47,8 +47,12 @@ DETECTORS = {
     "increasing_revenue": Detector(trends.rising_revenue),
     "seasonality": Detector(trends.seasonality),
     "combination": Detector(rules.combination_codes),
-    "fraction_expensive": Detector(outliers.fraction_expensive, {**_PEER_TEST, "mode": outliers.EXPENSIVE_MODES}),
-    "freely_billed": Detector(outliers.freely_billed, {**_PEER_TEST, "mode": outliers.FREE_RATE_MODES}),
+    "fraction_expensive": Detector(
+        outliers.fraction_expensive, {**_PEER_TEST, "mode": outliers.EXPENSIVE_MODES}
+    ),
+    "freely_billed": Detector(
+        outliers.freely_billed, {**_PEER_TEST, "mode": outliers.FREE_RATE_MODES}
+    ),
     "periodic_often": Detector(rules.periodic_often, counts=("max_number",)),
 }
 
@@ -97,12 +101,12 @@ def standard_settings(*detectors: str) -> Settings:
 
 
 def validate_settings(settings: Settings, custom: CustomDetectors | None = None) -> None:
-    """Raise ``ValueError`` for an unknown detector and for unknown, missing or impossible options."""
+    """Raise ``ValueError`` for an unknown detector, or an unknown, missing or impossible option."""
     taken = sorted(DETECTORS.keys() & (custom or {}).keys())
     if taken:
         raise ValueError(f"The names {taken} belong to built-in detectors")
     known = DETECTORS | {name: Detector(find) for name, find in (custom or {}).items()}
-    if not settings:
+    if not isinstance(settings, Mapping) or not settings:
         raise ValueError("The settings name no detector")
     for name, options in settings.items():
         require_choice("detector", name, tuple(known))
@@ -117,7 +121,9 @@ def judge_saved_settings(saved: DataFrame) -> DataFrame:
     verdict = F.when(~F.col("detector").isin(*DETECTORS), "unknown_detector")
     verdict = verdict.when(_fails([finite("weight") >= 0]), "bad_weight")
     for name, detector in DETECTORS.items():
-        demands = [F.col(SAVED_AS[option]).isin(*allowed) for option, allowed in detector.choices.items()]
+        demands = [
+            F.col(SAVED_AS[option]).isin(*allowed) for option, allowed in detector.choices.items()
+        ]
         demands += [F.col(SAVED_AS[option]) >= 0 for option in detector.counts]
         if demands:
             verdict = verdict.when((F.col("detector") == name) & _fails(demands), "bad_option")

@@ -19,9 +19,9 @@ _COMMON_DENOMINATOR = math.lcm(*range(1, _MONTHS + 1))
 
 
 def growth_ratios(claims: Claims) -> DataFrame:
-    """Each provider's ``growth``: its mean monthly revenue over the mean slope of its running total.
+    """Each provider's ``growth``: mean monthly revenue over the mean slope of its running total.
 
-    Steady revenue gives 1. Both a gradual rise and a step up keep the early slopes low, and give more.
+    Steady revenue gives 1. A gradual rise or a step up keeps the early slopes low, and gives more.
     """
     summed_slopes = F.expr(f"sum(running_revenue * ({_COMMON_DENOMINATOR} div month_no))")
     steady_slopes = F.expr(f"sum(revenue) * count(*) * {_COMMON_DENOMINATOR // _MONTHS}")
@@ -35,21 +35,25 @@ def growth_ratios(claims: Claims) -> DataFrame:
 
 def seasonal_departures(claims: Claims) -> DataFrame:
     """Each provider's ``departure``: the size of its mean signed deviation from the population."""
-    return seasonal_profile(claims).groupBy("provider_id").agg(F.expr("abs(avg(deviation)) AS departure"))
+    periods = seasonal_profile(claims)
+    return periods.groupBy("provider_id").agg(F.expr("abs(avg(deviation)) AS departure"))
 
 
 def rising_revenue(claims: Claims, *, sigmas: float = 2.0, weight: float = 1.0) -> DataFrame:
     """Flag growth more than ``sigmas`` standard deviations above steady; the rest is the score."""
     ratios = materialize(growth_ratios(claims))
-    spread = F.stddev_pop("growth")
-    spread = ratios.select(F.when(spread > F.abs(F.avg("growth")) * ROUNDING_NOISE, spread)).scalar()
+    deviation = F.stddev_pop("growth")
+    is_real = deviation > F.abs(F.avg("growth")) * ROUNDING_NOISE
+    spread = ratios.select(F.when(is_real, deviation)).scalar()
     scaled = ratios.withColumn("z", F.try_divide(F.col("growth") - 1, spread))
     return _hits_above(scaled, "z", sigmas, MODELS["increasing_revenue"], weight)
 
 
 def seasonality(claims: Claims, *, threshold: float = 1.0, weight: float = 1.0) -> DataFrame:
     """Flag revenue that departs from the population's seasons by more than its volume explains."""
-    return _hits_above(seasonal_departures(claims), "departure", threshold, MODELS["seasonality"], weight)
+    return _hits_above(
+        seasonal_departures(claims), "departure", threshold, MODELS["seasonality"], weight
+    )
 
 
 def _hits_above(df: DataFrame, measure: str, limit: float, model: str, weight: float) -> DataFrame:

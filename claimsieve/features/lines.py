@@ -59,8 +59,8 @@ def periodic_overruns(
 ) -> DataFrame:
     """The members with periodic treatments on more than ``max_number`` dates at one provider.
 
-    Gives ``n_dates``, ``n_excess`` and the ``first_excess_date``. A member's set of dates is bounded
-    by the calendar, however many lines there are.
+    Gives ``n_dates``, ``n_excess`` and the ``first_excess_date``. A member's set of dates is
+    bounded by the calendar, however many lines there are.
     """
     return (
         periodic_lines(claims, family)

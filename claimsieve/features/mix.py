@@ -18,7 +18,8 @@ from claimsieve.functions.numbers import ratio, total
 def revenue_mix(claims: Claims) -> DataFrame:
     """``revenue`` and ``share`` per provider and billed code; a code without a row has share 0."""
     whole = F.sum("revenue").over(Window.partitionBy("provider_id"))
-    return _code_revenue(claims).withColumn("share", ratio("revenue", whole)).where("share IS NOT NULL")
+    shares = _code_revenue(claims).withColumn("share", ratio("revenue", whole))
+    return shares.where("share IS NOT NULL")
 
 
 def share_columns(codes: Sequence[str] = STANDARD_CODES) -> list[str]:
@@ -36,10 +37,15 @@ def revenue_mix_wide(claims: Claims, codes: Sequence[str] = STANDARD_CODES) -> D
         .groupBy("provider_id")
         .agg(
             F.expr("sum(revenue) AS whole"),
-            *(F.expr(f"coalesce(sum(revenue) FILTER (WHERE slot = {at}), 0) AS `{name}`") for name, at in slots.items()),
+            *(
+                F.expr(f"coalesce(sum(revenue) FILTER (WHERE slot = {at}), 0) AS `{name}`")
+                for name, at in slots.items()
+            ),
         )
         .where("whole <> 0")
-        .selectExpr("provider_id", *(f"double(`{name}`) / double(whole) AS `{name}`" for name in slots))
+        .selectExpr(
+            "provider_id", *(f"double(`{name}`) / double(whole) AS `{name}`" for name in slots)
+        )
     )
 
 

@@ -20,7 +20,9 @@ def member_costs(claims: Claims, by: Sequence[str] = ()) -> DataFrame:
     return (
         complete(claims, "provider_id", "member_id", "paid_amt")
         .groupBy(*by, "provider_id")
-        .agg(F.count_distinct("member_id").alias("n_members"), total("paid_amt").alias("total_paid"))
+        .agg(
+            F.count_distinct("member_id").alias("n_members"), total("paid_amt").alias("total_paid")
+        )
         .withColumn("cost_per_member", ratio("total_paid", "n_members"))
     )
 
@@ -43,13 +45,23 @@ def provider_scorecard(claims: Claims) -> DataFrame:
     from_lines = (
         complete(claims, "provider_id")
         .groupBy("provider_id", "procedure_code", is_off_day().alias("off_day"))
-        .agg(F.expr("count(*) AS n"), F.expr("count(paid_amt) AS n_paid"), total("paid_amt").alias("paid"))
-        .withColumns({"expensive": codes.is_expensive(), "free": codes.in_families(codes.FREE_RATE_FAMILIES)})
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count(paid_amt) AS n_paid"),
+            total("paid_amt").alias("paid"),
+        )
+        .withColumns(
+            {"expensive": codes.is_expensive(), "free": codes.in_families(codes.FREE_RATE_FAMILIES)}
+        )
         .groupBy("provider_id")
         .agg(
             F.expr("sum(n) AS n_lines"),
-            ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")).alias("off_day_share"),
-            ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")).alias("expensive_share"),
+            ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")).alias(
+                "off_day_share"
+            ),
+            ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")).alias(
+                "expensive_share"
+            ),
             ratio(_sum("paid", "free"), _sum("n_paid", "free")).alias("free_rate"),
         )
     )

@@ -19,8 +19,8 @@ T = TypeVar("T")
 class Rollups:
     """Claim lines together with their shared aggregates.
 
-    Functions that take ``Claims`` accept this in place of the lines. Pass one instance to several of
-    them, from any thread, and the lines are scanned once per aggregate instead of once per function.
+    Functions that take ``Claims`` accept this in place of the lines. Pass one instance to several
+    of them, from any thread, and the lines are scanned once per aggregate, not once per function.
     """
 
     def __init__(self, lines: DataFrame, shared: bool = True):
@@ -42,7 +42,7 @@ class Rollups:
             return self._results[key]
 
     def by_code(self) -> DataFrame:
-        """``n_lines`` and ``revenue`` per provider, specialism (even if null) and procedure code."""
+        """``n_lines`` and ``revenue`` per provider, specialism (even if null) and code."""
         paid = complete(self.lines, "provider_id", "procedure_code", "paid_amt")
         codes = paid.groupBy("provider_id", "prov_specialism", "procedure_code").agg(*_volume())
         return self._keep("code", codes)
@@ -82,7 +82,7 @@ def complete(claims: Claims, *columns: str) -> DataFrame:
 
 
 def provider_months(lines: DataFrame, month: Column, holidays: Holidays = HOLIDAYS) -> DataFrame:
-    """Per provider and ``month``: ``n_lines``, ``revenue``, ``off_day_lines`` and ``off_day_paid``."""
+    """Per provider and ``month``, its lines and revenue, and the part of those on off days."""
     off_day = is_off_day(holidays=holidays)
     return (
         complete(lines, "provider_id", "treatment_date", "paid_amt")

@@ -41,13 +41,22 @@ def seasonal_profile(claims: Claims) -> DataFrame:
         .repartition("provider_id")
         .groupBy("provider_id", period_of_month(F.col("month_no")).alias("period_no"))
         .agg(F.expr("sum(n_lines) AS n_lines"), total("revenue").alias("revenue"))
-        .withColumn("own_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("provider_id"))))
+        .withColumn(
+            "own_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy("provider_id")))
+        )
+    )
+    per_period = ", ".join(
+        f"sum(revenue) FILTER (WHERE period_no = {no})" for no in range(_PERIODS)
     )
-    per_period = ", ".join(f"sum(revenue) FILTER (WHERE period_no = {no})" for no in range(_PERIODS))
-    everyone = periods.selectExpr(f"struct(array({per_period}) AS per_period, sum(revenue) AS whole)")
+    everyone = periods.selectExpr(
+        f"struct(array({per_period}) AS per_period, sum(revenue) AS whole)"
+    )
+    relative_gap = "try_divide(own_share - population_share, population_share)"
     return (
         periods.withColumn("everyone", everyone.scalar())
-        .withColumn("population_share", ratio(F.expr("everyone.per_period[period_no]"), "everyone.whole"))
+        .withColumn(
+            "population_share", ratio(F.expr("everyone.per_period[period_no]"), "everyone.whole")
+        )
         .selectExpr(
             "provider_id",
             "period_no",
@@ -55,6 +64,6 @@ def seasonal_profile(claims: Claims) -> DataFrame:
             "own_share",
             "population_share",
             "1 / sqrt(n_lines) AS uncertainty",
-            "try_divide(own_share - population_share, population_share) * sqrt(n_lines) AS deviation",
+            f"{relative_gap} * sqrt(n_lines) AS deviation",
         )
     )

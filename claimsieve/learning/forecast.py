@@ -14,7 +14,7 @@ _KNOWN_QUARTERS = (1, 2, 3)
 
 
 def forecast_revenue(claims: DataFrame, year: int = CLAIMS_YEAR) -> DataFrame:
-    """Per provider active before October: ``past_paid``, and the last quarter as paid and as forecast.
+    """The last quarter as paid and as forecast, for each provider that was active before it.
 
     The forecast lies between the provider's mean quarter and its latest one, both corrected for the
     population's seasons. How far it leans to the latest is learned across providers, by predicting
@@ -28,7 +28,10 @@ def forecast_revenue(claims: DataFrame, year: int = CLAIMS_YEAR) -> DataFrame:
         .groupBy("provider_id")
         .agg(
             F.expr("min(quarter) AS first_quarter"),
-            *(F.expr(f"CAST(sum(if(quarter = {no}, paid, 0)) AS {TOTAL}) AS paid{no}") for no in (*_KNOWN_QUARTERS, 4)),
+            *(
+                F.expr(f"CAST(sum(if(quarter = {no}, paid, 0)) AS {TOTAL}) AS paid{no}")
+                for no in (*_KNOWN_QUARTERS, 4)
+            ),
         )
         .where("first_quarter < 4")
     )
@@ -46,17 +49,22 @@ def forecast_revenue(claims: DataFrame, year: int = CLAIMS_YEAR) -> DataFrame:
 
 def _without_seasons(quarters: DataFrame) -> DataFrame:
     """Add each known quarter's ``level``: what it would have brought in an average quarter."""
-    totals = quarters.selectExpr(*(f"double(coalesce(sum(paid{no}), 0))" for no in _KNOWN_QUARTERS)).first()
+    sums = (f"double(coalesce(sum(paid{no}), 0))" for no in _KNOWN_QUARTERS)
+    totals = quarters.selectExpr(*sums).first()
     average = sum(totals) / len(totals)
     factors = [average / paid if min(totals) > 0 else 1.0 for paid in totals]
-    return quarters.selectExpr("*", *(f"paid{no} * {factor!r}D AS level{no}" for no, factor in zip(_KNOWN_QUARTERS, factors)))
+    return quarters.selectExpr(
+        "*",
+        *(f"paid{no} * {factor!r}D AS level{no}" for no, factor in zip(_KNOWN_QUARTERS, factors)),
+    )
 
 
 def _lean_to_latest(levels: DataFrame) -> float:
     """Least squares, weighted against size because the variance of revenue grows with volume."""
-    lean = levels.selectExpr(
-        "(level2 - level1) / 2 AS latest_change",
-        "level3 - (level1 + level2) / 2 AS next_change",
-        "1 / (1 + abs(level1) + abs(level2)) AS weight",
-    ).selectExpr("try_divide(sum(weight * latest_change * next_change), sum(weight * pow(latest_change, 2)))")
+    changes = levels.selectExpr(
+        "(level2 - level1) / 2 AS latest",
+        "level3 - (level1 + level2) / 2 AS next",
+        "1 / (1 + abs(level1) + abs(level2)) AS w",
+    )
+    lean = changes.selectExpr("try_divide(sum(w * latest * next), sum(w * latest * latest))")
     return min(max(lean.first()[0] or 0.0, 0.0), 1.0)

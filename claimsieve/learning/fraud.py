@@ -37,7 +37,9 @@ def learn_fraud(claims: DataFrame, investigations: DataFrame, output: str) -> Da
     providers = materialize(
         _features(claims)
         .join(verdicts(investigations), "provider_id", "left")
-        .selectExpr("*", "double(known_fraud) AS label", f"pmod(xxhash64(provider_id), {FOLDS}) AS fold")
+        .selectExpr(
+            "*", "double(known_fraud) AS label", f"pmod(xxhash64(provider_id), {FOLDS}) AS fold"
+        )
     )
     judged = providers.where("label IS NOT NULL")
     if not _enough_verdicts(judged):
@@ -52,7 +54,9 @@ def learn_fraud(claims: DataFrame, investigations: DataFrame, output: str) -> Da
         with new_version(claims.sparkSession, f"{output}/model") as folder:
             _fit(judged).save(folder)
 
-    _, *folds = concurrently(claims.sparkSession, [store_model, *(partial(score_fold, fold) for fold in range(FOLDS))])
+    _, *folds = concurrently(
+        claims.sparkSession, [store_model, *(partial(score_fold, fold) for fold in range(FOLDS))]
+    )
     scored = publish(reduce(DataFrame.union, folds).select(*_RESULT), f"{output}/probabilities")
     _report_quality(scored, f"{output}/quality")
     return scored
@@ -73,21 +77,29 @@ def _features(claims: DataFrame) -> DataFrame:
 
 
 def _enough_verdicts(judged: DataFrame) -> bool:
-    counts = (f"count_if(label = {label} AND fold <> {fold})" for label in (0, 1) for fold in range(FOLDS))
+    counts = (
+        f"count_if(label = {label} AND fold <> {fold})" for label in (0, 1) for fold in range(FOLDS)
+    )
     return min(judged.selectExpr(*counts).first()) >= _MIN_PER_VERDICT
 
 
 def _fit(judged: DataFrame) -> RandomForestClassificationModel:
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="onethird", seed=0)
+    forest = RandomForestClassifier(
+        numTrees=40, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="onethird", seed=0
+    )
     return forest.fit(judged)
 
 
 def _score(model: RandomForestClassificationModel, providers: DataFrame) -> DataFrame:
-    return model.transform(providers).withColumn("fraud_probability", vector_to_array("probability")[1])
+    return model.transform(providers).withColumn(
+        "fraud_probability", vector_to_array("probability")[1]
+    )
 
 
 def _report_quality(scored: DataFrame, path: str) -> None:
-    held_out = scored.where("known_fraud IS NOT NULL").withColumn("label", F.expr("double(known_fraud)"))
+    held_out = scored.where("known_fraud IS NOT NULL").withColumn(
+        "label", F.expr("double(known_fraud)")
+    )
     auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(held_out)
     quality = held_out.selectExpr(
         "count(*) AS n_judged",

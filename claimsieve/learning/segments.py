@@ -31,14 +31,20 @@ def peer_segments(claims: DataFrame, output: str, k: int = SEGMENTS) -> DataFram
     """
     mix = materialize(revenue_mix(claims).drop("revenue"))
     labels = stage(_cluster(mix, k))
-    segments = labels.frame.groupBy("label").agg(F.expr("struct(min(provider_id), label, count(*) AS n_providers) AS segment"))
-    numbered = segments.selectExpr("posexplode(sort_array(collect_list(segment))) AS (segment_id, segment)")
+    segments = labels.frame.groupBy("label").agg(
+        F.expr("struct(min(provider_id), label, count(*) AS n_providers) AS segment")
+    )
+    numbered = segments.selectExpr(
+        "posexplode(sort_array(collect_list(segment))) AS (segment_id, segment)"
+    )
     members = lookup_join(
         lookup_join(mix, labels, "provider_id"),
         numbered.select("segment_id", "segment.label", "segment.n_providers"),
         "label",
     )
-    means = members.groupBy("segment_id", "procedure_code").agg(F.expr("sum(share) / first(n_providers) AS mean_share"))
+    means = members.groupBy("segment_id", "procedure_code").agg(
+        F.expr("sum(share) / first(n_providers) AS mean_share")
+    )
     return _distances(members, publish(means, f"{output}/segment_means"))
 
 
@@ -47,7 +53,10 @@ def _cluster(mix: DataFrame, k: int) -> DataFrame:
     vectors = materialize(_sparse_vectors(mix))
     if vectors.isEmpty():
         return vectors.selectExpr("provider_id", "0 AS label")
-    runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="label") for seed in range(_STARTS)]
+    runs = [
+        KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="label")
+        for seed in range(_STARTS)
+    ]
     models = concurrently(mix.sparkSession, [partial(run.fit, vectors) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select("provider_id", "label")
@@ -56,7 +65,9 @@ def _cluster(mix: DataFrame, k: int) -> DataFrame:
 def _sparse_vectors(mix: DataFrame) -> DataFrame:
     # SQL has no constructor for sparse vectors, but reads them from JSON without leaving the JVM.
     layout = f"struct(0 AS type, {_SLOTS} AS size, cells.slot AS indices, cells.share AS `values`)"
-    vector = F.from_json(F.expr(f"to_json(struct({layout} AS v))"), StructType().add("v", VectorUDT()))
+    vector = F.from_json(
+        F.expr(f"to_json(struct({layout} AS v))"), StructType().add("v", VectorUDT())
+    )
     return (
         mix.repartition("provider_id")
         .groupBy("provider_id", F.expr(f"pmod(xxhash64(procedure_code), {_SLOTS}) AS slot"))
@@ -82,4 +93,6 @@ def _distances(members: DataFrame, means: DataFrame) -> DataFrame:
         )
     )
     lacking = "if(codes = all_codes, 0, greatest(all_squares - squares, 0))"
-    return lookup_join(billed, whole, "segment_id").selectExpr("provider_id", "segment_id", f"sqrt(gaps + {lacking}) AS distance")
+    return lookup_join(billed, whole, "segment_id").selectExpr(
+        "provider_id", "segment_id", f"sqrt(gaps + {lacking}) AS distance"
+    )

@@ -1,4 +1,4 @@
-"""Specialisms recognized from the revenue mix, to fill in missing declarations and doubt wrong ones.
+"""Specialisms recognized from the revenue mix, to fill in or question declarations.
 
 The model is a nearest-centroid classifier on the direction of the mix. A centroid is a plain sum,
 so a provider's own part can be taken out of it again: every prediction is exactly leave-one-out,
@@ -7,57 +7,73 @@ at the cost of one fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.features.mix import revenue_mix
 from claimsieve.features.providers import main_specialisms
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import materialize, stage
+from claimsieve.operators.staging import Staged, materialize, stage
 
 # How much a closer mix counts against a specialism being rare (a von Mises-Fisher concentration).
 _CONCENTRATION = 20
 
 
 def recover_specialisms(claims: DataFrame) -> DataFrame:
-    """Per provider with a mix: its ``declared`` and ``predicted`` specialism, and if it ``disagrees``."""
+    """Per provider with a mix: the ``declared`` and ``predicted`` specialism, and ``disagrees``."""
     length = F.sqrt(F.expr("sum(share * share)").over(Window.partitionBy("provider_id")))
     directions = materialize(
         revenue_mix(claims)
         .select("provider_id", "procedure_code", (F.col("share") / length).alias("part"))
         .join(main_specialisms(claims).toDF("provider_id", "declared"), "provider_id", "left")
     )
-    taught = directions.where("declared IS NOT NULL").withColumnRenamed("declared", "specialism")
-    sums = stage(taught.groupBy("specialism", "procedure_code").agg(F.expr("sum(part) AS summed"), F.expr("sum(part * part) AS mass")))
+    sums = stage(
+        directions.where("declared IS NOT NULL")
+        .groupBy(F.col("declared").alias("specialism"), "procedure_code")
+        .agg(F.expr("sum(part) AS summed"), F.expr("sum(part * part) AS mass"))
+    )
     # Directions have length 1, so their squares add up to the number of providers.
-    classes = stage(
-        sums.frame.groupBy("specialism").agg(F.expr("sum(summed * summed) AS squares"), F.expr("round(sum(mass)) AS n_providers"))
+    classes = sums.derive(
+        sums.frame.groupBy("specialism").agg(
+            F.expr("sum(summed * summed) AS squares"), F.expr("round(sum(mass)) AS n_providers")
+        )
+    )
+    # A mix that has no code in common with anyone else's gets the commonest other specialism.
+    fallback = "get(filter(commonest, other -> NOT other <=> declared), 0)"
+    return (
+        _best_matches(directions, sums, classes)
+        .withColumn("commonest", _two_commonest(classes.frame))
+        .selectExpr("provider_id", "declared", f"coalesce(best, {fallback}) AS predicted")
+        .withColumn("disagrees", F.expr("declared <> predicted"))
+    )
+
+
+def agreement(recovered: DataFrame) -> DataFrame:
+    """Per declared specialism, its providers and the share of them that the model agrees with."""
+    return (
+        recovered.where("declared IS NOT NULL")
+        .groupBy("declared")
+        .agg(F.expr("count(*) AS n_providers"), F.expr("avg(int(NOT disagrees)) AS agreement"))
     )
 
+
+def _best_matches(directions: DataFrame, sums: Staged, classes: Staged) -> DataFrame:
+    """The likeliest specialism, once the provider is taken out of its ``own`` centroid."""
+    cosine = "try_divide(product - own, sqrt(greatest(squares - own * (2 * product - 1), 0)))"
     products = (
         lookup_join(directions, sums, "procedure_code", "left")
         .groupBy("provider_id", "declared", "specialism")
         .agg(F.expr("sum(part * summed) AS product"))
         .withColumn("own", F.expr("int(specialism <=> declared)"))
     )
-    cosine = "try_divide(product - own, sqrt(greatest(squares - own * (2 * product - 1), 0)))"
-    evidence = f"{_CONCENTRATION} * {cosine} + ln(n_providers - own)"
-    commonest = classes.frame.orderBy(F.desc("n_providers"), "specialism").limit(2)
     return (
         lookup_join(products, classes, "specialism", "left")
-        .withColumn("evidence", F.expr(evidence))
+        .withColumn("evidence", F.expr(f"{_CONCENTRATION} * {cosine} + ln(n_providers - own)"))
         .groupBy("provider_id", "declared")
         .agg(F.expr("min(nvl2(evidence, struct(-evidence, specialism), NULL)).specialism AS best"))
-        .withColumn("commonest", commonest.selectExpr("sort_array(collect_list(struct(-n_providers, specialism))).specialism").scalar())
-        .selectExpr("provider_id", "declared", "coalesce(best, get(filter(commonest, other -> NOT other <=> declared), 0)) AS predicted")
-        .withColumn("disagrees", F.expr("declared <> predicted"))
     )
 
 
-def agreement(recovered: DataFrame) -> DataFrame:
-    """Per declared specialism, its providers and the share of them that the model agrees with."""
-    return (
-        recovered.where("declared IS NOT NULL")
-        .groupBy("declared")
-        .agg(F.expr("count(*) AS n_providers"), F.expr("avg(int(NOT disagrees)) AS agreement"))
-    )
+def _two_commonest(classes: DataFrame) -> Column:
+    ordered = classes.selectExpr("struct(-n_providers, specialism) AS class").orderBy("class")
+    return ordered.limit(2).selectExpr("sort_array(collect_list(class)).specialism").scalar()

@@ -2,8 +2,8 @@
 
 Pairing all providers of each member would be quadratic in the most widely seen member. Prefix
 filtering avoids that without losing a link (Bayardo, Ma and Srikant, 2007). A provider that needs
-``t`` shared members for a link sets aside up to ``t - 1`` of its most widely seen ones: any link must
-still show among the rest. Members set aside are only looked up for the pairs found that way.
+``t`` shared members for a link sets aside up to ``t - 1`` of its most widely seen ones: any link
+must still show among the rest. Members set aside are only looked up for the pairs found that way.
 """
 
 from __future__ import annotations
@@ -90,6 +90,10 @@ def _shared_memberships(claims: DataFrame, needed: str) -> DataFrame:
 def _meet_on_members(memberships: DataFrame) -> DataFrame:
     """Providers ``a`` and ``b`` once per member they have here. Long lists are split over tasks."""
     n_blocks = f"ceil(n_providers / {_PROVIDERS_PER_BLOCK})"
-    one = memberships.selectExpr("member_id", "provider AS a", f"pmod(xxhash64(provider_id), {n_blocks}) AS block")
-    other = memberships.selectExpr("member_id", "provider AS b", f"explode(sequence(0, {n_blocks} - 1)) AS block")
+    one = memberships.selectExpr(
+        "member_id", "provider AS a", f"pmod(xxhash64(provider_id), {n_blocks}) AS block"
+    )
+    other = memberships.selectExpr(
+        "member_id", "provider AS b", f"explode(sequence(0, {n_blocks} - 1)) AS block"
+    )
     return one.join(other, ["member_id", "block"]).where("a < b")

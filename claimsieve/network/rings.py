@@ -12,7 +12,7 @@ from claimsieve.scoring.tuning import verdicts
 
 
 def provider_rings(links: DataFrame) -> DataFrame:
-    """Each linked provider's ring, named by its smallest provider, with ``ring_size`` and ``n_links``."""
+    """Each linked provider's ring (named by its smallest id), ``ring_size`` and ``n_links``."""
     edges = stage(_edges(links))
     rings = connected_components(edges).frame.toDF("provider_id", "ring_id")
     sizes = rings.groupBy("ring_id").agg(F.expr("count(*) AS ring_size"))
@@ -23,7 +23,7 @@ def provider_rings(links: DataFrame) -> DataFrame:
 
 
 def offender_distance(links: DataFrame, investigations: DataFrame) -> DataFrame:
-    """Proven offenders and all who are connected to one, with ``hops`` to the ``nearest_offender``."""
+    """Proven offenders and all connected to one, with the ``hops`` to the ``nearest_offender``."""
     offenders = verdicts(investigations).where("known_fraud").selectExpr("provider_id AS node")
     return nearest_sources(_edges(links), offenders).toDF("provider_id", "hops", "nearest_offender")
 

@@ -1,16 +1,28 @@
-"""Conversions between Arrow array columns and NumPy matrices, for code that runs inside tasks."""
+"""Coordinates as array columns in Spark and, inside tasks, as NumPy matrices."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def axis_names(k: int, prefix: str = "pc") -> list[str]:
+    """The column names of ``k`` coordinates."""
+    return [f"{prefix}{axis + 1}" for axis in range(k)]
+
+
+def as_points(df: DataFrame, key: str, axes: Sequence[str], *others: str) -> DataFrame:
+    """An integer ``id`` and an array of coordinates ``x``, beside any other SQL expressions."""
+    x = f"CAST(array({', '.join(axes)}) AS array<double>) AS x"
+    return df.selectExpr(f"bigint({key}) AS id", x, *others)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

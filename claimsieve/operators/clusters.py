@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import ROUNDING_NOISE
+from claimsieve.operators.arrays import as_points, axis_names
 from claimsieve.operators.dbscan import NOISE
-from claimsieve.operators.neighbours import as_points, nearest_neighbours
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.pca import axis_names
+from claimsieve.operators.neighbours import nearest_neighbours
 from claimsieve.operators.staging import Staged, stage
 
 MAX_SCANNED_CENTRES = 256
@@ -32,7 +32,8 @@ def cluster_profiles(labelled: DataFrame, axes: Sequence[str]) -> DataFrame:
         *(f"avg({axis}) AS {name}" for axis, name in zip(axes, axis_names(len(axes), "centre"))),
         f"if({radius} > ({magnitude}) * {ROUNDING_NOISE}, {radius}, 0) AS radius",
     ]
-    return labelled.where(f"cluster_id <> {NOISE}").groupBy("cluster_id").agg(*map(F.expr, measures))
+    clustered = labelled.where(f"cluster_id <> {NOISE}")
+    return clustered.groupBy("cluster_id").agg(*map(F.expr, measures))
 
 
 def nearest_cluster(
@@ -49,21 +50,30 @@ def nearest_cluster(
     each point; more are searched with a nearest-neighbour join.
     """
     profiles = stage(profiles)
-    centres = axis_names(len(axes), "centre")
     if profiles.rows <= max_scanned:
-        squares = " + ".join(f"pow({axis} - p.{centre}, 2)" for axis, centre in zip(axes, centres))
-        options = f"transform(_profiles, p -> struct(sqrt({squares}) AS distance, p.cluster_id, p.radius))"
-        listed = profiles.frame.selectExpr("collect_list(struct(*))").scalar()
-        matched = points.withColumn("_profiles", listed).withColumn("_best", F.expr(f"array_min({options})"))
+        matched = _best_by_scan(points, profiles.frame, axes)
     else:
-        found = nearest_neighbours(
-            as_points(points, key, axes), as_points(profiles.frame, "cluster_id", centres), k=1
-        ).selectExpr(f"id AS {key}", "nearest[0].distance AS distance", "int(nearest[0].target) AS cluster_id")
-        best = lookup_join(found, profiles, "cluster_id").selectExpr(key, "struct(distance, cluster_id, radius) AS _best")
-        matched = points.join(best, key, "left")
+        matched = points.join(_best_by_join(points, profiles, key, axes), key, "left")
     return matched.selectExpr(
         *points.columns,
         "_best.cluster_id AS nearest_id",
         "_best.distance AS distance",
         f"try_divide(_best.distance, {_RADII} * _best.radius) AS relative_distance",
     )
+
+
+def _best_by_scan(points: DataFrame, profiles: DataFrame, axes: Sequence[str]) -> DataFrame:
+    centres = axis_names(len(axes), "centre")
+    squares = " + ".join(f"pow({axis} - p.{centre}, 2)" for axis, centre in zip(axes, centres))
+    option = f"struct(sqrt({squares}) AS distance, p.cluster_id, p.radius)"
+    listed = points.withColumn("_profiles", profiles.selectExpr("collect_list(struct(*))").scalar())
+    return listed.withColumn("_best", F.expr(f"array_min(transform(_profiles, p -> {option}))"))
+
+
+def _best_by_join(points: DataFrame, profiles: Staged, key: str, axes: Sequence[str]) -> DataFrame:
+    centres = as_points(profiles.frame, "cluster_id", axis_names(len(axes), "centre"))
+    found = nearest_neighbours(as_points(points, key, axes), centres, k=1).selectExpr(
+        f"id AS {key}", "nearest[0].distance AS distance", "int(nearest[0].target) AS cluster_id"
+    )
+    described = lookup_join(found, profiles, "cluster_id")
+    return described.selectExpr(key, "struct(distance, cluster_id, radius) AS _best")

@@ -13,15 +13,15 @@ With a fixed radius the number of neighbour pairs grows quadratically, so the wo
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsieve.operators.arrays import as_points
 from claimsieve.operators.graph import connected_components
+from claimsieve.operators.grid import Grid
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
@@ -30,6 +30,8 @@ from claimsieve.session import concurrently, max_task_rows
 
 NOISE = -1
 
+_CELL_PAIR = ["src", "dst", "src_cell", "dst_cell"]
+
 
 def dbscan(
     points: DataFrame | Staged,
@@ -46,84 +48,22 @@ def dbscan(
     """
     require_number("eps", eps, positive=True)
     require_number("min_samples", min_samples, whole=True, positive=True)
-    grid = _Grid(len(axes), float(eps))
-    located = stage(points).frame.selectExpr(
-        "struct(*) AS point",
-        f"bigint({key}) AS id",
-        f"CAST(array({', '.join(axes)}) AS array<double>) AS x",
-    ).withColumn("cell", grid.cell())
+    grid = Grid(len(axes), float(eps))
+    located = as_points(stage(points).frame, key, axes, "struct(*) AS point")
+    located = located.withColumn("cell", grid.cell())
     dense = stage(grid.summarize(located).where(f"box.n >= {min_samples}"))
     placed = lookup_join(located, dense.select("cell", "box.first_id"), "cell", "left").selectExpr(
         "*", "coalesce(first_id, id) AS unit", "first_id IS NOT NULL AS dense"
     )
-
     contacts, cell_pairs = concurrently(
         placed.sparkSession,
         [lambda: _contacts(placed, grid, min_samples), lambda: _close_cells(dense, grid)],
     )
-    return _label(placed, _core_components(placed, contacts, cell_pairs, grid), contacts)
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """SQL for the geometry of points ``x``, their ``cell`` and the ``box`` that sums up a cell."""
-
-    dimensions: int
-    eps: float
-
-    @property
-    def side(self) -> float:
-        # Slightly under the largest possible side, so that rounding cannot part a cell's points.
-        return self.eps / math.sqrt(self.dimensions) * (1 - 1e-6)
-
-    @property
-    def steps(self) -> list[tuple[int, ...]]:
-        """The offsets from a cell to those that can hold a neighbour of one of its points."""
-        reach = math.ceil(self.eps / self.side)
-        return [
-            step
-            for step in itertools.product(range(-reach, reach + 1), repeat=self.dimensions)
-            if math.hypot(*(max(abs(cells) - 1, 0) for cells in step)) * self.side <= self.eps
-        ]
-
-    def _each_axis(self, template: str, separator: str = ", ") -> str:
-        return separator.join(template.replace("#", str(axis)) for axis in range(self.dimensions))
-
-    def cell(self, halvings: int = 0) -> Column:
-        return F.expr(f"array({self._each_axis(f'floor(x[#] / {self.side!r}D * {2**halvings}D)')})")
-
-    def parent_cell(self) -> Column:
-        return F.expr(f"array({self._each_axis('shiftright(cell[#], 1)')})")
-
-    def spread_to_nearby_cells(self, df: DataFrame) -> DataFrame:
-        steps = ", ".join(f"array({', '.join(map(str, step))})" for step in self.steps)
-        nearby = F.expr(f"array({self._each_axis('cell[#] + step[#]')})")
-        return df.selectExpr("*", f"explode(array({steps})) AS step").withColumn("cell", nearby).drop("step")
-
-    def summarize(self, points: DataFrame) -> DataFrame:
-        return points.groupBy("cell").agg(
-            F.expr(
-                f"""struct(
-                    count(*) AS n,
-                    min(id) AS first_id,
-                    array({self._each_axis('min_by(x[#], id)')}) AS sample,
-                    array({self._each_axis('min(x[#])')}) AS low,
-                    array({self._each_axis('max(x[#])')}) AS high
-                ) AS box"""
-            )
-        )
-
-    def points_close(self, a: str, b: str) -> str:
-        return self._within_eps(f"{a}[#] - {b}[#]")
+    components = connected_components(_certain_links(contacts, cell_pairs))
+    return _label(placed, _merge_touching(components, cell_pairs, placed, grid), contacts)
 
-    def boxes_close(self, a: str, b: str) -> str:
-        return self._within_eps(f"greatest({a}.low[#] - {b}.high[#], {b}.low[#] - {a}.high[#], 0)")
 
-    def _within_eps(self, gap: str) -> str:
-        return f"sqrt({self._each_axis(f'({gap}) * ({gap})', ' + ')}) <= {self.eps!r}D"
-
-
-def _contacts(placed: DataFrame, grid: _Grid, min_samples: int) -> Staged:
+def _contacts(placed: DataFrame, grid: Grid, min_samples: int) -> Staged:
     """For each point ``src`` of a sparse cell, the units that hold its neighbours."""
     sparse = stage(placed.where("NOT dense").selectExpr("id AS src", "x AS src_x", "cell"))
     probes = sparse.derive(grid.spread_to_nearby_cells(sparse.frame), per_row=len(grid.steps))
@@ -136,91 +76,96 @@ def _contacts(placed: DataFrame, grid: _Grid, min_samples: int) -> Staged:
     )
 
 
-def _close_cells(dense: Staged, grid: _Grid) -> Staged:
-    """Pairs of dense cells whose boxes are close; ``linked`` if their sample points are too."""
-    left = dense.frame.selectExpr("cell", "cell AS src_cell", "box AS a")
-    right = dense.select("cell", "box AS b")
-    return stage(
-        lookup_join(grid.spread_to_nearby_cells(left), right, "cell")
-        .where(f"a.first_id <= b.first_id AND {grid.boxes_close('a', 'b')}")
-        .selectExpr(
-            "a.first_id AS src",
-            "b.first_id AS dst",
-            "src_cell",
-            "cell AS dst_cell",
-            *_pair_measures(grid),
-        )
-    )
+def _close_cells(dense: Staged, grid: Grid) -> Staged:
+    """The pairs of dense cells that may hold neighbours, including each cell with itself."""
+    one = dense.frame.selectExpr("cell", "cell AS src_cell", "box AS a", "box.first_id AS src")
+    other = dense.select("cell", "cell AS dst_cell", "box AS b", "box.first_id AS dst")
+    pairs = lookup_join(grid.spread_to_nearby_cells(one), other, "cell")
+    return stage(_judge_boxes(pairs.where("src <= dst"), grid))
 
 
-def _pair_measures(grid: _Grid) -> list[str]:
-    return [f"{grid.points_close('a.sample', 'b.sample')} AS linked", "double(a.n) * b.n AS work"]
+def _judge_boxes(pairs: DataFrame, grid: Grid) -> DataFrame:
+    """Drop pairs whose boxes are far apart; the rest are ``linked`` if their samples are close."""
+    return pairs.where(grid.boxes_close("a", "b")).select(
+        *_CELL_PAIR,
+        grid.points_close("a.sample", "b.sample").alias("linked"),
+        F.expr("double(a.n) * b.n AS comparisons"),
+    )
 
 
-def _core_components(placed: DataFrame, contacts: Staged, cell_pairs: Staged, grid: _Grid) -> Staged:
-    """Label each core unit with the smallest core id of its cluster."""
+def _certain_links(contacts: Staged, cell_pairs: Staged) -> Staged:
+    """Edges between core units that are known to be neighbours; each unit has one to itself."""
     from_cores = contacts.where("src_is_core").select("src", "unit AS dst", "dense")
     sparse_cores = from_cores.where("src = dst").select("dst", "true AS dst_is_core")
     links = lookup_join(from_cores.frame, sparse_cores, "dst", "left").where("dense OR dst_is_core")
-    links = contacts.derive(links.select("src", "dst"))
-    components = connected_components(links.union(cell_pairs.where("linked").select("src", "dst")))
+    between_cells = cell_pairs.where("linked").select("src", "dst")
+    return contacts.derive(links.select("src", "dst")).union(between_cells)
+
 
-    doubtful = cell_pairs.frame
+def _merge_touching(components: Staged, pairs: Staged, placed: DataFrame, grid: Grid) -> Staged:
+    """Join the components that are linked after all, by other points than their cells' samples."""
+    labelled = pairs.frame
     for end in ("src", "dst"):
-        doubtful = lookup_join(doubtful, components.select(f"node AS {end}", f"component AS {end}_in"), end)
-    doubtful = stage(doubtful.where("src_in <> dst_in"))
+        of_end = components.select(f"node AS {end}", f"component AS {end}_component")
+        labelled = lookup_join(labelled, of_end, end)
+    doubtful = stage(labelled.where("src_component <> dst_component"))
     if not doubtful.rows:
         return components
     bridges = stage(_touching_cells(placed, doubtful, grid))
-    if not bridges.rows:
-        return components
-    return connected_components(bridges.union(components))
+    return connected_components(bridges.union(components)) if bridges.rows else components
 
 
-def _touching_cells(placed: DataFrame, pairs: Staged, grid: _Grid) -> DataFrame:
+def _touching_cells(placed: DataFrame, pairs: Staged, grid: Grid) -> DataFrame:
     """The pairs of cells in which some point of one is a neighbour of some point of the other.
 
     Points are only compared when both cells are small. Larger ones are halved along every axis,
     and most pairs of parts are then settled by their boxes or their sample points.
     """
-    small = f"work <= {max_task_rows(placed.sparkSession)}"
+    small = F.col("comparisons") <= max_task_rows(placed.sparkSession)
     points, found = placed.select("id", "x", "cell"), []
     for halvings in itertools.count(1):
-        probes = lookup_join(points.selectExpr("cell AS src_cell", "x AS src_x"), pairs.where(small), "src_cell")
-        met = probes.join(points.selectExpr("cell AS dst_cell", "x"), "dst_cell")
-        found.append(met.where(grid.points_close("x", "src_x")).select("src", "dst"))
-
-        large = pairs.frame.where(f"NOT {small}").select("src", "dst", "src_cell", "dst_cell")
+        found.append(_compare_points(pairs.where(small), points, grid))
+        large = pairs.frame.where(~small).select(*_CELL_PAIR)
         if large.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+            break
         wanted = large.selectExpr("explode(array(src_cell, dst_cell)) AS cell").distinct()
         points = lookup_join(points, wanted, "cell", "left_semi")
         points = materialize(points.withColumn("cell", grid.cell(halvings)))
-        part_pairs = _pairs_of_parts(large, points, grid)
+        part_pairs = materialize(_pairs_of_parts(large, points, grid))
         settled = part_pairs.where("linked").select("src", "dst").distinct()
         found.append(settled)
         pairs = stage_as_table(lookup_join(part_pairs, settled, ["src", "dst"], "left_anti"))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _compare_points(pairs: Staged, points: DataFrame, grid: Grid) -> DataFrame:
+    def points_at(cell: str, x: str) -> DataFrame:
+        renamed = points.selectExpr(f"cell AS {cell}", f"x AS {x}")
+        return lookup_join(renamed, pairs, cell).select(*_CELL_PAIR, x)
 
+    met = points_at("src_cell", "a").join(points_at("dst_cell", "b"), _CELL_PAIR)
+    return met.where(grid.points_close("a", "b")).select("src", "dst")
 
-def _pairs_of_parts(pairs: DataFrame, points_by_part: DataFrame, grid: _Grid) -> DataFrame:
+
+def _pairs_of_parts(pairs: DataFrame, points_by_part: DataFrame, grid: Grid) -> DataFrame:
     parts = stage(grid.summarize(points_by_part).withColumn("parent", grid.parent_cell()))
-    for end, box in (("src", "a"), ("dst", "b")):
-        of_end = parts.select(f"parent AS {end}_cell", f"cell AS {end}_part", f"box AS {box}")
-        pairs = lookup_join(pairs, of_end, f"{end}_cell")
-    return materialize(
-        pairs.where(grid.boxes_close("a", "b")).selectExpr(
-            "src", "dst", "src_part AS src_cell", "dst_part AS dst_cell", *_pair_measures(grid)
-        )
-    )
+    for cell, box in (("src_cell", "a"), ("dst_cell", "b")):
+        of_end = parts.select("parent", f"cell AS {cell}", f"box AS {box}")
+        by_parent = pairs.withColumnRenamed(cell, "parent")
+        pairs = lookup_join(by_parent, of_end, "parent").drop("parent")
+    return _judge_boxes(pairs, grid)
 
 
 def _label(placed: DataFrame, components: Staged, contacts: Staged) -> DataFrame:
-    """Give cores their own component and other points the lowest that they touch, then number those."""
+    """Cores take their own component, and other points the lowest one that they touch."""
     cores = components.select("node AS unit", "component")
     touched = lookup_join(contacts.frame.where("NOT src_is_core"), cores, "unit")
     borders = contacts.derive(touched.groupBy("src").min("component").toDF("unit", "touched"))
-    numbers = components.derive(rank_rows(cores.where("unit = component").select("component"), ["component"]))
-    labelled = lookup_join(lookup_join(placed, cores, "unit", "left"), borders, "unit", "left").selectExpr(
+    roots = cores.where("unit = component").select("component")
+    numbers = roots.derive(rank_rows(roots, ["component"]))
+
+    labelled = lookup_join(placed, cores, "unit", "left")
+    labelled = lookup_join(labelled, borders, "unit", "left").selectExpr(
         "point",
         "coalesce(component, touched) AS component",
         "nvl2(component, 'core', nvl2(touched, 'border', 'noise')) AS point_kind",

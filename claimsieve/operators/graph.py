@@ -49,10 +49,10 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that a source reaches: the fewest ``hops``, and the smallest such ``source``.
+    """For each reachable ``node``: the fewest ``hops`` from a source, and the smallest such one.
 
-    ``sources`` holds distinct ids in ``node``; each is its own source at 0 hops. Components that fit
-    a task are searched there, all at once. Larger ones are searched by joins, a hop at a time.
+    ``sources`` holds distinct ids in ``node``; each is its own source at 0 hops. Components that
+    fit a task are searched there, all at once. Larger ones are searched by joins, a hop at a time.
     """
     graph, starts = stage(edges), stage(sources).select("node")
     components = connected_components(graph).select("node AS src", "component")
@@ -94,7 +94,7 @@ def _contract(edges: DataFrame, merged: Staged) -> DataFrame:
 
 
 def _expand_frontiers(arcs: DataFrame, starts: Staged) -> list[DataFrame]:
-    """The nodes at 1, 2, ... hops. Arcs into a reached node are dropped, so none is reached twice."""
+    """The nodes at 1, 2, ... hops. Arcs into a reached node are dropped, so none comes twice."""
     frontier, levels = starts.select("node", "node AS source"), []
     while frontier.rows:
         arcs = materialize(lookup_join(arcs, frontier.select("node AS dst"), "dst", "left_anti"))

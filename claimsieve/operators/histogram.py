@@ -23,13 +23,15 @@ def histogram(
 
     The binned number is ``value``, divided by the positive count ``per`` if that is given. A bin
     holds its ``lower_edge`` but not its ``upper_edge``, except that the last one holds the maximum.
-    If all numbers are equal, bin 1 holds them. Returns ``by``, ``bin_no``, the edges and ``n_rows``.
+    If all numbers are equal, bin 1 holds them. Each ``bin_no`` counts its ``n_rows``.
     """
     require_number("bins", bins, whole=True, positive=True)
     numbers = stage(
         df.dropna(subset=[value]).select(group_key(by).alias("_group"), _fraction(df, value, per))
     )
-    ranges = numbers.derive(numbers.frame.groupBy("_group").agg(F.expr("min(x) AS low"), F.expr("max(x) AS high")))
+    ranges = numbers.derive(
+        numbers.frame.groupBy("_group").agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"))
+    )
     counts = (
         lookup_join(numbers.frame, ranges, "_group")
         .groupBy("_group", _bin_no(bins).alias("bin_no"))
@@ -59,7 +61,7 @@ def _fraction(df: DataFrame, value: str, per: str | None) -> Column:
 
 
 def _bin_no(bins: int) -> Column:
-    """Cross-multiply the fractions; doubles only stand in where 38 digits cannot hold the result."""
+    """Cross-multiply the fractions; doubles only stand in where 38 digits are too few."""
 
     def gap_from_low(end: str, other: str) -> str:
         gap = f"try_multiply({end}.above, low.below), try_multiply(low.above, {end}.below)"

@@ -44,7 +44,7 @@ def lookup_join(
 
 
 def with_group_value(rows: Staged, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the one column that an aggregate of the rows has beside ``by`` (maybe empty)."""
+    """Give each row the one value that ``per_group`` aggregates for it; ``by`` may be empty."""
     if by:
         return lookup_join(rows.frame, rows.derive(per_group), by)
     return rows.frame.withColumn(per_group.columns[0], per_group.scalar())

@@ -8,13 +8,14 @@ that distance, and the answers are merged. A sample places the cuts; it never af
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.operators.arrays import Batches, to_column, to_matrix
+from claimsieve.operators.arrays import Batches, as_points, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage
 from claimsieve.session import max_task_rows
@@ -26,17 +27,10 @@ _SAMPLES_PER_TILE = 32
 _BLOCK_ROWS = 64
 
 
-def as_points(df: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    """The layout that the join takes: an integer ``id`` and its coordinates ``x``."""
-    return df.selectExpr(
-        f"bigint({key}) AS id", f"CAST(array({', '.join(axes)}) AS array<double>) AS x"
-    )
-
-
 def nearest_neighbours(
     queries: DataFrame, targets: DataFrame, k: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Per query ``id``, its ``nearest`` targets: up to ``k`` of ``(distance, target)``, in that order.
+    """Per query ``id``, its ``nearest`` targets: the ``k`` smallest ``(distance, target)``.
 
     Both inputs are laid out by ``as_points``. Without targets there are no rows.
     """
@@ -88,6 +82,7 @@ class _Region:
 
     @property
     def label(self) -> int:
+        """A number that no other smallest region has."""
         return int(self.rows[0]) if len(self.rows) else 0
 
     def homes(self, points: np.ndarray, rows: np.ndarray) -> Iterator[tuple[_Region, np.ndarray]]:
@@ -149,34 +144,41 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
     """Answer each visitor from its tile. A crowded tile is shared out over several tasks."""
     budget = max_task_rows(visitors.sparkSession)
     shares = stage(visitors.groupBy("tile").agg(F.expr(f"ceil(count(*) / {budget}) AS n_parts")))
-    asking = lookup_join(visitors, shares, "tile").selectExpr("*", "pmod(xxhash64(id), n_parts) AS part")
-    hosts = lookup_join(residents, shares, "tile").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    asking = lookup_join(visitors, shares, "tile").selectExpr(
+        "*", "pmod(xxhash64(id), n_parts) AS part"
+    )
+    hosts = lookup_join(residents, shares, "tile").selectExpr(
+        "*", "explode(sequence(0, n_parts - 1)) AS part"
+    )
 
     def answer(queries: pa.Table, targets: pa.Table) -> pa.Table:
         distances, ids = _nearest_in_tile(queries, targets, k)
         found = np.isfinite(distances)
-        asked = queries.select(["id", "x", "tile"])
-        return asked.append_column("distance", to_column(distances, found)).append_column("target", to_column(ids, found))
+        asked = queries.select(["id", "x"]).append_column("distance", to_column(distances, found))
+        return asked.append_column("target", to_column(ids, found))
 
-    return (
-        asking.groupBy("tile", "part")
-        .cogroup(hosts.groupBy("tile", "part"))
-        .applyInArrow(answer, "id bigint, x array<double>, tile bigint, distance array<double>, target array<bigint>")
+    groups = asking.groupBy("tile", "part").cogroup(hosts.groupBy("tile", "part"))
+    return groups.applyInArrow(
+        answer, "id bigint, x array<double>, distance array<double>, target array<bigint>"
     )
 
 
 def _nearest_in_tile(queries: pa.Table, targets: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same two steps within a tile, over small blocks. A missing neighbour is at infinity."""
     best = np.full((len(queries), k), np.inf)
     best_ids = np.zeros((len(queries), k), np.int64)
     if not len(queries) or not len(targets):
         return best, best_ids
-    x, target_x, target_ids = to_matrix(queries["x"]), to_matrix(targets["x"]), targets["id"].to_numpy()
+    x, target_x = to_matrix(queries["x"]), to_matrix(targets["x"])
+    target_ids = targets["id"].to_numpy()
     blocks = _Region(target_x, np.arange(len(target_x)), _BLOCK_ROWS)
-    for visits in (blocks.homes(x, np.arange(len(x))), blocks.others_in_reach(x, best[:, -1])):
-        for block, rows in visits:
-            distances = np.hstack([best[rows], np.linalg.norm(x[rows, None] - target_x[block.rows], axis=2)])
-            ids = np.hstack([best_ids[rows], np.tile(target_ids[block.rows], (len(rows), 1))])
-            kept = np.lexsort((ids, distances))[:, :k]
-            best[rows] = np.take_along_axis(distances, kept, axis=1)
-            best_ids[rows] = np.take_along_axis(ids, kept, axis=1)
+    # The reach is a view of the best distances so far, and shrinks as the search goes on.
+    visits = chain(blocks.homes(x, np.arange(len(x))), blocks.others_in_reach(x, best[:, -1]))
+    for block, rows in visits:
+        to_block = np.linalg.norm(x[rows, None] - target_x[block.rows], axis=2)
+        distances = np.hstack([best[rows], to_block])
+        ids = np.hstack([best_ids[rows], np.tile(target_ids[block.rows], (len(rows), 1))])
+        kept = np.lexsort((ids, distances))[:, :k]
+        best[rows] = np.take_along_axis(distances, kept, axis=1)
+        best_ids[rows] = np.take_along_axis(ids, kept, axis=1)
     return best, best_ids

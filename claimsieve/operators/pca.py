@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import ROUNDING_NOISE
-from claimsieve.operators.arrays import Batches, to_matrix
+from claimsieve.operators.arrays import Batches, axis_names, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage_and_observe, stage_as_table
 
@@ -34,11 +34,6 @@ _TIE_DIGITS = 10
 MatrixReader = Callable[[Batches], Iterator[np.ndarray]]
 
 
-def axis_names(k: int, prefix: str = "pc") -> list[str]:
-    """The column names of ``k`` coordinates."""
-    return [f"{prefix}{axis + 1}" for axis in range(k)]
-
-
 def pca_project(
     features: DataFrame,
     key: str,
@@ -84,7 +79,7 @@ def _project_narrow(cells: DataFrame, names: Sequence[str], k: int) -> DataFrame
     def with_ones(batches: Batches) -> Iterator[np.ndarray]:
         return (np.insert(matrix, 0, 1, axis=1) for _, matrix in _dense_rows(batches, names))
 
-    # With a column of ones in front, the factor's first row holds the means and the rest is centred.
+    # Behind a column of ones, the factor's first row holds the means and the rest is centred.
     factor = _triangular_factor(cells, with_ones, len(names) + 1)
     mean = factor[0, 1:] / factor[0, 0]
     _, spreads, directions = np.linalg.svd(factor[1:, 1:])
@@ -105,13 +100,15 @@ def _project_narrow(cells: DataFrame, names: Sequence[str], k: int) -> DataFrame
 
 
 def _dense_rows(batches: Batches, names: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cells sorted by id, as ids and matrix rows. A batch's last row may go on in the next batch."""
+    """Cells sorted by id, as ids and matrix rows. A batch's last row may go on in the next."""
     open_id, open_row = np.zeros(0, np.int64), np.zeros((0, len(names)))
     for batch in batches:
         ids = np.union1d(open_id, batch["id"])
         matrix = np.zeros((len(ids), len(names)))
         matrix[: len(open_id)] = open_row
-        matrix[ids.searchsorted(batch["id"]), pc.index_in(batch["feature"], pa.array(names))] = batch["value"]
+        matrix[
+            ids.searchsorted(batch["id"]), pc.index_in(batch["feature"], pa.array(names))
+        ] = batch["value"]
         yield ids[:-1], matrix[:-1]
         open_id, open_row = ids[-1:], matrix[-1:]
     yield open_id, open_row
@@ -157,10 +154,13 @@ def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
 def _centred_scores(cells: DataFrame, loadings: DataFrame, width: int) -> DataFrame:
     scores = materialize(_weighted_sums(cells, loadings, "feature", "id", width))
     mean = scores.select(_vector(f"avg(v[{j}])" for j in range(width))).scalar()
-    return scores.withColumn("mean", mean).select("id", _vector(f"v[{j}] - mean[{j}]" for j in range(width)))
+    centred = _vector(f"v[{j}] - mean[{j}]" for j in range(width))
+    return scores.withColumn("mean", mean).select("id", centred)
 
 
-def _weighted_sums(cells: DataFrame, vectors: DataFrame, on: str, per: str, width: int) -> DataFrame:
+def _weighted_sums(
+    cells: DataFrame, vectors: DataFrame, on: str, per: str, width: int
+) -> DataFrame:
     sums = _vector(f"sum(value * v[{j}])" for j in range(width))
     return lookup_join(cells, vectors, on).groupBy(per).agg(sums)
 
@@ -181,7 +181,7 @@ def _array_rows(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _triangular_factor(rows: DataFrame, read: MatrixReader, width: int) -> np.ndarray:
-    """The R of a QR decomposition of all rows: each task factors its own, and a tree merges them."""
+    """The R of a QR decomposition of all rows: tasks factor their own, and a tree merges those."""
 
     def combine(blocks: Iterable[np.ndarray]) -> np.ndarray:
         factor = np.zeros((width, width))
@@ -192,7 +192,8 @@ def _triangular_factor(rows: DataFrame, read: MatrixReader, width: int) -> np.nd
     def factorize(batches: Batches) -> Batches:
         yield pa.record_batch({"factor": [combine(read(batches)).ravel()]})
 
-    factors, n_factors = rows.mapInArrow(factorize, "factor array<double>"), rows.rdd.getNumPartitions()
+    factors = rows.mapInArrow(factorize, "factor array<double>")
+    n_factors = rows.rdd.getNumPartitions()
     if n_factors <= _FACTORS_PER_MERGE:
         return combine(row.factor for row in factors.collect())
     fewer = materialize(factors.repartition(math.ceil(n_factors / _FACTORS_PER_MERGE)))

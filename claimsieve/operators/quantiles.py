@@ -59,7 +59,9 @@ def _pick_from_lists(values: DataFrame, by: Sequence[str], positions: dict[str,
         values.groupBy(*by)
         .agg(F.expr("sort_array(collect_list(_value)) AS _sorted"), F.expr("count(*) AS n_values"))
         .where("n_values > 0")
-        .selectExpr(*by, "n_values", *(f"_sorted[{at}] AS {name}" for name, at in positions.items()))
+        .selectExpr(
+            *by, "n_values", *(f"_sorted[{at}] AS {name}" for name, at in positions.items())
+        )
     )
 
 

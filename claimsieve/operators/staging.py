@@ -39,7 +39,7 @@ class Staged:
         return self.size <= max_broadcast_bytes(self.frame.sparkSession)
 
     def select(self, *expressions: str) -> Staged:
-        """Pick or rename columns; the bounds stay valid."""
+        """Project to rows that are no wider; the bounds stay valid."""
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
     def where(self, condition: Column | str) -> Staged:
@@ -51,7 +51,7 @@ class Staged:
         return Staged(self.frame.union(other.frame), self.rows + other.rows, self.size + other.size)
 
     def derive(self, result: DataFrame, per_row: int = 1) -> Staged:
-        """Stage a result with at most ``per_row`` rows for each row here, and only short new values.
+        """Stage a result of at most ``per_row`` rows per row here, whose new values are short.
 
         If that already proves it small, it stays lazy and costs no job.
         """
@@ -86,8 +86,8 @@ def stage_and_observe(df: DataFrame, aggregates: Sequence[str]) -> tuple[Staged,
 def stage_as_table(df: DataFrame) -> Staged:
     """Stage the DataFrame as a Parquet table; for the state of a loop.
 
-    A checkpoint keeps Spark's size estimate, which joins multiply. Fed back into itself, that number
-    soon has millions of digits and stalls the planner. A table starts again from its true size.
+    A checkpoint keeps Spark's size estimate, which joins multiply. Fed back into itself, it soon
+    has millions of digits and stalls the planner. A table starts again from its true size.
     """
     folder = fresh_folder(df.sparkSession, "staged")
     df.write.parquet(folder)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from claimsieve.features.mix import revenue_mix
 from claimsieve.features.rollups import Claims, Rollups
+from claimsieve.operators.arrays import axis_names
 from claimsieve.operators.clusters import cluster_profiles, nearest_cluster
 from claimsieve.operators.dbscan import NOISE, dbscan
-from claimsieve.operators.pca import axis_names, pca_project, standardize
+from claimsieve.operators.pca import pca_project, standardize
 from claimsieve.operators.staging import Staged, materialize
 from claimsieve.options import require_choices
 from claimsieve.session import concurrently
@@ -65,7 +66,9 @@ def pattern_map(
 def learned_peers(claims: Claims) -> DataFrame:
     """Each clustered provider's cluster as its ``peer_group``; noise has no peers."""
     clustered = pattern_clusters(claims).where(f"cluster_id <> {NOISE}")
-    return clustered.selectExpr("'learned' AS peer_grouping", "provider_id", "cluster_id AS peer_group")
+    return clustered.selectExpr(
+        "'learned' AS peer_grouping", "provider_id", "cluster_id AS peer_group"
+    )
 
 
 def radius_sweep(

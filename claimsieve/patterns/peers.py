@@ -21,7 +21,7 @@ PEER_KEY = ["peer_grouping", "peer_group"]
 
 
 def with_declared_groups(df: DataFrame, groupings: Sequence[str]) -> DataFrame:
-    """Each row once per grouping under which it has a group, with ``peer_grouping`` and ``peer_group``."""
+    """Each row once per ``peer_grouping`` under which it has a ``peer_group``."""
     require_choices("grouping", groupings, DECLARED_GROUPINGS)
     groups = [
         [F.lit(name).alias("peer_grouping"), F.expr(_GROUP_OF_LINE[name]).alias("peer_group")]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.operators import clusters
+from claimsieve.operators.arrays import axis_names
 from claimsieve.operators.neighbours import neighbour_distances
-from claimsieve.operators.pca import axis_names
 from claimsieve.patterns import clustering, peers
 from claimsieve.sources.tables import read_table
 
@@ -34,13 +34,16 @@ def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, centre and radius of each billing-pattern cluster."""
     labelled = clustering.pattern_clusters(read_table(spark, data_dir, "claims"))
-    return clusters.cluster_profiles(labelled, _PRINCIPAL).withColumnRenamed("n_points", "n_providers")
+    profiles = clusters.cluster_profiles(labelled, _PRINCIPAL)
+    return profiles.withColumnRenamed("n_points", "n_providers")
 
 
 def nearest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's nearest cluster, and its distance relative to that cluster's spread."""
     placed = clustering.pattern_map(read_table(spark, data_dir, "claims"))
-    return placed.where("nearest_id IS NOT NULL").select("provider_id", "nearest_id", "distance", "relative_distance")
+    return placed.where("nearest_id IS NOT NULL").select(
+        "provider_id", "nearest_id", "distance", "relative_distance"
+    )
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

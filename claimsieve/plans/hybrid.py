@@ -33,7 +33,7 @@ def run_hybrid(
     year: int | None = None,
     custom: CustomDetectors | None = None,
 ) -> DataFrame:
-    """``rank_providers`` for a Parquet or CSV export. Bad settings are refused before it is opened."""
+    """``rank_providers`` for a claims export. Bad settings are refused before it is opened."""
     validate_settings(settings, custom)
     claims = read_claims(spark, claims_path, format)
     return rank_providers(claims, settings, output, year=year, custom=custom)
@@ -56,7 +56,7 @@ def rank_providers(
     year: int | None = None,
     custom: CustomDetectors | None = None,
 ) -> DataFrame:
-    """Publish ``hits`` and ``ranking`` under ``output``, log the top five, and return the ranking."""
+    """Publish ``hits`` and ``ranking`` under ``output``, log the top five; return the ranking."""
     hits = publish(run_detectors(claims, settings, custom, year), f"{output}/hits")
     ranking = publish(risk_ranking(total_score(hits)), f"{output}/ranking")
     for row in ranking.orderBy("risk_rank").take(_REPORTED):

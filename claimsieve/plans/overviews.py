@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from claimsieve.detectors.outliers import peer_costs
 from claimsieve.features.providers import main_specialisms
+from claimsieve.operators.arrays import axis_names
 from claimsieve.operators.dbscan import NOISE
 from claimsieve.operators.outliers import RULES, compare_with_peers
-from claimsieve.operators.pca import axis_names
 from claimsieve.options import require_choice
 from claimsieve.patterns.clustering import COMPONENTS, pattern_map
 from claimsieve.reports import activity, distributions
@@ -43,14 +43,20 @@ def summarize_claims(claims: DataFrame, output: str) -> DataFrame:
     def write(name: str) -> DataFrame:
         return publish(_STANDARD_REPORTS[name](claims), f"{output}/{name}")
 
-    size, *_ = concurrently(claims.sparkSession, [partial(write, name) for name in _STANDARD_REPORTS])
+    size, *_ = concurrently(
+        claims.sparkSession, [partial(write, name) for name in _STANDARD_REPORTS]
+    )
     return size
 
 
-def report_costs(claims: DataFrame, output: str, grouping: str = "specialism", rule: str = "p90") -> DataFrame:
-    """Publish ``provider_costs``; return each peer group's distribution and what lies above its limit."""
+def report_costs(
+    claims: DataFrame, output: str, grouping: str = "specialism", rule: str = "p90"
+) -> DataFrame:
+    """Publish ``provider_costs``; return each peer group's spread and what is above its limit."""
     require_choice("rule", rule, RULES)
-    compared = compare_with_peers(peer_costs(claims, [grouping]), "cost_per_member", ["peer_group"], [rule])
+    compared = compare_with_peers(
+        peer_costs(claims, [grouping]), "cost_per_member", ["peer_group"], [rule]
+    )
     costs = compared.selectExpr(
         "peer_group",
         "provider_id",
@@ -62,7 +68,10 @@ def report_costs(claims: DataFrame, output: str, grouping: str = "specialism", r
         "excess * n_members AS monetary",
     )
     costs = publish(costs, f"{output}/provider_costs")
-    log.info("%d providers flagged; scores run from %s to %s, mean %s", *costs.selectExpr(*_SCORE_MEASURES).first())
+    log.info(
+        "%d providers flagged; scores run from %s to %s, mean %s",
+        *costs.selectExpr(*_SCORE_MEASURES).first(),
+    )
     measures = [
         "count(*) AS n_providers",
         "min(cost_per_member) AS min_cost",
@@ -87,6 +96,6 @@ def report_patterns(claims: DataFrame, output: str) -> DataFrame:
         f"if(cluster_id = {NOISE}, relative_distance, NULL) AS score",
     )
     provider_map = publish(described, f"{output}/provider_map")
-    counts = provider_map.selectExpr("coalesce(max(cluster_id) + 1, 0)", "count_if(is_outlier)").first()
-    log.info("Billing patterns form %d clusters and leave %d outliers", *counts)
+    counts = provider_map.selectExpr("coalesce(max(cluster_id) + 1, 0)", "count_if(is_outlier)")
+    log.info("Billing patterns form %d clusters and leave %d outliers", *counts.first())
     return provider_map

@@ -40,9 +40,13 @@ def run_profiles(claims: DataFrame, saved_settings: DataFrame, output: str) -> D
 
     variant = ["detector", "options"]
     wanted = judged.where("runnable").select("profile_name", "weight", *variant)
-    found = concurrently(spark, [partial(find, *row) for row in wanted.frame.select(*variant).distinct().collect()])
+    found = concurrently(
+        spark, [partial(find, *row) for row in wanted.frame.select(*variant).distinct().collect()]
+    )
     nothing = spark.createDataFrame([], ddl(HITS | dict.fromkeys(variant, "string"))).limit(0)
-    weighted = lookup_join(reduce(DataFrame.unionByName, found, nothing).drop("weight"), wanted, variant)
+    weighted = lookup_join(
+        reduce(DataFrame.unionByName, found, nothing).drop("weight"), wanted, variant
+    )
     hits = publish(weighted.select("profile_name", *HITS), f"{output}/hits")
     return publish(total_score(hits, ["profile_name"]), f"{output}/totals")
 
@@ -52,7 +56,9 @@ def _needed_options() -> Column:
     per_detector = (
         F.when(
             F.col("detector") == name,
-            F.to_json(F.struct(*(F.col(SAVED_AS[option]).alias(option) for option in detector.required))),
+            F.to_json(
+                F.struct(*(F.col(SAVED_AS[option]).alias(option) for option in detector.required))
+            ),
         )
         for name, detector in DETECTORS.items()
         if detector.required

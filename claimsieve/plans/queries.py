@@ -26,7 +26,9 @@ def hybrid_risk_ranking(spark: SparkSession, data_dir: str, output: str | None =
 def files_to_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from delivered CSV lines to the year's risk ranking in a single run."""
     lines = read_table(spark, data_dir, "claim_files")
-    return hybrid.rank_delivery(lines, CLAIMS_YEAR, output or fresh_folder(spark, "delivery-ranking"))
+    return hybrid.rank_delivery(
+        lines, CLAIMS_YEAR, output or fresh_folder(spark, "delivery-ranking")
+    )
 
 
 def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +37,12 @@ def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of two built-in rules beside those of a plugged-in one: payments above the tariff."""
+    """The hits of two built-in rules and of a plugged-in one: payments above the tariff."""
     claims, tariff = read_tables(spark, data_dir, "claims", "tariff")
-    settings = {**standard_settings("combination", "periodic_often"), "above_tariff": {"weight": 1, "tariff": tariff}}
+    settings = {
+        **standard_settings("combination", "periodic_often"),
+        "above_tariff": {"weight": 1, "tariff": tariff},
+    }
     return run.run_detectors(claims, settings, custom={"above_tariff": paid_above_tariff})
 
 
@@ -50,8 +55,12 @@ def hybrid_settings_run(spark: SparkSession, data_dir: str, output: str | None =
 def hybrid_run_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop a run after the business rules, then resume it for all that need no clustering."""
     claims_path, output = table_path(data_dir, "claims"), output or fresh_folder(spark, "resumed")
-    reruns.finish_detectors(spark, claims_path, standard_settings("combination", "periodic_often"), output)
-    without_clustering = standard_settings(*(name for name in STANDARD_SETTINGS if name != "billing"))
+    reruns.finish_detectors(
+        spark, claims_path, standard_settings("combination", "periodic_often"), output
+    )
+    without_clustering = standard_settings(
+        *(name for name in STANDARD_SETTINGS if name != "billing")
+    )
     return reruns.resume_run(spark, claims_path, without_clustering, output)
 
 
@@ -70,14 +79,18 @@ def claims_summary(spark: SparkSession, data_dir: str, output: str | None = None
     return overviews.summarize_claims(claims, output or fresh_folder(spark, "summary"))
 
 
-def cost_per_member_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cost_per_member_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each specialism's costs per member, its limit, and the providers and money above it."""
     claims = read_table(spark, data_dir, "claims")
     groups = overviews.report_costs(claims, output or fresh_folder(spark, "costs"))
     return groups.withColumnRenamed("peer_group", "prov_specialism")
 
 
-def billing_pattern_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def billing_pattern_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every provider's place in three dimensions, its cluster, specialism and outlier score."""
     claims = read_table(spark, data_dir, "claims")
     return overviews.report_patterns(claims, output or fresh_folder(spark, "patterns"))

@@ -25,14 +25,18 @@ from claimsieve.sources.store import latest_version, publish, read_published, wr
 log = logging.getLogger(__name__)
 
 
-def finish_detectors(spark: SparkSession, claims_path: str, settings: Settings, output: str) -> dict[str, str]:
+def finish_detectors(
+    spark: SparkSession, claims_path: str, settings: Settings, output: str
+) -> dict[str, str]:
     """Run the detectors that have no stored hits yet, and return the folder of each one's hits.
 
     Hits are stored as each detector finishes, under a fingerprint of its options and of the claims
     files. Hits that were half written, or made from other options or claims, are never picked up.
     """
     validate_settings(settings)
-    rollups, source = Rollups(read_claims(spark, claims_path)), _files_fingerprint(spark, claims_path)
+    rollups, source = Rollups(read_claims(spark, claims_path)), _files_fingerprint(
+        spark, claims_path
+    )
 
     def finish(name: str) -> str:
         described = json.dumps([source, dict(settings[name])], sort_keys=True, default=str)
@@ -62,7 +66,8 @@ def store_hit_list(hits: DataFrame, output: str) -> DataFrame:
 def retune(claims: DataFrame, detector: str, options: Mapping[str, Any], output: str) -> DataFrame:
     """Rerun one detector, and replace only its hits in the list stored under ``output``."""
     validate_settings({detector: options})
-    others = read_published(claims.sparkSession, f"{output}/hits").where(F.col("model") != MODELS[detector])
+    stored = read_published(claims.sparkSession, f"{output}/hits")
+    others = stored.where(F.col("model") != MODELS[detector])
     return store_hit_list(others.unionByName(run_detector(claims, detector, options)), output)
 
 

@@ -16,10 +16,11 @@ from claimsieve.schemas import VISIT
 
 
 def claims_size(claims: DataFrame) -> DataFrame:
-    """One row: the exact numbers of lines, providers, members and visits, the money and the period."""
+    """One row: the numbers of lines, providers, members and visits, the money and the period."""
 
     def distinct(*columns: str) -> Column:
-        return complete(claims, *columns).select(*columns).distinct().selectExpr("count(*)").scalar()
+        values = complete(claims, *columns).select(*columns).distinct()
+        return values.selectExpr("count(*)").scalar()
 
     overall = claims.agg(
         F.expr("count(*) AS n_lines"),
@@ -50,7 +51,9 @@ def procedure_counts(claims: DataFrame) -> DataFrame:
 def payments_by(claims: DataFrame, *keys: Column | str) -> DataFrame:
     """``n_lines`` and ``total_paid`` of the dated, paid lines per key, for a batch or a stream."""
     paid = complete(claims, "treatment_date", "paid_amt")
-    return paid.groupBy(*keys).agg(F.expr("count(*) AS n_lines"), total("paid_amt").alias("total_paid"))
+    return paid.groupBy(*keys).agg(
+        F.expr("count(*) AS n_lines"), total("paid_amt").alias("total_paid")
+    )
 
 
 def daily_payments(claims: DataFrame) -> DataFrame:
@@ -66,7 +69,9 @@ def weekly_payments(
     """Money per week and ``per_working_day``, from the first week to the last without gaps."""
     weeks = materialize(payments_by(claims, dates.week_ending(week_end).alias("week_end")))
     every_week = (
-        weeks.selectExpr("min(week_end) AS first_week", "datediff(max(week_end), min(week_end)) AS days")
+        weeks.selectExpr(
+            "min(week_end) AS first_week", "datediff(max(week_end), min(week_end)) AS days"
+        )
         .selectExpr("first_week", "explode(sequence(0, days, 7)) AS day")
         .selectExpr("date_add(first_week, day) AS week_end")
     )
@@ -99,8 +104,10 @@ def working_calendar(
 def calendar_activity(
     claims: DataFrame, year: int = dates.CLAIMS_YEAR, holidays: dates.Holidays = dates.HOLIDAYS
 ) -> DataFrame:
-    """The year's working calendar, with the lines and the providers that were active on each day."""
-    days = working_calendar(claims.sparkSession, dt.date(year, 1, 1), dt.date(year, 12, 31), holidays)
+    """The year's working calendar, with the lines and active providers of each day."""
+    days = working_calendar(
+        claims.sparkSession, dt.date(year, 1, 1), dt.date(year, 12, 31), holidays
+    )
     activity = (
         claims.where(dates.in_year(year))
         .groupBy(F.col("treatment_date").alias("calendar_date"))

@@ -30,7 +30,8 @@ def practice_size_histogram(claims: DataFrame, bins: int = BINS) -> DataFrame:
 def cost_histogram(claims: DataFrame, by: Sequence[str] = (), bins: int = BINS) -> DataFrame:
     """Providers by their cost per member, within each group."""
     costs = member_costs(complete(claims, "provider_id", *by), by)
-    return histogram(costs, "total_paid", bins, by, per="n_members").withColumnRenamed("n_rows", "n_providers")
+    counted = histogram(costs, "total_paid", bins, by, per="n_members")
+    return counted.withColumnRenamed("n_rows", "n_providers")
 
 
 def rate_limits(claims: DataFrame) -> DataFrame:
@@ -42,5 +43,11 @@ def rate_limits(claims: DataFrame) -> DataFrame:
         .agg(ratio(total("paid_amt"), F.count("*")).alias("rate"))
     )
     return peer_limits(stage(rates.drop("provider_id")), "rate", by).selectExpr(
-        *by, "outlier_rule", "n_values AS n_providers", "min_value", "median_value", "max_value", "upper_limit"
+        *by,
+        "outlier_rule",
+        "n_values AS n_providers",
+        "min_value",
+        "median_value",
+        "max_value",
+        "upper_limit",
     )

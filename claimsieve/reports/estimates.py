@@ -1,4 +1,4 @@
-"""Quick estimates from mergeable sketches: one shuffle, of summaries instead of members or lines."""
+"""Quick estimates that shuffle mergeable sketches instead of members or lines."""
 
 from __future__ import annotations
 
@@ -63,14 +63,12 @@ def screen_costs(claims: DataFrame, fraction: float = 0.9) -> DataFrame:
 
 
 def rate_quantiles(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 95)) -> DataFrame:
-    """Estimated percentiles of the amounts per specialism and code; each is an amount that was paid."""
+    """Estimated percentiles per specialism and code; each is an amount that was really paid."""
     by = ["prov_specialism", "procedure_code"]
     paid = complete(claims, *by, "paid_amt")
     fractions = [percent / 100 for percent in percents]
-    sketched = paid.groupBy(*by).agg(
-        F.expr("count(*) AS n_lines"),
-        F.percentile_approx(F.expr("double(paid_amt)"), fractions, _RANK_ACCURACY).alias("estimates"),
-    )
+    estimates = F.percentile_approx(F.expr("double(paid_amt)"), fractions, _RANK_ACCURACY)
+    sketched = paid.groupBy(*by).agg(F.expr("count(*) AS n_lines"), estimates.alias("estimates"))
     # Amounts too large for a double get their cents back; Parquet skips the files that have none.
     huge = (
         paid.where(f"paid_amt >= {_EXACT_AS_DOUBLE} OR paid_amt <= -{_EXACT_AS_DOUBLE}")
@@ -82,7 +80,12 @@ def rate_quantiles(claims: DataFrame, percents: Sequence[int] = (25, 50, 75, 90,
         sketched.selectExpr(*by, "n_lines", "posexplode(estimates) AS (at, estimate)")
         .join(huge, [*by, "estimate"], "left")
         .groupBy(*by, "n_lines")
-        .agg(*(F.expr(f"min(if(at = {at}, {amount}, NULL)) AS p{p}") for at, p in enumerate(percents)))
+        .agg(
+            *(
+                F.expr(f"min(if(at = {at}, {amount}, NULL)) AS p{p}")
+                for at, p in enumerate(percents)
+            )
+        )
     )
 
 

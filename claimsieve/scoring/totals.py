@@ -58,7 +58,9 @@ def blend_sums(
     providers = stage(sums.withColumn("weighted_score", F.try_divide("score_sum", "weight_sum")))
     maxima = ", ".join(f"max({name}) AS {name}" for name in _INGREDIENTS)
     highest = providers.frame.groupBy(*by).agg(F.expr(f"struct({maxima}) AS highest"))
-    return with_group_value(providers, highest, by).selectExpr(*by, "provider_id", *_INGREDIENTS, blended)
+    return with_group_value(providers, highest, by).selectExpr(
+        *by, "provider_id", *_INGREDIENTS, blended
+    )
 
 
 def total_score(
@@ -79,7 +81,7 @@ def risk_ranking(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def top_suspects(totals: DataFrame, k: int | None = 5) -> DataFrame:
-    """The ``k`` riskiest providers, found without sorting the rest; all of them if ``k`` is None."""
+    """The ``k`` riskiest providers, found without sorting the rest; all if ``k`` is None."""
     leaders = totals if k is None else stage(totals.orderBy(*_riskiest_first()).limit(k))
     ranked = rank_rows(leaders, _riskiest_first(), name="risk_rank")
     return ranked.select("risk_rank", "provider_id", "total_score", "monetary", "n_flags")

@@ -52,7 +52,7 @@ def model_overlap(hits: DataFrame) -> DataFrame:
 
 
 def verdicts(investigations: DataFrame) -> DataFrame:
-    """Per judged provider, ``known_fraud``: one proven case outweighs any number of cleared ones."""
+    """Per judged provider, ``known_fraud``: one proven case outweighs all cleared ones."""
     judged = investigations.where("outcome IN ('fraud', 'cleared')")
     return judged.groupBy("provider_id").agg(F.expr("any(outcome = 'fraud') AS known_fraud"))
 
@@ -95,11 +95,15 @@ def ranking_sensitivity(hits: DataFrame) -> DataFrame:
         .selectExpr(
             "trial",
             "provider_id",
-            *(f"aggregate(parts.{name}, {zero}, (a, b) -> a + b) AS {name}" for name, zero in kinds.items()),
+            *(
+                f"aggregate(parts.{name}, {zero}, (a, b) -> a + b) AS {name}"
+                for name, zero in kinds.items()
+            ),
         )
     )
     full_rank = F.expr("min_by(risk_rank, trial)").over(Window.partitionBy("provider_id"))
-    ranked = risk_ranking(blend_sums(remaining, ["trial"]), ["trial"]).withColumn("full_rank", full_rank)
+    totals = blend_sums(remaining, ["trial"])
+    ranked = risk_ranking(totals, ["trial"]).withColumn("full_rank", full_rank)
     return lookup_join(ranked, models, "trial").selectExpr(
         "model AS omitted_model", "provider_id", "total_score", "risk_rank", "full_rank"
     )

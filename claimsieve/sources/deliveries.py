@@ -64,7 +64,10 @@ def header_layouts(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add the typed claims columns, and the first ``reason`` to reject the line, if any."""
-    texts = {f"{name}_text": unquote(F.expr(f"get(fields, positions[{i}])")) for i, name in enumerate(CLAIMS)}
+    texts = {
+        f"{name}_text": unquote(F.expr(f"get(fields, positions[{i}])"))
+        for i, name in enumerate(CLAIMS)
+    }
     misfit = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in CLAIMS)
     return (
         lookup_join(lines, layouts, "file_id", "left")
@@ -96,7 +99,9 @@ def load_delivery(lines: DataFrame, output: str) -> DataFrame:
 
     A line that was delivered again is loaded once.
     """
-    accepted, rejected = split_by_outcome(lines.select(*RAW_LINES).distinct(), header_layouts(lines))
+    accepted, rejected = split_by_outcome(
+        lines.select(*RAW_LINES).distinct(), header_layouts(lines)
+    )
     return publish_all(output, claims=accepted, rejected=rejected)["claims"]
 
 

@@ -26,7 +26,9 @@ def failure_conditions(year: int = CLAIMS_YEAR) -> dict[str, str]:
 
 def with_failed_checks(claims: DataFrame, tariff: DataFrame, year: int = CLAIMS_YEAR) -> DataFrame:
     """Add ``failed_checks``: the names of the checks that the line fails."""
-    names = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in failure_conditions(year).items())
+    names = ", ".join(
+        f"if({fails}, '{name}', NULL)" for name, fails in failure_conditions(year).items()
+    )
     listed = tariff.selectExpr("procedure_code", "true AS listed")
     return lookup_join(claims, listed, "procedure_code", "left").selectExpr(
         *claims.columns, f"array_remove(split(concat_ws(',', {names}), ','), '') AS failed_checks"
@@ -44,5 +46,9 @@ def check_quality(
     clean = F.size("failed_checks") == 0
     passed, failed = checked.where(clean).drop("failed_checks"), checked.where(~clean)
     quarantined = publish_all(output, passed=passed, quarantined=failed)["quarantined"]
-    counts = (f"count_if(array_contains(failed_checks, '{name}')) AS {name}" for name in failure_conditions(year))
-    return quarantined.selectExpr(*counts, "count(*) AS `any`").unpivot([], None, "check_name", "n_failed")
+    counts = (
+        f"count_if(array_contains(failed_checks, '{name}')) AS {name}"
+        for name in failure_conditions(year)
+    )
+    one_row = quarantined.selectExpr(*counts, "count(*) AS `any`")
+    return one_row.unpivot([], None, "check_name", "n_failed")

@@ -30,7 +30,11 @@ def write_claims(spark: SparkSession, data_dir: str, output: str | None = None)
     """Export the claims as CSV and as Parquet, and read the CSV copy back."""
     claims, output = read_table(spark, data_dir, "claims"), output or fresh_folder(spark, "export")
     concurrently(
-        spark, [partial(exports.write_claims, claims, f"{output}/{name}", name) for name in exports.FORMATS]
+        spark,
+        [
+            partial(exports.write_claims, claims, f"{output}/{name}", name)
+            for name in exports.FORMATS
+        ],
     )
     return exports.read_claims(spark, f"{output}/csv", "csv")
 
@@ -38,18 +42,24 @@ def write_claims(spark: SparkSession, data_dir: str, output: str | None = None)
 def claims_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a repeatable one percent of whole visits as CSV, small enough to inspect by hand."""
     output = output or fresh_folder(spark, "extract")
-    exports.write_claims(exports.sample_visits(read_table(spark, data_dir, "claims")), output, "csv")
+    exports.write_claims(
+        exports.sample_visits(read_table(spark, data_dir, "claims")), output, "csv"
+    )
     return exports.read_claims(spark, output, "csv")
 
 
-def claims_quality_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def claims_quality_check(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the lines that fail each quality check, and set them apart from those that pass."""
     claims, tariff = read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "tariff")
     return quality.check_quality(claims, tariff, output or fresh_folder(spark, "quality"))
 
 
-def claims_correction_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the claims, merge the visit corrections into them, and return what was finally billed."""
+def claims_correction_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the claims, merge the visit corrections, and return what was finally billed."""
     store = ClaimsStore(spark, output or fresh_folder(spark, "corrected"))
     if not store.exists():
         store.create(read_table(spark, data_dir, "claims"))

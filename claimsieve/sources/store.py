@@ -1,8 +1,8 @@
 """Stored tables that a failed or repeated job cannot corrupt.
 
 Every write goes to a new folder ``v<number>-<attempt>``, which only counts once a
-``_COMPLETE`` marker is in it. Nothing is overwritten or deleted, so readers see either the old or the
-new content. Each table has one writer at a time.
+``_COMPLETE`` marker is in it. Nothing is overwritten or deleted, so readers see either the old
+or the new content. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 @contextmanager
 def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
-    """A folder for version ``number`` (by default the next), complete if the block ends normally."""
+    """A folder for version ``number`` (by default the next), complete if the block succeeds."""
     if number is None:
         number = max(versions(spark, path), default=-1) + 1
     folder = f"{path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
@@ -128,7 +128,9 @@ class UpsertTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch, which has one row per key. A second time changes nothing."""
-        self._part("changes").add(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        self._part("changes").add(
+            rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id
+        )
         if (batch_id + 1) % self.fold_every == 0:
             self._part("folded").add(self._newest_rows(), batch_id)
 
@@ -144,4 +146,5 @@ class UpsertTable:
         folded, changes = self._part("folded"), self._part("changes")
         last_fold = max(versions(self.spark, folded.path), default=-1)
         rows = folded.read(after=last_fold - 1).union(changes.read(after=last_fold))
-        return rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), _batch) AS row")).select("row.*")
+        newest = rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), _batch) AS row"))
+        return newest.select("row.*")

@@ -19,7 +19,7 @@ _RATE_KEY = ["prov_specialism", "procedure_code"]
 
 
 def watch_forbidden_pairs(claims: DataFrame, output: str, trigger: Trigger = CATCH_UP) -> StreamJob:
-    """Append one alert per visit, in the batch that brings the second code of the forbidden pair."""
+    """Append one alert per visit, in the batch that completes its forbidden pair."""
     offending = pair_visits(claims).withColumn("monetary", F.lit(float(PAIR_LOSS)))
     alerts = AppendTable(claims.sparkSession, f"{output}/table", offending.schema)
 
@@ -30,21 +30,29 @@ def watch_forbidden_pairs(claims: DataFrame, output: str, trigger: Trigger = CAT
 
 
 def watch_periodic_treatments(
-    claims: DataFrame, output: str, trigger: Trigger = CATCH_UP, max_number: int = PERIODIC_ALLOWANCE
+    claims: DataFrame,
+    output: str,
+    trigger: Trigger = CATCH_UP,
+    max_number: int = PERIODIC_ALLOWANCE,
 ) -> StreamJob:
     """Keep one alert per provider and member beyond the allowance; late dates revise it."""
-    overruns = periodic_overruns(claims, max_number)
-    alerts = overruns.withColumn("monetary", F.col("n_excess") * float(PERIODIC_LOSS)).drop("n_excess")
+    loss = F.col("n_excess") * float(PERIODIC_LOSS)
+    alerts = periodic_overruns(claims, max_number).withColumn("monetary", loss).drop("n_excess")
     return keep_current(alerts, ["provider_id", "member_id"], output, trigger)
 
 
 def fix_rate_limits(paid_claims: DataFrame, tariff: DataFrame, output: str) -> None:
-    """Store the interquartile limit of each specialism and free-rate code, unless limits are stored."""
+    """Store the interquartile limit per specialism and free-rate code, unless that was done."""
     path = f"{output}/limits"
     if latest_version(paid_claims.sparkSession, path) is None:
         free_codes = tariff.where("list_price IS NULL")
-        lines = lookup_join(complete(paid_claims, *_RATE_KEY), free_codes, "procedure_code", "left_semi")
-        publish(peer_limits(lines, "paid_amt", _RATE_KEY, ["iqr"]).select(*_RATE_KEY, "upper_limit"), path)
+        lines = lookup_join(
+            complete(paid_claims, *_RATE_KEY), free_codes, "procedure_code", "left_semi"
+        )
+        publish(
+            peer_limits(lines, "paid_amt", _RATE_KEY, ["iqr"]).select(*_RATE_KEY, "upper_limit"),
+            path,
+        )
 
 
 def watch_free_rates(claims: DataFrame, output: str, trigger: Trigger = CATCH_UP) -> StreamJob:

@@ -39,17 +39,20 @@ class DeliveryLoader:
         return lookup_join(received, _headed_files(received), "file_id", "left_anti")
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Load one batch. It depends only on earlier batches, so it can be replayed at any point."""
+        """Load one batch. It depends only on earlier batches, so it can always be replayed."""
         # Parquet statistics skip the stored lines of files outside the batch's range of ids.
         first_file, last_file = lines.selectExpr("min(file_id)", "max(file_id)").first()
-        earlier = self.received.read(before=batch_id).where(F.col("file_id").between(first_file, last_file))
-        fresh = self.received.add(lines.distinct().join(earlier, list(LINE_KEY), "left_anti"), batch_id)
+        same_files = F.col("file_id").between(first_file, last_file)
+        earlier = self.received.read(before=batch_id).where(same_files)
+        fresh = self.received.add(
+            lines.distinct().join(earlier, list(LINE_KEY), "left_anti"), batch_id
+        )
 
         known = earlier.union(fresh)
-        completed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi").union(
-            lookup_join(earlier, _headed_files(fresh), "file_id", "left_semi")
-        )
-        accepted, rejected = deliveries.split_by_outcome(completed, deliveries.header_layouts(known))
+        headed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi")
+        released = lookup_join(earlier, _headed_files(fresh), "file_id", "left_semi")
+        layouts = deliveries.header_layouts(known)
+        accepted, rejected = deliveries.split_by_outcome(headed.union(released), layouts)
         self.rejected.add(rejected, batch_id)
         self.claims.add(accepted, batch_id)
 

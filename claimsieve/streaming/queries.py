@@ -22,19 +22,25 @@ def stream_claim_files(spark: SparkSession, data_dir: str, output: str | None =
     return loading.file_totals(loader.follow(stream_table(spark, data_dir, "claim_files")).finish())
 
 
-def stream_weekly_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weekly_payments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep weekly payments per specialism current while bills arrive."""
     claims = stream_table(spark, data_dir, "claims")
     return totals.track_weekly_payments(claims, output or fresh_folder(spark, "weeks")).finish()
 
 
-def stream_provider_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_provider_months(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep provider and month totals current, for the detectors of time patterns."""
     claims = stream_table(spark, data_dir, "claims")
     return totals.track_provider_months(claims, output or fresh_folder(spark, "months")).finish()
 
 
-def stream_time_pattern_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_time_pattern_hits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring the provider months up to date, and run the three time-pattern detectors on them."""
     months = StoredMonths(materialize(stream_provider_months(spark, data_dir, output)))
     return run_detectors(months, standard_settings("weekends", "increasing_revenue", "seasonality"))
@@ -46,16 +52,21 @@ def stream_total_score(spark: SparkSession, data_dir: str, output: str | None =
     return totals.track_total_scores(hits, output or fresh_folder(spark, "scores")).finish()
 
 
-def stream_combination_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_combination_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise one alert as soon as a visit has been billed with both codes of the forbidden pair."""
     claims = stream_table(spark, data_dir, "claims")
     return alerts.watch_forbidden_pairs(claims, output or fresh_folder(spark, "pairs")).finish()
 
 
-def stream_periodic_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_periodic_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track members whose periodic treatments at one provider pass the allowance."""
     claims = stream_table(spark, data_dir, "claims")
-    return alerts.watch_periodic_treatments(claims, output or fresh_folder(spark, "periodic")).finish()
+    output = output or fresh_folder(spark, "periodic")
+    return alerts.watch_periodic_treatments(claims, output).finish()
 
 
 def stream_rate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -59,7 +59,9 @@ def start(
             conf.unset(key)
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, trigger: Trigger) -> StreamJob:
+def keep_current(
+    aggregate: DataFrame, keys: Sequence[str], output: str, trigger: Trigger
+) -> StreamJob:
     """Upsert the rows of a streaming aggregate that each batch changes."""
     table = UpsertTable(aggregate.sparkSession, f"{output}/table", aggregate.schema, keys)
     return StreamJob(start(aggregate, "update", table.add, output, trigger), table.read)

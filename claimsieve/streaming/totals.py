@@ -19,15 +19,22 @@ def track_weekly_payments(claims: DataFrame, output: str, trigger: Trigger = CAT
     """Keep lines and money per week and specialism current; late lines revise earlier weeks."""
     week_end = dates.week_ending(dates.PAYMENT_WEEK_END).alias("week_end")
     weeks = payments_by(complete(claims, "prov_specialism"), week_end, "prov_specialism")
-    weeks = weeks.withColumn("per_working_day", ratio("total_paid", F.lit(dates.WORKING_DAYS_PER_WEEK)))
+    weeks = weeks.withColumn(
+        "per_working_day", ratio("total_paid", F.lit(dates.WORKING_DAYS_PER_WEEK))
+    )
     return keep_current(weeks, ["week_end", "prov_specialism"], output, trigger)
 
 
 def track_provider_months(
-    claims: DataFrame, output: str, trigger: Trigger = CATCH_UP, holidays: dates.Holidays = dates.HOLIDAYS
+    claims: DataFrame,
+    output: str,
+    trigger: Trigger = CATCH_UP,
+    holidays: dates.Holidays = dates.HOLIDAYS,
 ) -> StreamJob:
     """Keep each provider's monthly lines, revenue and off-day work current."""
-    months = provider_months(claims, F.trunc("treatment_date", "month").alias("month_start"), holidays)
+    months = provider_months(
+        claims, F.trunc("treatment_date", "month").alias("month_start"), holidays
+    )
     return keep_current(months, ["provider_id", "month_start"], output, trigger)
 
 
@@ -38,5 +45,7 @@ def track_total_scores(hits: DataFrame, output: str, trigger: Trigger = CATCH_UP
     is computed from the providers' running sums; hits are never read twice.
     """
     path = f"{output}/table"
-    query = start(hit_sums(hits), "complete", lambda sums, _: publish(blend_sums(sums), path), output, trigger)
+    query = start(
+        hit_sums(hits), "complete", lambda sums, _: publish(blend_sums(sums), path), output, trigger
+    )
     return StreamJob(query, lambda: read_published(hits.sparkSession, path, ddl(TOTALS)))

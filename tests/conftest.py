@@ -25,7 +25,11 @@ def data_dir(data_root):
 @pytest.fixture
 def nothing_is_small(spark):
     """Send a few dozen rows down the routes that are meant for billions."""
-    limits = {MAX_TASK_ROWS: 20, MAX_BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {
+        MAX_TASK_ROWS: 20,
+        MAX_BROADCAST_BYTES: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
     with configured(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield
 

@@ -24,7 +24,9 @@ def brute_force(matrix, eps, min_samples):
 def check(spark, matrix, eps=0.5, min_samples=5):
     points, axes = points_of(spark, matrix)
     expected = brute_force(np.asarray(matrix, float), eps, min_samples)
-    assert_rows(dbscan(points, "id", axes, eps, min_samples), expected, ["id", "cluster_id", "point_kind"])
+    assert_rows(
+        dbscan(points, "id", axes, eps, min_samples), expected, ["id", "cluster_id", "point_kind"]
+    )
     return [label for _, label, _ in expected]
 
 
@@ -49,7 +51,9 @@ def test_a_border_point_joins_the_lower_cluster_and_does_not_bridge(spark):
     assert check(spark, [[0], *right, *left]) == [0] * 6 + [1] * 5
 
 
-@pytest.mark.parametrize("dimensions, eps, min_samples", [(2, 0.15, 5), (3, 0.25, 3), (3, 0.3, 1), (4, 0.5, 8)])
+@pytest.mark.parametrize(
+    "dimensions, eps, min_samples", [(2, 0.15, 5), (3, 0.25, 3), (3, 0.3, 1), (4, 0.5, 8)]
+)
 def test_matches_brute_force(spark, dimensions, eps, min_samples):
     assert max(check(spark, blobs(dimensions, seed=dimensions), eps, min_samples)) > 1
 

@@ -25,9 +25,17 @@ def hops_from(edges, start):
 def test_components_of_a_long_chain_a_hub_and_loose_edges(spark, either_size):
     rng = np.random.default_rng(3)
     chain = (rng.permutation(80) + 2**40).tolist()
-    edges = [*zip(chain, chain[1:]), *((-5, spoke) for spoke in range(500, 540)), (900, 900), (1, 2), (1, 2)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((-5, spoke) for spoke in range(500, 540)),
+        (900, 900),
+        (1, 2),
+        (1, 2),
+    ]
     edges += map(tuple, rng.integers(60, size=(30, 2)).tolist())
-    expected = [(node, min(hops_from(edges, node))) for node in {end for edge in edges for end in edge}]
+    expected = [
+        (node, min(hops_from(edges, node))) for node in {end for edge in edges for end in edge}
+    ]
     assert_rows(connected_components(frame(spark, edges, EDGES)).frame, expected)
 
 
@@ -54,4 +62,6 @@ def test_chains_of_any_length_are_followed(spark):
 def test_a_graph_without_edges(spark, sources):
     edges = frame(spark, [], EDGES)
     assert connected_components(edges).rows == 0
-    assert_rows(nearest_sources(edges, frame(spark, sources, "node bigint")), [(4, 0, 4)] * len(sources))
+    assert_rows(
+        nearest_sources(edges, frame(spark, sources, "node bigint")), [(4, 0, 4)] * len(sources)
+    )

@@ -1,19 +1,26 @@
 import numpy as np
 import pytest
 
+from claimsieve.operators.arrays import as_points
 from claimsieve.operators.clusters import MAX_SCANNED_CENTRES, cluster_profiles, nearest_cluster
-from claimsieve.operators.neighbours import as_points, nearest_neighbours, neighbour_distances
+from claimsieve.operators.neighbours import nearest_neighbours, neighbour_distances
 from tests.support import assert_rows, frame, points_of
 
 PROFILES = "cluster_id int, centre1 double, centre2 double, radius double"
 
-both_searches = pytest.mark.parametrize("max_scanned", [MAX_SCANNED_CENTRES, -1], ids=["scan", "join"])
+both_searches = pytest.mark.parametrize(
+    "max_scanned", [MAX_SCANNED_CENTRES, -1], ids=["scan", "join"]
+)
 
 
 def uneven_cloud(seed):
     """A cloud, a clump a million times tighter, a lattice full of ties, copies and far strays."""
     rng = np.random.default_rng(seed)
-    parts = [rng.normal(size=(300, 3)), rng.normal(1, 1e-6, (150, 3)), rng.integers(4, size=(150, 3))]
+    parts = [
+        rng.normal(size=(300, 3)),
+        rng.normal(1, 1e-6, (150, 3)),
+        rng.integers(4, size=(150, 3)),
+    ]
     return rng.permutation(np.vstack([*parts, np.full((90, 3), 0.5), rng.normal(0, 300, (5, 3))]))
 
 
@@ -22,7 +29,10 @@ def test_join_matches_brute_force_for_any_tile_size(spark, either_size, tile_row
     queries, targets = uneven_cloud(6)[:200], uneven_cloud(7)
     distances = np.linalg.norm(queries[:, None] - targets, axis=2)
     closest = distances.argsort(axis=1, kind="stable")[:, :3].tolist()
-    sides = [as_points(points, "id", axes) for points, axes in (points_of(spark, m) for m in (queries, targets))]
+    sides = [
+        as_points(points, "id", axes)
+        for points, axes in (points_of(spark, m) for m in (queries, targets))
+    ]
     found = nearest_neighbours(*sides, k=3, tile_rows=tile_rows).selectExpr("id", "inline(nearest)")
     expected = [(i, j, float(distances[i, j])) for i, row in enumerate(closest) for j in row]
     assert_rows(found, expected, ["id", "target", "distance"], tolerance=1e-12)

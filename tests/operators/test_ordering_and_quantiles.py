@@ -18,9 +18,16 @@ PERCENTS = [0, 25, 50, 90, 95, 100]
 def test_ranks_continue_across_slices_and_include_the_null_group(spark, either_size):
     rng = np.random.default_rng(1)
     rows = [([None, "a", "a", "b"][i % 4], int(rng.integers(5)), i) for i in range(300)]
-    ranked = rank_rows(frame(spark, rows, "team string, score int, id int"), [F.desc("score"), "id"], ["team"])
+    ranked = rank_rows(
+        frame(spark, rows, "team string, score int, id int"), [F.desc("score"), "id"], ["team"]
+    )
     expected = [
-        (*row, 1 + sum(other[0] == row[0] and (-other[1], other[2]) < (-row[1], row[2]) for other in rows))
+        (
+            *row,
+            1 + sum(
+                other[0] == row[0] and (-other[1], other[2]) < (-row[1], row[2]) for other in rows
+            ),
+        )
         for row in rows
     ]
     assert_rows(ranked, expected)
@@ -36,13 +43,17 @@ def test_percentiles_match_numpy_with_ties_and_nulls(spark, either_size):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     values = stage(frame(spark, [*rows, ("only nulls", None)], "name string, x double"))
-    expected = [(name, len(xs), *np.percentile(xs, PERCENTS).tolist()) for name, xs in groups.items()]
+    expected = [
+        (name, len(xs), *np.percentile(xs, PERCENTS).tolist()) for name, xs in groups.items()
+    ]
     assert_rows(group_percentiles(values, "x", ["name"], PERCENTS), expected, tolerance=1e-12)
 
 
 def test_percentiles_of_huge_amounts_are_exact(spark, either_size):
     base = Decimal("9999999999999000.00")
-    amounts = stage(frame(spark, [(base + Decimal(i) / 100,) for i in range(30)], "x decimal(18,2)"))
+    amounts = stage(
+        frame(spark, [(base + Decimal(i) / 100,) for i in range(30)], "x decimal(18,2)")
+    )
     assert_rows(group_percentiles(amounts, "x", [], [25]), [(30, base + Decimal("0.0725"))])
 
 
@@ -54,7 +65,9 @@ def test_the_median_row_scores_one(spark, either_size):
 def test_limits_under_each_rule(spark):
     values = frame(spark, [(1, x) for x in (10.0, 20.0, 30.0, 40.0, 100.0)], "g int, x double")
     expected = [("p90", 76.0, 30.0), ("p95", 88.0, 30.0), ("iqr", 70.0, 30.0)]
-    assert_rows(peer_limits(values, "x", ["g"]), expected, ["outlier_rule", "upper_limit", "median_value"])
+    assert_rows(
+        peer_limits(values, "x", ["g"]), expected, ["outlier_rule", "upper_limit", "median_value"]
+    )
 
 
 def test_a_value_exactly_on_the_limit_is_no_outlier(spark):
@@ -66,7 +79,9 @@ def test_a_value_exactly_on_the_limit_is_no_outlier(spark):
 def test_an_outlier_among_equal_peers_has_no_spread_score(spark):
     values = frame(spark, [(1, 5.0)] * 20 + [(1, 9.0), (1, 17.0)], "g int, x double")
     scored = with_excess_score(peer_outliers(values, "x", ["g"], ["iqr"]), ["g"])
-    assert_rows(scored, [(9.0, None, 0.5), (17.0, None, 1.5)], ["x", "spread_score", "excess_score"])
+    assert_rows(
+        scored, [(9.0, None, 0.5), (17.0, None, 1.5)], ["x", "spread_score", "excess_score"]
+    )
 
 
 def test_an_unknown_rule_is_refused(spark):
@@ -75,19 +90,32 @@ def test_an_unknown_rule_is_refused(spark):
 
 
 def test_histogram_bins_fractions_on_an_edge_exactly(spark, either_size):
-    rows = [(Decimal(cents) / 100, per) for cents in range(10, 161) for per in (1, 3, 7) if per * 10 <= cents]
+    rows = [
+        (Decimal(cents) / 100, per)
+        for cents in range(10, 161)
+        for per in (1, 3, 7)
+        if per * 10 <= cents
+    ]
     numbers = [Fraction(total) / per for total, per in rows]
     low, span = min(numbers), max(numbers) - min(numbers)
     bins = [min(int(50 * (number - low) / span) + 1, 50) for number in numbers]
     counted = histogram(frame(spark, rows, "total decimal(28,2), n bigint"), "total", per="n")
     expected = [
-        (no, float(low + span * (no - 1) / 50), float(low + span * no / 50), bins.count(no)) for no in range(1, 51)
+        (no, float(low + span * (no - 1) / 50), float(low + span * no / 50), bins.count(no))
+        for no in range(1, 51)
     ]
     assert_rows(counted, expected)
 
 
 def test_histogram_per_group_with_equal_values_and_without_rows(spark):
-    values = frame(spark, [("flat", 4.0)] * 3 + [(None, 0.0), (None, 1.0), (None, None)], "g string, x double")
-    expected = [("flat", 1, 4.0, 4.0, 3), ("flat", 2, 4.0, 4.0, 0), (None, 1, 0.0, 0.5, 1), (None, 2, 0.5, 1.0, 1)]
+    values = frame(
+        spark, [("flat", 4.0)] * 3 + [(None, 0.0), (None, 1.0), (None, None)], "g string, x double"
+    )
+    expected = [
+        ("flat", 1, 4.0, 4.0, 3),
+        ("flat", 2, 4.0, 4.0, 0),
+        (None, 1, 0.0, 0.5, 1),
+        (None, 2, 0.5, 1.0, 1),
+    ]
     assert_rows(histogram(values, "x", 2, ["g"]), expected)
     assert rows_of(histogram(values.where("x > 9"), "x")) == []

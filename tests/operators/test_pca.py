@@ -4,7 +4,9 @@ import pytest
 from claimsieve.operators.pca import MAX_DENSE_WIDTH, pca_project, standardize
 from tests.support import assert_rows, configured, frame
 
-both_methods = pytest.mark.parametrize("dense_width", [MAX_DENSE_WIDTH, 0], ids=["direct", "iterated"])
+both_methods = pytest.mark.parametrize(
+    "dense_width", [MAX_DENSE_WIDTH, 0], ids=["direct", "iterated"]
+)
 
 
 def project(spark, matrix, dense_width=MAX_DENSE_WIDTH):
@@ -35,7 +37,9 @@ def test_projection_matches_a_full_decomposition(spark, dense_width):
 
 def test_factors_of_many_tasks_are_merged_in_a_tree(spark):
     matrix = sparse_matrix(200, 6)
-    with configured(spark, {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.enabled": False}):
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.enabled": False}
+    ):
         assert_rows(project(spark, matrix), by_svd(matrix), tolerance=1e-10)
 
 
@@ -63,4 +67,7 @@ def test_equal_rows_have_no_components(spark, n_rows):
 
 def test_standardize_uses_the_population_deviation(spark):
     points = frame(spark, [(1.0, 0.1), (3.0, 0.1)], "a double, b double")
-    assert_rows(standardize(points, {"a": "za", "b": "zb"}).frame, [(1.0, 0.1, -1.0, 0.0), (3.0, 0.1, 1.0, 0.0)])
+    assert_rows(
+        standardize(points, {"a": "za", "b": "zb"}).frame,
+        [(1.0, 0.1, -1.0, 0.0), (3.0, 0.1, 1.0, 0.0)],
+    )

@@ -29,7 +29,9 @@ def test_a_lookup_is_only_broadcast_within_the_size_limit(spark):
 def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 50 END AS key"
     facts = spark.range(3000).selectExpr(key, "id % 5 AS payload")
-    lookup = frame(spark, [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (99, "e")], "key bigint, name string")
+    lookup = frame(
+        spark, [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (99, "e")], "key bigint, name string"
+    )
     assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
 

@@ -1,9 +1,9 @@
 """Builders of small inputs, and comparison of results."""
 
 import datetime as dt
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+import re
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,7 +65,9 @@ def stopping_before_commit(table_name):
             if Path(path).name.startswith(table_name):
                 raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(store, "new_version", doomed), pytest.raises(Exception, match="on purpose"):
+    with mock.patch.object(store, "new_version", doomed), pytest.raises(
+        Exception, match="on purpose"
+    ):
         yield
 
 
@@ -76,9 +79,19 @@ def money(amount):
     return None if amount is None else Decimal(str(amount))
 
 
-def line(provider=1, member=1, code="A1", paid=10, treated=MONDAY, billed=None, specialism=1, party="Provider"):
+def line(
+    provider=1,
+    member=1,
+    code="A1",
+    paid=10,
+    treated=MONDAY,
+    billed=None,
+    specialism=1,
+    party="Provider",
+):
     """One claim line as a tuple; whatever a test does not mention is ordinary."""
-    return member, provider, code, money(paid), day(treated), day(billed or treated), specialism, party
+    days = day(treated), day(billed or treated)
+    return member, provider, code, money(paid), *days, specialism, party
 
 
 def arrow_table(rows, schema):
@@ -133,14 +146,39 @@ def rows_of(df, *columns):
 
 
 def plan_of(df):
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans():
+    """The plans of everything that the block checkpoints or writes."""
+    plans, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
+
+    def recording(action):
+        def record_and_act(df):
+            plans.append(plan_of(df))
+            return action(df)
+
+        return record_and_act
+
+    patches = {"checkpoint": recording(checkpoint), "write": property(recording(write))}
+    with mock.patch.multiple(DataFrame, **patches):
+        yield plans
+
+
+def assert_scalable(plan):
+    """No cross join, row-wise Python, percentile over a whole group, or window over all rows."""
+    assert not re.search(
+        r"CartesianProduct|NestedLoopJoin|BatchEvalPython|percentile\(", plan
+    ), plan
+    assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC)|specifiedwindow)", plan), plan
 
 
 def assert_rows(df, expected, columns=(), tolerance=1e-6):
     """The DataFrame has exactly the expected rows, in any order, with doubles up to a tolerance."""
-    found, expected = sorted(rows_of(df, *columns), key=_order), sorted(map(tuple, expected), key=_order)
+    found, expected = sorted(rows_of(df, *columns), key=_order), sorted(
+        map(tuple, expected), key=_order
+    )
     assert len(found) == len(expected), f"{len(found)} rows, not {len(expected)}: {found[:10]}"
     for row, wanted in zip(found, expected):
         assert row == wanted or _close(row, wanted, tolerance), f"{row} is not {wanted}"
@@ -159,6 +197,8 @@ def _order(row):
 
 def _close(row, wanted, tolerance):
     return all(
-        math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
+        math.isclose(
+            a, b, rel_tol=tolerance, abs_tol=tolerance
+        ) if isinstance(a, float) and b is not None else a == b
         for a, b in zip(row, wanted, strict=True)
     )

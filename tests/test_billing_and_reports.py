@@ -14,9 +14,16 @@ def close_enough(estimate, exact):
 def test_the_next_batch_is_strictly_after_the_treatment(spark):
     days = ["2016-06-01", "2016-03-01", "2016-03-01", None]
     batches = table(spark, "billing_batches", [(1, day(text)) for text in days])
-    following = {"2016-02-29": "2016-03-01", "2016-03-01": "2016-06-01", "2016-06-01": None, None: None}
+    following = {
+        "2016-02-29": "2016-03-01",
+        "2016-03-01": "2016-06-01",
+        "2016-06-01": None,
+        None: None,
+    }
     found = next_batch_date(claims_of(spark, [line(treated=text) for text in following]), batches)
-    assert_rows(found, [map(day, pair) for pair in following.items()], ["treatment_date", "next_batch"])
+    assert_rows(
+        found, [map(day, pair) for pair in following.items()], ["treatment_date", "next_batch"]
+    )
 
 
 def test_due_dates_under_each_cycle(spark):
@@ -32,21 +39,35 @@ def test_due_dates_under_each_cycle(spark):
     cycles = table(spark, "billing_cycles", [(no, *case[:2]) for no, case in enumerate(cases)])
     claims = claims_of(spark, [line(no, treated=case[2]) for no, case in enumerate(cases)])
     found = billing_due_date(claims, cycles, table(spark, "billing_batches", []))
-    assert_rows(found, [(no, day(case[3])) for no, case in enumerate(cases)], ["provider_id", "due_date"])
+    assert_rows(
+        found, [(no, day(case[3])) for no, case in enumerate(cases)], ["provider_id", "due_date"]
+    )
 
 
 def test_a_visit_breaks_a_rule_once_and_never_against_itself(spark):
-    rules = table(spark, "code_rules", [(1, "A1", "A1", 0, 3, money(5)), (2, "A1", "B1", 2, 4, money(7))])
+    rules = table(
+        spark, "code_rules", [(1, "A1", "A1", 0, 3, money(5)), (2, "A1", "B1", 2, 4, money(7))]
+    )
     days = {"A1": [1, 1, 2, 9], "B1": [2, 3, 5, 6, 7]}
     lines = [line(code=code, treated=f"2016-05-0{no}") for code in days for no in days[code]]
     lines.append(line(member=2, code="B1", treated="2016-05-04"))
-    assert_rows(code_rule_violations(claims_of(spark, lines), rules), [(1, 1, 1, 1, 5), (2, 1, 3, 1, 21)])
+    assert_rows(
+        code_rule_violations(claims_of(spark, lines), rules), [(1, 1, 1, 1, 5), (2, 1, 3, 1, 21)]
+    )
 
 
 def test_empty_weeks_are_filled_in(spark):
     paid = {"2016-01-06": 1, "2016-01-07": 2, "2016-01-21": 4}
-    weeks = weekly_payments(claims_of(spark, [line(paid=paid[text], treated=text) for text in paid]))
-    assert_rows(weeks, [(dt.date(2016, 1, end), total, total / 5) for end, total in [(6, 1), (13, 2), (20, 0), (27, 4)]])
+    weeks = weekly_payments(
+        claims_of(spark, [line(paid=paid[text], treated=text) for text in paid])
+    )
+    assert_rows(
+        weeks,
+        [
+            (dt.date(2016, 1, end), total, total / 5)
+            for end, total in [(6, 1), (13, 2), (20, 0), (27, 4)]
+        ],
+    )
 
 
 def test_the_year_has_258_working_days(spark):
@@ -67,9 +88,14 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_sketches_of_separate_loads_combine(spark):
-    loads = [claims_of(spark, [line(member=member) for member in members]) for members in ((1, 2), (2, 3))]
+    loads = [
+        claims_of(spark, [line(member=member) for member in members])
+        for members in ((1, 2), (2, 3))
+    ]
     first, second = map(estimates.monthly_member_sketches, loads)
-    assert_rows(estimates.member_reach(first.union(second)), [(1, "2016-03", 4, 3), (1, "all", 4, 3)])
+    assert_rows(
+        estimates.member_reach(first.union(second)), [(1, "2016-03", 4, 3), (1, "all", 4, 3)]
+    )
 
 
 def test_the_quick_cost_screen_flags_about_a_tenth(spark, data_dir):

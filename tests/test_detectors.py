@@ -25,14 +25,24 @@ def off_day_claims(spark, off_day_lines, n_lines):
 
 
 def monthly(provider, amounts):
-    return [line(provider, paid=paid, treated=f"2016-{no:02d}-15") for no, paid in enumerate(amounts, 1)]
+    return [
+        line(provider, paid=paid, treated=f"2016-{no:02d}-15") for no, paid in enumerate(amounts, 1)
+    ]
 
 
-@pytest.mark.parametrize("rule, score, money", [("p90", 0.521739, 48), ("p95", 0.206897, 24), ("iqr", 0.75, 60)])
+@pytest.mark.parametrize(
+    "rule, score, money", [("p90", 0.521739, 48), ("p95", 0.206897, 24), ("iqr", 0.75, 60)]
+)
 def test_cost_per_member(spark, rule, score, money):
     lines = [line(provider, paid=paid) for provider, paid in FIVE_LEVELS.items()]
-    lines += [line(5, member=2, paid=100), line(1, member=None, paid=9999), line(1, paid=9999, specialism=None)]
-    assert_rows(detectors.cost_per_member(claims_of(spark, lines), rule=rule), [(5, score, money)], FINDING)
+    lines += [
+        line(5, member=2, paid=100),
+        line(1, member=None, paid=9999),
+        line(1, paid=9999, specialism=None),
+    ]
+    assert_rows(
+        detectors.cost_per_member(claims_of(spark, lines), rule=rule), [(5, score, money)], FINDING
+    )
 
 
 def test_equal_costs_tie_whatever_the_number_of_members(spark):
@@ -58,7 +68,9 @@ def test_off_day_work_needs_a_spread_to_be_too_much(spark, off_day_lines):
 def test_holidays_can_be_chosen(spark):
     claims = claims_of(spark, [line(1, treated=MONDAY), line(2, treated="2016-08-10")])
     assert_rows(detectors.weekends_holidays(claims, mode="all"), [(2, 1, 10)], FINDING)
-    assert_rows(detectors.weekends_holidays(claims, mode="all", holidays=[MONDAY]), [(1, 1, 10)], FINDING)
+    assert_rows(
+        detectors.weekends_holidays(claims, mode="all", holidays=[MONDAY]), [(1, 1, 10)], FINDING
+    )
 
 
 def test_rising_revenue_leaves_out_a_mean_slope_of_zero(spark):
@@ -68,7 +80,9 @@ def test_rising_revenue_leaves_out_a_mean_slope_of_zero(spark):
 
 
 def test_growth_that_everyone_shares_is_no_hit(spark):
-    lines = [row for provider in range(1, 8) for row in monthly(provider, [provider, 3 * provider] * 6)]
+    lines = [
+        row for provider in range(1, 8) for row in monthly(provider, [provider, 3 * provider] * 6)
+    ]
     assert_rows(detectors.rising_revenue(claims_of(spark, lines)), [])
 
 
@@ -81,57 +95,95 @@ def test_seasonality(spark):
 def test_combination_codes(spark):
     lines = [line(1, code=code, paid=None) for code in ("H1", "H1", "I1")]
     lines += [line(2, member, code) for member in range(3) for code in ("H1", "I1")]
-    lines += [line(3, code="H1"), line(3, code="I1", treated=SATURDAY), line(3, code="I1 "), line(3, code="i1")]
+    lines += [
+        line(3, code="H1"),
+        line(3, code="I1", treated=SATURDAY),
+        line(3, code="I1 "),
+        line(3, code="i1"),
+    ]
     lines += [line(4, None, "H1"), line(4, None, "I1")]
-    assert_rows(detectors.combination_codes(claims_of(spark, lines)), [(1, 0.5, 34), (2, 1.5, 102)], FINDING)
+    assert_rows(
+        detectors.combination_codes(claims_of(spark, lines)), [(1, 0.5, 34), (2, 1.5, 102)], FINDING
+    )
 
 
 def test_periodic_often(spark):
     days = {(1, 1): [1, 2, 3, 3], (2, 1): [1, 2, 3, 4], (2, 2): [1, 2, 3], (3, 1): [5, 6]}
-    lines = [line(*who, "B2", treated=f"2016-02-0{no}") for who, numbers in days.items() for no in numbers]
+    lines = [
+        line(*who, "B2", treated=f"2016-02-0{no}")
+        for who, numbers in days.items()
+        for no in numbers
+    ]
     claims = claims_of(spark, [*lines, line(3, 1, " B1"), line(3, 1, "b1")])
     assert_rows(detectors.periodic_often(claims), [(1, 0.5, 23), (2, 1.5, 69)], FINDING)
     assert_rows(detectors.periodic_often(claims, max_number=3, unit_loss=5), [(2, 1, 5)], FINDING)
 
 
-@pytest.mark.parametrize("mode, rule, money", [("price", "p90", 24), ("price", "iqr", 30), ("number", "p90", 0)])
+@pytest.mark.parametrize(
+    "mode, rule, money", [("price", "p90", 24), ("price", "iqr", 30), ("number", "p90", 0)]
+)
 def test_fraction_expensive(spark, mode, rule, money):
     lines = [
         line(provider, code="A2" if spent < expensive else "G1")
         for provider, expensive in FIVE_LEVELS.items()
         for spent in range(0, 100, 10)
     ]
-    claims = claims_of(spark, [*lines, line(5, code="FX", paid=5000), line(5, code="A²", paid=5000)])
-    assert_rows(detectors.fraction_expensive(claims, mode=mode, rule=rule), [(5, 1, money)], FINDING)
+    claims = claims_of(
+        spark, [*lines, line(5, code="FX", paid=5000), line(5, code="A²", paid=5000)]
+    )
+    assert_rows(
+        detectors.fraction_expensive(claims, mode=mode, rule=rule), [(5, 1, money)], FINDING
+    )
 
 
 @pytest.mark.parametrize("rule, money", [("p90", 48), ("iqr", 60)])
 def test_freely_billed(spark, rule, money):
     lines = [line(provider, code="C1", paid=paid) for provider, paid in FIVE_LEVELS.items()] * 2
-    assert_rows(detectors.freely_billed(claims_of(spark, lines), rule=rule), [(5, 1, money)], FINDING)
+    assert_rows(
+        detectors.freely_billed(claims_of(spark, lines), rule=rule), [(5, 1, money)], FINDING
+    )
 
 
 def test_free_rates_can_be_judged_across_specialisms(spark):
-    claims = claims_of(spark, [line(no, code="F1", paid=paid, specialism=no) for no, paid in FIVE_LEVELS.items()])
+    claims = claims_of(
+        spark, [line(no, code="F1", paid=paid, specialism=no) for no, paid in FIVE_LEVELS.items()]
+    )
     assert_rows(detectors.freely_billed(claims), [])
     assert_rows(detectors.freely_billed(claims, grouping="overall"), [(5, 1, 30)], FINDING)
 
 
 def test_an_odd_pattern_beside_identical_peers_is_a_hit_without_score(spark):
-    lines = [line(size, code=code, paid=paid) for size in range(1, 8) for code, paid in [("A1", "10.10"), ("B1", "20.20")] * size]
+    lines = [
+        line(size, code=code, paid=paid)
+        for size in range(1, 8)
+        for code, paid in [("A1", "10.10"), ("B1", "20.20")] * size
+    ]
     hits = detectors.billing_pattern(claims_of(spark, [*lines, line(99, code="C1")]))
     assert_rows(hits, [(99, None, 0)], FINDING)
 
 
 def test_no_pattern_is_odd_without_a_cluster(spark):
-    assert_rows(detectors.billing_pattern(claims_of(spark, [line(1, code="A1"), line(2, code="B1")])), [])
+    assert_rows(
+        detectors.billing_pattern(claims_of(spark, [line(1, code="A1"), line(2, code="B1")])), []
+    )
 
 
 def test_a_member_one_cent_above_the_limit_is_an_outlier_and_one_on_it_is_not(spark):
-    amounts = {1: ["0.10", "0.20", "0.25", "0.30", "0.45"], 2: ["0.10", "0.20", "0.25", "0.30", "0.46"]}
-    lines = [line(1, member, paid=paid, specialism=no) for no in amounts for member, paid in enumerate(amounts[no])]
+    amounts = {
+        1: ["0.10", "0.20", "0.25", "0.30", "0.45"],
+        2: ["0.10", "0.20", "0.25", "0.30", "0.46"],
+    }
+    lines = [
+        line(1, member, paid=paid, specialism=no)
+        for no in amounts
+        for member, paid in enumerate(amounts[no])
+    ]
     flagged = member_outliers(claims_of(spark, lines))
-    assert_rows(flagged, [(2, 4, 0.45, 0.05)], ["prov_specialism", "member_id", "upper_limit", "spread_score"])
+    assert_rows(
+        flagged,
+        [(2, 4, 0.45, 0.05)],
+        ["prov_specialism", "member_id", "upper_limit", "spread_score"],
+    )
 
 
 def test_a_run_without_findings_gives_a_typed_empty_hit_list(spark):
@@ -148,7 +200,9 @@ def test_a_run_can_be_limited_to_one_year(spark):
 
 def big_bills(claims, *, weight, above):
     columns = ["provider_id", "'Big bill' AS model", "1D AS score", "double(paid_amt) AS monetary"]
-    return claims.where(f"paid_amt > {above}").selectExpr(*columns, f"double({weight}) AS weight", "member_id")
+    return claims.where(f"paid_amt > {above}").selectExpr(
+        *columns, f"double({weight}) AS weight", "member_id"
+    )
 
 
 def test_a_custom_detector_runs_beside_built_in_ones(spark):

@@ -23,13 +23,16 @@ def claims(spark, data_dir):
 
 def area_under_roc(scored, column):
     judged = scored.where("known_fraud IS NOT NULL").toPandas()
-    gaps = np.subtract.outer(*(judged[column][judged.known_fraud == verdict].values for verdict in (True, False)))
+    gaps = np.subtract.outer(
+        *(judged[column][judged.known_fraud == verdict].values for verdict in (True, False))
+    )
     return (np.sign(gaps).mean() + 1) / 2
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, claims, tmp_path):
     found = peer_segments(claims, str(tmp_path)).toPandas().set_index("provider_id").sort_index()
-    mix = revenue_mix(claims).toPandas().pivot(index="provider_id", columns="procedure_code", values="share").fillna(0)
+    shares = revenue_mix(claims).toPandas()
+    mix = shares.pivot(index="provider_id", columns="procedure_code", values="share").fillna(0)
     means = mix.groupby(found.segment_id).mean()
     distances = np.linalg.norm(mix.values[:, None] - means.values, axis=2)
 
@@ -41,7 +44,9 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, claims, tmp_
         assert share == pytest.approx(means.loc[segment, code])
 
 
-@pytest.mark.parametrize("codes, segments", [("A", [0]), ("BBA", [0, 0, 1]), ("C" * 40 + "AB", [0] * 40 + [1, 2])])
+@pytest.mark.parametrize(
+    "codes, segments", [("A", [0]), ("BBA", [0, 0, 1]), ("C" * 40 + "AB", [0] * 40 + [1, 2])]
+)
 def test_each_of_up_to_three_mixes_gets_its_own_segment(spark, tmp_path, codes, segments):
     claims = claims_of(spark, [line(provider, code=code) for provider, code in enumerate(codes)])
     assert_rows(peer_segments(claims, str(tmp_path)), [(*pair, 0) for pair in enumerate(segments)])
@@ -63,24 +68,40 @@ def test_most_declared_specialisms_are_recovered(claims):
     ids=["own declaration unseen", "nothing to learn from", "no code in common"],
 )
 def test_a_prediction_comes_from_other_providers_only(spark, providers, predicted):
-    lines = [line(no, code=code, specialism=declared) for no, (code, declared) in enumerate(providers)]
-    assert_rows(recover_specialisms(claims_of(spark, lines)), enumerate(predicted), ["provider_id", "predicted"])
+    lines = [
+        line(no, code=code, specialism=declared) for no, (code, declared) in enumerate(providers)
+    ]
+    assert_rows(
+        recover_specialisms(claims_of(spark, lines)),
+        enumerate(predicted),
+        ["provider_id", "predicted"],
+    )
 
 
 def test_fraud_is_recognized_in_held_out_providers(spark, data_root, tmp_path):
-    claims, investigations = read_tables(spark, str(data_root / "sf0.1"), "claims", "investigations")
+    claims, investigations = read_tables(
+        spark, str(data_root / "sf0.1"), "claims", "investigations"
+    )
     auc = area_under_roc(learn_fraud(claims, investigations, str(tmp_path)), "fraud_probability")
     assert auc > 0.85
-    assert read_published(spark, f"{tmp_path}/quality").first().area_under_roc == pytest.approx(auc, abs=0.01)
-    [(provider, probability)] = rows_of(score_providers(claims_of(spark, [line(77)]), str(tmp_path)))
+    assert read_published(spark, f"{tmp_path}/quality").first().area_under_roc == pytest.approx(
+        auc, abs=0.01
+    )
+    [(provider, probability)] = rows_of(
+        score_providers(claims_of(spark, [line(77)]), str(tmp_path))
+    )
     assert provider == 77 and 0 <= probability <= 1
 
 
 def test_a_providers_own_verdict_does_not_move_its_probability(spark, claims, data_dir, tmp_path):
     investigations = read_table(spark, data_dir, "investigations")
-    accused = f"provider_id = {verdicts(investigations).where('NOT known_fraud').first().provider_id}"
+    cleared = verdicts(investigations).where("NOT known_fraud").first()
+    accused = f"provider_id = {cleared.provider_id}"
     overturned = investigations.withColumn("outcome", F.expr(f"if({accused}, 'fraud', outcome)"))
-    before, after = (learn_fraud(claims, cases, str(tmp_path)).where(accused).first() for cases in (investigations, overturned))
+    before, after = (
+        learn_fraud(claims, cases, str(tmp_path)).where(accused).first()
+        for cases in (investigations, overturned)
+    )
     assert (before.known_fraud, after.known_fraud) == (False, True)
     assert before.fraud_probability == pytest.approx(after.fraud_probability, abs=1e-12)
 
@@ -92,7 +113,9 @@ def test_too_few_verdicts_give_a_constant(spark, tmp_path):
 
 
 def test_the_forecast_is_no_worse_than_an_average_quarter(claims):
-    errors = forecast_revenue(claims).selectExpr("sum(abs(excess_paid))", "double(sum(abs(actual_paid - past_paid / 3)))")
+    errors = forecast_revenue(claims).selectExpr(
+        "sum(abs(excess_paid))", "double(sum(abs(actual_paid - past_paid / 3)))"
+    )
     learned, naive = errors.first()
     assert learned <= 1.02 * naive
 
@@ -105,12 +128,24 @@ def test_the_last_quarter_does_not_enter_the_forecast(claims):
 
 def test_the_forecast_learns_that_changes_last_and_is_never_negative(spark):
     quarters = {1: [100, 300, 300], 2: [300, 100, 100], 3: [-5, -5, -5]}
-    lines = [line(no, paid=paid, treated=f"2016-0{3 * q}-01") for no in quarters for q, paid in enumerate(quarters[no], 1)]
-    assert_rows(forecast_revenue(claims_of(spark, lines)), [(1, 300), (2, 100), (3, 0)], ["provider_id", "forecast_paid"])
+    lines = [
+        line(no, paid=paid, treated=f"2016-0{3 * q}-01")
+        for no in quarters
+        for q, paid in enumerate(quarters[no], 1)
+    ]
+    assert_rows(
+        forecast_revenue(claims_of(spark, lines)),
+        [(1, 300), (2, 100), (3, 0)],
+        ["provider_id", "forecast_paid"],
+    )
 
 
 def test_badly_described_providers_are_more_often_fraudulent(spark, data_root):
-    claims, investigations = read_tables(spark, str(data_root / "sf0.1"), "claims", "investigations")
+    claims, investigations = read_tables(
+        spark, str(data_root / "sf0.1"), "claims", "investigations"
+    )
     scored = nonlinear_outliers(claims)
     assert 0.01 < scored.selectExpr("avg(int(flagged))").first()[0] < 0.15
-    assert area_under_roc(scored.join(verdicts(investigations), "provider_id"), "reconstruction_error") > 0.7
+    assert area_under_roc(
+        scored.join(verdicts(investigations), "provider_id"), "reconstruction_error"
+    ) > 0.7

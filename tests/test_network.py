@@ -16,7 +16,9 @@ def brute_force(members):
 
 
 def check(spark, members):
-    lines = [line(provider, member) for provider in members for member in [*members[provider], None]]
+    lines = [
+        line(provider, member) for provider in members for member in [*members[provider], None]
+    ]
     expected = brute_force(members)
     assert_rows(shared_member_links(claims_of(spark, lines * 2)), expected)
     return expected
@@ -40,6 +42,8 @@ def test_links_through_widely_seen_members_alone_are_kept(spark):
 
 def test_members_seen_by_everyone_do_not_pair_everyone(spark):
     own = "sequence(id div 2 * 10, id div 2 * 10 + id % 2)"
-    claims = spark.range(100_000).selectExpr("id AS provider_id", f"explode(concat(array(-1L, -2L), {own})) AS member_id")
+    claims = spark.range(100_000).selectExpr(
+        "id AS provider_id", f"explode(concat(array(-1L, -2L), {own})) AS member_id"
+    )
     links = shared_member_links(claims).groupBy("n_shared", "n_a", "n_b").count()
     assert_rows(links, [(3, 3, 4, 50_000)])

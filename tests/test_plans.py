@@ -29,7 +29,9 @@ def test_a_hybrid_run_publishes_hits_and_ranking_and_reports_the_top(spark, tmp_
     with caplog.at_level(logging.INFO, "claimsieve"):
         run_hybrid(spark, add_file(tmp_path, "claims", LINES), RULES, f"{tmp_path}/out")
     assert read_published(spark, f"{tmp_path}/out/hits").count() == 2
-    assert_rows(read_published(spark, f"{tmp_path}/out/ranking"), [(*TOTALS[0], 1), (*TOTALS[1], 2)])
+    assert_rows(
+        read_published(spark, f"{tmp_path}/out/ranking"), [(*TOTALS[0], 1), (*TOTALS[1], 2)]
+    )
     assert "Suspect 1: provider 1, total score 100.00, money at risk 34.00" in caplog.text
 
 
@@ -62,29 +64,50 @@ def test_retuning_removes_a_models_hits_even_if_it_now_flags_nobody(spark, tmp_p
     others = [(5, "costs per patient", float("inf"), 3.0, 1.0)] * 2
     store_hit_list(hits_of(spark, [(4, MODELS["costs"], 1.0, 9.0, 1.0), *others]), str(tmp_path))
     for _ in range(2):
-        stored = retune(claims_of(spark, [line()]), "costs", STANDARD_SETTINGS["costs"], str(tmp_path))
+        stored = retune(
+            claims_of(spark, [line()]), "costs", STANDARD_SETTINGS["costs"], str(tmp_path)
+        )
         assert_rows(stored, [(5, "costs per patient", None, 3, 1)] * 2)
     assert_rows(read_published(spark, f"{tmp_path}/totals"), [(5, None, 6, 2, 60)])
 
 
 @pytest.mark.parametrize("with_runnable", [True, False])
 def test_a_profile_with_a_bad_setting_is_reported_and_not_run(spark, tmp_path, with_runnable):
-    saved = [("draft", "combination", 1.0, None, None, None, None), ("draft", "weekends", 1.0, None, None, None, None)]
+    saved = [
+        ("draft", "combination", 1.0, None, None, None, None),
+        ("draft", "weekends", 1.0, None, None, None, None),
+    ]
     saved += [("mute", "combination", 0.0, "needless", None, None, 4)] * with_runnable
-    totals = run_profiles(claims_of(spark, LINES), table(spark, "detector_settings", saved), str(tmp_path))
+    totals = run_profiles(
+        claims_of(spark, LINES), table(spark, "detector_settings", saved), str(tmp_path)
+    )
     assert_rows(totals, [("mute", 1, None, 34, 1, 60)] * with_runnable)
     refused = read_published(spark, f"{tmp_path}/refused")
-    assert_rows(refused, [("draft", "weekends", "bad_option")], ["profile_name", "detector", "verdict"])
+    assert_rows(
+        refused, [("draft", "weekends", "bad_option")], ["profile_name", "detector", "verdict"]
+    )
 
 
 def test_the_summary_publishes_the_standard_reports(spark, tmp_path):
-    assert_rows(summarize_claims(claims_of(spark, LINES), str(tmp_path)), [(4, 3, 1, 3)], ["n_lines", "n_providers", "n_members", "n_visits"])
+    assert_rows(
+        summarize_claims(claims_of(spark, LINES), str(tmp_path)),
+        [(4, 3, 1, 3)],
+        ["n_lines", "n_providers", "n_members", "n_visits"],
+    )
     sizes = {path.name: read_published(spark, str(path)).count() for path in tmp_path.iterdir()}
-    assert sizes == {"size": 1, "members_per_provider": 50, "procedure_counts": 3, "daily_payments": 2, "weekly_payments": 1}
+    assert sizes == {
+        "size": 1,
+        "members_per_provider": 50,
+        "procedure_counts": 3,
+        "daily_payments": 2,
+        "weekly_payments": 1,
+    }
 
 
 def test_the_cost_report_takes_grouping_and_rule(spark, tmp_path, caplog):
-    claims = claims_of(spark, [line(paid, paid=paid, specialism=paid) for paid in (10, 20, 30, 40, 100)])
+    claims = claims_of(
+        spark, [line(paid, paid=paid, specialism=paid) for paid in (10, 20, 30, 40, 100)]
+    )
     with caplog.at_level(logging.INFO, "claimsieve"):
         report = report_costs(claims, str(tmp_path), grouping="overall", rule="iqr")
     assert_rows(report, [(0, 5, 10, 30, 70, 100, 1, 0.75, 0.75, 0.75, 30)])
@@ -108,7 +131,9 @@ def test_the_command_line_lists_and_runs_named_queries(spark, tmp_path, capsys):
     assert "procedure_counts" in capsys.readouterr().out
     add_file(tmp_path, "claims", LINES)
     main(["query", "procedure_counts", str(tmp_path), "--output", f"{tmp_path}/out"])
-    assert_rows(read_published(spark, f"{tmp_path}/out/result"), [(1, "A", 2), (1, "H", 1), (1, "I", 1)])
+    assert_rows(
+        read_published(spark, f"{tmp_path}/out/result"), [(1, "A", 2), (1, "H", 1), (1, "I", 1)]
+    )
 
 
 def test_the_command_line_refuses_a_bad_settings_file(tmp_path, capsys):

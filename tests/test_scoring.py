@@ -1,10 +1,20 @@
 from claimsieve import risk_ranking, top_suspects, total_score
-from claimsieve.scoring.tuning import hit_summary, model_overlap, model_precision, ranking_sensitivity
+from claimsieve.scoring.tuning import (
+    hit_summary,
+    model_overlap,
+    model_precision,
+    ranking_sensitivity,
+)
 from tests.support import assert_rows, day, hits_of, table
 
 NAN, INF = float("nan"), float("inf")
 
-HITS = [(1, "a", 2.0, 100.0, 1.0), (1, "b", 1.0, 0.0, 2.0), (2, "a", 1.0, 400.0, 0.5), (3, "c", 5.0, 50.0, 0.0)]
+HITS = [
+    (1, "a", 2.0, 100.0, 1.0),
+    (1, "b", 1.0, 0.0, 2.0),
+    (2, "a", 1.0, 400.0, 0.5),
+    (3, "c", 5.0, 50.0, 0.0),
+]
 
 
 def test_total_blends_severity_money_and_flags(spark):
@@ -24,7 +34,11 @@ def test_missing_numbers_and_a_zero_maximum_add_nothing(spark):
 
 
 def test_totals_that_differ_only_by_rounding_rank_by_provider(spark, either_size):
-    totals = total_score(hits_of(spark, [(9, "a", 0.1 + 0.2, 0.0, 1.0), (4, "a", 0.3, 0.0, 1.0), (7, "a", 1.0, 0.0, 1.0)]))
+    totals = total_score(
+        hits_of(
+            spark, [(9, "a", 0.1 + 0.2, 0.0, 1.0), (4, "a", 0.3, 0.0, 1.0), (7, "a", 1.0, 0.0, 1.0)]
+        )
+    )
     ranks = ["provider_id", "risk_rank"]
     assert_rows(risk_ranking(totals), [(7, 1), (4, 2), (9, 3)], ranks)
     assert_rows(top_suspects(totals, 2), [(7, 1), (4, 2)], ranks)
@@ -38,14 +52,23 @@ def test_overlap_includes_models_that_share_nobody(spark):
 
 def test_one_proven_case_makes_a_provider_guilty(spark):
     outcomes = [(1, "cleared"), (1, "fraud"), (2, "cleared"), (3, "Fraud"), (3, None), (8, "fraud")]
-    cases = [(no, provider, day("2017-02-01"), None, outcome) for no, (provider, outcome) in enumerate(outcomes)]
+    cases = [
+        (no, provider, day("2017-02-01"), None, outcome)
+        for no, (provider, outcome) in enumerate(outcomes)
+    ]
     judged = model_precision(hits_of(spark, HITS), table(spark, "investigations", cases))
     assert_rows(judged, [("a", 2, 1, 1, 0.5, 0.5), ("b", 1, 1, 0, 1, 0.5), ("c", 1, 0, 0, None, 0)])
 
 
 def test_a_huge_score_leaves_no_trace_once_its_model_is_omitted(spark):
-    hits = hits_of(spark, [(1, "huge", 1e30, 0.0, 1.0), (1, "small", 1.0, 0.0, 1.0), (2, "small", 2.0, 0.0, 1.0)])
-    assert_rows(ranking_sensitivity(hits), [("huge", 1, 40, 2, 1), ("huge", 2, 60, 1, 2), ("small", 1, 60, 1, 1)])
+    hits = hits_of(
+        spark,
+        [(1, "huge", 1e30, 0.0, 1.0), (1, "small", 1.0, 0.0, 1.0), (2, "small", 2.0, 0.0, 1.0)],
+    )
+    assert_rows(
+        ranking_sensitivity(hits),
+        [("huge", 1, 40, 2, 1), ("huge", 2, 60, 1, 2), ("small", 1, 60, 1, 1)],
+    )
 
 
 def test_omitting_the_only_model_leaves_no_ranking(spark):

@@ -28,6 +28,8 @@ def test_concurrent_steps_keep_their_order_and_the_callers_job_properties(spark)
     context = spark.sparkContext
     context.setLocalProperty("test.owner", "caller")
     try:
-        assert concurrently(spark, [lambda: context.getLocalProperty("test.owner"), spark.range(3).count]) == ["caller", 3]
+        assert concurrently(
+            spark, [lambda: context.getLocalProperty("test.owner"), spark.range(3).count]
+        ) == ["caller", 3]
     finally:
         context.setLocalProperty("test.owner", None)

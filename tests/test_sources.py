@@ -31,7 +31,19 @@ HEADER = ",".join(CSV_HEADERS.values())
 # Awkward values, made up for the test.
 AWKWARD_TEXTS = [
     *["", " ", " A1 ", "a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', "#1", "null", "\\N"],
-    *["two\nlines", "dos\r\nbreak", "mac\rbreak", "\n", "\r", "\t", "É2", "😀", "﻿x", "a\x00b", "x" * 70_000],
+    *[
+        "two\nlines",
+        "dos\r\nbreak",
+        "mac\rbreak",
+        "\n",
+        "\r",
+        "\t",
+        "É2",
+        "😀",
+        "﻿x",
+        "a\x00b",
+        "x" * 70_000,
+    ],
 ]
 
 
@@ -41,19 +53,28 @@ def csv_line(**fields):
 
 
 def delivered(spark, files):
-    rows = [(file, no, dt.datetime(2017, 1, 1), text) for file, lines in files.items() for no, text in lines]
+    rows = [
+        (file, no, dt.datetime(2017, 1, 1), text)
+        for file, lines in files.items()
+        for no, text in lines
+    ]
     return table(spark, "claim_files", rows)
 
 
 def correction(number, hour, member, codes, treated=MONDAY):
     lines = codes and [code and {"procedure_code": code, "paid_amt": money(10)} for code in codes]
-    return number, dt.datetime(2017, 1, 1, hour), 1, member, day(treated), day(treated), 1, "Provider", lines
+    return number, dt.datetime(
+        2017, 1, 1, hour
+    ), 1, member, day(treated), day(treated), 1, "Provider", lines
 
 
 @pytest.mark.parametrize("format", FORMATS)
 def test_an_export_reads_back_without_loss(spark, tmp_path, format):
     lines = [line(code=text, party=text) for text in AWKWARD_TEXTS] + [(None,) * 8] * 2
-    lines += [line(2**63 - 1, -1, paid="-9999999999999999.99", treated="1582-10-10"), line(paid="0.00")]
+    lines += [
+        line(2**63 - 1, -1, paid="-9999999999999999.99", treated="1582-10-10"),
+        line(paid="0.00"),
+    ]
     write_claims(claims_of(spark, lines), str(tmp_path), format)
     copy = read_claims(spark, str(tmp_path), format)
     assert copy.dtypes == list(CLAIMS.items())
@@ -69,7 +90,9 @@ def test_a_second_export_replaces_the_first(spark, tmp_path, format):
 
 def test_a_foreign_csv_is_read_by_header_name(spark, tmp_path):
     file = tmp_path / "claims.csv"
-    backwards = [",".join(reversed(text.split(","))) for text in (HEADER, csv_line(provider_id="7"))]
+    backwards = [
+        ",".join(reversed(text.split(","))) for text in (HEADER, csv_line(provider_id="7"))
+    ]
     file.write_text(f",{backwards[0]}\r\n0,{backwards[1]}\r\n")
     claims = read_claims(spark, str(file), "csv")
     assert_rows(claims, [line(7)])
@@ -84,7 +107,9 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
 
 def test_an_extract_holds_whole_visits_and_ignores_row_order(spark, data_dir):
     claims = read_table(spark, data_dir, "claims")
-    visits, chosen = Counter(rows_of(claims, *VISIT)), Counter(rows_of(sample_visits(claims), *VISIT))
+    visits, chosen = Counter(rows_of(claims, *VISIT)), Counter(
+        rows_of(sample_visits(claims), *VISIT)
+    )
     assert all(visits[visit] == n_lines for visit, n_lines in chosen.items())
     assert abs(len(chosen) - len(visits) / 100) < 4 * (len(visits) / 100) ** 0.5
     assert_rows(sample_visits(claims.repartition(5)), rows_of(sample_visits(claims)))
@@ -102,15 +127,26 @@ def test_delivered_lines_are_read_strictly(spark, tmp_path):
         ",,,,,,,": (None,) * 8,
     }
     bad_shape = ["", csv_line() + ",", "1,1"]
-    bad_shape += [csv_line(procedure_code=code) for code in ('"A1', 'A"1', '"A"1', ' "A1"', '"A1" ')]
+    bad_shape += [
+        csv_line(procedure_code=code) for code in ('"A1', 'A"1', '"A"1', ' "A1"', '"A1" ')
+    ]
     bad_value = [HEADER, csv_line(prov_specialism="1" * 10)]
     bad_value += [csv_line(member_id=text) for text in ("-1", " 1", "1.0", "１", "1" * 19, "1\n")]
-    bad_value += [csv_line(paid_amt=text) for text in ("1.234", ".5", "1.", "+1", "1e3", "1" * 17, '"1,5"')]
-    bad_value += [csv_line(billing_date=text) for text in ("2015-02-29", "2016-1-01", "0000-01-01", "2016-01-01T")]
+    bad_value += [
+        csv_line(paid_amt=text) for text in ("1.234", ".5", "1.", "+1", "1e3", "1" * 17, '"1,5"')
+    ]
+    bad_value += [
+        csv_line(billing_date=text)
+        for text in ("2015-02-29", "2016-1-01", "0000-01-01", "2016-01-01T")
+    ]
 
     lines = list(enumerate([HEADER, *accepted, *bad_shape, *bad_value]))
-    assert_rows(load_delivery(delivered(spark, {1: lines * 2}), str(tmp_path)), accepted.values(), CLAIMS)
-    rejected = [(text, "bad_shape") for text in bad_shape] + [(text, "bad_value") for text in bad_value]
+    assert_rows(
+        load_delivery(delivered(spark, {1: lines * 2}), str(tmp_path)), accepted.values(), CLAIMS
+    )
+    rejected = [(text, "bad_shape") for text in bad_shape] + [
+        (text, "bad_value") for text in bad_value
+    ]
     assert_rows(read_published(spark, f"{tmp_path}/rejected"), rejected, ["line_text", "reason"])
 
 
@@ -123,28 +159,42 @@ def test_a_header_must_name_every_column_once(spark, either_size):
         5: [(0, HEADER.lower()), (1, csv_line())],
         6: [(0, f'{HEADER},"'), (1, f"{csv_line()},")],
     }
-    expected = [(1, 0, 2, 0, 0, 0, 2), (2, 1, 0, 0, 0, 0, 0), *((file, 0, 1, 1, 0, 0, 0) for file in (3, 4, 5, 6))]
+    expected = [
+        (1, 0, 2, 0, 0, 0, 2),
+        (2, 1, 0, 0, 0, 0, 0),
+        *((file, 0, 1, 1, 0, 0, 0) for file in (3, 4, 5, 6)),
+    ]
     assert_rows(audit_delivery(delivered(spark, files)), expected)
 
 
 def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path, nothing_is_small):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text("".join(f"{no}\r\n" for no in range(2000)))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}):
+    with configured(
+        spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
+    ):
         lines = read_delivery(spark, str(tmp_path))
     assert_rows(lines, [(no, str(no)) for no in range(2000)] * 2, ["line_no", "line_text"])
 
 
 def test_quality_check_sets_failing_lines_apart(spark, tmp_path):
-    lines = [line(1), line(2, code="", paid=0), line(3, code=None, treated="2017-01-02", billed=MONDAY)]
-    counts = check_quality(claims_of(spark, lines), table(spark, "tariff", [("A1", None)]), str(tmp_path))
+    lines = [
+        line(1),
+        line(2, code="", paid=0),
+        line(3, code=None, treated="2017-01-02", billed=MONDAY),
+    ]
+    counts = check_quality(
+        claims_of(spark, lines), table(spark, "tariff", [("A1", None)]), str(tmp_path)
+    )
     assert dict(rows_of(counts))["any"] == 2
     assert_rows(read_published(spark, f"{tmp_path}/passed"), lines[:1])
     failed = [
         (2, ["unlisted_code", "amount_not_positive"]),
         (3, ["null_procedure_code", "outside_year", "billed_before_treatment"]),
     ]
-    assert_rows(read_published(spark, f"{tmp_path}/quarantined"), failed, ["provider_id", "failed_checks"])
+    assert_rows(
+        read_published(spark, f"{tmp_path}/quarantined"), failed, ["provider_id", "failed_checks"]
+    )
 
 
 JUNE = "2016-06-01"
@@ -160,12 +210,21 @@ CORRECTIONS = [
     correction(6, 9, member=1, codes=None),
     correction(7, 9, member=None, codes=["F1"]),
 ]
-FINALLY_BILLED = [*UNTOUCHED, line(1, 1, "C3"), line(1, 1, "C3"), line(1, 3, "E1", treated="2017-01-02")]
+FINALLY_BILLED = [
+    *UNTOUCHED,
+    line(1, 1, "C3"),
+    line(1, 1, "C3"),
+    line(1, 3, "E1", treated="2017-01-02"),
+]
 
 
 @pytest.mark.parametrize(
     "batches",
-    [[CORRECTIONS * 2, CORRECTIONS], [CORRECTIONS[4:], CORRECTIONS[2:4], CORRECTIONS[:2]], [CORRECTIONS[1::2], CORRECTIONS[::2]]],
+    [
+        [CORRECTIONS * 2, CORRECTIONS],
+        [CORRECTIONS[4:], CORRECTIONS[2:4], CORRECTIONS[:2]],
+        [CORRECTIONS[1::2], CORRECTIONS[::2]],
+    ],
     ids=["repeated", "newest first", "interleaved"],
 )
 def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches):
@@ -179,7 +238,9 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches):
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, tmp_path):
-    store, corrections = ClaimsStore(spark, str(tmp_path)), table(spark, "visit_corrections", CORRECTIONS)
+    store, corrections = ClaimsStore(spark, str(tmp_path)), table(
+        spark, "visit_corrections", CORRECTIONS
+    )
     store.create(claims_of(spark, FIRST_BILLED))
     with stopping_before_commit("lines"):
         store.merge(corrections)

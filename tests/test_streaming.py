@@ -65,11 +65,14 @@ def test_a_line_waits_for_its_header_and_is_stored_once(spark, tmp_path):
     def sent(line_no, text):
         return 1, line_no, dt.datetime(2017, 1, 1), text
 
-    header, claim = sent(0, ",".join(CSV_HEADERS.values())), sent(1, f"1,1,A1,10,{MONDAY},{MONDAY},1,Provider")
+    header, claim = sent(0, ",".join(CSV_HEADERS.values())), sent(
+        1, f"1,1,A1,10,{MONDAY},{MONDAY},1,Provider"
+    )
     loader = DeliveryLoader(spark, f"{tmp_path}/out")
 
     def catch_up():
-        return loader.follow(stream_table(spark, str(tmp_path), "claim_files", files_per_batch=1)).finish()
+        stream = stream_table(spark, str(tmp_path), "claim_files", files_per_batch=1)
+        return loader.follow(stream).finish()
 
     add_file(tmp_path, "claim_files", [claim, sent(2, "cut off")])
     assert_rows(catch_up(), [])
@@ -86,13 +89,23 @@ def test_a_pair_alert_comes_with_the_second_code_and_only_once(spark, tmp_path):
     alert = [(1, 1, day(MONDAY), 34)]
     for code, expected in [("I1", []), ("H1", alert), ("I1", alert)]:
         add_file(tmp_path, "claims", [line(code=code)])
-        assert_rows(queries.stream_combination_alerts(spark, str(tmp_path), f"{tmp_path}/out"), expected)
+        assert_rows(
+            queries.stream_combination_alerts(spark, str(tmp_path), f"{tmp_path}/out"), expected
+        )
 
 
 def test_a_late_early_date_moves_the_first_excess(spark, tmp_path):
-    for months, expected in [((5, 6, 7), (3, day("2016-07-01"), 23)), ((1, 5), (4, day("2016-06-01"), 46))]:
-        add_file(tmp_path, "claims", [line(code="B1", treated=f"2016-0{month}-01") for month in months])
-        assert_rows(queries.stream_periodic_alerts(spark, str(tmp_path), f"{tmp_path}/out"), [(1, 1, *expected)])
+    for months, expected in [
+        ((5, 6, 7), (3, day("2016-07-01"), 23)),
+        ((1, 5), (4, day("2016-06-01"), 46)),
+    ]:
+        add_file(
+            tmp_path, "claims", [line(code="B1", treated=f"2016-0{month}-01") for month in months]
+        )
+        assert_rows(
+            queries.stream_periodic_alerts(spark, str(tmp_path), f"{tmp_path}/out"),
+            [(1, 1, *expected)],
+        )
 
 
 def test_rate_limits_stay_fixed_while_lines_arrive(spark, tmp_path):
@@ -103,7 +116,14 @@ def test_rate_limits_stay_fixed_while_lines_arrive(spark, tmp_path):
     add_file(tmp_path, "claims", [line(code="C1", paid=paid) for paid in (10, 20, 30, 40, 100)])
     assert_rows(catch_up(), [(100, 70)], ["paid_amt", "upper_limit"])
 
-    add_file(tmp_path, "claims", [line(code="C1", paid=paid) for paid in (70, "70.01", 900, 900)] + [line(paid=900)])
+    add_file(
+        tmp_path,
+        "claims",
+        [line(code="C1", paid=paid) for paid in (70, "70.01", 900, 900)] + [line(paid=900)],
+    )
     with stopping_before_commit("table"):
         catch_up()
-    assert_rows(catch_up().selectExpr("double(paid_amt)", "upper_limit"), [(paid, 70) for paid in (70.01, 100, 900, 900)])
+    assert_rows(
+        catch_up().selectExpr("double(paid_amt)", "upper_limit"),
+        [(paid, 70) for paid in (70.01, 100, 900, 900)],
+    )
