@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.detectors.hits import MODELS, as_hits, violation_hits
 from claimsieve.features import lines
-from claimsieve.features.rollups import Claims, Rollups, complete
-from claimsieve.functions.codes import FORBIDDEN_PAIR, PERIODIC_FAMILY
+from claimsieve.features.rollups import Claims, Rollups
+from claimsieve.functions.codes import FORBIDDEN_PAIR, PERIODIC_FAMILY, in_families
 from claimsieve.functions.dates import HOLIDAYS, Holidays, is_off_day
 from claimsieve.functions.numbers import exceeds
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import materialize
 from claimsieve.options import require_choice, require_number
-from claimsieve.schemas import VISIT
-from claimsieve.session import concurrently
+from claimsieve.schemas import CLAIMS, VISIT
 
 # The money lost per violation: the list prices of H1 and of B1.
 PAIR_LOSS = 34
@@ -80,7 +80,8 @@ def weekends_holidays(
         .where("share > 0")
     )
     if mode == "too_many":
-        limit = flagged.select(F.avg("share") + sigmas * F.stddev_samp("share")).scalar()
+        spread = F.nullifzero(F.stddev_samp("share"))
+        limit = flagged.select(F.avg("share") + sigmas * spread).scalar()
         flagged = flagged.withColumn("upper_limit", limit).where(exceeds("share", "upper_limit"))
         flagged = flagged.withColumn("monetary", F.expr("monetary * (share - upper_limit)"))
     flagged = flagged.withColumn("mean_share", flagged.select(F.avg("share")).scalar())
@@ -88,26 +89,37 @@ def weekends_holidays(
 
 
 def rule_evidence(claims: DataFrame) -> DataFrame:
-    """The lines behind the standard hits of the three rules, once per ``reason`` that applies."""
+    """The lines behind the standard hits of the three rules, once per ``reason`` that applies.
 
-    def pair() -> DataFrame:
-        return lookup_join(lines.pair_lines(claims), lines.pair_visits(claims), VISIT, "left_semi")
-
-    def periodic() -> DataFrame:
-        member = ["provider_id", "member_id"]
-        overruns = lookup_join(
-            lines.periodic_lines(claims), lines.periodic_overruns(claims), member
-        )
-        return overruns.where("treatment_date >= first_excess_date")
+    Findings of all rules share one form of key, so the full lines are read and joined only once.
+    """
+    could_break = {
+        "pair": F.col("procedure_code").isin(*FORBIDDEN_PAIR),
+        "periodic": in_families([PERIODIC_FAMILY]),
+        "off_day": is_off_day() & F.isnotnull("paid_amt"),
+    }
+    found = {
+        "pair": lines.pair_visits(claims),
+        "periodic": lines.periodic_overruns(claims).drop("n_dates", "n_excess"),
+        "off_day": weekends_holidays(claims).select("provider_id"),
+    }
+    keys = {reason: _finding_key(reason, df.columns) for reason, df in found.items()}
+    findings = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (df.withColumn("finding", keys[reason]).drop(*VISIT) for reason, df in found.items()),
+    )
+    suspicions = F.array(*(F.when(could_break[reason], key) for reason, key in keys.items()))
+    suspects = claims.where(reduce(operator.or_, could_break.values()))
+    return (
+        lookup_join(suspects.withColumn("finding", F.explode(suspicions)), findings, "finding")
+        .where("first_excess_date IS NULL OR treatment_date >= first_excess_date")
+        .select(*claims.columns, "finding.reason")
+    )
 
-    def off_day() -> DataFrame:
-        worked = complete(claims, "provider_id", "paid_amt").where(is_off_day())
-        return lookup_join(worked, weekends_holidays(claims).select("provider_id"), "provider_id")
 
-    finders = {"pair": pair, "periodic": periodic, "off_day": off_day}
-    found = concurrently(claims.sparkSession, finders.values())
-    labelled = (
-        df.selectExpr(*claims.columns, f"'{reason}' AS reason")
-        for reason, df in zip(finders, found)
+def _finding_key(reason: str, scope: Sequence[str]) -> Column:
+    """The reason and a visit, of which the parts that the rule does not look at are null."""
+    parts = (
+        F.expr(name if name in scope else "NULL").cast(CLAIMS[name]).alias(name) for name in VISIT
     )
-    return reduce(DataFrame.union, labelled)
+    return F.struct(F.lit(reason).alias("reason"), *parts)

@@ -32,16 +32,17 @@ def claim_features(claims: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFram
     )
 
 
-def pair_lines(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> DataFrame:
-    """The lines of known visits that have either code of the pair."""
-    return complete(claims, *VISIT).where(F.col("procedure_code").isin(*pair))
-
-
 def pair_visits(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> DataFrame:
     """The visits in which both codes of the pair were billed, whatever the amounts."""
     first, second = (F.bool_or(F.col("procedure_code") == code) for code in pair)
-    visits = pair_lines(claims, pair).groupBy(*VISIT).agg((first & second).alias("has_both"))
-    return visits.where("has_both").select(*VISIT)
+    return (
+        complete(claims, *VISIT)
+        .where(F.col("procedure_code").isin(*pair))
+        .groupBy(*VISIT)
+        .agg((first & second).alias("has_both"))
+        .where("has_both")
+        .select(*VISIT)
+    )
 
 
 def pair_counts(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> DataFrame:
@@ -49,11 +50,6 @@ def pair_counts(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> D
     return pair_visits(claims, pair).groupBy("provider_id").agg(F.expr("count(*) AS pair_visits"))
 
 
-def periodic_lines(claims: Claims, family: str = codes.PERIODIC_FAMILY) -> DataFrame:
-    """The lines of known visits that bill a periodic treatment."""
-    return complete(claims, *VISIT).where(codes.in_families([family]))
-
-
 def periodic_overruns(
     claims: Claims, max_number: int = PERIODIC_ALLOWANCE, family: str = codes.PERIODIC_FAMILY
 ) -> DataFrame:
@@ -63,7 +59,8 @@ def periodic_overruns(
     bounded by the calendar, however many lines there are.
     """
     return (
-        periodic_lines(claims, family)
+        complete(claims, *VISIT)
+        .where(codes.in_families([family]))
         .groupBy("provider_id", "member_id")
         .agg(F.collect_set("treatment_date").alias("dates"))
         .where(f"size(dates) > {max_number}")

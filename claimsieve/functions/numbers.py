@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsieve.schemas import TOTAL
 
 # Doubles that differ by less than this part of their size are the same number, rounded twice.
-ROUNDING_NOISE = 1e-13
+ROUNDING_NOISE = 1e-14
 
 
 def _column(value: Column | str) -> Column:

@@ -28,6 +28,7 @@ _FACTORS_PER_MERGE = 32
 _SPARE_DIRECTIONS = 9
 _MAX_ITERATIONS = 500
 _CONVERGED = 1e-10
+_SUMMATION_NOISE = 1e-13
 _NO_VARIANCE = 1e-12
 _TIE_DIGITS = 10
 
@@ -129,7 +130,7 @@ def _project_wide(cells: DataFrame, k: int) -> DataFrame:
 def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
     """Multiply a few directions by the scatter matrix until the leading ``k`` stop turning."""
     width = k + _SPARE_DIRECTIONS
-    noise = ROUNDING_NOISE * cells.selectExpr("sum(value * value)").first()[0]
+    noise = _SUMMATION_NOISE * cells.selectExpr("sum(value * value)").first()[0]
     start = _vector(f"xxhash64({j}, feature) / 1e19" for j in range(width))
     basis = cells.select("feature").distinct().withColumn("v", start)
 

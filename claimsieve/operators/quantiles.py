@@ -66,9 +66,9 @@ def _pick_from_lists(values: DataFrame, by: Sequence[str], positions: dict[str,
 
 
 def _pick_by_counting(values: DataFrame, by: Sequence[str], positions: dict[str, str]) -> DataFrame:
-    tally = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies"))
+    copies = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies"))
+    tally = stage(copies.withColumn("_key", group_key(by)))
+    sizes = tally.derive(tally.frame.groupBy("_key").agg(F.expr("sum(_copies) AS n_values")))
     counted = running_total(tally, F.col("_copies"), ["_value"], by, "_through")
-    counted = counted.withColumn("_group", group_key(by))
-    sizes = counted.groupBy("_group").agg(F.expr("sum(_copies) AS n_values"))
     picks = (f"min(if(_through > {at}, _value, NULL)) AS {name}" for name, at in positions.items())
-    return lookup_join(counted, sizes, "_group").groupBy(*by, "n_values").agg(*map(F.expr, picks))
+    return lookup_join(counted, sizes, "_key").groupBy(*by, "n_values").agg(*map(F.expr, picks))

@@ -18,19 +18,21 @@ from claimsieve.schemas import VISIT
 def claims_size(claims: DataFrame) -> DataFrame:
     """One row: the numbers of lines, providers, members and visits, the money and the period."""
 
+    # In one aggregate, several distinct counts would copy every line once for each of them.
     def distinct(*columns: str) -> Column:
         values = complete(claims, *columns).select(*columns).distinct()
         return values.selectExpr("count(*)").scalar()
 
     overall = claims.agg(
         F.expr("count(*) AS n_lines"),
+        F.expr("count(DISTINCT provider_id) AS n_providers"),
         total("paid_amt").alias("total_paid"),
         F.expr("min(treatment_date) AS first_treatment"),
         F.expr("max(treatment_date) AS last_treatment"),
     )
     return overall.select(
         "n_lines",
-        distinct("provider_id").alias("n_providers"),
+        "n_providers",
         distinct("member_id").alias("n_members"),
         distinct(*VISIT).alias("n_visits"),
         "total_paid",

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.schemas import TABLES, ddl
 
+# A long backlog is worked off in steps of this size, so that a failure repeats only one of them.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -29,5 +32,7 @@ def stream_table(
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # A stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

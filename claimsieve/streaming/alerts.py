@@ -24,7 +24,9 @@ def watch_forbidden_pairs(claims: DataFrame, output: str, trigger: Trigger = CAT
     alerts = AppendTable(claims.sparkSession, f"{output}/table", offending.schema)
 
     def raise_new(visits: DataFrame, batch_id: int) -> None:
-        alerts.add(visits.join(alerts.read(before=batch_id), VISIT, "left_anti"), batch_id)
+        changed = stage(visits)
+        raised = lookup_join(alerts.read(before=batch_id), changed, VISIT, "left_semi")
+        alerts.add(changed.frame.join(raised, VISIT, "left_anti"), batch_id)
 
     return StreamJob(start(offending, "update", raise_new, output, trigger), alerts.read)
 

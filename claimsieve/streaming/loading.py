@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import total
 from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.staging import materialize, stage_and_observe
 from claimsieve.schemas import ddl
 from claimsieve.sources import deliveries
 from claimsieve.sources.deliveries import IS_HEADER, LINE_KEY, RAW_LINES
@@ -40,13 +41,9 @@ class DeliveryLoader:
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Load one batch. It depends only on earlier batches, so it can always be replayed."""
-        # Parquet statistics skip the stored lines of files outside the batch's range of ids.
-        first_file, last_file = lines.selectExpr("min(file_id)", "max(file_id)").first()
-        same_files = F.col("file_id").between(first_file, last_file)
-        earlier = self.received.read(before=batch_id).where(same_files)
-        fresh = self.received.add(
-            lines.distinct().join(earlier, list(LINE_KEY), "left_anti"), batch_id
-        )
+        earlier = self._earlier_lines(lines, batch_id)
+        unseen = lines.distinct().join(earlier, list(LINE_KEY), "left_anti")
+        fresh = self.received.add(unseen, batch_id)
 
         known = earlier.union(fresh)
         headed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi")
@@ -56,6 +53,13 @@ class DeliveryLoader:
         self.rejected.add(rejected, batch_id)
         self.claims.add(accepted, batch_id)
 
+    def _earlier_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """What was received before of the same files. The rest of the history is never shuffled."""
+        ids = lines.select("file_id").distinct()
+        files, (first, last) = stage_and_observe(ids, ["min(file_id)", "max(file_id)"])
+        in_range = self.received.read(before=batch_id).where(F.col("file_id").between(first, last))
+        return materialize(lookup_join(in_range, files, "file_id", "left_semi"))
+
 
 def file_totals(claims: DataFrame) -> DataFrame:
     """Per file, its loaded lines, providers and money, to reconcile with the sender."""

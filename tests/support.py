@@ -176,9 +176,10 @@ def assert_scalable(plan):
 
 def assert_rows(df, expected, columns=(), tolerance=1e-6):
     """The DataFrame has exactly the expected rows, in any order, with doubles up to a tolerance."""
-    found, expected = sorted(rows_of(df, *columns), key=_order), sorted(
-        map(tuple, expected), key=_order
-    )
+    found, expected = rows_of(df, *columns), [tuple(row) for row in expected]
+    if sorted(map(repr, found)) == sorted(map(repr, expected)):
+        return
+    found, expected = sorted(found, key=_order), sorted(expected, key=_order)
     assert len(found) == len(expected), f"{len(found)} rows, not {len(expected)}: {found[:10]}"
     for row, wanted in zip(found, expected):
         assert row == wanted or _close(row, wanted, tolerance), f"{row} is not {wanted}"
