@@ -38,16 +38,15 @@ def nearest_neighbours(
     tiles = _cut_tiles(measured, tile_rows)
     residents = _route(measured.frame, tiles)
 
-    first = materialize(_search(_route(queries, tiles), residents, k))
-    reach = f"coalesce(get(distance, {k - 1}), double('inf')) AS reach"
-    visits = _route(first.selectExpr("id", "x", reach), tiles)
+    answers = _search(_route(queries, tiles), residents, k)
+    if tiles.halves:
+        at_home = materialize(answers)
+        reach = f"coalesce(get(distance, {k - 1}), double('inf')) AS reach"
+        visits = _route(at_home.selectExpr("id", "x", reach), tiles)
+        answers = at_home.unionByName(_search(visits, residents, k))
     merged = "sort_array(flatten(collect_list(arrays_zip(distance, target))))"
-    return (
-        first.unionByName(_search(visits, residents, k))
-        .groupBy("id")
-        .agg(F.expr(f"slice({merged}, 1, {k}) AS nearest"))
-        .where("size(nearest) > 0")
-    )
+    nearest = answers.groupBy("id").agg(F.expr(f"slice({merged}, 1, {k}) AS nearest"))
+    return nearest.where("size(nearest) > 0")
 
 
 def neighbour_distances(points: DataFrame, key: str, axes: Sequence[str], k: int = 4) -> DataFrame:

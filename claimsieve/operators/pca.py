@@ -49,11 +49,10 @@ def pca_project(
     the key and ``pc1`` to ``pc<k>``. A component's largest loading is positive (on ties, that of
     the first feature), and a component that does not exist or has no variance gives 0.
     """
-    cells = materialize(
-        features.repartition(key)
-        .sortWithinPartitions(key)
-        .selectExpr(f"bigint({key}) AS id", f"{feature} AS feature", f"double({value}) AS value")
+    cells = features.selectExpr(
+        f"bigint({key}) AS id", f"{feature} AS feature", f"double({value}) AS value"
     )
+    cells = materialize(cells.repartition("id").sortWithinPartitions("id"))
     some_names = cells.select("feature").distinct().take(max_dense_width + 1)
     if len(some_names) <= max_dense_width:
         projected = _project_narrow(cells, sorted(row.feature for row in some_names), k)

@@ -49,10 +49,11 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header names every claims column once: ``n_fields`` and ``positions``."""
     wanted = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
     names = F.transform(split_fields(F.col("line_text")), unquote)
+    named = f"filter(names, name -> array_contains({wanted}, name))"
     return (
         lines.where(IS_HEADER)
         .select("file_id", names.alias("names"))
-        .where(f"forall({wanted}, name -> size(filter(names, other -> other = name)) = 1)")
+        .where(f"sort_array({named}) = sort_array({wanted})")
         .selectExpr(
             "file_id",
             "size(names) AS n_fields",

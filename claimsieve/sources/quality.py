@@ -25,13 +25,13 @@ def failure_conditions(year: int = CLAIMS_YEAR) -> dict[str, str]:
 
 
 def with_failed_checks(claims: DataFrame, tariff: DataFrame, year: int = CLAIMS_YEAR) -> DataFrame:
-    """Add ``failed_checks``: the names of the checks that the line fails."""
+    """Add ``failed_checks``: the names of the checks that the line fails; null if none."""
     names = ", ".join(
         f"if({fails}, '{name}', NULL)" for name, fails in failure_conditions(year).items()
     )
     listed = tariff.selectExpr("procedure_code", "true AS listed")
     return lookup_join(claims, listed, "procedure_code", "left").selectExpr(
-        *claims.columns, f"array_remove(split(concat_ws(',', {names}), ','), '') AS failed_checks"
+        *claims.columns, f"split(nullif(concat_ws(',', {names}), ''), ',') AS failed_checks"
     )
 
 
@@ -43,7 +43,7 @@ def check_quality(
     The last check, ``any``, counts the lines that fail at least one.
     """
     checked = with_failed_checks(claims, tariff, year)
-    clean = F.size("failed_checks") == 0
+    clean = F.isnull("failed_checks")
     passed, failed = checked.where(clean).drop("failed_checks"), checked.where(~clean)
     quarantined = publish_all(output, passed=passed, quarantined=failed)["quarantined"]
     counts = (

@@ -7,6 +7,7 @@ or the new content. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -103,16 +104,15 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
         return self._scan([folder or write_version(rows, self.path, batch_id)])
 
-    def read(self, after: float = -1, before: float = float("inf")) -> DataFrame:
-        """The rows of all batches, or of those strictly between two batch numbers."""
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all batches, or of those before a batch number."""
         stored = versions(self.spark, self.path)
-        return self._scan([stored[number] for number in stored if after < number < before])
+        return self._scan([stored[number] for number in stored if number < before])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A table in which a batch replaces the rows that have its keys.
 
@@ -120,31 +120,35 @@ class UpsertTable:
     so a reader never merges more than that many.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    fold_every: int = 32
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        fold_every: int = 32,
+    ):
+        self._spark, self._keys, self._fold_every = spark, keys, fold_every
+        self._stamped = StructType([*schema.fields]).add("_batch", "long")
+        self._changes = AppendTable(spark, f"{path}/changes", self._stamped)
+        self._folded = AppendTable(spark, f"{path}/folded", self._stamped)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch, which has one row per key. A second time changes nothing."""
-        self._part("changes").add(
-            rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id
-        )
-        if (batch_id + 1) % self.fold_every == 0:
-            self._part("folded").add(self._newest_rows(), batch_id)
+        self._changes.add(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if (batch_id + 1) % self._fold_every == 0:
+            self._folded.add(self._newest_rows(), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest_rows().drop("_batch")
 
-    def _part(self, name: str) -> AppendTable:
-        stamped = StructType([*self.schema.fields]).add("_batch", "long")
-        return AppendTable(self.spark, f"{self.path}/{name}", stamped)
-
     def _newest_rows(self) -> DataFrame:
-        folded, changes = self._part("folded"), self._part("changes")
-        last_fold = max(versions(self.spark, folded.path), default=-1)
-        rows = folded.read(after=last_fold - 1).union(changes.read(after=last_fold))
-        newest = rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), _batch) AS row"))
+        folds = versions(self._spark, self._folded.path)
+        stored = versions(self._spark, self._changes.path) | folds
+        folders = [stored[number] for number in stored if number >= max(folds, default=0)]
+        rows = self._spark.read.schema(self._stamped).parquet(*folders)
+        if len(folders) <= 1:
+            return rows
+        newest = rows.groupBy(*self._keys).agg(F.expr("max_by(struct(*), _batch) AS row"))
         return newest.select("row.*")
