@@ -70,8 +70,11 @@ def standardize(points: DataFrame, columns: Mapping[str, str]) -> Staged:
     staged, moments = stage_and_observe(points, wanted)
     scaled = {}
     for name, mean, spread in zip(columns, moments[::2], moments[1::2]):
-        varies = spread and spread > abs(mean) * ROUNDING_NOISE
-        scaled[columns[name]] = F.expr(f"({name} - {mean!r}D) / {spread!r}D" if varies else "0D")
+        if spread and spread > abs(mean) * ROUNDING_NOISE:
+            scaled[columns[name]] = F.expr(f"({name} - {mean!r}D) / {spread!r}D")
+        else:
+            # Not a literal: Spark would fold join keys made from it, and lose the equi-join.
+            scaled[columns[name]] = F.expr(f"abs({name}) * 0D")
     return staged.derive(staged.frame.withColumns(scaled))
 
 

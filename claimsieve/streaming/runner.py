@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.sources.store import UpsertTable
@@ -23,6 +25,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,8 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to ``store_batch``, which must do no harm when a batch is replayed."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(**trigger)
-    # A query copies the session's settings as it starts, so the defaults need not stay behind.
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_DEFAULTS[key])
-    try:
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def keep_current(
@@ -65,3 +60,17 @@ def keep_current(
     """Upsert the rows of a streaming aggregate that each batch changes."""
     table = UpsertTable(aggregate.sparkSession, f"{output}/table", aggregate.schema, keys)
     return StreamJob(start(aggregate, "update", table.add, output, trigger), table.read)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, only for as long as a query takes to copy it."""
+    with _settings_lock:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimsieve.catalog import named_queries
+from claimsieve.operators.staging import materialize
 from claimsieve.schemas import CLAIMS, HITS, TABLES, ddl
 from claimsieve.session import build_session
 from claimsieve.sources import store
@@ -71,6 +74,25 @@ def stopping_before_commit(table_name):
         yield
 
 
+@contextmanager
+def queries_run_ahead(request, test, spark, data_dir):
+    """Futures of the results of the queries, by ``name``, for which ``test`` is going to run.
+
+    On small data a query keeps about one core busy, so several are run side by side.
+    """
+
+    def run(name):
+        return materialize(named_queries()[name](spark, data_dir))
+
+    selected = [item for item in request.session.items if item.function is test]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def day(text):
     return text and dt.date.fromisoformat(text)
 

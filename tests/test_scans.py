@@ -6,7 +6,7 @@ import pytest
 
 from claimsieve import detectors, run_detectors
 from claimsieve.sources.tables import read_table
-from tests.support import configured, plan_of, recorded_plans
+from tests.support import assert_scalable, configured, plan_of, recorded_plans
 
 
 @pytest.fixture
@@ -41,3 +41,17 @@ def test_a_detector_makes_one_narrow_filtered_scan(scans_of, detector, pushed_fi
 
 def test_nine_detectors_share_five_scans(scans_of):
     assert len(scans_of(run_detectors)) == 5
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT * FROM range(3) a CROSS JOIN range(3) b",
+        "SELECT percentile(id, 0.5) FROM range(3)",
+        "SELECT row_number() OVER (ORDER BY id) FROM range(3)",
+        "SELECT max(id) OVER () FROM range(3)",
+    ],
+)
+def test_the_plan_check_notices_what_does_not_scale(spark, sql):
+    with pytest.raises(AssertionError):
+        assert_scalable(plan_of(spark.sql(sql)))
