@@ -19,9 +19,11 @@ from claimsieve.functions import codes
 from claimsieve.functions.numbers import ratio, total
 from claimsieve.operators.dbscan import NOISE
 from claimsieve.operators.outliers import RULES, peer_outliers, with_excess_score
+from claimsieve.operators.staging import materialize, stage
 from claimsieve.options import require_choice, require_choices
 from claimsieve.patterns import clustering
-from claimsieve.patterns.peers import DECLARED_GROUPINGS, PEER_KEY, with_declared_groups
+from claimsieve.patterns.peers import DECLARED_GROUPINGS, GROUPINGS, PEER_KEY, with_declared_groups
+from claimsieve.session import concurrently
 
 EXPENSIVE_MODES = ("number", "price")
 FREE_RATE_MODES = ("pooled", "per_family")
@@ -33,14 +35,16 @@ POOLED_FAMILY = "X"
 
 def peer_costs(claims: Claims, groupings: Sequence[str]) -> DataFrame:
     """``member_costs`` per peer group. A provider with several specialisms has a row in each."""
-    declared = [grouping for grouping in groupings if grouping != "learned"]
-    parts = []
-    if declared:
-        parts.append(
-            member_costs(with_declared_groups(Rollups.of(claims).lines, declared), PEER_KEY)
-        )
+    require_choices("grouping", groupings, GROUPINGS)
+    lines, parts = Rollups.of(claims).lines, []
+    if declared := [grouping for grouping in groupings if grouping != "learned"]:
+        parts.append(member_costs(with_declared_groups(lines, declared), PEER_KEY))
     if "learned" in groupings:
-        parts.append(member_costs(claims).join(clustering.learned_peers(claims), "provider_id"))
+        costs, peers = concurrently(
+            lines.sparkSession,
+            [lambda: materialize(member_costs(lines)), lambda: clustering.learned_peers(claims)],
+        )
+        parts.append(costs.join(peers, "provider_id"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -49,7 +53,8 @@ def cost_outliers(
 ) -> DataFrame:
     """Providers whose cost per member is above the limit, with that excess over all members."""
     require_choices("rule", rules, RULES)
-    costs = peer_costs(claims, groupings)
+    rollups = Rollups.of(claims)
+    costs = rollups.once(("costs", *groupings), lambda: stage(peer_costs(rollups, groupings)))
     return peer_outliers(costs, "cost_per_member", PEER_KEY, rules).selectExpr(
         "peer_grouping",
         "outlier_rule",

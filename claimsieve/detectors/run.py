@@ -17,7 +17,6 @@ from claimsieve.detectors.settings import (
     validate_settings,
 )
 from claimsieve.features.rollups import Claims, Rollups
-from claimsieve.functions.dates import in_year
 from claimsieve.operators.staging import materialize
 from claimsieve.schemas import HITS
 from claimsieve.session import concurrently
@@ -43,7 +42,7 @@ def run_detectors(
     validate_settings(settings, custom)
     rollups = claims if isinstance(claims, Rollups) else Rollups(claims)
     if year is not None:
-        rollups = Rollups(rollups.lines.where(in_year(year)))
+        rollups = rollups.of_year(year)
     lines = rollups.lines
     own = [
         checked_hits(custom[name](lines, **settings[name]), name)

@@ -42,6 +42,11 @@ def main_specialisms(claims: Claims) -> DataFrame:
 
 def provider_scorecard(claims: Claims) -> DataFrame:
     """The raw measures behind the rule and peer detectors, for every provider."""
+    ratios = {
+        "off_day_share": ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")),
+        "expensive_share": ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")),
+        "free_rate": ratio(_sum("paid", "free"), _sum("n_paid", "free")),
+    }
     from_lines = (
         complete(claims, "provider_id")
         .groupBy("provider_id", "procedure_code", is_off_day().alias("off_day"))
@@ -54,25 +59,14 @@ def provider_scorecard(claims: Claims) -> DataFrame:
             {"expensive": codes.is_expensive(), "free": codes.in_families(codes.FREE_RATE_FAMILIES)}
         )
         .groupBy("provider_id")
-        .agg(
-            F.expr("sum(n) AS n_lines"),
-            ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")).alias(
-                "off_day_share"
-            ),
-            ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")).alias(
-                "expensive_share"
-            ),
-            ratio(_sum("paid", "free"), _sum("n_paid", "free")).alias("free_rate"),
-        )
+        .agg(F.expr("sum(n) AS n_lines"), *(ratios[name].alias(name) for name in ratios))
     )
     parts = [from_lines, member_costs(claims), pair_counts(claims), periodic_counts(claims)]
     return reduce(lambda card, part: card.join(part, "provider_id", "left"), parts).selectExpr(
         "provider_id",
         "n_lines",
         "cost_per_member",
-        "off_day_share",
-        "expensive_share",
-        "free_rate",
+        *ratios,
         "coalesce(pair_visits, 0) AS pair_visits",
         "coalesce(periodic_excess, 0) AS periodic_excess",
     )

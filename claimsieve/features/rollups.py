@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.dates import HOLIDAYS, Holidays, is_off_day
+from claimsieve.functions.dates import HOLIDAYS, Holidays, in_year, is_off_day
 from claimsieve.functions.numbers import total
 from claimsieve.operators.staging import materialize
 
@@ -34,6 +34,10 @@ class Rollups:
         """The given rollups, or lazy ones for a single use of plain lines."""
         return claims if isinstance(claims, cls) else cls(claims, shared=False)
 
+    def of_year(self, year: int) -> Rollups:
+        """New rollups of the treatments in one year."""
+        return Rollups(self.lines.where(in_year(year)), self._shared)
+
     def once(self, key: Hashable, compute: Callable[[], T]) -> T:
         """The result kept under ``key``, computed by the first caller that needs it."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -67,6 +71,9 @@ class StoredMonths(Rollups):
     def __init__(self, months: DataFrame):
         super().__init__(months, shared=False)
 
+    def of_year(self, year: int) -> Rollups:
+        return StoredMonths(self.lines.where(in_year(year, "month_start")))
+
     def by_month(self, holidays: Holidays = HOLIDAYS) -> DataFrame:
         sums = ("n_lines", "revenue", "off_day_lines", "off_day_paid")
         months = self.lines.groupBy("provider_id", F.month("month_start").alias("month_no"))

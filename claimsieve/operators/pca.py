@@ -22,14 +22,19 @@ from claimsieve.operators.arrays import Batches, axis_names, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage_and_observe, stage_as_table
 
+# Up to this many features, a task's factor (features by features) is small enough to collect.
 MAX_DENSE_WIDTH = 512
-
 _FACTORS_PER_MERGE = 32
+
+# Iterating with more directions than are wanted makes the wanted ones settle sooner.
 _SPARE_DIRECTIONS = 9
 _MAX_ITERATIONS = 500
+
+# Relative sizes below which a residual has settled, a sum is noise, and a spread is none.
 _CONVERGED = 1e-10
 _SUMMATION_NOISE = 1e-13
 _NO_VARIANCE = 1e-12
+# Loadings that agree to this many decimals are tied.
 _TIE_DIGITS = 10
 
 MatrixReader = Callable[[Batches], Iterator[np.ndarray]]
@@ -107,11 +112,10 @@ def _dense_rows(batches: Batches, names: Sequence[str]) -> Iterator[tuple[np.nda
     open_id, open_row = np.zeros(0, np.int64), np.zeros((0, len(names)))
     for batch in batches:
         ids = np.union1d(open_id, batch["id"])
+        columns = pc.index_in(batch["feature"], pa.array(names))
         matrix = np.zeros((len(ids), len(names)))
         matrix[: len(open_id)] = open_row
-        matrix[
-            ids.searchsorted(batch["id"]), pc.index_in(batch["feature"], pa.array(names))
-        ] = batch["value"]
+        matrix[ids.searchsorted(batch["id"]), columns] = batch["value"]
         yield ids[:-1], matrix[:-1]
         open_id, open_row = ids[-1:], matrix[-1:]
     yield open_id, open_row

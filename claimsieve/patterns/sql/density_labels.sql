@@ -3,7 +3,8 @@ WITH RECURSIVE neighbours AS MATERIALIZED (
     SELECT space, eps::DOUBLE AS eps, provider_id, other_id,
            count(*) OVER (PARTITION BY space, eps, provider_id) >= 5 AS is_core
     FROM pattern_distances
-    JOIN (VALUES ('scaled', 0.125), ('scaled', 0.25), ('scaled', 0.5), ('plain', 2)) t (space, eps) USING (space)
+    JOIN (VALUES ('scaled', 0.125), ('scaled', 0.25), ('scaled', 0.5), ('plain', 2)) t (space, eps)
+        USING (space)
     WHERE distance <= eps
 ),
 reached (space, eps, provider_id, root) USING KEY (space, eps, provider_id) AS (

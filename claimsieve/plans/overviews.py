@@ -52,7 +52,10 @@ def summarize_claims(claims: DataFrame, output: str) -> DataFrame:
 def report_costs(
     claims: DataFrame, output: str, grouping: str = "specialism", rule: str = "p90"
 ) -> DataFrame:
-    """Publish ``provider_costs``; return each peer group's spread and what is above its limit."""
+    """Describe each peer group's costs per member, and what lies above its limit.
+
+    Publishes ``provider_costs``, and the ``overall`` number flagged with the range of their scores.
+    """
     require_choice("rule", rule, RULES)
     compared = compare_with_peers(
         peer_costs(claims, [grouping]), "cost_per_member", ["peer_group"], [rule]
@@ -68,10 +71,8 @@ def report_costs(
         "excess * n_members AS monetary",
     )
     costs = publish(costs, f"{output}/provider_costs")
-    log.info(
-        "%d providers flagged; scores run from %s to %s, mean %s",
-        *costs.selectExpr(*_SCORE_MEASURES).first(),
-    )
+    overall = publish(costs.selectExpr(*_SCORE_MEASURES), f"{output}/overall").first()
+    log.info("%d providers flagged; scores run from %s to %s, mean %s", *overall)
     measures = [
         "count(*) AS n_providers",
         "min(cost_per_member) AS min_cost",
@@ -85,7 +86,10 @@ def report_costs(
 
 
 def report_patterns(claims: DataFrame, output: str) -> DataFrame:
-    """Publish and return ``provider_map``: coordinates, cluster, declared specialism and score."""
+    """Every provider's coordinates, cluster, declared specialism and outlier score.
+
+    Publishes that as ``provider_map``, with the ``overall`` numbers of clusters and outliers.
+    """
     placed = pattern_map(claims).join(main_specialisms(claims), "provider_id", "left")
     described = placed.selectExpr(
         "provider_id",
@@ -96,6 +100,9 @@ def report_patterns(claims: DataFrame, output: str) -> DataFrame:
         f"if(cluster_id = {NOISE}, relative_distance, NULL) AS score",
     )
     provider_map = publish(described, f"{output}/provider_map")
-    counts = provider_map.selectExpr("coalesce(max(cluster_id) + 1, 0)", "count_if(is_outlier)")
-    log.info("Billing patterns form %d clusters and leave %d outliers", *counts.first())
+    counts = provider_map.selectExpr(
+        "coalesce(max(cluster_id) + 1, 0) AS n_clusters", "count_if(is_outlier) AS n_outliers"
+    )
+    overall = publish(counts, f"{output}/overall").first()
+    log.info("Billing patterns form %d clusters and leave %d outliers", *overall)
     return provider_map

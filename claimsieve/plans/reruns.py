@@ -34,9 +34,8 @@ def finish_detectors(
     files. Hits that were half written, or made from other options or claims, are never picked up.
     """
     validate_settings(settings)
-    rollups, source = Rollups(read_claims(spark, claims_path)), _files_fingerprint(
-        spark, claims_path
-    )
+    rollups = Rollups(read_claims(spark, claims_path))
+    source = _files_fingerprint(spark, claims_path)
 
     def finish(name: str) -> str:
         described = json.dumps([source, dict(settings[name])], sort_keys=True, default=str)

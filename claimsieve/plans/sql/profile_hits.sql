@@ -9,7 +9,8 @@ WITH periodic AS (
 ),
 variants AS (
     SELECT 'costs' AS detector, * FROM cost_per_member_options
-    UNION ALL BY NAME SELECT 'costs' AS detector, 'learned' AS peer_grouping, * FROM cost_per_member_learned_peers
+    UNION ALL BY NAME SELECT 'costs' AS detector, 'learned' AS peer_grouping, *
+        FROM cost_per_member_learned_peers
     UNION ALL BY NAME SELECT 'billing' AS detector, * FROM billing_pattern
     UNION ALL BY NAME SELECT 'weekends' AS detector, 'too_many' AS detector_mode, * FROM weekends_holidays
     UNION ALL BY NAME SELECT 'weekends' AS detector, 'all' AS detector_mode, * FROM weekends_holidays_all

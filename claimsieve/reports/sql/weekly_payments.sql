@@ -1,6 +1,7 @@
 -- uses: daily_payments
 WITH days AS (
-    SELECT unnest(generate_series(min(treatment_date), max(treatment_date) + 6, INTERVAL 1 DAY))::DATE AS week_end
+    SELECT unnest(generate_series(
+        min(treatment_date), max(treatment_date) + 6, INTERVAL 1 DAY))::DATE AS week_end
     FROM daily_payments
 )
 SELECT week_end,

@@ -4,7 +4,8 @@ WITH split AS (
                [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                 FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
            END AS fields
-    FROM (SELECT file_id, line_no, min(line_text) AS line_text, count(*) AS copies FROM claim_files GROUP BY ALL)
+    FROM (SELECT file_id, line_no, min(line_text) AS line_text, count(*) AS copies
+          FROM claim_files GROUP BY ALL)
 ),
 headers AS (
     SELECT file_id, len(fields) AS n_fields, [list_position(fields, name) FOR name IN wanted] AS positions

@@ -40,7 +40,7 @@ AWKWARD_TEXTS = [
         "\t",
         "É2",
         "😀",
-        "﻿x",
+        "\ufeffx",
         "a\x00b",
         "x" * 70_000,
     ],
@@ -107,9 +107,8 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
 
 def test_an_extract_holds_whole_visits_and_ignores_row_order(spark, data_dir):
     claims = read_table(spark, data_dir, "claims")
-    visits, chosen = Counter(rows_of(claims, *VISIT)), Counter(
-        rows_of(sample_visits(claims), *VISIT)
-    )
+    visits = Counter(rows_of(claims, *VISIT))
+    chosen = Counter(rows_of(sample_visits(claims), *VISIT))
     assert all(visits[visit] == n_lines for visit, n_lines in chosen.items())
     assert abs(len(chosen) - len(visits) / 100) < 4 * (len(visits) / 100) ** 0.5
     assert_rows(sample_visits(claims.repartition(5)), rows_of(sample_visits(claims)))
@@ -238,9 +237,8 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches):
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, tmp_path):
-    store, corrections = ClaimsStore(spark, str(tmp_path)), table(
-        spark, "visit_corrections", CORRECTIONS
-    )
+    store = ClaimsStore(spark, str(tmp_path))
+    corrections = table(spark, "visit_corrections", CORRECTIONS)
     store.create(claims_of(spark, FIRST_BILLED))
     with stopping_before_commit("lines"):
         store.merge(corrections)

@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from claimsieve import run_detectors
 from claimsieve.definitions import sql_definitions
+from claimsieve.features.rollups import StoredMonths
 from claimsieve.schemas import CSV_HEADERS
 from claimsieve.sources.tables import stream_table
 from claimsieve.streaming import queries
 from claimsieve.streaming.loading import DeliveryLoader
 from tests.support import (
     MONDAY,
+    SATURDAY,
     add_file,
     assert_matches_sql,
     assert_rows,
@@ -65,9 +68,8 @@ def test_a_line_waits_for_its_header_and_is_stored_once(spark, tmp_path):
     def sent(line_no, text):
         return 1, line_no, dt.datetime(2017, 1, 1), text
 
-    header, claim = sent(0, ",".join(CSV_HEADERS.values())), sent(
-        1, f"1,1,A1,10,{MONDAY},{MONDAY},1,Provider"
-    )
+    header = sent(0, ",".join(CSV_HEADERS.values()))
+    claim = sent(1, f"1,1,A1,10,{MONDAY},{MONDAY},1,Provider")
     loader = DeliveryLoader(spark, f"{tmp_path}/out")
 
     def catch_up():
@@ -85,6 +87,13 @@ def test_a_line_waits_for_its_header_and_is_stored_once(spark, tmp_path):
     assert_rows(loader.waiting(), [])
 
 
+def test_detectors_run_on_one_year_of_the_stored_months(spark, tmp_path):
+    add_file(tmp_path, "claims", [line(1, treated=SATURDAY), line(2, treated="2017-01-07")])
+    months = StoredMonths(queries.stream_provider_months(spark, str(tmp_path)))
+    hits = run_detectors(months, {"weekends": {"weight": 1, "mode": "all"}}, year=2017)
+    assert_rows(hits, [(2, 1, 10)], ["provider_id", "score", "monetary"])
+
+
 def test_a_pair_alert_comes_with_the_second_code_and_only_once(spark, tmp_path):
     alert = [(1, 1, day(MONDAY), 34)]
     for code, expected in [("I1", []), ("H1", alert), ("I1", alert)]:
