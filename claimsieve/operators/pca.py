@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import ROUNDING_NOISE
-from claimsieve.operators.arrays import Batches, axis_names, to_matrix
+from claimsieve.operators.arrays import Batches, axis_names, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage_and_observe, stage_as_table
 
@@ -134,30 +134,45 @@ def _project_wide(cells: DataFrame, k: int) -> DataFrame:
 
 
 def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
-    """Multiply a few directions by the scatter matrix until the leading ``k`` stop turning."""
+    """Multiply a few directions by the scatter matrix until the leading ``k`` stop turning.
+
+    A feature's ``v`` holds its part of the current directions, followed by that of the last ones.
+    """
     width = k + _SPARE_DIRECTIONS
     noise = _SUMMATION_NOISE * cells.selectExpr("sum(value * value)").first()[0]
-    start = _vector(f"xxhash64({j}, feature) / 1e19" for j in range(width))
+    start = _vector(f"xxhash64({j}, feature) / 1e19" for j in range(2 * width))
     basis = cells.select("feature").distinct().withColumn("v", start)
 
     for iteration in range(_MAX_ITERATIONS):
         image = _weighted_sums(cells, _centred_scores(cells, basis, width), "id", "feature", width)
-        paired = stage_as_table(basis.join(image.toDF("feature", "image"), "feature")).frame
-        # The factor is a small stand-in for both tall matrices: it has the same inner products.
-        factor = _triangular_factor(paired.select(F.concat("v", "image")), _array_rows, 2 * width)
-        before, after = np.hsplit(factor, 2)
-        if iteration:
-            variances, turn = np.linalg.eigh(before.T @ after)
-            variances, turn = variances[::-1][:k], turn[:, ::-1][:, :k]
-            residuals = np.linalg.norm(after @ turn - before @ turn * variances, axis=0)
-            if (residuals <= _CONVERGED * variances + noise).all():
-                return paired.select("feature", _times("v", turn * (variances > noise)))
-        _, lengths, directions = np.linalg.svd(after, full_matrices=False)
-        to_orthonormal = directions.T / np.where(lengths > noise, lengths, np.inf)
-        basis = paired.select("feature", _times("image", to_orthonormal))
+        joined = basis.join(image.toDF("feature", "image"), "feature")
+        state = stage_as_table(joined.selectExpr("feature", "concat(v, image) AS v")).frame
+        # The factor is a small stand-in for the tall matrices: it has the same inner products.
+        factor = _triangular_factor(state.select("v"), _array_rows, 3 * width)
+        before, _, after = np.hsplit(factor, 3)
+        variances, turn = np.linalg.eigh(before.T @ after)
+        leading, turn = variances[::-1][:k], turn[:, ::-1][:, :k]
+        residuals = np.linalg.norm(after @ turn - before @ turn * leading, axis=0)
+        # The random start is not orthonormal, so its variances mean nothing yet.
+        if iteration and (residuals <= _CONVERGED * leading + noise).all():
+            return _times(state, turn * (leading > noise))
+        basis = _times(state, _next_step(factor, variances[0] if iteration else 0.0, noise))
     raise RuntimeError(f"The principal components did not settle in {_MAX_ITERATIONS} iterations")
 
 
+def _next_step(factor: np.ndarray, unwanted: float, noise: float) -> np.ndarray:
+    """The map to new orthonormal directions, with momentum that damps variances below ``unwanted``.
+
+    Where variances lie close together, that takes the square root of the iterations that the plain
+    image would (De Sa et al., "Accelerated Stochastic Power Iteration", 2018).
+    """
+    current, last, image = np.hsplit(np.eye(len(factor)), 3)
+    following = image - unwanted / 2 * current - (unwanted / 4) ** 2 * last
+    _, lengths, directions = np.linalg.svd(factor @ following, full_matrices=False)
+    to_orthonormal = directions.T / np.where(lengths > noise, lengths, np.inf)
+    return np.hstack([following @ to_orthonormal, current @ to_orthonormal])
+
+
 def _centred_scores(cells: DataFrame, loadings: DataFrame, width: int) -> DataFrame:
     scores = materialize(_weighted_sums(cells, loadings, "feature", "id", width))
     mean = scores.select(_vector(f"avg(v[{j}])" for j in range(width))).scalar()
@@ -172,11 +187,15 @@ def _weighted_sums(
     return lookup_join(cells, vectors, on).groupBy(per).agg(sums)
 
 
-def _times(vector: str, matrix: np.ndarray) -> Column:
-    return _vector(
-        " + ".join(f"{vector}[{i}] * {factor!r}D" for i, factor in enumerate(column))
-        for column in matrix.T.tolist()
-    )
+def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Each feature's ``v``, cut to as many elements as the matrix has rows, times the matrix."""
+
+    def multiply(batches: Batches) -> Batches:
+        for batch in batches:
+            product = to_matrix(batch["v"])[:, : len(matrix)] @ matrix
+            yield pa.record_batch({"feature": batch["feature"], "v": to_column(product)})
+
+    return vectors.mapInArrow(multiply, vectors.schema)
 
 
 def _vector(elements: Iterable[str]) -> Column:

@@ -35,6 +35,12 @@ def test_projection_matches_a_full_decomposition(spark, dense_width):
     assert_rows(project(spark, matrix, dense_width), by_svd(matrix), tolerance=1e-8)
 
 
+def test_iteration_settles_when_the_variances_lie_close_together(spark, monkeypatch):
+    monkeypatch.setattr("claimsieve.operators.pca._MAX_ITERATIONS", 35)
+    matrix = np.random.default_rng(12).random((400, 30))
+    assert_rows(project(spark, matrix, dense_width=0), by_svd(matrix), tolerance=1e-7)
+
+
 def test_factors_of_many_tasks_are_merged_in_a_tree(spark):
     matrix = sparse_matrix(200, 6)
     with configured(
