@@ -79,9 +79,11 @@ def _contacts(placed: DataFrame, grid: Grid, min_samples: int) -> Staged:
 def _close_cells(dense: Staged, grid: Grid) -> Staged:
     """The pairs of dense cells that may hold neighbours, including each cell with itself."""
     one = dense.frame.selectExpr("cell", "cell AS src_cell", "box AS a", "box.first_id AS src")
-    other = dense.select("cell", "cell AS dst_cell", "box AS b", "box.first_id AS dst")
+    other = dense.select("cell", "box AS b", "box.first_id AS dst")
     pairs = lookup_join(grid.spread_to_nearby_cells(one), other, "cell")
-    return stage(_judge_boxes(pairs.where("src <= dst"), grid))
+    return stage(
+        _judge_boxes(pairs.where("src <= dst").withColumnRenamed("cell", "dst_cell"), grid)
+    )
 
 
 def _judge_boxes(pairs: DataFrame, grid: Grid) -> DataFrame:

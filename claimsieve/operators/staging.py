@@ -39,8 +39,9 @@ class Staged:
         return self.size <= max_broadcast_bytes(self.frame.sparkSession)
 
     def select(self, *expressions: str) -> Staged:
-        """Project to rows that are no wider; the bounds stay valid."""
-        return replace(self, frame=self.frame.selectExpr(*expressions))
+        """Pick or rename columns, and add fixed-width ones."""
+        added = self.rows * len(expressions) * _WORD
+        return Staged(self.frame.selectExpr(*expressions), self.rows, self.size + added)
 
     def where(self, condition: Column | str) -> Staged:
         """Filter rows; the bounds stay valid."""

@@ -17,7 +17,7 @@ from claimsieve.operators.staging import materialize, stage
 from claimsieve.schemas import HITS, ddl
 from claimsieve.scoring.totals import total_score
 from claimsieve.session import concurrently
-from claimsieve.sources.store import publish
+from claimsieve.sources.store import publish, scan
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def run_profiles(claims: DataFrame, saved_settings: DataFrame, output: str) -> D
     found = concurrently(
         spark, [partial(find, *row) for row in wanted.frame.select(*variant).distinct().collect()]
     )
-    nothing = spark.createDataFrame([], ddl(HITS | dict.fromkeys(variant, "string"))).limit(0)
+    nothing = scan(spark, ddl(HITS | dict.fromkeys(variant, "string")), folders=[])
     weighted = lookup_join(
         reduce(DataFrame.unionByName, found, nothing).drop("weight"), wanted, variant
     )

@@ -66,9 +66,16 @@ def write_version(df: DataFrame, path: str, number: int | None = None, **options
     return folder
 
 
+def scan(spark: SparkSession, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+    """The Parquet files in the folders; without folders, an empty table."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's whole content, and return a scan of what was written."""
-    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+    return scan(df.sparkSession, df.schema, [write_version(df, path)])
 
 
 def publish_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -82,7 +89,7 @@ def read_published(spark: SparkSession, path: str, schema: str | None = None) ->
     """Scan what was last published. With a ``schema``, a table that does not exist yet is empty."""
     folder = latest_version(spark, path)
     if schema:
-        return spark.read.schema(schema).parquet(*filter(None, [folder]))
+        return scan(spark, schema, [folder] if folder else [])
     if folder is None:
         raise FileNotFoundError(f"Nothing has been published under {path}")
     return spark.read.parquet(folder)
@@ -102,15 +109,12 @@ class AppendTable:
         if folder:
             # A stream only saves its state when a batch is evaluated, even a replayed one.
             rows.write.format("noop").mode("append").save()
-        return self._scan([folder or write_version(rows, self.path, batch_id)])
+        return scan(self.spark, self.schema, [folder or write_version(rows, self.path, batch_id)])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches, or of those before a batch number."""
         stored = versions(self.spark, self.path)
-        return self._scan([stored[number] for number in stored if number < before])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return scan(self.spark, self.schema, [stored[no] for no in stored if no < before])
 
 
 class UpsertTable:
@@ -147,7 +151,7 @@ class UpsertTable:
         folds = versions(self._spark, self._folded.path)
         stored = versions(self._spark, self._changes.path) | folds
         folders = [stored[number] for number in stored if number >= max(folds, default=0)]
-        rows = self._spark.read.schema(self._stamped).parquet(*folders)
+        rows = scan(self._spark, self._stamped, folders)
         if len(folders) <= 1:
             return rows
         newest = rows.groupBy(*self._keys).agg(F.expr("max_by(struct(*), _batch) AS row"))
