@@ -2,45 +2,49 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.staging import Staged, stage
+from claimsieve.session import shuffle_partitions
 
-_HOT_KEYS = 256
+_SLICES_PER_TASK = 4
 _PROBE_FRACTION = 0.01
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame | Staged, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    on: str | Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to a ``lookup`` that has few rows per key.
 
     The lookup is measured and broadcast if it is small enough. Otherwise both sides are shuffled,
-    with the rows of the most frequent keys spread over all tasks. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``, and the keys must have the same types on both sides.
+    with the rows of each frequent key spread over tasks in proportion to their number. That number
+    comes from the lookup's column ``frequency`` if it has one, else from a sample of the facts.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and the keys must have the same
+    types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = stage(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    frequent = (
-        facts.sample(_PROBE_FRACTION, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_HOT_KEYS)
-    )
-    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin([row.key_hash for row in frequent]), n_tasks).otherwise(1)
-    # The input partition spreads even identical rows, and stays the same when a task is rerun.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % n_salts)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    if frequency:
+        counts = lookup.frame.selectExpr(key_hash, frequency)
+    else:
+        counts = facts.sample(_PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
+    n_salts = _salts_per_key(counts.toDF("key_hash", "n"), key_hash)
+    salt = F.when(n_salts > 1, F.pmod(_row_hash(facts), n_salts)).otherwise(0).cast("int")
     copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_value(rows: Staged, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,3 +52,27 @@ def with_group_value(rows: Staged, per_group: DataFrame, by: Sequence[str]) -> D
     if by:
         return lookup_join(rows.frame, rows.derive(per_group), by)
     return rows.frame.withColumn(per_group.columns[0], per_group.scalar())
+
+
+def quoted(name: str) -> str:
+    """A column name that is taken literally, even with dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _salts_per_key(counts: DataFrame, key_hash: str) -> Column:
+    """Into how many slices to cut each key, so that none exceeds a quarter of a task's share."""
+    n_slices = _SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
+    frequent = counts.where("n > 0").orderBy(F.desc("n")).take(n_slices)
+    total = sum(row.n for row in frequent)
+    keys_by_salts = defaultdict(list)
+    for row in frequent:
+        salts = 2 ** max(0, math.ceil(math.log2(row.n * n_slices / total)))
+        keys_by_salts[salts].append(f"{row.key_hash}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(ks)}) THEN {n}" for n, ks in keys_by_salts.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """Differs with a row's content and its partition, but stays the same when a task is rerun."""
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, hashable))

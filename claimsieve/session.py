@@ -42,8 +42,13 @@ def max_task_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which a table is still broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
+    """The largest measured size that is still broadcast; its hash table is several times that."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

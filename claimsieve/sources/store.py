@@ -29,6 +29,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, located = _hadoop_path(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob, on any file system that Spark can reach."""
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -41,3 +41,18 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, nothing_is_small):
     per_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 64_000
     assert max(per_task) <= 64_000 / 2
+
+
+@pytest.mark.parametrize("frequency", [None, "n_rows"])
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, nothing_is_small, frequency):
+    facts = spark.range(64_000, numPartitions=2).selectExpr("if(id < 32000, 7, id) AS key", "id")
+    lookup = facts.groupBy("key").agg(F.expr("count(*) AS n_rows"))
+    joined = lookup_join(facts, lookup, "key", frequency=frequency)
+    per_task = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 64_000
+    assert max(per_task) <= 2 * 64_000 / 8
+
+
+def test_facts_with_maps_and_odd_column_names_can_be_salted(spark, nothing_is_small):
+    facts = spark.range(2000).selectExpr("7L AS key", "map(id, id) AS tags", "id AS `a.b``c`")
+    assert lookup_join(facts, spark.range(10).toDF("key"), "key").count() == 2000
