@@ -70,14 +70,19 @@ def as_list(values: pa.Array) -> list:
 
 
 def with_computed(
-    df: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]
+    df: DataFrame,
+    source: Column,
+    schema: str,
+    compute: Callable[[pa.Array], Sequence],
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from chunks of ``source``.
 
-    Columns that already have one of the new names are replaced; all others pass through.
+    Columns that already have one of the new names are replaced, those in ``drop`` are left out,
+    and all others pass through.
     """
     added = StructType.fromDDL(schema)
-    names, types = df.drop(*added.names).columns, to_arrow_schema(added).types
+    names, types = df.drop(*added.names, *drop).columns, to_arrow_schema(added).types
     passed = [F.col(quoted(name)).alias(f"_{place}") for place, name in enumerate(names)]
     result = StructType([*df.select(*passed).schema, *added])
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import mixing, sharding, token_files
+from claimsieve.llm import mixing, sharding, token_files, toxicity
 from claimsieve.llm.digest_index import deduplicate
 from claimsieve.llm.documents import doc_id, read_corpus, whole_text
+from claimsieve.llm.jaccard import JaccardJoin
+from claimsieve.llm.pieces import PieceTokenizer
+from claimsieve.llm.word_crf import WordCrf
 from claimsieve.operators.staging import materialize
 from claimsieve.session import fresh_folder
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
@@ -22,6 +26,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """The third of the documents whose labels are never learned from, and so can test a model."""
+    return F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false) AS held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> WordCrf:
+    """The tagger of toxic words, trained on the labelled documents that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit_tagger(toxicity.label_spans(read_corpus(spark, data_dir), labels))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_TOKENIZER, tokenizers))
+    return tokenizer.encode(read_corpus(spark, data_dir).select(doc_id(), "text"), drop=["text"])
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: which copy of its text stays, and how many there are."""
     return deduplicate(read_corpus(spark, data_dir)).drop("doc_key")
@@ -50,6 +71,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.fit_mix(rows).sample(rows).drop("doc_key")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where its offending words are."""
+    docs = read_corpus(spark, data_dir).select(doc_id(), held_out(), "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir), drop=["text"])
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 75% of their 5-word shingles."""
+    return JaccardJoin(read_corpus(spark, data_dir)).components().drop("doc_key")
+
+
 def token_sequences(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
