@@ -75,6 +75,7 @@ def with_computed(
     schema: str,
     compute: Callable[[pa.Array], Sequence],
     drop: Sequence[str] = (),
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from chunks of ``source``.
 
@@ -87,7 +88,7 @@ def with_computed(
     result = StructType([*df.select(*passed).schema, *added])
 
     def run(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "_source"):
+        for chunk in chunks(batches, "_source", chunk_bytes):
             new = map(pa.array, compute(chunk["_source"]), types)
             yield pa.record_batch([*chunk.columns[:-1], *new], names=result.names)
 

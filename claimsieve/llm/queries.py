@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm import mixing, sharding, token_files, toxicity
+from claimsieve.llm import mixing, personal_data, sharding, token_files, toxicity
+from claimsieve.llm.contact_rules import KINDS
 from claimsieve.llm.digest_index import deduplicate
 from claimsieve.llm.documents import doc_id, read_corpus, whole_text
+from claimsieve.llm.embedding_dedup import deduplicate_vectors
 from claimsieve.llm.jaccard import JaccardJoin
+from claimsieve.llm.licenses import scan_licenses
 from claimsieve.llm.pieces import PieceTokenizer
 from claimsieve.llm.word_crf import WordCrf
 from claimsieve.operators.staging import materialize
@@ -64,6 +67,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*sized.columns, "shard", "slot", "grown_shard", "region", "rack")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts of what the rules found."""
+    docs = read_corpus(spark, data_dir).select(doc_id(), "text")
+    tagger = personal_data.fit_tagger(personal_data.label_by_rules(docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [
+        f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{kind}'))) AS n_{kind}"
+        for kind in KINDS
+    ]
+    return personal_data.find_personal_data(docs, tagger, drop=["text"]).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed.format('filter(spans, s -> s.by_rule)')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance in a flatter mix of source, language and topic, and its fate."""
     described = mixing.describe(read_corpus(spark, data_dir))
@@ -82,6 +102,17 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_corpus(spark, data_dir)).components().drop("doc_key")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses and rights notices that each document names."""
+    docs = read_corpus(spark, data_dir).select(doc_id(), "text")
+    return scan_licenses(docs).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the group that these connect."""
+    return deduplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
 def token_sequences(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
