@@ -15,7 +15,6 @@ from claimsieve.llm.embedding_dedup import deduplicate_vectors
 from claimsieve.llm.jaccard import JaccardJoin
 from claimsieve.llm.licenses import scan_licenses
 from claimsieve.llm.pieces import PieceTokenizer
-from claimsieve.llm.word_crf import WordCrf
 from claimsieve.operators.staging import materialize
 from claimsieve.session import fresh_folder
 
@@ -34,10 +33,10 @@ def held_out() -> Column:
     return F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false) AS held_out")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> WordCrf:
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The tagger of toxic words, trained on the labelled documents that are not held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~held_out())
-    return toxicity.fit_tagger(toxicity.label_spans(read_corpus(spark, data_dir), labels))
+    return toxicity.fit_toxicity(read_corpus(spark, data_dir), labels)
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +18,32 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import chunks, with_computed
 from claimsieve.llm.documents import doc_id, whole_text
-from claimsieve.llm.fitting import bounded_sample, span_column
+from claimsieve.llm.fitting import Adam, bounded_sample, span_column
 from claimsieve.llm.word_crf import ANY_WORD, WordCrf, Words, fit_crf
-from claimsieve.operators.arrays import Batches
+from claimsieve.operators.arrays import Batches, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import materialize, stage_as_table
 from claimsieve.options import require_number
 
-_CUE_COUNTS = "cue string, n_docs bigint, n_toxic bigint, contexts bigint"
-_MIN_PURITY, _FALSE_CUES = 0.85, 0.2
+_CUE_COUNTS = "cue string, n_uses bigint, n_toxic bigint, contexts bigint, texts bigint"
+_MIN_PURITY, _MIN_TEXTS, _FALSE_CUES = 0.75, 3, 0.2
 _SEQUENCE_WORDS = 32
+_CALIBRATION_STEPS = 500
 
 
-def label_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> DataFrame:
-    """Training texts with toxic ``spans``, from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A ``tagger`` of words, and the logistic ``calibration`` that sums its marginals up."""
 
-    At most ``max_documents`` labelled documents are used, chosen by hash. Null ids and labels are
-    ignored, and of conflicting labels the toxic one holds. A toxic document without any cue is left
-    out, since there is no telling which of its words offend.
+    tagger: WordCrf
+    calibration: np.ndarray
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> ToxicityModel:
+    """Learn from the documents that have ``labels``: rows of ``doc_id`` and ``toxic``, 0 or 1.
+
+    At most ``max_documents`` of them are used, chosen by hash. Null ids and labels are ignored, and
+    of conflicting labels the toxic one holds.
     """
     require_number("max_documents", max_documents, whole=True, positive=True)
     verdicts = labels.select(doc_id(), F.expr("int(toxic) = 1 AS toxic")).dropna()
@@ -42,6 +51,14 @@ def label_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000
     texts = docs.select(doc_id(), whole_text())
     labelled = lookup_join(texts, bounded_sample(verdicts, max_documents), "doc_id")
     labelled = stage_as_table(labelled.select("text", "toxic")).frame
+    return calibrate(fit_tagger(label_spans(labelled)), labelled, max_documents)
+
+
+def label_spans(labelled: DataFrame) -> DataFrame:
+    """Turn rows of ``text`` and ``toxic`` into rows of ``text`` and toxic ``spans``.
+
+    A toxic text without any cue is left out, since there is no telling which of its words offend.
+    """
     cues = find_cues(labelled).toArrow()["cue"].combine_chunks()
 
     def mark(texts: pa.Array) -> list:
@@ -58,34 +75,36 @@ def label_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000
 
 
 def find_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
-    """The strongest cues in rows of ``text`` and ``toxic``: ``cue``, ``n_docs`` and ``n_toxic``.
+    """The strongest cues in rows of ``text`` and ``toxic``: ``cue``, ``n_uses`` and ``n_toxic``.
 
-    A cue must pass a likelihood-ratio test that is corrected for the number of candidates. Copies
-    of one toxic document would vouch for all its rare words, so documents count only as far as they
-    show the cue after different words. These are counted in a 64-bit sketch.
+    A use is one word in one text, however often it is repeated there. A cue must occur in several
+    toxic texts and pass a likelihood-ratio test that is corrected for the number of candidates.
+    Copies of one toxic text would vouch for all its rare words, so uses count only as far as they
+    follow different words. Texts and contexts are counted in sketches of 64 bits.
     """
     counts = stage_as_table(
         labelled.mapInArrow(_count_features, _CUE_COUNTS)
         .groupBy("cue")
         .agg(
-            F.expr("sum(n_docs) AS n_docs"),
+            F.expr("sum(n_uses) AS n_uses"),
             F.expr("sum(n_toxic) AS n_toxic"),
             F.expr("bit_count(bit_or(contexts)) AS n_bits"),
+            F.expr("bit_count(bit_or(texts)) AS n_texts"),
         )
         .where("n_toxic > 1")
     )
-    overall = counts.frame.where(F.col("cue") == ANY_WORD).selectExpr("n_toxic / n_docs").scalar()
+    overall = counts.frame.where(F.col("cue") == ANY_WORD).selectExpr("n_toxic / n_uses").scalar()
     log_ratio = """n_toxic * ln(purity / prior)
-        + coalesce((n_docs - n_toxic) * ln(try_divide(1 - purity, 1 - prior)), 0)"""
+        + coalesce((n_uses - n_toxic) * ln(try_divide(1 - purity, 1 - prior)), 0)"""
     independent = "least(1, -64 * ln(1 - n_bits / 64) / n_toxic)"
     return (
-        counts.frame.withColumns({"prior": overall, "purity": F.expr("n_toxic / n_docs")})
+        counts.frame.withColumns({"prior": overall, "purity": F.expr("n_toxic / n_uses")})
         .withColumn("evidence", F.expr(f"({log_ratio}) * {independent}"))
-        .where(f"purity >= greatest(prior, {_MIN_PURITY})")
+        .where(f"purity >= greatest(prior, {_MIN_PURITY}) AND n_texts >= {_MIN_TEXTS}")
         .where(F.col("evidence") >= math.log((counts.rows + 1) / _FALSE_CUES))
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
-        .select("cue", "n_docs", "n_toxic")
+        .select("cue", "n_uses", "n_toxic")
     )
 
 
@@ -111,29 +130,52 @@ def fit_tagger(examples: DataFrame, max_sequences: int = 24_000) -> WordCrf:
     return fit_crf(words, sequences["tags"].to_numpy()[words.text_no] >> place & 1 == 1)
 
 
+def calibrate(tagger: WordCrf, labelled: DataFrame, max_documents: int = 100_000) -> ToxicityModel:
+    """Fit how many toxic words, and how densely, make a text toxic; more never makes it less so.
+
+    At most ``max_documents`` rows of ``text`` and ``toxic`` are used. Unless they hold both kinds,
+    nothing is learned and every text scores next to 0.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        words = Words(texts)
+        return [to_column(_evidence(words, tagger.marginals(words)))]
+
+    rows = labelled.select("text", "toxic", F.xxhash64("text").alias("text_hash"))
+    rows = with_computed(rows, whole_text(), "evidence array<double>", compute, ["text"])
+    sample = bounded_sample(rows.dropna(), max_documents).toArrow()
+    toxic = sample["toxic"].to_numpy()
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(tagger, np.array([-30.0, 0, 0]))
+    evidence, weights = to_matrix(sample["evidence"]), np.zeros(3)
+    optimizer = Adam([weights])
+    for step in range(_CALIBRATION_STEPS):
+        gradient = (_logistic(evidence, weights) - toxic) @ evidence + 0.1 * weights
+        optimizer.step([gradient], 0.3 * (1 - step / _CALIBRATION_STEPS))
+        weights[1:] = weights[1:].clip(0)
+    return ToxicityModel(tagger, weights)
+
+
 def score_toxicity(
-    docs: DataFrame, model: WordCrf, threshold: float = 0.7, drop: Sequence[str] = ()
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, drop: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``score``, ``predicted`` and ``toxic_spans``, and leave out the columns in ``drop``.
 
-    A span is a run of words that are more likely toxic than not, with its ``start`` and ``end`` in
-    code points and its highest ``probability``. The score is the chance that any span is right, or
-    without spans the highest probability of any word, so sheer length does not raise it.
-    ``predicted`` is 1 from ``threshold`` on.
+    The score, from 0 to 1, grows with the expected number of toxic words and with their share of
+    the text, and ``predicted`` is 1 from ``threshold`` on. A span is a run of words that are more
+    likely toxic than not: its ``start`` and ``end`` in code points and its highest ``probability``.
 
-    Only the text counts, and all of it. A null or wordless one scores 0. Rows are scored one by
-    one without a shuffle, so repeats get equal results; columns with the new names are replaced.
+    Only the text counts, and all of it. A null or wordless one gets the lowest score there is. Rows
+    are scored one by one without a shuffle, so repeats get equal results; columns with the new
+    names are replaced.
     """
 
     def compute(texts: pa.Array) -> list:
         words = Words(texts)
-        chances = model.marginals(words)
+        chances, bounds = model.tagger.marginals(words), words.char_bounds()
+        scores = _logistic(_evidence(words, chances), model.calibration)
         firsts, lasts = words.spans(chances > 0.5)
         peaks = np.maximum.reduceat(chances, firsts)
-        highest, all_wrong = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(highest, words.text_no, chances)
-        np.multiply.at(all_wrong, words.text_no[firsts], 1 - peaks)
-        scores, bounds = np.maximum(highest, 1 - all_wrong), words.char_bounds()
         found = {"start": bounds[firsts, 0], "end": bounds[lasts, 1], "probability": peaks}
         spans = span_column(len(texts), words.text_no[firsts], **found)
         return [scores, (scores >= threshold).astype(np.int32), spans]
@@ -142,36 +184,42 @@ def score_toxicity(
     return with_computed(docs, whole_text(), f"score double, predicted int, {spans}", compute, drop)
 
 
-def drop_toxic(docs: DataFrame, model: WordCrf, threshold: float = 0.7) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows that score below ``threshold``, with their columns unchanged."""
     scored = score_toxicity(docs.selectExpr("text", "struct(*) AS row"), model, threshold, ["text"])
     return scored.where("predicted = 0").select("row.*")
 
 
+def _evidence(words: Words, chances: np.ndarray) -> np.ndarray:
+    """Per text: 1, and the logs of its expected toxic words in all and per thousand."""
+    n_words = np.diff(words.firsts)
+    expected = np.bincount(words.text_no, chances, len(n_words))
+    density = 1000 * expected / np.maximum(n_words, 1)
+    return np.column_stack([np.ones(len(n_words)), np.log1p(expected), np.log1p(density)])
+
+
+def _logistic(evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-(evidence * weights).sum(axis=1)))
+
+
 def _count_features(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         features, numbers = words.numbered_features()
-        # A word's context is a hash of the bytes before it; the first in a document stands for it.
-        before = words.data.take(words.bounds[:, :1] - np.arange(2, 6), mode="clip")
-        own = words.bounds[:, :1] - np.arange(2, 6) >= words.bounds[words.firsts[words.text_no], :1]
-        contexts = np.int64(1) << (before * own) @ np.array([1, 7, 19, 37]) % 64
-        once = np.unique(words.text_no << 32 | words.spelling_no, return_index=True)[1]
-        once.sort()
-        pairs = (words.text_no[once] << 32 | numbers[:, words.spelling_no[once]]).T.ravel()
-        pairs, places = np.unique(pairs, return_index=True)
-        feature, word = pairs & 0xFFFFFFFF, once[places // len(numbers)]
-        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]
-        sketches = np.zeros(len(features), np.int64)
-        np.bitwise_or.at(sketches, feature[toxic], contexts[word[toxic]])
-        yield pa.record_batch(
-            {
-                "cue": features,
-                "n_docs": np.bincount(feature, minlength=len(features)),
-                "n_toxic": np.bincount(feature[toxic], minlength=len(features)),
-                "contexts": sketches,
-            }
-        )
+        uses = np.unique(words.text_no << 32 | words.spelling_no, return_index=True)[1]
+        toxic = uses[chunk["toxic"].to_numpy(zero_copy_only=False)[words.text_no[uses]]]
+        # A context is told by the bytes before the word, and a text by its number of words.
+        text_no, back = words.text_no[toxic], words.bounds[toxic, :1] - np.arange(2, 6)
+        in_text = back >= words.bounds[words.firsts[text_no], :1]
+        contexts = (words.data.take(back, mode="clip") * in_text) @ np.array([1, 7, 19, 37])
+        counts = {"cue": features}
+        for name, chosen in [("n_uses", uses), ("n_toxic", toxic)]:
+            used = numbers[:, words.spelling_no[chosen]].ravel()
+            counts[name] = np.bincount(used, minlength=len(features))
+        for name, marks in [("contexts", contexts), ("texts", np.diff(words.firsts)[text_no])]:
+            counts[name] = np.zeros(len(features), np.int64)
+            np.bitwise_or.at(counts[name], used, np.tile(1 << marks % 64, len(numbers)))
+        yield pa.record_batch(counts)
 
 
 def _tagged_sequences(batches: Batches) -> Batches:
