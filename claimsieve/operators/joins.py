@@ -1,4 +1,4 @@
-"""A join of a large table to a lookup that is safe for any lookup size and any key skew."""
+"""Joins of a large table to a lookup that are safe for any lookup size and any key skew."""
 
 from __future__ import annotations
 
@@ -25,17 +25,29 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``facts`` to a ``lookup`` that has few rows per key.
 
-    The lookup is measured and broadcast if it is small enough. Otherwise both sides are shuffled,
-    with the rows of each frequent key spread over tasks in proportion to their number. That number
-    comes from the lookup's column ``frequency`` if it has one, else from a sample of the facts.
+    The lookup is measured and broadcast if it is small enough; otherwise this is a ``salted_join``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and the keys must have the same
     types on both sides.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     lookup = stage(lookup)
     if lookup.fits_broadcast:
-        return facts.join(F.broadcast(lookup.frame), keys, how)
+        return facts.join(F.broadcast(lookup.frame), _as_list(on), how)
+    return salted_join(facts, lookup, on, how, frequency)
 
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    on: str | Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
+    """Shuffle both sides, with the rows of each frequent key spread in proportion to their number.
+
+    That number comes from the lookup's column ``frequency`` if it has one, else from a sample of
+    the facts, which costs a further pass over them.
+    """
+    keys, lookup = _as_list(on), stage(lookup)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     if frequency:
         counts = lookup.frame.selectExpr(key_hash, frequency)
@@ -43,7 +55,8 @@ def lookup_join(
         counts = facts.sample(_PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
     n_salts = _salts_per_key(counts.toDF("key_hash", "n"), key_hash)
     salt = F.when(n_salts > 1, F.pmod(_row_hash(facts), n_salts)).otherwise(0).cast("int")
-    copies = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    copies = lookup.frame.withColumn("_salt", F.sequence(F.lit(0), n_salts - 1))
+    copies = copies.withColumn("_salt", F.explode("_salt"))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -59,6 +72,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _salts_per_key(counts: DataFrame, key_hash: str) -> Column:
     """Into how many slices to cut each key, so that none exceeds a quarter of a task's share."""
     n_slices = _SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
