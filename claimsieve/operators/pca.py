@@ -3,7 +3,8 @@
 MLlib's PCA neither centres its output nor handles wide data, and its scaler uses the sample
 deviation. Narrow tables are decomposed here by a tall-and-skinny QR (Demmel et al., 2012), which
 stays accurate when a few extreme rows dominate the variance. Wide tables use subspace iteration,
-where the loadings themselves stay distributed.
+where the loadings themselves stay distributed. Both work with singular values, never with their
+squares, and share the rule for which components exist.
 """
 
 from __future__ import annotations
@@ -30,9 +31,8 @@ _FACTORS_PER_MERGE = 32
 _SPARE_DIRECTIONS = 9
 _MAX_ITERATIONS = 500
 
-# Relative sizes below which a residual has settled, a sum is noise, and a spread is none.
+# Relative sizes below which a residual has settled, and a spread is none.
 _CONVERGED = 1e-10
-_SUMMATION_NOISE = 1e-13
 _NO_VARIANCE = 1e-12
 # Loadings that agree to this many decimals are tied.
 _TIE_DIGITS = 10
@@ -84,16 +84,13 @@ def standardize(points: DataFrame, columns: Mapping[str, str]) -> Staged:
 
 
 def _project_narrow(cells: DataFrame, names: Sequence[str], k: int) -> DataFrame:
-    def with_ones(batches: Batches) -> Iterator[np.ndarray]:
-        return (np.insert(matrix, 0, 1, axis=1) for _, matrix in _dense_rows(batches, names))
+    def rows(batches: Batches) -> Iterator[np.ndarray]:
+        return (matrix for _, matrix in _dense_rows(batches, names))
 
-    # Behind a column of ones, the factor's first row holds the means and the rest is centred.
-    factor = _triangular_factor(cells, with_ones, len(names) + 1)
-    mean = factor[0, 1:] / factor[0, 0]
-    _, spreads, directions = np.linalg.svd(factor[1:, 1:])
+    mean, spreads, directions, size = _decompose(cells, rows, len(names))
     loadings = np.zeros((k, len(names)))
     for axis, (spread, direction) in enumerate(zip(spreads[:k], directions)):
-        if spread > _NO_VARIANCE * np.linalg.norm(factor[:, 1:]):
+        if _has_variance(spread, size):
             largest = np.abs(direction).round(_TIE_DIGITS).argmax()
             loadings[axis] = direction * np.sign(direction[largest])
 
@@ -134,43 +131,65 @@ def _project_wide(cells: DataFrame, k: int) -> DataFrame:
 
 
 def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
-    """Multiply a few directions by the scatter matrix until the leading ``k`` stop turning.
+    """Send a few directions through the table and back until the leading ``k`` stop turning.
 
+    Halfway, the scores are made orthonormal, so that one huge component cannot drown the others.
     A feature's ``v`` holds its part of the current directions, followed by that of the last ones.
     """
     width = k + _SPARE_DIRECTIONS
-    noise = _SUMMATION_NOISE * cells.selectExpr("sum(value * value)").first()[0]
-    start = _vector(f"xxhash64({j}, feature) / 1e19" for j in range(2 * width))
-    basis = cells.select("feature").distinct().withColumn("v", start)
-
-    for iteration in range(_MAX_ITERATIONS):
-        image = _weighted_sums(cells, _centred_scores(cells, basis, width), "id", "feature", width)
-        joined = basis.join(image.toDF("feature", "image"), "feature")
+    [size] = cells.selectExpr("sqrt(sum(value * value))").first()
+    random = _vector(f"xxhash64({j}, feature) / 1e19" for j in range(width))
+    start = materialize(cells.select("feature").distinct().withColumn("v", random))
+    to_basis = _orthonormalizer(_triangular_factor(start.select("v"), _array_rows, width))
+    basis = _times(start, np.hstack([to_basis, np.zeros_like(to_basis)]))
+    current, last, image = np.hsplit(np.eye(3 * width), 3)
+
+    for _ in range(_MAX_ITERATIONS):
+        scores = _centred_scores(cells, basis, width)
+        mean, spreads, turn, _ = _decompose(scores.select("v"), _array_rows, width)
+        inverse = 1 / np.where(spreads > ROUNDING_NOISE * size, spreads, np.inf)
+        returned = _weighted_sums(
+            cells, _times(scores, turn.T * inverse, mean), "id", "feature", width
+        )
+        joined = basis.join(returned.toDF("feature", "image"), "feature")
         state = stage_as_table(joined.selectExpr("feature", "concat(v, image) AS v")).frame
         # The factor is a small stand-in for the tall matrices: it has the same inner products.
         factor = _triangular_factor(state.select("v"), _array_rows, 3 * width)
-        before, _, after = np.hsplit(factor, 3)
-        variances, turn = np.linalg.eigh(before.T @ after)
-        leading, turn = variances[::-1][:k], turn[:, ::-1][:, :k]
-        residuals = np.linalg.norm(after @ turn - before @ turn * leading, axis=0)
-        # The random start is not orthonormal, so its variances mean nothing yet.
-        if iteration and (residuals <= _CONVERGED * leading + noise).all():
-            return _times(state, turn * (leading > noise))
-        basis = _times(state, _next_step(factor, variances[0] if iteration else 0.0, noise))
+        outside = image - current @ (factor @ current).T @ (factor @ image)
+        residuals = np.linalg.norm(factor @ outside, axis=0)
+        if (residuals <= _CONVERGED * spreads + ROUNDING_NOISE * size)[:k].all():
+            return _times(state, (turn.T * _has_variance(spreads, size))[:, :k])
+
+        # Momentum damps all variances below the last one. Where they lie close together, that takes
+        # the square root of the iterations (De Sa et al., "Accelerated Stochastic Power Iteration").
+        unwanted, scaled = spreads[-1] ** 2, turn.T * inverse**2
+        momentum = (unwanted / 2 * current + (unwanted / 4) ** 2 * last) @ scaled
+        following = current @ turn.T + outside * inverse - momentum
+        to_basis = _orthonormalizer(factor @ following)
+        basis = _times(state, np.hstack([following @ to_basis, current @ scaled @ to_basis]))
     raise RuntimeError(f"The principal components did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _next_step(factor: np.ndarray, unwanted: float, noise: float) -> np.ndarray:
-    """The map to new orthonormal directions, with momentum that damps variances below ``unwanted``.
+def _has_variance(spread: np.ndarray | float, size: float) -> np.ndarray | bool:
+    return spread > _NO_VARIANCE * size
 
-    Where variances lie close together, that takes the square root of the iterations that the plain
-    image would (De Sa et al., "Accelerated Stochastic Power Iteration", 2018).
-    """
-    current, last, image = np.hsplit(np.eye(len(factor)), 3)
-    following = image - unwanted / 2 * current - (unwanted / 4) ** 2 * last
-    _, lengths, directions = np.linalg.svd(factor @ following, full_matrices=False)
-    to_orthonormal = directions.T / np.where(lengths > noise, lengths, np.inf)
-    return np.hstack([following @ to_orthonormal, current @ to_orthonormal])
+
+def _orthonormalizer(columns: np.ndarray) -> np.ndarray:
+    """The map to an orthonormal basis of the columns' span, filled up with zero columns."""
+    _, lengths, directions = np.linalg.svd(columns, full_matrices=False)
+    return directions.T / np.where(_has_variance(lengths, lengths[0]), lengths, np.inf)
+
+
+def _decompose(rows: DataFrame, read: MatrixReader, width: int) -> tuple:
+    """The rows' mean, their singular values and directions around it, and their uncentred norm."""
+
+    def with_ones(batches: Batches) -> Iterator[np.ndarray]:
+        return (np.insert(matrix, 0, 1, axis=1) for matrix in read(batches))
+
+    # Behind a column of ones, the factor's first row holds the means and the rest is centred.
+    factor = _triangular_factor(rows, with_ones, width + 1)
+    _, spreads, directions = np.linalg.svd(factor[1:, 1:])
+    return factor[0, 1:] / factor[0, 0], spreads, directions, np.linalg.norm(factor[:, 1:])
 
 
 def _centred_scores(cells: DataFrame, loadings: DataFrame, width: int) -> DataFrame:
@@ -187,13 +206,13 @@ def _weighted_sums(
     return lookup_join(cells, vectors, on).groupBy(per).agg(sums)
 
 
-def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Each feature's ``v``, cut to as many elements as the matrix has rows, times the matrix."""
+def _times(vectors: DataFrame, matrix: np.ndarray, origin: np.ndarray | float = 0.0) -> DataFrame:
+    """Each ``v``, cut to as many elements as the matrix has rows, from the origin, times it."""
 
     def multiply(batches: Batches) -> Batches:
         for batch in batches:
-            product = to_matrix(batch["v"])[:, : len(matrix)] @ matrix
-            yield pa.record_batch({"feature": batch["feature"], "v": to_column(product)})
+            product = (to_matrix(batch["v"])[:, : len(matrix)] - origin) @ matrix
+            yield batch.set_column(1, "v", to_column(product))
 
     return vectors.mapInArrow(multiply, vectors.schema)
 

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from claimsieve.features.mix import revenue_mix
 from claimsieve.operators.pca import MAX_DENSE_WIDTH, pca_project, standardize
-from tests.support import assert_rows, configured, frame
+from claimsieve.patterns.clustering import pattern_map
+from claimsieve.sources.tables import read_table
+from tests.support import assert_rows, claims_of, configured, frame, line, rows_of
 
 both_methods = pytest.mark.parametrize(
     "dense_width", [MAX_DENSE_WIDTH, 0], ids=["direct", "iterated"]
@@ -49,10 +52,26 @@ def test_factors_of_many_tasks_are_merged_in_a_tree(spark):
         assert_rows(project(spark, matrix), by_svd(matrix), tolerance=1e-10)
 
 
-def test_one_extreme_row_does_not_blur_the_smaller_components(spark):
-    matrix = sparse_matrix(60, 8)
+@both_methods
+@pytest.mark.parametrize("n_columns", [8, 25])
+def test_one_extreme_row_does_not_blur_the_smaller_components(spark, dense_width, n_columns):
+    matrix = sparse_matrix(60, n_columns)
     matrix[0, :2] = 1e7, 1 - 1e7
-    assert_rows(project(spark, matrix), by_svd(matrix))
+    assert_rows(project(spark, matrix, dense_width), by_svd(matrix))
+
+
+def test_one_more_unpaid_code_changes_neither_coordinates_nor_clusters(spark, data_dir):
+    claims = read_table(spark, data_dir, "claims")
+    n_codes = revenue_mix(claims).select("procedure_code").distinct().count()
+
+    def placed(n_wanted):
+        lines = [line(-1, code="A1", paid="100000.00"), line(-1, code="B1", paid="-99999.99")]
+        lines += [line(-1, code=f"junk{no}", paid=0) for no in range(n_wanted - n_codes)]
+        return pattern_map(claims.union(claims_of(spark, lines))).select(
+            "provider_id", "cluster_id", "nearest_id", "pc1", "pc2", "pc3", "relative_distance"
+        )
+
+    assert_rows(placed(MAX_DENSE_WIDTH + 1), rows_of(placed(MAX_DENSE_WIDTH)), tolerance=1e-5)
 
 
 @both_methods
