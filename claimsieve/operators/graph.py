@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,9 @@ from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
 from claimsieve.session import max_task_rows
 
+_REACHED = "node bigint, hops int, source bigint"
+_UNREACHED = np.iinfo(np.int64).max
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge in both directions."""
@@ -30,52 +32,73 @@ def connected_components(edges: DataFrame | Staged) -> Staged:
     "Connected Components at Scale via Local Contractions", 2018). A task finishes the small rest.
     """
     graph = stage(edges).select("bigint(src) AS src", "bigint(dst) AS dst")
+    labels = _label_through_contraction(graph, _union_find, "node bigint, component bigint")
+    if graph.fits_task:
+        return stage(labels)
+    labels = materialize(labels)
+    smallest = labels.groupBy("component").agg(
+        F.expr("min(node) AS smallest"), F.expr("count(*) AS n_nodes")
+    )
+    labels = lookup_join(labels, smallest, "component", frequency="n_nodes")
+    return stage(labels.selectExpr("node", "smallest AS component"))
+
+
+def nearest_sources(edges: DataFrame | Staged, sources: DataFrame) -> DataFrame:
+    """For each reachable ``node``: the fewest ``hops`` from a source, and the smallest such one.
+
+    ``sources`` holds distinct ids in ``node``; each is its own source at 0 hops. The arcs are cut
+    once into slices that fit a task. A pass searches every slice that has news to its end, so the
+    passes count how often shortest paths change slices, and not their hops.
+    """
+    graph = stage(edges).select("bigint(src) AS src", "bigint(dst) AS dst")
+    n_slices = math.ceil(2 * graph.rows / max_task_rows(sources.sparkSession))
+    best = stage(sources.selectExpr("node", "0 AS hops", "node AS source", "true AS is_news"))
+    if n_slices <= 1:
+        arcs = both_ways(graph.frame).withColumn("slice", F.lit(0))
+        return _search_slices(arcs, best).drop("is_news")
+
+    arcs = _sliced_arcs(graph, n_slices)
+    while not (news := best.where("is_news").select("node AS src")).frame.isEmpty():
+        active = lookup_join(arcs, news, "src", "left_semi").select("slice").distinct()
+        best = stage_as_table(_search_slices(lookup_join(arcs, active, "slice", "left_semi"), best))
+    return best.frame.drop("is_news")
+
+
+def _label_through_contraction(
+    graph: Staged, label: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Contract the graph until one task can ``label`` it; each node inherits from its hub."""
     merges = []
     while not graph.fits_task:
         merged = stage(_lowest_hash_neighbours(graph.frame, seed=len(merges)))
         graph = stage_as_table(_contract(graph.frame, merged))
         merges.append(merged.frame)
-
-    labels = graph.frame.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
-    if not merges:
-        return stage(labels)
+    labels = graph.frame.coalesce(1).mapInArrow(label, schema)
     for merged in reversed(merges):
         labels = lookup_join(merged, labels.withColumnRenamed("node", "hub"), "hub", "left")
-        labels = labels.selectExpr("node", "coalesce(component, hub) AS component")
-    labels = materialize(labels)
-    smallest = labels.groupBy("component").agg(F.expr("min(node) AS smallest"))
-    labels = lookup_join(labels, smallest, "component")
-    return stage(labels.selectExpr("node", "smallest AS component"))
+        labels = labels.withColumn("component", F.coalesce("component", "hub")).drop("hub")
+    return labels
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each reachable ``node``: the fewest ``hops`` from a source, and the smallest such one.
+def _sliced_arcs(graph: Staged, n_slices: int) -> DataFrame:
+    """Order the arcs by depth in the contracted graph, so that a stretch of chain stays together."""
+    places = _label_through_contraction(graph, _depths, "node bigint, component bigint, depth bigint")
+    arcs = lookup_join(both_ways(graph.frame), places.withColumnRenamed("node", "src"), "src")
+    ordered = arcs.repartitionByRange(n_slices, "component", "depth", "src", "dst")
+    return materialize(ordered.select("src", "dst", F.spark_partition_id().alias("slice")))
 
-    ``sources`` holds distinct ids in ``node``; each is its own source at 0 hops. Components that
-    fit a task are searched there, all at once. Larger ones are searched by joins, a hop at a time.
-    """
-    graph, starts = stage(edges), stage(sources).select("node")
-    components = connected_components(graph).select("node AS src", "component")
-    marked = starts.select("node AS src", "true AS from_source")
-    arcs = lookup_join(both_ways(graph.frame), components, "src")
-    arcs = stage(lookup_join(arcs, marked, "src", "left"))
-
-    budget = max_task_rows(edges.sparkSession)
-    reachable = stage(
-        arcs.frame.groupBy("component")
-        .agg(F.expr("any(from_source) AS has_source"), F.expr(f"count(*) <= {budget} AS small"))
-        .where("has_source")
+
+def _search_slices(arcs: DataFrame, best: Staged) -> DataFrame:
+    """The best labels after searching the slices; those that have improved are news."""
+    labelled = lookup_join(arcs, best.select("node AS src", "hops", "source"), "src", "left")
+    offers = labelled.groupBy("slice").applyInArrow(_search_slice, _REACHED)
+    return (
+        best.frame.withColumn("is_news", F.lit(False))
+        .union(offers.withColumn("is_news", F.lit(True)))
+        .groupBy("node")
+        .agg(F.expr("min(struct(hops, source, is_news)) AS label"))
+        .select("node", "label.*")
     )
-    found = [
-        starts.frame.selectExpr("node", "0 AS hops", "node AS source"),
-        lookup_join(arcs.frame, reachable.where("small"), "component", "left_semi")
-        .repartition(max(1, math.ceil(arcs.rows / budget)), "component")
-        .mapInArrow(_breadth_first, "node bigint, hops int, source bigint"),
-    ]
-    if not arcs.fits_task:
-        large = lookup_join(arcs.frame, reachable.where("NOT small"), "component", "left_semi")
-        found += _expand_frontiers(large.select("src", "dst"), starts)
-    return reduce(DataFrame.unionByName, found)
 
 
 def _lowest_hash_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -93,48 +116,63 @@ def _contract(edges: DataFrame, merged: Staged) -> DataFrame:
     )
 
 
-def _expand_frontiers(arcs: DataFrame, starts: Staged) -> list[DataFrame]:
-    """The nodes at 1, 2, ... hops. Arcs into a reached node are dropped, so none comes twice."""
-    frontier, levels = starts.select("node", "node AS source"), []
-    while frontier.rows:
-        arcs = materialize(lookup_join(arcs, frontier.select("node AS dst"), "dst", "left_anti"))
-        frontier = stage_as_table(
-            lookup_join(arcs, frontier.select("node AS src", "source"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("min(source) AS source"))
-        )
-        levels.append(frontier.frame.withColumn("hops", F.lit(len(levels) + 1)))
-    return levels
+def _numbered(edges: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes in order, and a row with the places of both ends for each edge."""
+    pairs = [np.column_stack([batch["src"], batch["dst"]]) for batch in edges]
+    nodes, ends = np.unique(np.vstack([np.zeros((0, 2), np.int64), *pairs]), return_inverse=True)
+    return nodes, ends.reshape(-1, 2)
 
 
-def _union_find(batches: Batches) -> Batches:
-    edges = [np.column_stack([batch["src"], batch["dst"]]) for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
-    root = np.arange(len(nodes))
-    while np.ptp(tops := root[ends.reshape(-1, 2)], axis=1).any():
+def _roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    root = np.arange(n_nodes)
+    while np.ptp(tops := root[ends], axis=1).any():
         np.minimum.at(root, tops.max(axis=1), tops.min(axis=1))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
-def _breadth_first(batches: Batches) -> Batches:
-    neighbours, best = defaultdict(list), {}
-    for batch in batches:
-        for arc in batch.to_pylist():
-            neighbours[arc["src"]].append(arc["dst"])
-            if arc["from_source"]:
-                best[arc["src"]] = (0, arc["src"])
-    # Sources start in order of id, so the first to reach a node is the smallest of the nearest.
-    queue, reached = sorted(best), []
-    for node in queue:
-        hops, source = best[node]
-        for other in neighbours[node]:
-            if other not in best:
-                best[other] = (hops + 1, source)
-                queue.append(other)
-                reached.append({"node": other, "hops": hops + 1, "source": source})
-    schema = pa.schema({"node": pa.int64(), "hops": pa.int32(), "source": pa.int64()})
-    yield pa.RecordBatch.from_pylist(reached, schema)
+    return root
+
+
+def _union_find(batches: Batches) -> Batches:
+    nodes, ends = _numbered(list(batches))
+    yield pa.record_batch({"node": nodes, "component": nodes[_roots(len(nodes), ends)]})
+
+
+def _depths(batches: Batches) -> Batches:
+    nodes, ends = _numbered(list(batches))
+    root = _roots(len(nodes), ends)
+    costs = np.where(root == np.arange(len(nodes)), 0, _UNREACHED)
+    depth = _breadth_first(np.vstack([ends, ends[:, ::-1]]), costs, hop=1)
+    yield pa.record_batch({"node": nodes, "component": nodes[root], "depth": depth})
+
+
+def _search_slice(arcs: pa.Table) -> pa.Table:
+    """The nodes that the slice's arcs reach better than is known. A cost is hops, then source."""
+    nodes, ends = _numbered(arcs.to_batches())
+    known = arcs.drop_null()
+    sources, source_no = np.unique(known["source"], return_inverse=True)
+    hop, costs = len(sources) + 1, np.full(len(nodes), _UNREACHED)
+    costs[nodes.searchsorted(known["src"])] = known["hops"].to_numpy() * np.int64(hop) + source_no
+    found = _breadth_first(ends, costs, hop)
+    hops, source_no = np.divmod(found[found < costs], hop)
+    return pa.table(
+        {"node": nodes[found < costs], "hops": hops.astype(np.int32), "source": sources[source_no]}
+    )
+
+
+def _breadth_first(arcs: np.ndarray, costs: np.ndarray, hop: int) -> np.ndarray:
+    """The lowest cost of each node, from the given ones and ``hop`` more for every arc."""
+    tails, heads = arcs[np.argsort(arcs[:, 0])].T
+    bounds, costs = tails.searchsorted(np.arange(len(costs) + 1)), costs.copy()
+    seeds = np.argsort(costs)[: np.count_nonzero(costs < _UNREACHED)]
+    seed_levels, frontier, level = costs[seeds] // hop, seeds[:0], 0
+    while len(frontier) or len(seeds):
+        level = level + 1 if len(frontier) else seed_levels[0]
+        n_due = seed_levels.searchsorted(level, "right")
+        frontier = np.union1d(frontier, seeds[:n_due])
+        seeds, seed_levels = seeds[n_due:], seed_levels[n_due:]
+        degrees = bounds[frontier + 1] - bounds[frontier]
+        shifts = (bounds[frontier + 1] - degrees.cumsum()).repeat(degrees)
+        reached, offers = heads[shifts + np.arange(len(shifts))], costs[frontier].repeat(degrees) + hop
+        frontier = reached[offers < costs[reached]]
+        np.minimum.at(costs, reached, offers)
+    return costs

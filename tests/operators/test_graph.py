@@ -1,8 +1,10 @@
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from claimsieve.operators import graph
 from claimsieve.operators.graph import connected_components, nearest_sources
 from tests.support import assert_rows, frame
 
@@ -58,6 +60,16 @@ def test_chains_of_any_length_are_followed(spark):
     assert_rows(found, [(node, node, 0) for node in range(3001)])
 
 
+@pytest.mark.parametrize("length", [60_000, 160_000])
+def test_a_chain_beyond_one_task_takes_a_few_passes(spark, length):
+    chain = spark.range(length).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst")
+    with mock.patch.object(graph, "_search_slices", wraps=graph._search_slices) as passes:
+        found = nearest_sources(chain, spark.sql("SELECT xxhash64(0L) AS node"))
+    exact = found.where("node = xxhash64(bigint(hops)) AND source = xxhash64(0L)")
+    assert exact.count() == found.count() == length + 1
+    assert passes.call_count <= 24
+
+
 @pytest.mark.parametrize("sources", [[], [(4,)]])
 def test_a_graph_without_edges(spark, sources):
     edges = frame(spark, [], EDGES)
