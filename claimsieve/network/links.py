@@ -1,55 +1,53 @@
 """An exact set-similarity join of providers on their members.
 
-Pairing all providers of each member would be quadratic in the most widely seen member. Prefix
-filtering avoids that without losing a link (Bayardo, Ma and Srikant, 2007). A provider that needs
-``t`` shared members for a link sets aside up to ``t - 1`` of its most widely seen ones: any link
-must still show among the rest. Members set aside are only looked up for the pairs found that way.
+Pairing all providers of each member would be quadratic in the most widely seen member. Three things
+avoid that without losing a link:
+
+* Prefix filtering (Bayardo, Ma and Srikant, 2007). A provider that needs ``t`` shared members for a
+  link sets aside up to ``t - 1`` of its most widely seen ones: any link must still show among the
+  rest. Members set aside are only looked up for the pairs found that way.
+* Small practices whose members are all widely seen meet each other on whole triples of members.
+* Where only the network's shape matters, providers that share the very same members are one node.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.features.rollups import complete
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import materialize, stage
+from claimsieve.operators.staging import Staged, materialize, stage
 
 # Providers are linked by this many shared members, if they are this percentage of both practices.
 MIN_SHARED = 3
 MIN_PERCENT = 5
 
 _PROVIDERS_PER_BLOCK = 256
+_MAX_MEMBERS_IN_TRIPLES = 64
+
+
+@dataclass(frozen=True)
+class Network:
+    """The ``edges`` between groups of twins, and each provider's group in ``twins``.
+
+    Twins are linked with each other, and with the same others. ``node`` is the smallest
+    ``provider_id`` of its ``n_twins``. Providers that cannot have a link are left out.
+    """
+
+    twins: Staged
+    edges: Staged
 
 
 def shared_member_links(
     claims: DataFrame, min_shared: int = MIN_SHARED, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """One row per link: both providers, their members, ``n_shared`` and the Jaccard ``overlap``."""
-
-    def needed(n_members: str) -> str:
-        return f"greatest({int(min_shared)}, ({n_members} * {int(min_percent)} + 99) div 100, 1)"
-
-    seen = _shared_memberships(claims, needed("n_members"))
-    of_pair = needed("greatest(a.n_members, b.n_members)")
-    candidates = stage(
-        _meet_on_members(seen.where("n_providers <= provider.cutoff"))
-        .where(f"least(a.n_members, b.n_members) >= {of_pair}")
-        .groupBy("a", "b")
-        .count()
-        .where(f"count + a.n_aside >= {of_pair}")
-    )
-    # Up to the lower of the two cutoffs, which is a's, every shared member has been counted.
-    aside = seen.where("n_providers > provider.cutoff").selectExpr("provider AS a", "member_id")
-    confirmed = lookup_join(aside, candidates, "a").join(
-        seen.selectExpr("provider AS b", "member_id"), ["b", "member_id"], "left_semi"
-    )
     ends = "struct(a.id, a.n_members), struct(b.id, b.n_members)"
     return (
-        candidates.frame.union(confirmed.selectExpr("a", "b", "1"))
-        .groupBy("a", "b")
-        .agg(F.expr("sum(count) AS n_shared"))
-        .where(f"n_shared >= {of_pair}")
+        _links(*_shared_memberships(claims, min_shared, min_percent))
         .selectExpr("n_shared", f"least({ends}) AS low", f"greatest({ends}) AS high")
         .selectExpr(
             "low.id AS provider_a",
@@ -62,38 +60,124 @@ def shared_member_links(
     )
 
 
-def _shared_memberships(claims: DataFrame, needed: str) -> DataFrame:
-    """Members seen by several providers, with each ``provider`` that has enough of them for a link.
+def provider_network(
+    claims: DataFrame,
+    apart: Staged | None = None,
+    min_shared: int = MIN_SHARED,
+    min_percent: int = MIN_PERCENT,
+) -> Network:
+    """The links without listing those among twins. Providers in ``apart`` are no twins of others."""
+    shared, providers = _shared_memberships(claims, min_shared, min_percent)
+    digest = "struct(bit_xor(xxhash64(member_id)), bit_xor(xxhash64(1, member_id))) AS members"
+    described = shared.groupBy("provider_id").agg(F.expr(digest)).join(providers.frame, "provider_id")
+    traits = ["members", "provider.needed"]
+    if apart:
+        marks = apart.select("provider_id", "true AS is_apart")
+        described = lookup_join(described, marks, "provider_id", "left")
+        traits.append("is_apart")
+    described = stage(described.select("provider_id", "provider", F.struct(*traits).alias("traits")))
+    groups = described.frame.groupBy("traits").agg(
+        F.expr("min(provider_id) AS node"), F.expr("count(*) AS n_twins")
+    )
+    twins = lookup_join(described.frame, described.derive(groups), "traits", frequency="n_twins")
+    twins = stage(twins.drop("traits"))
+    firsts = twins.where("provider_id = node").select("provider_id", "provider")
+    edges = stage(_links(shared, firsts).selectExpr("a.id AS src", "b.id AS dst"))
+    return Network(twins.select("provider_id", "node", "n_twins"), edges)
+
+
+def _shared_memberships(
+    claims: DataFrame, min_shared: int, min_percent: int
+) -> tuple[DataFrame, Staged]:
+    """Memberships of members seen by several, and each ``provider`` with enough of them for a link.
 
-    A provider sets aside its ``n_aside`` members whose ``n_providers`` is above its ``cutoff``.
+    A provider sets aside its ``n_aside`` members whose ``n_providers`` is above its ``cutoff``. It
+    goes ``by_triples`` if it has fewer of those than it would meet providers on the other members.
     """
     keys = ["provider_id", "member_id"]
     memberships = materialize(complete(claims, *keys).select(*keys).distinct())
-    sizes = memberships.groupBy("provider_id").agg(F.expr("count(*) AS n_members"))
+    needed = f"greatest({int(min_shared)}, (count(*) * {int(min_percent)} + 99) div 100, 1)"
+    sizes = memberships.groupBy("provider_id").agg(
+        F.expr("count(*) AS n_members"), F.expr(f"{needed} AS needed")
+    )
     reach = memberships.groupBy("member_id").agg(F.expr("count(*) AS n_providers"))
-    shared = materialize(lookup_join(memberships, reach.where("n_providers > 1"), "member_id"))
+    shared = materialize(
+        lookup_join(memberships, reach.where("n_providers > 1"), "member_id", "inner", "n_providers")
+    )
 
     widest_first = Window.partitionBy("provider_id").orderBy(F.desc("n_providers"))
-    profile = "n_providers AS cutoff, provider_id AS id, n_members, so_far - count AS n_aside"
+    profile = f"""struct(
+        max(n_providers) AS cutoff, provider_id AS id, n_members, needed,
+        min(so_far - count) AS n_aside,
+        needed >= 3 AND max(so_far) <= {_MAX_MEMBERS_IN_TRIPLES}
+            AND pow(max(so_far) - 1, 3) / 6 < sum(count * n_providers) AS by_triples)"""
     providers = (
         shared.groupBy("provider_id", "n_providers")
         .count()
         .withColumn("so_far", F.sum("count").over(widest_first))
         .join(sizes, "provider_id")
-        .where(f"so_far >= {needed}")
-        .groupBy("provider_id")
-        .agg(F.expr(f"max(struct({profile})) AS provider"))
+        .where("so_far >= needed")
+        .groupBy("provider_id", "n_members", "needed")
+        .agg(F.expr(f"{profile} AS provider"))
+    )
+    return shared, stage(providers.select("provider_id", "provider"))
+
+
+def _links(shared: DataFrame, providers: Staged) -> DataFrame:
+    """The linked providers ``a`` and ``b``, and their ``n_shared`` members."""
+    seen, needed = lookup_join(shared, providers, "provider_id"), "greatest(a.needed, b.needed)"
+    # n members make n (n - 1) (n - 2) / 6 triples, which is just under (n - 1) ** 3 / 6.
+    both_by_triples, from_triples = "a.by_triples AND b.by_triples", "ceil(cbrt(6 * count(*))) + 1"
+    candidates = stage(
+        _meet(_meeting_points(seen))
+        .where(f"least(a.n_members, b.n_members) >= {needed}")
+        .groupBy("a", "b")
+        .agg(F.expr(f"if({both_by_triples}, {from_triples}, count(*)) AS count"))
+        .where(f"count + a.n_aside >= {needed}")
+    )
+    # Up to the lower of the two cutoffs, which is a's, every shared member has been counted.
+    aside = seen.where("n_providers > provider.cutoff").selectExpr("provider AS a", "member_id")
+    confirmed = lookup_join(candidates.frame.where(f"NOT ({both_by_triples})"), aside, "a").join(
+        seen.selectExpr("provider AS b", "member_id"), ["b", "member_id"], "left_semi"
+    )
+    return (
+        candidates.frame.union(confirmed.selectExpr("a", "b", "1"))
+        .groupBy("a", "b")
+        .agg(F.expr("sum(count) AS n_shared"))
+        .where(f"n_shared >= {needed}")
     )
-    return lookup_join(shared, providers, "provider_id")
 
 
-def _meet_on_members(memberships: DataFrame) -> DataFrame:
-    """Providers ``a`` and ``b`` once per member they have here. Long lists are split over tasks."""
-    n_blocks = f"ceil(n_providers / {_PROVIDERS_PER_BLOCK})"
-    one = memberships.selectExpr(
-        "member_id", "provider AS a", f"pmod(xxhash64(provider_id), {n_blocks}) AS block"
+def _meeting_points(seen: DataFrame) -> DataFrame:
+    """The single members and the triples at which a ``provider`` is found, and if it ``hosts``."""
+    singles = seen.where("n_providers <= provider.cutoff").selectExpr(
+        "array(member_id) AS point", "provider", "NOT provider.by_triples AS hosts"
+    )
+    triples = (
+        seen.where("provider.by_triples")
+        .groupBy("provider")
+        .agg(F.expr("collect_list(member_id) AS members"))
+        .withColumn("low", F.explode("members"))
+        .withColumn("middle", F.expr("explode(filter(members, member -> member > low))"))
+        .withColumn("high", F.expr("explode(filter(members, member -> member > middle))"))
     )
-    other = memberships.selectExpr(
-        "member_id", "provider AS b", f"explode(sequence(0, {n_blocks} - 1)) AS block"
+    return materialize(singles.union(triples.selectExpr("array(low, middle, high)", "provider", "true")))
+
+
+def _meet(points: DataFrame) -> DataFrame:
+    """Providers ``a`` below ``b``, once per point that either hosts. Crowds are split over tasks."""
+    crowds = points.where("hosts").groupBy("point").count()
+    crowds = crowds.where(f"count > {_PROVIDERS_PER_BLOCK}")
+    points = lookup_join(points, crowds, "point", "left", "count")
+    n_blocks = f"ceil(coalesce(count, 1) / {_PROVIDERS_PER_BLOCK})"
+    hosts = points.where("hosts").selectExpr(
+        "point", "provider AS host", f"pmod(xxhash64(provider.id), {n_blocks}) AS block"
+    )
+    guests = points.selectExpr(
+        "point", "provider AS guest", "hosts", f"explode(sequence(0, {n_blocks} - 1)) AS block"
+    )
+    return (
+        hosts.join(guests, ["point", "block"])
+        .where("host < guest OR NOT hosts")
+        .selectExpr("least(host, guest) AS a", "greatest(host, guest) AS b")
     )
-    return one.join(other, ["member_id", "block"]).where("a < b")

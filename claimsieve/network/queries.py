@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.network import links, rings
-from claimsieve.sources.tables import read_table
+from claimsieve.sources.tables import read_table, read_tables
 
 
 def shared_member_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +15,9 @@ def shared_member_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of providers connected through shared members, to be investigated together."""
-    return rings.provider_rings(shared_member_links(spark, data_dir))
+    return rings.provider_rings(read_table(spark, data_dir, "claims"))
 
 
 def offender_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """New suspects, by how close they stand to proven offenders in the network."""
-    investigations = read_table(spark, data_dir, "investigations")
-    return rings.offender_distance(shared_member_links(spark, data_dir), investigations)
+    return rings.offender_distance(*read_tables(spark, data_dir, "claims", "investigations"))

@@ -5,28 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.network.links import provider_network
 from claimsieve.operators.graph import both_ways, connected_components, nearest_sources
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import stage
 from claimsieve.scoring.tuning import verdicts
 
 
-def provider_rings(links: DataFrame) -> DataFrame:
+def provider_rings(claims: DataFrame) -> DataFrame:
     """Each linked provider's ring (named by its smallest id), ``ring_size`` and ``n_links``."""
-    edges = stage(_edges(links))
-    rings = connected_components(edges).frame.toDF("provider_id", "ring_id")
-    sizes = rings.groupBy("ring_id").agg(F.expr("count(*) AS ring_size"))
-    degrees = both_ways(edges.frame).groupBy("src").count().toDF("provider_id", "n_links")
-    return lookup_join(rings.join(degrees, "provider_id"), sizes, "ring_id").select(
+    network = provider_network(claims)
+    nodes = network.twins.where("provider_id = node").select("node", "n_twins")
+    beyond = (
+        lookup_join(both_ways(network.edges.frame), nodes.select("node AS dst", "n_twins"), "dst")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.expr("sum(n_twins) AS n_beyond"))
+        .join(connected_components(network.edges).frame, "node")
+    )
+    linked = stage(
+        nodes.frame.join(beyond, "node", "left")
+        .withColumn("ring_id", F.coalesce("component", "node"))
+        .withColumn("n_links", F.expr("n_twins - 1 + coalesce(n_beyond, 0)"))
+        .where("n_links > 0")
+    )
+    sizes = linked.derive(linked.frame.groupBy("ring_id").agg(F.expr("sum(n_twins) AS ring_size")))
+    providers = lookup_join(network.twins.frame.drop("n_twins"), linked, "node", frequency="n_twins")
+    return lookup_join(providers, sizes, "ring_id", frequency="ring_size").select(
         "provider_id", "ring_id", "ring_size", "n_links"
     )
 
 
-def offender_distance(links: DataFrame, investigations: DataFrame) -> DataFrame:
+def offender_distance(claims: DataFrame, investigations: DataFrame) -> DataFrame:
     """Proven offenders and all connected to one, with the ``hops`` to the ``nearest_offender``."""
-    offenders = verdicts(investigations).where("known_fraud").selectExpr("provider_id AS node")
-    return nearest_sources(_edges(links), offenders).toDF("provider_id", "hops", "nearest_offender")
-
-
-def _edges(links: DataFrame) -> DataFrame:
-    return links.selectExpr("provider_a AS src", "provider_b AS dst")
+    offenders = stage(verdicts(investigations).where("known_fraud").select("provider_id"))
+    network = provider_network(claims, apart=offenders)
+    reached = nearest_sources(network.edges, offenders.frame.toDF("node")).where("hops > 0")
+    suspects = lookup_join(network.twins.frame, reached, "node")
+    return offenders.frame.selectExpr(
+        "provider_id", "0 AS hops", "provider_id AS nearest_offender"
+    ).union(suspects.select("provider_id", "hops", "source"))

@@ -1,9 +1,12 @@
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 
-from claimsieve.network.links import shared_member_links
-from tests.support import assert_rows, claims_of, line
+from claimsieve.network import links as link_search
+from claimsieve.network.links import provider_network, shared_member_links
+from claimsieve.network.rings import offender_distance, provider_rings
+from tests.support import assert_rows, claims_of, day, line, table
 
 
 def brute_force(members):
@@ -47,3 +50,32 @@ def test_members_seen_by_everyone_do_not_pair_everyone(spark):
     )
     links = shared_member_links(claims).groupBy("n_shared", "n_a", "n_b").count()
     assert_rows(links, [(3, 3, 4, 50_000)])
+
+
+def test_small_practices_in_one_village_only_meet_if_they_are_linked(spark):
+    rng = np.random.default_rng(0)
+    members = {no: set(rng.choice(90, 3 + no % 3, replace=False).tolist()) for no in range(2000)}
+    meet, meetings = link_search._meet, []
+
+    def counting(points):
+        meetings.append(meet(points).count())
+        return meet(points)
+
+    with mock.patch.object(link_search, "_meet", counting):
+        n_links = len(check(spark, members))
+    assert 0 < sum(meetings) <= 2 * n_links
+
+
+def test_a_huge_clique_of_equal_providers_is_never_listed(spark):
+    n = 50_000
+    clique = spark.range(n).selectExpr("id AS provider_id", "explode(array(1L, 2L, 3L)) AS member_id")
+    tail = [line(n, member) for member in range(1, 7)] + [line(n + 1, member) for member in (4, 5, 6)]
+    claims = clique.union(claims_of(spark, tail).select(clique.columns))
+    assert provider_network(claims).edges.rows == 2
+
+    rings = provider_rings(claims).groupBy("ring_id", "ring_size", "n_links").count()
+    assert_rows(rings, [(0, n + 2, n, n), (0, n + 2, n + 1, 1), (0, n + 2, 1, 1)])
+    cases = [(no, no, day("2017-01-01"), None, "fraud") for no in (70, 8, -1)]
+    distances = offender_distance(claims, table(spark, "investigations", cases))
+    expected = [(0, 70, 1), (0, 8, 1), (0, -1, 1), (1, 8, n - 1), (2, 8, 1)]
+    assert_rows(distances.groupBy("hops", "nearest_offender").count(), expected)
