@@ -15,7 +15,7 @@ from claimsieve.learning.behaviour import FEATURES, provider_behaviour
 from claimsieve.operators.staging import materialize
 from claimsieve.scoring.tuning import verdicts
 from claimsieve.session import concurrently
-from claimsieve.sources.store import latest_version, new_version, publish
+from claimsieve.sources.store import latest_version, matching_paths, new_version, publish
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,8 @@ def learn_fraud(claims: DataFrame, investigations: DataFrame, output: str) -> Da
     Providers are split into folds, and each fold is scored by a random forest that learned from the
     others, so no provider's own verdict enters its probability. Under ``output`` come the
     ``probabilities``, their held-out ``quality``, and a ``model`` from all verdicts for
-    ``score_providers``. With too few verdicts there is no model, and everyone gets 0.5.
+    ``score_providers``. With too few verdicts everyone gets 0.5, the quality has no measures, and
+    the model of an earlier run is withdrawn.
     """
     providers = materialize(
         _features(claims)
@@ -45,7 +46,10 @@ def learn_fraud(claims: DataFrame, investigations: DataFrame, output: str) -> Da
     if not _enough_verdicts(judged):
         log.warning("Too few finished investigations to learn from")
         constant = providers.withColumn("fraud_probability", F.lit(_UNINFORMED))
-        return publish(constant.select(*_RESULT), f"{output}/probabilities")
+        with new_version(claims.sparkSession, f"{output}/model"):
+            scored = publish(constant.select(*_RESULT), f"{output}/probabilities")
+            _report_quality(scored, f"{output}/quality", learned=False)
+        return scored
 
     def score_fold(fold: int) -> DataFrame:
         return _score(_fit(judged.where(f"fold <> {fold}")), providers.where(f"fold = {fold}"))
@@ -65,7 +69,7 @@ def learn_fraud(claims: DataFrame, investigations: DataFrame, output: str) -> Da
 def score_providers(claims: DataFrame, output: str) -> DataFrame:
     """The ``fraud_probability`` of any providers, by the model that ``learn_fraud`` stored."""
     folder = latest_version(claims.sparkSession, f"{output}/model")
-    if folder is None:
+    if folder is None or not matching_paths(claims.sparkSession, folder, "metadata"):
         raise FileNotFoundError(f"No fraud model has been stored under {output}")
     model = RandomForestClassificationModel.load(folder)
     return _score(model, _features(claims)).select("provider_id", "fraud_probability")
@@ -96,16 +100,18 @@ def _score(model: RandomForestClassificationModel, providers: DataFrame) -> Data
     )
 
 
-def _report_quality(scored: DataFrame, path: str) -> None:
+def _report_quality(scored: DataFrame, path: str, learned: bool = True) -> None:
     held_out = scored.where("known_fraud IS NOT NULL").withColumn(
         "label", F.expr("double(known_fraud)")
     )
-    auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(held_out)
-    quality = held_out.selectExpr(
-        "count(*) AS n_judged",
-        "count_if(known_fraud) AS n_fraud",
-        f"{auc!r}D AS area_under_roc",
-        "avg(pow(fraud_probability - label, 2)) AS brier_score",
+    auc = None
+    if learned:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(held_out)
+        log.info("Area under the ROC curve on held-out providers: %.3f", auc)
+    quality = held_out.select(
+        F.expr("count(*) AS n_judged"),
+        F.expr("count_if(known_fraud) AS n_fraud"),
+        F.lit(auc).cast("double").alias("area_under_roc"),
+        F.expr(f"if({learned}, avg(pow(fraud_probability - label, 2)), NULL) AS brier_score"),
     )
     publish(quality, path)
-    log.info("Area under the ROC curve on held-out providers: %.3f", auc)

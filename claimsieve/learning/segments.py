@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from claimsieve.features.mix import revenue_mix
 from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import materialize, stage
 from claimsieve.session import concurrently
 from claimsieve.sources.store import publish
@@ -19,8 +20,6 @@ from claimsieve.sources.store import publish
 SEGMENTS = 3
 
 _STARTS = 6
-# While fitting, codes are hashed into this many slots, which bounds the size of the centres.
-_SLOTS = 2**15
 
 
 def peer_segments(claims: DataFrame, output: str, k: int = SEGMENTS) -> DataFrame:
@@ -63,17 +62,19 @@ def _cluster(mix: DataFrame, k: int) -> DataFrame:
 
 
 def _sparse_vectors(mix: DataFrame) -> DataFrame:
+    codes = stage(mix.groupBy("procedure_code").agg(F.expr("count(*) AS n_providers")))
+    slots = codes.derive(rank_rows(codes, ["procedure_code"]))
     # SQL has no constructor for sparse vectors, but reads them from JSON without leaving the JVM.
-    layout = f"struct(0 AS type, {_SLOTS} AS size, cells.slot AS indices, cells.share AS `values`)"
+    layout = (
+        f"struct(0 AS type, {codes.rows} AS size, cells.slot AS indices, cells.share AS `values`)"
+    )
     vector = F.from_json(
         F.expr(f"to_json(struct({layout} AS v))"), StructType().add("v", VectorUDT())
     )
     return (
-        mix.repartition("provider_id")
-        .groupBy("provider_id", F.expr(f"pmod(xxhash64(procedure_code), {_SLOTS}) AS slot"))
-        .agg(F.expr("sum(share) AS share"))
+        lookup_join(mix, slots, "procedure_code", frequency="n_providers")
         .groupBy("provider_id")
-        .agg(F.expr("sort_array(collect_list(struct(slot, share))) AS cells"))
+        .agg(F.expr("sort_array(collect_list(struct(rank - 1 AS slot, share))) AS cells"))
         .select("provider_id", vector["v"].alias("features"))
     )
 

@@ -7,16 +7,19 @@ at the cost of one fit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.features.mix import revenue_mix
 from claimsieve.features.providers import main_specialisms
 from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import Staged, materialize, stage
 
 # How much a closer mix counts against a specialism being rare (a von Mises-Fisher concentration).
 _CONCENTRATION = 20
+# Taking a provider out of its centroid leaves rounding errors, which must not decide a tie.
+_DIGITS = 8
 
 
 def recover_specialisms(claims: DataFrame) -> DataFrame:
@@ -38,14 +41,8 @@ def recover_specialisms(claims: DataFrame) -> DataFrame:
             F.expr("sum(summed * summed) AS squares"), F.expr("round(sum(mass)) AS n_providers")
         )
     )
-    # A mix that has no code in common with anyone else's gets the commonest other specialism.
-    fallback = "get(filter(commonest, other -> NOT other <=> declared), 0)"
-    return (
-        _best_matches(directions, sums, classes)
-        .withColumn("commonest", _two_commonest(classes.frame))
-        .selectExpr("provider_id", "declared", f"coalesce(best, {fallback}) AS predicted")
-        .withColumn("disagrees", F.expr("declared <> predicted"))
-    )
+    best = _best_matches(_products(directions, sums, classes), classes)
+    return best.withColumn("disagrees", F.expr("declared <> predicted"))
 
 
 def agreement(recovered: DataFrame) -> DataFrame:
@@ -57,23 +54,39 @@ def agreement(recovered: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(directions: DataFrame, sums: Staged, classes: Staged) -> DataFrame:
-    """The likeliest specialism, once the provider is taken out of its ``own`` centroid."""
-    cosine = "try_divide(product - own, sqrt(greatest(squares - own * (2 * product - 1), 0)))"
-    products = (
+def _products(directions: DataFrame, sums: Staged, classes: Staged) -> DataFrame:
+    """Each provider's inner ``product`` with the centroid of every specialism that could win.
+
+    Specialisms with no code in common have product 0 and differ only in their size. The largest of
+    these is among as many of the commonest as do share a code, and two more.
+    """
+    shared = materialize(
         lookup_join(directions, sums, "procedure_code", "left")
         .groupBy("provider_id", "declared", "specialism")
         .agg(F.expr("sum(part * summed) AS product"))
-        .withColumn("own", F.expr("int(specialism <=> declared)"))
     )
+    commonest = classes.derive(rank_rows(classes, [F.desc("n_providers"), "specialism"]))
+    places = shared.groupBy("provider_id", "declared").agg(
+        F.expr("explode(sequence(1, count(*) + 2)) AS rank")
+    )
+    others = lookup_join(places, commonest, "rank").withColumn("product", F.lit(0.0))
     return (
-        lookup_join(products, classes, "specialism", "left")
-        .withColumn("evidence", F.expr(f"{_CONCENTRATION} * {cosine} + ln(n_providers - own)"))
-        .groupBy("provider_id", "declared")
-        .agg(F.expr("min(nvl2(evidence, struct(-evidence, specialism), NULL)).specialism AS best"))
+        shared.union(others.select(shared.columns))
+        .groupBy("provider_id", "declared", "specialism")
+        .agg(F.expr("sum(product) AS product"))
     )
 
 
-def _two_commonest(classes: DataFrame) -> Column:
-    ordered = classes.selectExpr("struct(-n_providers, specialism) AS class").orderBy("class")
-    return ordered.limit(2).selectExpr("sort_array(collect_list(class)).specialism").scalar()
+def _best_matches(products: DataFrame, classes: Staged) -> DataFrame:
+    """The likeliest specialism, once the provider is taken out of its ``own`` centroid."""
+    squares = "(squares - own * (2 * product - 1))"
+    cosine = f"if({squares} > 1e-{_DIGITS}, (product - own) / sqrt({squares}), 0)"
+    evidence = f"round({_CONCENTRATION} * {cosine} + ln(n_providers - own), {_DIGITS})"
+    best = "min(nvl2(evidence, struct(-evidence, specialism), NULL)).specialism AS predicted"
+    return (
+        lookup_join(products, classes, "specialism", "left", "n_providers")
+        .withColumn("own", F.expr("int(specialism <=> declared)"))
+        .withColumn("evidence", F.expr(evidence))
+        .groupBy("provider_id", "declared")
+        .agg(F.expr(best))
+    )

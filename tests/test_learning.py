@@ -45,7 +45,13 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, claims, tmp_
 
 
 @pytest.mark.parametrize(
-    "codes, segments", [("A", [0]), ("BBA", [0, 0, 1]), ("C" * 40 + "AB", [0] * 40 + [1, 2])]
+    "codes, segments",
+    [
+        ("A", [0]),
+        ("BBA", [0, 0, 1]),
+        ("C" * 40 + "AB", [0] * 40 + [1, 2]),
+        (["f2", "i2", "A1"], [0, 1, 2]),
+    ],
 )
 def test_each_of_up_to_three_mixes_gets_its_own_segment(spark, tmp_path, codes, segments):
     claims = claims_of(spark, [line(provider, code=code) for provider, code in enumerate(codes)])
@@ -78,6 +84,25 @@ def test_a_prediction_comes_from_other_providers_only(spark, providers, predicte
     )
 
 
+@pytest.mark.parametrize(
+    "billed, predicted",
+    [
+        ({"Z9": 10}, 1),
+        ({"B1": 10}, 2),
+        ({"Z9": 1000, "B1": 1}, 1),
+        ({"Z9": 20, "A1": -10}, 2),
+    ],
+    ids=["no code shared", "one class", "one class, faintly", "opposed to the largest class"],
+)
+def test_a_declaration_never_changes_its_providers_prediction(spark, billed, predicted):
+    classes = [("A1", 1)] * 5 + [("B1", 2)] * 2 + [("C1", 3)] * 2
+    others = [line(no, code=code, specialism=given) for no, (code, given) in enumerate(classes)]
+    for declared in (1, 2, 3, 4, None):
+        own = [line(99, code=code, paid=paid, specialism=declared) for code, paid in billed.items()]
+        recovered = recover_specialisms(claims_of(spark, others + own)).where("provider_id = 99")
+        assert rows_of(recovered, "declared", "predicted") == [(declared, predicted)]
+
+
 def test_fraud_is_recognized_in_held_out_providers(spark, data_root, tmp_path):
     claims, investigations = read_tables(
         spark, str(data_root / "sf0.1"), "claims", "investigations"
@@ -92,6 +117,11 @@ def test_fraud_is_recognized_in_held_out_providers(spark, data_root, tmp_path):
     )
     assert provider == 77 and 0 <= probability <= 1
 
+    learn_fraud(claims_of(spark, [line(77)]), investigations, str(tmp_path))
+    assert rows_of(read_published(spark, f"{tmp_path}/quality")) == [(0, 0, None, None)]
+    with pytest.raises(FileNotFoundError):
+        score_providers(claims, str(tmp_path))
+
 
 def test_a_providers_own_verdict_does_not_move_its_probability(spark, claims, data_dir, tmp_path):
     investigations = read_table(spark, data_dir, "investigations")
