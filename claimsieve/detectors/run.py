@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 from typing import Any
@@ -17,10 +18,13 @@ from claimsieve.detectors.settings import (
     validate_settings,
 )
 from claimsieve.features.rollups import Claims, Rollups
+from claimsieve.functions.dates import HOLIDAYS, as_date
 from claimsieve.operators.staging import materialize
 from claimsieve.schemas import HITS
 from claimsieve.session import concurrently
 
+log = logging.getLogger(__name__)
+
 
 def run_detector(claims: Claims, name: str, options: Mapping[str, Any]) -> DataFrame:
     """The hits of one built-in detector, without its extra columns."""
@@ -43,6 +47,9 @@ def run_detectors(
     rollups = claims if isinstance(claims, Rollups) else Rollups(claims)
     if year is not None:
         rollups = rollups.of_year(year)
+        holidays = settings["weekends"].get("holidays", HOLIDAYS) if "weekends" in settings else ()
+        if holidays and all(as_date(day).year != year for day in holidays):
+            log.warning("None of the holidays lies in %d, so only weekends count as off days", year)
     lines = rollups.lines
     own = [
         checked_hits(custom[name](lines, **settings[name]), name)

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.dates import HOLIDAYS, Holidays, in_year, is_off_day
+from claimsieve.functions.dates import HOLIDAYS, Holidays, as_date, in_year, is_off_day
 from claimsieve.functions.numbers import total
 from claimsieve.operators.staging import materialize
 
@@ -51,8 +51,12 @@ class Rollups:
         codes = paid.groupBy("provider_id", "prov_specialism", "procedure_code").agg(*_volume())
         return self._keep("code", codes)
 
-    def by_month(self, holidays: Holidays = HOLIDAYS) -> DataFrame:
-        """``provider_months`` by ``month_no``, 1 to 12, with all years together."""
+    def by_month(self, holidays: Holidays | None = None) -> DataFrame:
+        """``provider_months`` by ``month_no``, 1 to 12, with all years together.
+
+        A caller that does not use the off-day columns leaves ``holidays`` open.
+        """
+        holidays = HOLIDAYS if holidays is None else holidays
         months = provider_months(self.lines, F.month("treatment_date").alias("month_no"), holidays)
         return self._keep(("month", *holidays), months)
 
@@ -64,17 +68,20 @@ class Rollups:
 class StoredMonths(Rollups):
     """A stored table of ``provider_months`` by ``month_start``, standing in for the claims.
 
-    The off-day, growth and seasonality detectors run on it without reading a single line. Its off
-    days are those that the table was kept with.
+    The off-day, growth and seasonality detectors run on it without reading a single line. It only
+    answers for the ``holidays`` that the table was kept with.
     """
 
-    def __init__(self, months: DataFrame):
+    def __init__(self, months: DataFrame, holidays: Holidays = HOLIDAYS):
         super().__init__(months, shared=False)
+        self._holidays = holidays
 
     def of_year(self, year: int) -> Rollups:
-        return StoredMonths(self.lines.where(in_year(year, "month_start")))
+        return StoredMonths(self.lines.where(in_year(year, "month_start")), self._holidays)
 
-    def by_month(self, holidays: Holidays = HOLIDAYS) -> DataFrame:
+    def by_month(self, holidays: Holidays | None = None) -> DataFrame:
+        if holidays is not None and {*map(as_date, holidays)} != {*map(as_date, self._holidays)}:
+            raise ValueError("The stored months were kept with other holidays")
         sums = ("n_lines", "revenue", "off_day_lines", "off_day_paid")
         months = self.lines.groupBy("provider_id", F.month("month_start").alias("month_no"))
         return months.agg(*(F.sum(name).alias(name) for name in sums))

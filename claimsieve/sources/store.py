@@ -7,10 +7,9 @@ or the new content. Each table has one writer at a time.
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -117,10 +116,11 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
         return scan(self.spark, self.schema, [folder or write_version(rows, self.path, batch_id)])
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those before a batch number."""
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of those with the given numbers."""
         stored = versions(self.spark, self.path)
-        return scan(self.spark, self.schema, [stored[no] for no in stored if no < before])
+        wanted = [stored[number] for number in stored if batches is None or number in batches]
+        return scan(self.spark, self.schema, wanted)
 
 
 class UpsertTable:

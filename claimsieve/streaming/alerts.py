@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.detectors.rules import PAIR_LOSS, PERIODIC_LOSS
 from claimsieve.features.lines import PERIODIC_ALLOWANCE, pair_visits, periodic_overruns
 from claimsieve.features.rollups import complete
+from claimsieve.functions.codes import FORBIDDEN_PAIR
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.outliers import peer_limits
 from claimsieve.operators.staging import stage
@@ -19,16 +20,16 @@ _RATE_KEY = ["prov_specialism", "procedure_code"]
 
 
 def watch_forbidden_pairs(claims: DataFrame, output: str, trigger: Trigger = CATCH_UP) -> StreamJob:
-    """Append one alert per visit, in the batch that completes its forbidden pair."""
-    offending = pair_visits(claims).withColumn("monetary", F.lit(float(PAIR_LOSS)))
+    """Append one alert per visit, in the batch that completes its forbidden pair.
+
+    Only a visit's first line of each code gets past the state. A complete pair so never changes
+    again, and earlier alerts need not be looked at.
+    """
+    of_pair = complete(claims, *VISIT).where(F.col("procedure_code").isin(*FORBIDDEN_PAIR))
+    firsts = of_pair.select(*VISIT, "procedure_code").dropDuplicates()
+    offending = pair_visits(firsts).withColumn("monetary", F.lit(float(PAIR_LOSS)))
     alerts = AppendTable(claims.sparkSession, f"{output}/table", offending.schema)
-
-    def raise_new(visits: DataFrame, batch_id: int) -> None:
-        changed = stage(visits)
-        raised = lookup_join(alerts.read(before=batch_id), changed, VISIT, "left_semi")
-        alerts.add(changed.frame.join(raised, VISIT, "left_anti"), batch_id)
-
-    return StreamJob(start(offending, "update", raise_new, output, trigger), alerts.read)
+    return StreamJob(start(offending, "update", alerts.add, output, trigger), alerts.read)
 
 
 def watch_periodic_treatments(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsieve.functions.numbers import total
 from claimsieve.operators.joins import lookup_join
@@ -11,7 +12,7 @@ from claimsieve.operators.staging import materialize, stage_and_observe
 from claimsieve.schemas import ddl
 from claimsieve.sources import deliveries
 from claimsieve.sources.deliveries import IS_HEADER, LINE_KEY, RAW_LINES
-from claimsieve.sources.store import AppendTable
+from claimsieve.sources.store import AppendTable, UpsertTable
 from claimsieve.streaming.runner import CATCH_UP, StreamJob, Trigger, start
 
 
@@ -20,7 +21,8 @@ class DeliveryLoader:
 
     Every distinct line is first kept as text in ``received``. That table, not the stream's state,
     recognizes a line that is sent again. A line is parsed in the batch that completes it: its own,
-    or the later one that brings its header.
+    or the later one that brings its header. A small index says which batches hold lines of which
+    file, so a batch opens only the earlier ones that it has files in common with.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -28,6 +30,8 @@ class DeliveryLoader:
         self.received = AppendTable(spark, f"{output}/received", ddl(RAW_LINES))
         self.claims = AppendTable(spark, f"{output}/claims", ddl(deliveries.ACCEPTED_LINES))
         self.rejected = AppendTable(spark, f"{output}/rejected", ddl(deliveries.REJECTED_LINES))
+        entry = StructType().add("file_id", "long").add("batch_id", "long")
+        self._index = UpsertTable(spark, f"{output}/index", entry, entry.names)
 
     def follow(self, lines: DataFrame, trigger: Trigger = CATCH_UP) -> StreamJob:
         """Start loading a stream of lines."""
@@ -43,7 +47,8 @@ class DeliveryLoader:
         """Load one batch. It depends only on earlier batches, so it can always be replayed."""
         earlier = self._earlier_lines(lines, batch_id)
         unseen = lines.distinct().join(earlier, list(LINE_KEY), "left_anti")
-        fresh = self.received.add(unseen, batch_id)
+        fresh = self.received.add(unseen.sortWithinPartitions(*LINE_KEY), batch_id)
+        self._index.add(fresh.selectExpr("file_id", f"{batch_id}L AS batch_id").distinct(), batch_id)
 
         known = earlier.union(fresh)
         headed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi")
@@ -54,11 +59,17 @@ class DeliveryLoader:
         self.claims.add(accepted, batch_id)
 
     def _earlier_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """What was received before of the same files. The rest of the history is never shuffled."""
+        """What was received before of the same files. Batches without any are not opened."""
         ids = lines.select("file_id").distinct()
         files, (first, last) = stage_and_observe(ids, ["min(file_id)", "max(file_id)"])
-        in_range = self.received.read(before=batch_id).where(F.col("file_id").between(first, last))
-        return materialize(lookup_join(in_range, files, "file_id", "left_semi"))
+
+        def of_these_files(rows: DataFrame) -> DataFrame:
+            in_range = rows.where(F.col("file_id").between(first, last))
+            return lookup_join(in_range, files, "file_id", "left_semi")
+
+        entries = of_these_files(self._index.read().where(F.col("batch_id") < batch_id))
+        batches = {row.batch_id for row in entries.select("batch_id").distinct().collect()}
+        return materialize(of_these_files(self.received.read(batches)))
 
 
 def file_totals(claims: DataFrame) -> DataFrame:

@@ -226,8 +226,9 @@ FINALLY_BILLED = [
     ],
     ids=["repeated", "newest first", "interleaved"],
 )
-def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches):
-    store = ClaimsStore(spark, str(tmp_path))
+@pytest.mark.parametrize("compact_every", [1, 2, 32])
+def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches, compact_every):
+    store = ClaimsStore(spark, str(tmp_path), compact_every)
     store.create(claims_of(spark, FIRST_BILLED))
     for batch in batches:
         store.merge(table(spark, "visit_corrections", batch))
@@ -236,6 +237,22 @@ def test_corrections_give_the_same_table_in_any_order(spark, tmp_path, batches):
     assert len(list(tmp_path.glob("lines/*/month=201609"))) == 1
 
 
+def test_a_merge_writes_little_more_than_its_corrections(spark, data_dir, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    store = ClaimsStore(spark, str(tmp_path))
+    store.create(read_table(spark, data_dir, "claims"))
+    before = stored_bytes()
+    store.merge(read_table(spark, data_dir, "visit_corrections"))
+    assert stored_bytes() < 1.1 * before
+    merged = rows_of(store.read())
+    with stopping_before_commit("lines"):
+        store.compact()
+    store.compact()
+    assert_rows(store.read(), merged)
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, tmp_path):
     store = ClaimsStore(spark, str(tmp_path))
     corrections = table(spark, "visit_corrections", CORRECTIONS)

@@ -1,6 +1,7 @@
 """Streams end at the batch answer, however their input is ordered, cut up and interrupted."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -23,7 +24,9 @@ from tests.support import (
     day,
     duck,
     line,
+    recorded_plans,
     stopping_before_commit,
+    table,
 )
 
 
@@ -87,20 +90,38 @@ def test_a_line_waits_for_its_header_and_is_stored_once(spark, tmp_path):
     assert_rows(loader.waiting(), [])
 
 
-def test_detectors_run_on_one_year_of_the_stored_months(spark, tmp_path):
+def test_a_late_line_opens_only_the_batches_that_hold_its_file(spark, tmp_path):
+    def deliver(batch_id, file_ids, line_no, text):
+        lines = [(file_id, line_no, dt.datetime(2017, 1, 1), text) for file_id in file_ids]
+        loader.load_batch(table(spark, "claim_files", lines), batch_id)
+
+    loader = DeliveryLoader(spark, str(tmp_path))
+    for batch_id in range(3):
+        deliver(batch_id, [batch_id, 100 - batch_id], 0, ",".join(CSV_HEADERS.values()))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}), recorded_plans() as plans:
+        deliver(3, [99], 1, f"1,1,A1,10,{MONDAY},{MONDAY},1,Provider")
+    assert set(re.findall(r"received/v0*(\d)-", "".join(plans))) == {"1", "3"}
+    assert_rows(loader.claims.read(), [(99, 1, *line())])
+
+
+def test_detectors_run_on_one_year_of_the_stored_months(spark, tmp_path, caplog):
     add_file(tmp_path, "claims", [line(1, treated=SATURDAY), line(2, treated="2017-01-07")])
     months = StoredMonths(queries.stream_provider_months(spark, str(tmp_path)))
     hits = run_detectors(months, {"weekends": {"weight": 1, "mode": "all"}}, year=2017)
     assert_rows(hits, [(2, 1, 10)], ["provider_id", "score", "monetary"])
+    assert "None of the holidays lies in 2017" in caplog.text
+    with pytest.raises(ValueError, match="other holidays"):
+        months.by_month(["2017-01-01"])
 
 
 def test_a_pair_alert_comes_with_the_second_code_and_only_once(spark, tmp_path):
     alert = [(1, 1, day(MONDAY), 34)]
     for code, expected in [("I1", []), ("H1", alert), ("I1", alert)]:
         add_file(tmp_path, "claims", [line(code=code)])
-        assert_rows(
-            queries.stream_combination_alerts(spark, str(tmp_path), f"{tmp_path}/out"), expected
-        )
+        with recorded_plans() as plans:
+            raised = queries.stream_combination_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(raised, expected)
+        assert plans and "FileScan" not in "".join(plans)
 
 
 def test_a_late_early_date_moves_the_first_excess(spark, tmp_path):
