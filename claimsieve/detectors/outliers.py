@@ -17,7 +17,6 @@ from claimsieve.features.providers import member_costs
 from claimsieve.features.rollups import Claims, Rollups, complete
 from claimsieve.functions import codes
 from claimsieve.functions.numbers import ratio, total
-from claimsieve.operators.dbscan import NOISE
 from claimsieve.operators.outliers import RULES, peer_outliers, with_excess_score
 from claimsieve.operators.staging import materialize, stage
 from claimsieve.options import require_choice, require_choices
@@ -205,6 +204,5 @@ def billing_pattern(
 
     Without any cluster there is no norm to depart from, and no hit.
     """
-    placed = clustering.pattern_map(claims, k, eps, min_samples)
-    flagged = placed.where(f"cluster_id = {NOISE} AND nearest_id IS NOT NULL")
+    flagged = clustering.noise_map(claims, k, eps, min_samples).where("nearest_id IS NOT NULL")
     return as_hits(flagged, MODELS["billing"], weight, score="relative_distance", monetary="0")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.features.lines import pair_counts, periodic_counts
+from claimsieve.features.lines import PERIODIC_ALLOWANCE
 from claimsieve.features.rollups import Claims, complete
 from claimsieve.functions import codes
 from claimsieve.functions.dates import is_off_day
@@ -40,29 +39,38 @@ def main_specialisms(claims: Claims) -> DataFrame:
     return _declarations(claims).groupBy("provider_id").agg(F.expr(most_often))
 
 
-def provider_scorecard(claims: Claims) -> DataFrame:
-    """The raw measures behind the rule and peer detectors, for every provider."""
-    ratios = {
-        "off_day_share": ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")),
-        "expensive_share": ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")),
-        "free_rate": ratio(_sum("paid", "free"), _sum("n_paid", "free")),
-    }
-    from_lines = (
+def code_day_totals(claims: Claims) -> DataFrame:
+    """Per provider, code and ``off_day``: ``n`` lines, ``n_paid`` with an amount, and their sum."""
+    return (
         complete(claims, "provider_id")
         .groupBy("provider_id", "procedure_code", is_off_day().alias("off_day"))
         .agg(
             F.expr("count(*) AS n"),
             F.expr("count(paid_amt) AS n_paid"),
-            total("paid_amt").alias("paid"),
+            F.expr("sum(paid_amt) AS paid"),
         )
+    )
+
+
+def provider_scorecard(claims: Claims, totals: DataFrame | None = None) -> DataFrame:
+    """The raw measures behind the rule and peer detectors, for every provider.
+
+    It takes one scan of the claims, and a second unless their ``code_day_totals`` are given.
+    """
+    ratios = {
+        "off_day_share": ratio(_sum("n_paid", "off_day"), _sum("n_paid", "off_day IS NOT NULL")),
+        "expensive_share": ratio(_sum("paid", "expensive"), _sum("paid", "expensive IS NOT NULL")),
+        "free_rate": ratio(_sum("paid", "free"), _sum("n_paid", "free")),
+    }
+    from_lines = (
+        (code_day_totals(claims) if totals is None else totals)
         .withColumns(
             {"expensive": codes.is_expensive(), "free": codes.in_families(codes.FREE_RATE_FAMILIES)}
         )
         .groupBy("provider_id")
         .agg(F.expr("sum(n) AS n_lines"), *(ratios[name].alias(name) for name in ratios))
     )
-    parts = [from_lines, member_costs(claims), pair_counts(claims), periodic_counts(claims)]
-    return reduce(lambda card, part: card.join(part, "provider_id", "left"), parts).selectExpr(
+    return from_lines.join(_member_measures(claims), "provider_id", "left").selectExpr(
         "provider_id",
         "n_lines",
         "cost_per_member",
@@ -72,6 +80,34 @@ def provider_scorecard(claims: Claims) -> DataFrame:
     )
 
 
+def _member_measures(claims: Claims) -> DataFrame:
+    """Sum lines up by visit, member and provider. Only the lines that a rule reads keep their day."""
+    first, second = (F.col("procedure_code") == code for code in codes.FORBIDDEN_PAIR)
+    periodic = codes.in_families([codes.PERIODIC_FAMILY])
+    day = F.when(first | second | periodic, F.col("treatment_date")).alias("day")
+    return (
+        complete(claims, "provider_id", "member_id")
+        .groupBy("provider_id", "member_id", day)
+        .agg(
+            F.expr("sum(paid_amt) AS paid"),
+            (F.bool_or(first) & F.bool_or(second)).alias("has_pair"),
+            F.bool_or(periodic).alias("is_periodic"),
+        )
+        .groupBy("provider_id", "member_id")
+        .agg(
+            F.expr("sum(paid) AS paid"),
+            F.expr("count(if(has_pair, day, NULL)) AS n_pairs"),
+            F.expr("count(if(is_periodic, day, NULL)) AS n_periodic"),
+        )
+        .groupBy("provider_id")
+        .agg(
+            ratio(total("paid"), F.count("paid")).alias("cost_per_member"),
+            F.expr("sum(n_pairs) AS pair_visits"),
+            F.expr(f"sum(greatest(n_periodic - {PERIODIC_ALLOWANCE}, 0)) AS periodic_excess"),
+        )
+    )
+
+
 def _sum(column: str, condition: str) -> Column:
     return F.expr(f"sum(if({condition}, {column}, 0))")
 

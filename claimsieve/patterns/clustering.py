@@ -63,6 +63,15 @@ def pattern_map(
     return nearest_cluster(clusters, cluster_profiles(clusters, axes), "provider_id", axes)
 
 
+def noise_map(
+    claims: Claims, k: int = COMPONENTS, eps: float = EPS, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
+    """The rows of ``pattern_map`` that are in no cluster; only their nearest ones are searched."""
+    clusters, axes = pattern_clusters(claims, k, eps, min_samples), axis_names(k)
+    noise = clusters.where(f"cluster_id = {NOISE}")
+    return nearest_cluster(noise, cluster_profiles(clusters, axes), "provider_id", axes)
+
+
 def learned_peers(claims: Claims) -> DataFrame:
     """Each clustered provider's cluster as its ``peer_group``; noise has no peers."""
     clustered = pattern_clusters(claims).where(f"cluster_id <> {NOISE}")

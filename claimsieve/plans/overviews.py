@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +16,10 @@ from claimsieve.options import require_choice
 from claimsieve.patterns.clustering import COMPONENTS, pattern_map
 from claimsieve.reports import activity, distributions
 from claimsieve.session import concurrently
-from claimsieve.sources.store import publish
+from claimsieve.sources.store import publish, publish_all
 
 log = logging.getLogger(__name__)
 
-_STANDARD_REPORTS = {
-    "size": activity.claims_size,
-    "members_per_provider": distributions.practice_size_histogram,
-    "procedure_counts": activity.procedure_counts,
-    "daily_payments": activity.daily_payments,
-    "weekly_payments": activity.weekly_payments,
-}
-
 _SCORE_MEASURES = [
     "count(monetary) AS n_flagged",
     "min(score) AS min_score",
@@ -40,13 +31,21 @@ _SCORE_MEASURES = [
 def summarize_claims(claims: DataFrame, output: str) -> DataFrame:
     """Publish the standard reports on providers, procedures and payments; return the ``size``."""
 
-    def write(name: str) -> DataFrame:
-        return publish(_STANDARD_REPORTS[name](claims), f"{output}/{name}")
+    def from_visits() -> DataFrame:
+        visits = activity.visit_totals(claims)
+        sizes = distributions.practice_size_histogram(visits)
+        reports = {"size": activity.size_of_visits(visits), "members_per_provider": sizes}
+        return publish_all(output, **reports)["size"]
 
-    size, *_ = concurrently(
-        claims.sparkSession, [partial(write, name) for name in _STANDARD_REPORTS]
-    )
-    return size
+    def from_days() -> None:
+        days = publish(activity.daily_payments(claims), f"{output}/daily_payments")
+        weeks = activity.weekly_payments(days.withColumnRenamed("total_paid", "paid_amt"))
+        publish(weeks, f"{output}/weekly_payments")
+
+    def from_families() -> None:
+        publish(activity.procedure_counts(claims), f"{output}/procedure_counts")
+
+    return concurrently(claims.sparkSession, [from_visits, from_days, from_families])[0]
 
 
 def report_costs(

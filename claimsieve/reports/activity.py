@@ -17,14 +17,22 @@ from claimsieve.schemas import VISIT
 
 def claims_size(claims: DataFrame) -> DataFrame:
     """One row: the numbers of lines, providers, members and visits, the money and the period."""
+    return size_of_visits(visit_totals(claims))
 
-    # In one aggregate, several distinct counts would copy every line once for each of them.
-    def distinct(*columns: str) -> Column:
-        values = complete(claims, *columns).select(*columns).distinct()
-        return values.selectExpr("count(*)").scalar()
 
-    overall = claims.agg(
-        F.expr("count(*) AS n_lines"),
+def visit_totals(claims: DataFrame) -> DataFrame:
+    """``n_lines`` and ``paid_amt`` per visit, even an incomplete one; computed once."""
+    sums = F.expr("count(*) AS n_lines"), F.expr("sum(paid_amt) AS paid_amt")
+    return materialize(claims.groupBy(*VISIT).agg(*sums))
+
+
+def size_of_visits(visits: DataFrame) -> DataFrame:
+    """``claims_size`` from the ``visit_totals``."""
+    # In one aggregate, two distinct counts would copy every row once for each of them.
+    n_members = visits.selectExpr("count(DISTINCT member_id)").scalar()
+    overall = visits.agg(
+        F.expr("coalesce(sum(n_lines), 0) AS n_lines"),
+        F.expr(f"count({', '.join(VISIT)}) AS n_visits"),
         F.expr("count(DISTINCT provider_id) AS n_providers"),
         total("paid_amt").alias("total_paid"),
         F.expr("min(treatment_date) AS first_treatment"),
@@ -33,8 +41,8 @@ def claims_size(claims: DataFrame) -> DataFrame:
     return overall.select(
         "n_lines",
         "n_providers",
-        distinct("member_id").alias("n_members"),
-        distinct(*VISIT).alias("n_visits"),
+        n_members.alias("n_members"),
+        "n_visits",
         "total_paid",
         "first_treatment",
         "last_treatment",

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from claimsieve import detectors, run_detectors
+from claimsieve.learning.behaviour import provider_behaviour
+from claimsieve.plans.overviews import summarize_claims
 from claimsieve.sources.tables import read_table
 from tests.support import assert_scalable, configured, plan_of, recorded_plans
 
@@ -43,6 +45,15 @@ def test_nine_detectors_share_five_scans(scans_of):
     assert len(scans_of(run_detectors)) == 5
 
 
+def test_the_standard_reports_share_three_scans(scans_of, tmp_path):
+    scans = scans_of(lambda claims: summarize_claims(claims, str(tmp_path)))
+    assert len([scan for scan in scans if "claims.parquet" in scan]) == 3
+
+
+def test_the_features_for_learning_share_three_scans(scans_of):
+    assert len(scans_of(provider_behaviour)) == 3
+
+
 @pytest.mark.parametrize(
     "sql",
     [
