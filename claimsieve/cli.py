@@ -18,7 +18,7 @@ from claimsieve.scoring.totals import top_suspects
 from claimsieve.session import build_session
 from claimsieve.sources.deliveries import read_delivery
 from claimsieve.sources.exports import FORMATS
-from claimsieve.sources.store import publish
+from claimsieve.sources.store import latest_version, publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +30,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsieve").setLevel(logging.INFO)
-    args.job(build_session(args.master), args).show(truncate=60)
+    spark = build_session(args.master)
+    if args.command == "locate":
+        print(_current_folder(spark, args.path))
+    else:
+        args.job(spark, args).show(truncate=60)
+
+
+def _current_folder(spark: SparkSession, path: str) -> str:
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise SystemExit(f"Nothing has been published under {path}")
+    return folder.removeprefix("file:")
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,5 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="the folder for the result and the query's own tables")
     query.set_defaults(job=_query)
 
+    locate = commands.add_parser("locate", help="print the folder of a table's current files")
+    locate.add_argument("path", help="where an export or a result was written")
+
     commands.add_parser("list", help="list the named queries")
     return parser

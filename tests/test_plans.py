@@ -1,6 +1,7 @@
 import json
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimsieve import STANDARD_SETTINGS, read_published, run_hybrid, write_claims
@@ -141,3 +142,12 @@ def test_the_command_line_refuses_a_bad_settings_file(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["rank", "claims", "out", "--settings", f"{tmp_path}/bad.json"])
     assert "missing grouping, rule" in capsys.readouterr().err
+
+
+def test_the_located_folder_holds_only_the_latest_export(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="Nothing has been published"):
+        main(["locate", str(tmp_path)])
+    for provider in (1, 2):
+        write_claims(claims_of(spark, [line(provider)]), str(tmp_path))
+    main(["locate", str(tmp_path)])
+    assert pq.read_table(capsys.readouterr().out.strip())["provider_id"].to_pylist() == [2]
