@@ -218,7 +218,9 @@ def _windows(text: str, window: int, margin: int) -> np.ndarray:
     return sliding_window_view(symbols_of(padded), window)[::stride]
 
 
-def _forward_backward(chances: np.ndarray, moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _forward_backward(
+    chances: np.ndarray, moves: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The log of the weight of all paths, each tag's marginal, and the expected transitions."""
     outside = np.zeros_like(chances[:1])
     outside[:, 0] = 1

@@ -33,10 +33,11 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     are ignored, and an empty table gives no rows.
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    key = F.expr(f"if({_USABLE}, array(xxhash64(vector), xxhash64(1, vector)), NULL)")
     rows = embeddings.selectExpr(
         "bigint(vec_id) AS vec_id",
         f"CAST(embedding AS array<{'float' if is_single else 'double'}>) AS vector",
-    ).withColumn("key", F.expr(f"if({_USABLE}, array(xxhash64(vector), xxhash64(1, vector)), NULL)"))
+    ).withColumn("key", key)
     distinct = stage(
         rows.where("key IS NOT NULL")
         .groupBy("key", "vector")
@@ -102,22 +103,26 @@ def _links_in_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
     members = materialize(members.mapInArrow(partial(mark_core, threshold=threshold), marked))
 
     core = members.where("in_core").drop("vector")
-    core_weights = core.groupBy("component").agg(F.expr("sum(weight) AS core_weight"))
-    inside = lookup_join(core.where("saturated"), core_weights, "component", frequency="core_weight")
+    totals = core.groupBy("component").agg(F.expr("sum(weight) AS core_weight"))
+    inside = lookup_join(core.where("saturated"), totals, "component", frequency="core_weight")
 
     # Queries in the core meet the nodes outside it, and the other queries meet all nodes.
     sides = "component", "node", "vector", "weight"
-    queries = members.where("saturated").selectExpr(*sides, "in_core AS from_core", "true AS is_query")
+    queries = members.where("saturated").selectExpr(
+        *sides, "in_core AS from_core", "true AS is_query"
+    )
     met_by = "explode(if(in_core, array(false), array(false, true)))"
     rows = queries.union(members.selectExpr(*sides, met_by, "false"))
     grid = rows.groupBy("component", "from_core").agg(
         F.expr(f"ceil(count_if(is_query) / {_TILE_SIZE}) AS height"),
         F.expr(f"ceil(count_if(NOT is_query) / {_TILE_SIZE}) AS width"),
     )
+    tile_rows = "if(is_query, array(node % height), sequence(0, height - 1))"
+    tile_columns = "if(is_query, sequence(0, width - 1), array(node % width))"
     compared = (
         lookup_join(rows, grid.where("height * width > 0"), ["component", "from_core"])
-        .withColumn("y", F.expr("explode(if(is_query, array(node % height), sequence(0, height - 1)))"))
-        .withColumn("x", F.expr("explode(if(is_query, sequence(0, width - 1), array(node % width)))"))
+        .withColumn("y", F.explode(F.expr(tile_rows)))
+        .withColumn("x", F.explode(F.expr(tile_columns)))
         .groupBy("component", "from_core", "y", "x")
         .applyInArrow(lambda tile: weigh_tile(tile, threshold), "node bigint, linked bigint")
     )

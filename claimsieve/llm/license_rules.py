@@ -330,7 +330,7 @@ class Rule:
 
 
 def _expand(pattern: str) -> str:
-    return re.sub("|".join(_ABBREVIATIONS), lambda short: _expand(_ABBREVIATIONS[short[0]]), pattern)
+    return re.sub("|".join(_ABBREVIATIONS), lambda name: _expand(_ABBREVIATIONS[name[0]]), pattern)
 
 
 RULES = tuple(

@@ -49,9 +49,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = sorted({*by_keyword, *(phrase.split()[0] for phrase in BASE_PHRASES)})
 
     def scan(words: Column) -> Column:
-        gated = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(keywords), at)))
+        gated = F.transform(words, lambda word, at: F.when(word.isin(keywords), at))
         return _let(
-            gated,
+            F.array_compact(gated),
             lambda places: _let(
                 F.struct(
                     _base_places(words, places).alias("base"),

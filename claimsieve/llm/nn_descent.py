@@ -47,8 +47,10 @@ class Descent:
     def __post_init__(self):
         for name in ("neighbours", "max_neighbours", "audit_size", "max_passes"):
             require_number(name, getattr(self, name), whole=True, positive=True)
-        if not 0 < self.threshold < 1 or self.neighbours > self.max_neighbours:
-            raise ValueError("threshold must be between 0 and 1, and neighbours within their maximum")
+        if not 0 < self.threshold < 1:
+            raise ValueError(f"threshold must lie between 0 and 1, not {self.threshold}")
+        if self.neighbours > self.max_neighbours:
+            raise ValueError("neighbours must not exceed max_neighbours")
 
 
 @dataclass(frozen=True)
@@ -145,9 +147,10 @@ def _resized(state: DataFrame, lists: DataFrame, settings: Descent) -> DataFrame
         F.expr("min(cosine) AS worst"),
     )
     enlarged = f"n_links <=> capacity AND capacity < {settings.max_neighbours}"
+    larger = f"least({_GROWTH} * capacity, {settings.max_neighbours})"
     return state.join(filled, "node", "left").selectExpr(
         "node",
-        f"if({enlarged}, least({_GROWTH} * capacity, {settings.max_neighbours}), capacity) AS capacity",
+        f"if({enlarged}, {larger}, capacity) AS capacity",
         f"if(n_listed = capacity AND NOT ({enlarged}), worst, -2) AS bar",
         "coalesce(n_links, 0) AS n_links",
         f"{enlarged} AS enlarged",

@@ -151,7 +151,8 @@ def _training_batches(
     def respelled() -> tuple[str, str, str, str]:
         left, _, right, _ = chance.choice(plain)
         kind = chance.choice([*KINDS, "", ""])
-        value = re.sub("[NWSH]", lambda part: _invent(part[0], chance), chance.choice(_SPELLINGS[kind]))
+        spelling = chance.choice(_SPELLINGS[kind])
+        value = re.sub("[NWSH]", lambda part: _invent(part[0], chance), spelling)
         before, after = chance.choice([*[(" ", " ")] * 3, (": ", ". "), (" ", ", "), (" <", "> ")])
         return left + before, value, after + right, kind
 

@@ -1,4 +1,4 @@
-"""A SentencePiece model whose segmentation is a Viterbi pass driven by an Aho-Corasick automaton."""
+"""SentencePiece segmentation as one Viterbi pass, driven by an Aho-Corasick automaton."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ _REMEMBERED_PAIRS = 2**18
 
 
 class PieceAutomaton:
-    """Finds all pieces that end at each position of a text, in one pass (Aho and Corasick, 1975)."""
+    """Finds all pieces that end at each position, in one pass (Aho and Corasick, 1975)."""
 
     def __init__(self, pieces: Iterable[str]):
         self._next: list[dict[str, int]] = [{}]

@@ -62,7 +62,8 @@ def propose(batches: Batches, threshold: float) -> Batches:
                 np.fill_diagonal(cosines, -np.inf)
                 order = np.argsort(-cosines, axis=1)
                 ranked = np.take_along_axis(cosines, order, axis=1)
-                good = (ranked > bars[block, None]) & (np.arange(len(ids)) < capacities[block, None])
+                fits = np.arange(len(ids)) < capacities[block, None]
+                good = fits & (ranked > bars[block, None])
                 found.append((ids[good.nonzero()[0]], ids[order[good]], ranked[good]))
         node, other, cosine = map(np.concatenate, zip(*found))
         cosine = pa.array(cosine, mask=np.isnan(cosine))

@@ -32,7 +32,8 @@ def model(spark):
 
 
 def test_forward_backward_equals_a_sum_over_all_paths():
-    scores, coupling, firsts = np.random.default_rng(0).normal(0, 2, 10), 1.3, np.array([0, 6, 6, 7, 10])
+    scores = np.random.default_rng(0).normal(0, 2, 10)
+    coupling, firsts = 1.3, np.array([0, 6, 6, 7, 10])
     alone, both = forward_backward(scores, coupling, firsts)
     for start, end in [(0, 6), (6, 7), (7, 10)]:
         paths = np.array(list(itertools.product([0, 1], repeat=end - start)))
@@ -72,9 +73,11 @@ def test_a_stray_cue_in_a_long_text_is_forgiven_if_the_labels_do_so(spark):
 
 
 def test_copies_of_one_toxic_document_do_not_make_its_other_words_cues(spark):
-    rows = [(abusive(no), True) for no in range(60)] + [(prose(no, 40), False) for no in range(99, 600)]
+    rows = [(abusive(no), True) for no in range(60)]
+    rows += [(prose(no, 40), False) for no in range(99, 600)]
     rows += [(f"{abusive(0)} quite harmless {prose(no, no)}", True) for no in range(30)]
-    cues = [cue for (cue,) in rows_of(find_cues(frame(spark, rows, "text string, toxic boolean")), "cue")]
+    labelled = frame(spark, rows, "text string, toxic boolean")
+    cues = [cue for (cue,) in rows_of(find_cues(labelled), "cue")]
     assert {f"{word}$" for word in INSULTS} <= set(cues)
     assert all(any(f"{word}$".startswith(cue) for word in INSULTS) for cue in cues)
 
@@ -105,7 +108,8 @@ def test_labels_that_teach_nothing_reject_nothing(spark, labels):
 @pytest.mark.parametrize("scale, least_recall", [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_accuracy_on_held_out_documents(spark, data_root, scale, least_recall):
     folder = str(data_root / scale)
-    judged = queries.toxicity_scores(spark, folder).join(read_corpus(spark, folder, "labels"), "doc_id")
+    labels = read_corpus(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).join(labels, "doc_id")
     flagged = dict(rows_of(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted"))))
     assert flagged[1] >= least_recall
     assert flagged[0] <= 0.01
