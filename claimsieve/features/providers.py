@@ -81,7 +81,7 @@ def provider_scorecard(claims: Claims, totals: DataFrame | None = None) -> DataF
 
 
 def _member_measures(claims: Claims) -> DataFrame:
-    """Sum lines up by visit, member and provider. Only the lines that a rule reads keep their day."""
+    """Sum lines up by visit, member and provider. Only lines that a rule reads keep their day."""
     first, second = (F.col("procedure_code") == code for code in codes.FORBIDDEN_PAIR)
     periodic = codes.in_families([codes.PERIODIC_FAMILY])
     day = F.when(first | second | periodic, F.col("treatment_date")).alias("day")

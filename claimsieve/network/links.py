@@ -66,16 +66,19 @@ def provider_network(
     min_shared: int = MIN_SHARED,
     min_percent: int = MIN_PERCENT,
 ) -> Network:
-    """The links without listing those among twins. Providers in ``apart`` are no twins of others."""
+    """The links, less those among twins. Providers in ``apart`` are only twins of each other."""
     shared, providers = _shared_memberships(claims, min_shared, min_percent)
     digest = "struct(bit_xor(xxhash64(member_id)), bit_xor(xxhash64(1, member_id))) AS members"
-    described = shared.groupBy("provider_id").agg(F.expr(digest)).join(providers.frame, "provider_id")
+    described = shared.groupBy("provider_id").agg(F.expr(digest))
+    described = described.join(providers.frame, "provider_id")
     traits = ["members", "provider.needed"]
     if apart:
         marks = apart.select("provider_id", "true AS is_apart")
         described = lookup_join(described, marks, "provider_id", "left")
         traits.append("is_apart")
-    described = stage(described.select("provider_id", "provider", F.struct(*traits).alias("traits")))
+    described = stage(
+        described.select("provider_id", "provider", F.struct(*traits).alias("traits"))
+    )
     groups = described.frame.groupBy("traits").agg(
         F.expr("min(provider_id) AS node"), F.expr("count(*) AS n_twins")
     )
@@ -101,9 +104,8 @@ def _shared_memberships(
         F.expr("count(*) AS n_members"), F.expr(f"{needed} AS needed")
     )
     reach = memberships.groupBy("member_id").agg(F.expr("count(*) AS n_providers"))
-    shared = materialize(
-        lookup_join(memberships, reach.where("n_providers > 1"), "member_id", "inner", "n_providers")
-    )
+    several = reach.where("n_providers > 1")
+    shared = materialize(lookup_join(memberships, several, "member_id", frequency="n_providers"))
 
     widest_first = Window.partitionBy("provider_id").orderBy(F.desc("n_providers"))
     profile = f"""struct(
@@ -160,12 +162,13 @@ def _meeting_points(seen: DataFrame) -> DataFrame:
         .withColumn("low", F.explode("members"))
         .withColumn("middle", F.expr("explode(filter(members, member -> member > low))"))
         .withColumn("high", F.expr("explode(filter(members, member -> member > middle))"))
+        .selectExpr("array(low, middle, high)", "provider", "true")
     )
-    return materialize(singles.union(triples.selectExpr("array(low, middle, high)", "provider", "true")))
+    return materialize(singles.union(triples))
 
 
 def _meet(points: DataFrame) -> DataFrame:
-    """Providers ``a`` below ``b``, once per point that either hosts. Crowds are split over tasks."""
+    """Providers ``a`` below ``b``, once per point that either hosts. Crowds are split up."""
     crowds = points.where("hosts").groupBy("point").count()
     crowds = crowds.where(f"count > {_PROVIDERS_PER_BLOCK}")
     points = lookup_join(points, crowds, "point", "left", "count")

@@ -29,7 +29,8 @@ def provider_rings(claims: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     sizes = linked.derive(linked.frame.groupBy("ring_id").agg(F.expr("sum(n_twins) AS ring_size")))
-    providers = lookup_join(network.twins.frame.drop("n_twins"), linked, "node", frequency="n_twins")
+    twins = network.twins.frame.drop("n_twins")
+    providers = lookup_join(twins, linked, "node", frequency="n_twins")
     return lookup_join(providers, sizes, "ring_id", frequency="ring_size").select(
         "provider_id", "ring_id", "ring_size", "n_links"
     )

@@ -81,8 +81,9 @@ def _label_through_contraction(
 
 
 def _sliced_arcs(graph: Staged, n_slices: int) -> DataFrame:
-    """Order the arcs by depth in the contracted graph, so that a stretch of chain stays together."""
-    places = _label_through_contraction(graph, _depths, "node bigint, component bigint, depth bigint")
+    """Order the arcs by depth in the contracted graph, which keeps stretches of chain whole."""
+    schema = "node bigint, component bigint, depth bigint"
+    places = _label_through_contraction(graph, _depths, schema)
     arcs = lookup_join(both_ways(graph.frame), places.withColumnRenamed("node", "src"), "src")
     ordered = arcs.repartitionByRange(n_slices, "component", "depth", "src", "dst")
     return materialize(ordered.select("src", "dst", F.spark_partition_id().alias("slice")))
@@ -172,7 +173,8 @@ def _breadth_first(arcs: np.ndarray, costs: np.ndarray, hop: int) -> np.ndarray:
         seeds, seed_levels = seeds[n_due:], seed_levels[n_due:]
         degrees = bounds[frontier + 1] - bounds[frontier]
         shifts = (bounds[frontier + 1] - degrees.cumsum()).repeat(degrees)
-        reached, offers = heads[shifts + np.arange(len(shifts))], costs[frontier].repeat(degrees) + hop
+        reached = heads[shifts + np.arange(len(shifts))]
+        offers = costs[frontier].repeat(degrees) + hop
         frontier = reached[offers < costs[reached]]
         np.minimum.at(costs, reached, offers)
     return costs

@@ -161,7 +161,7 @@ def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
             return _times(state, (turn.T * _has_variance(spreads, size))[:, :k])
 
         # Momentum damps all variances below the last one. Where they lie close together, that takes
-        # the square root of the iterations (De Sa et al., "Accelerated Stochastic Power Iteration").
+        # the square root of the iterations (De Sa et al., 2018).
         unwanted, scaled = spreads[-1] ** 2, turn.T * inverse**2
         momentum = (unwanted / 2 * current + (unwanted / 4) ** 2 * last) @ scaled
         following = current @ turn.T + outside * inverse - momentum

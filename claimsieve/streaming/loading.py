@@ -48,7 +48,8 @@ class DeliveryLoader:
         earlier = self._earlier_lines(lines, batch_id)
         unseen = lines.distinct().join(earlier, list(LINE_KEY), "left_anti")
         fresh = self.received.add(unseen.sortWithinPartitions(*LINE_KEY), batch_id)
-        self._index.add(fresh.selectExpr("file_id", f"{batch_id}L AS batch_id").distinct(), batch_id)
+        entries = fresh.selectExpr("file_id", f"{batch_id}L AS batch_id").distinct()
+        self._index.add(entries, batch_id)
 
         known = earlier.union(fresh)
         headed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi")

@@ -68,8 +68,11 @@ def test_small_practices_in_one_village_only_meet_if_they_are_linked(spark):
 
 def test_a_huge_clique_of_equal_providers_is_never_listed(spark):
     n = 50_000
-    clique = spark.range(n).selectExpr("id AS provider_id", "explode(array(1L, 2L, 3L)) AS member_id")
-    tail = [line(n, member) for member in range(1, 7)] + [line(n + 1, member) for member in (4, 5, 6)]
+    clique = spark.range(n).selectExpr(
+        "id AS provider_id", "explode(array(1L, 2L, 3L)) AS member_id"
+    )
+    tail = [line(n, member) for member in range(1, 7)]
+    tail += [line(n + 1, member) for member in (4, 5, 6)]
     claims = clique.union(claims_of(spark, tail).select(clique.columns))
     assert provider_network(claims).edges.rows == 2
 

@@ -4,6 +4,7 @@ import pytest
 
 from claimsieve.catalog import named_queries
 from claimsieve.features.mix import share_columns
+from claimsieve.functions.dates import quarter_ends
 from tests.support import MONDAY, SATURDAY, add_file, assert_rows, day, line, money
 
 HOLIDAY = "2016-08-10"
@@ -103,10 +104,9 @@ def test_cost_flags_use_only_what_was_billed_by_each_quarter(run):
     lines = [line(1), line(2, paid=20), line(3, paid=30, billed="2016-03-31")]
     lines += [line(1, paid=70, billed="2016-07-01"), line(2, paid=999, billed="2017-01-01")]
     # The costs 10, 20, 30 have the limit 28, and later 80, 20, 30 have the limit 70.
-    expected = [(day(f"2016-{end}"), 1, 3, 2 / 8, 2, day("2016-03-31")) for end in ("03-31", "06-30")]
-    expected += [
-        (day(f"2016-{end}"), 1, 1, 10 / 40, 10, day("2016-09-30")) for end in ("09-30", "12-31")
-    ]
+    first, second, third, fourth = quarter_ends(2016)
+    expected = [(as_of, 1, 3, 2 / 8, 2, first) for as_of in (first, second)]
+    expected += [(as_of, 1, 1, 10 / 40, 10, third) for as_of in (third, fourth)]
     assert_rows(run("cost_flags_by_quarter", claims=lines), expected)
 
 
@@ -142,9 +142,9 @@ def test_pooled_free_rates_average_over_all_three_families(run):
     lines += [line(5, code="F1", paid=50), line(5, code="I1", paid=150, specialism=None)]
     lines += [line(1, code=code, paid=999) for code in ("c1", " C1", "A1")]
     # Provider 5 has the rate 100 overall, but 50 in its specialism; the others have 10 to 40.
-    expected = [("overall", "p90", 0, 48), ("overall", "iqr", 0, 60), ("specialism", "p90", 1, 4)]
+    hits = [("overall", "p90", 0, 48), ("overall", "iqr", 0, 60), ("specialism", "p90", 1, 4)]
     found = run("freely_billed_options", claims=lines).where("detector_mode = 'pooled'")
-    assert_rows(found, [(by, "pooled", rule, "X", no, 5, 1, loss) for by, rule, no, loss in expected])
+    assert_rows(found, [(by, "pooled", rule, "X", no, 5, 1, loss) for by, rule, no, loss in hits])
 
 
 # Five providers bill only A1, five only B1, one both alike, and the last has no mix.
