@@ -142,6 +142,8 @@ class TextEncoder:
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         cuts = np.zeros(len(data), bool)
         cuts[:-1] = self._before.take(pairs)
+        # What follows a text's last byte belongs to the next text, and justifies no cut.
+        cuts[offsets[offsets > 0] - 1] = False
         cuts[1:] |= self._between.take(pairs)
         return self._units(data, offsets, cuts)
 
