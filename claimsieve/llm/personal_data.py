@@ -29,7 +29,8 @@ from claimsieve.operators.staging import materialize
 from claimsieve.options import require_number
 
 # Other spellings that training puts in the place of labelled values; under "" those that are no
-# personal data. 9 is a digit, N one to three, W a word, S a short one and H a hexadecimal key.
+# personal data. 9 is a digit, N one to three, W a word, S a short one, H a hexadecimal key and
+# R a run of one character.
 _SPELLINGS = {
     "email": ("W@W.S", "W.W@W.S", "W_WN@W.W.S", "W[at]W.S", "W [at] W [dot] S", "W(at)W(dot)S"),
     "ip": ("N.N.N.N", "N[.]N[.]N[.]N"),
@@ -39,7 +40,7 @@ _SPELLINGS = {
         *("N", "9999", "999999", "99999999", "N.N", "N.N.N", "N%", "$N,999.99", "(N)", "(9999)"),
         *("9999-99-99", "99/99/9999", "99.99.9999", "99:99", "9999-9999", "N-N", "+N", "N N"),
         *("@W", "W @ N", "www.W.S", "W.S", "W_W", "[W]", "(S)", "[N]", "https://W.S/W"),
-        *("H", '"H"', "W=H", "SN", "NS"),
+        *("H", '"H"', "W=H", "SN", "NS", "WWW", "WWWWWWWW", "R"),
     ),
 }
 _SNIPPET = "left string, value string, right string, kind string"
@@ -152,7 +153,7 @@ def _training_batches(
         left, _, right, _ = chance.choice(plain)
         kind = chance.choice([*KINDS, "", ""])
         spelling = chance.choice(_SPELLINGS[kind])
-        value = re.sub("[NWSH]", lambda part: _invent(part[0], chance), spelling)
+        value = re.sub("[NWSHR]", lambda part: _invent(part[0], chance), spelling)
         before, after = chance.choice([*[(" ", " ")] * 3, (": ", ". "), (" ", ", "), (" <", "> ")])
         return left + before, value, after + right, kind
 
@@ -173,6 +174,8 @@ def _training_batches(
 def _invent(placeholder: str, chance: random.Random) -> str:
     if placeholder == "N":
         return "9" * chance.randint(1, 3)
+    if placeholder == "R":
+        return chance.choice(string.ascii_lowercase + string.punctuation) * chance.randint(3, 90)
     if placeholder == "H":
         return "".join(chance.choices(string.hexdigits[:16], k=chance.randint(8, 40)))
     length = chance.randint(3, 9) if placeholder == "W" else chance.randint(2, 3)
