@@ -31,12 +31,13 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._spark, self._path = spark, path
-        self._table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         if not store.latest_version(spark, f"{path}/layout"):
             wanted = shuffle_partitions(spark) if buckets is None else buckets
             require_number("buckets", wanted, whole=True, positive=True)
             store.publish(spark.sql(f"SELECT {wanted} AS buckets"), f"{path}/layout")
         [self.buckets] = store.read_published(spark, f"{path}/layout", "buckets int").first()
+        created = store.latest_version(spark, f"{path}/layout")
+        self._table = f"digest_index_{hashlib.sha256(created.encode()).hexdigest()[:16]}"
         if buckets not in (None, self.buckets):
             raise ValueError(f"The index at {path} has {self.buckets} buckets, not {buckets}")
         spark.sql(
