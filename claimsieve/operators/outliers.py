@@ -74,6 +74,10 @@ def with_excess_score(outliers: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _above_limit(df: DataFrame, value: str) -> Column:
-    if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
-        return exceeds(value, "upper_limit")
-    return F.expr(f"{value} > upper_limit")
+    above = F.expr(f"{value} > upper_limit")
+    if not isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
+        return above
+    # A percentile is one of the values or lies between two neighbours, so rounding cannot put a
+    # value on its wrong side. Only a limit beyond the quartiles can be met by coincidence.
+    is_extrapolated = F.expr("outlier_rule = 'iqr' AND upper_limit <> median_value")
+    return F.when(is_extrapolated, exceeds(value, "upper_limit")).otherwise(above)

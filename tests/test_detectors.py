@@ -268,3 +268,10 @@ def test_saved_settings_get_the_first_verdict_that_applies(spark):
     judged = judge_saved_settings(table(spark, "detector_settings", saved))
     found = rows_of(judged, "profile_name", "detector", "verdict", "runnable")
     assert sorted(found) == sorted((*row[:2], *verdict) for row, verdict in saved.items())
+
+
+@pytest.mark.parametrize("rule", ["p90", "p95", "iqr"])
+def test_one_cent_above_a_huge_limit_is_a_hit(spark, rule):
+    lines = [line(no, paid="10000000000000.00") for no in range(20)]
+    claims = claims_of(spark, [*lines, line(20, paid="10000000000000.01")])
+    assert_rows(detectors.cost_per_member(claims, rule=rule), [(20,)], ["provider_id"])
