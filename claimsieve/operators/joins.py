@@ -21,7 +21,7 @@ def lookup_join(
     lookup: DataFrame | Staged,
     on: str | Sequence[str],
     how: str = "inner",
-    frequency: str | None = None,
+    frequency: str | DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts`` to a ``lookup`` that has few rows per key.
 
@@ -40,19 +40,21 @@ def salted_join(
     lookup: DataFrame | Staged,
     on: str | Sequence[str],
     how: str = "inner",
-    frequency: str | None = None,
+    frequency: str | DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle both sides, with the rows of each frequent key spread in proportion to their number.
 
-    That number comes from the lookup's column ``frequency`` if it has one, else from a sample of
-    the facts, which costs a further pass over them.
+    That number comes from a sample of the facts, which costs a further pass over them. To save it,
+    ``frequency`` names a column of the lookup that has the number, or is a cheaper table to sample
+    in which the keys are about as frequent.
     """
     keys, lookup = _as_list(on), stage(lookup)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    if frequency:
+    if isinstance(frequency, str):
         counts = lookup.frame.selectExpr(key_hash, frequency)
     else:
-        counts = facts.sample(_PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
+        probed = facts if frequency is None else frequency
+        counts = probed.sample(_PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
     n_salts = _salts_per_key(counts.toDF("key_hash", "n"), key_hash)
     salt = F.when(n_salts > 1, F.pmod(_row_hash(facts), n_salts)).otherwise(0).cast("int")
     copies = lookup.frame.withColumn("_salt", F.sequence(F.lit(0), n_salts - 1))

@@ -63,15 +63,18 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add the typed claims columns, and the first ``reason`` to reject the line, if any."""
+def parse_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add the typed claims columns, and the first ``reason`` to reject the line, if any.
+
+    ``delivered`` holds the lines of the same files as they came, with their headers.
+    """
     texts = {
         f"{name}_text": unquote(F.expr(f"get(fields, positions[{i}])"))
         for i, name in enumerate(CLAIMS)
     }
     misfit = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in CLAIMS)
     return (
-        lookup_join(lines, layouts, "file_id", "left")
+        lookup_join(lines, header_layouts(delivered), "file_id", "left", frequency=delivered)
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns({name: typed(F.col(f"{name}_text"), kind) for name, kind in CLAIMS.items()})
@@ -85,9 +88,9 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def split_by_outcome(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_outcome(lines: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse distinct lines once, into the accepted claims and the rejected lines."""
-    parsed = parse_lines(lines.where(f"NOT {IS_HEADER}"), layouts)
+    parsed = parse_lines(lines.where(f"NOT {IS_HEADER}"), delivered)
     parsed = materialize(parsed.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")))
     return (
         parsed.where("reason IS NULL").select(*ACCEPTED_LINES),
@@ -100,9 +103,7 @@ def load_delivery(lines: DataFrame, output: str) -> DataFrame:
 
     A line that was delivered again is loaded once.
     """
-    accepted, rejected = split_by_outcome(
-        lines.select(*RAW_LINES).distinct(), header_layouts(lines)
-    )
+    accepted, rejected = split_by_outcome(lines.select(*RAW_LINES).distinct(), lines)
     return publish_all(output, claims=accepted, rejected=rejected)["claims"]
 
 
@@ -115,4 +116,4 @@ def audit_delivery(lines: DataFrame) -> DataFrame:
         *(f"count_if(NOT {IS_HEADER} AND reason = '{reason}') AS n_{reason}" for reason in REASONS),
         f"count_if(NOT {IS_HEADER} AND reason IS NULL) AS n_accepted",
     ]
-    return parse_lines(distinct, header_layouts(lines)).groupBy("file_id").agg(*map(F.expr, counts))
+    return parse_lines(distinct, lines).groupBy("file_id").agg(*map(F.expr, counts))

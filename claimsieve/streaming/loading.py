@@ -54,8 +54,7 @@ class DeliveryLoader:
         known = earlier.union(fresh)
         headed = lookup_join(fresh, _headed_files(known), "file_id", "left_semi")
         released = lookup_join(earlier, _headed_files(fresh), "file_id", "left_semi")
-        layouts = deliveries.header_layouts(known)
-        accepted, rejected = deliveries.split_by_outcome(headed.union(released), layouts)
+        accepted, rejected = deliveries.split_by_outcome(headed.union(released), known)
         self.rejected.add(rejected, batch_id)
         self.claims.add(accepted, batch_id)
 
