@@ -7,6 +7,8 @@ or repeated, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.llm.digest_index import deduplicate
@@ -16,7 +18,7 @@ from claimsieve.llm.mixing import mix_documents
 from claimsieve.llm.pieces import PieceTokenizer
 from claimsieve.llm.queries import PIECE_TOKENIZER, tokenizer_file, toxicity_model
 from claimsieve.llm.toxicity import drop_toxic
-from claimsieve.session import fresh_folder
+from claimsieve.session import build_session, fresh_folder
 from claimsieve.sources.store import publish
 
 
@@ -68,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, step in STAGES:
         docs = publish(step(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    args = parser.parse_args()
+    encoded = run(build_session(), args.data_dir, args.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_pieces) AS pieces").show()
+
+
+if __name__ == "__main__":
+    main()
