@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
+from claimsieve.operators.staging import LoopState, Staged, materialize, stage
 from claimsieve.session import max_task_rows
 
 _REACHED = "node bigint, hops int, source bigint"
@@ -57,10 +57,10 @@ def nearest_sources(edges: DataFrame | Staged, sources: DataFrame) -> DataFrame:
         arcs = both_ways(graph.frame).withColumn("slice", F.lit(0))
         return _search_slices(arcs, best).drop("is_news")
 
-    arcs = _sliced_arcs(graph, n_slices)
+    arcs, loop = _sliced_arcs(graph, n_slices), LoopState()
     while not (news := best.where("is_news").select("node AS src")).frame.isEmpty():
         active = lookup_join(arcs, news, "src", "left_semi").select("slice").distinct()
-        best = stage_as_table(_search_slices(lookup_join(arcs, active, "slice", "left_semi"), best))
+        best = loop.advance(_search_slices(lookup_join(arcs, active, "slice", "left_semi"), best))
     return best.frame.drop("is_news")
 
 
@@ -68,10 +68,10 @@ def _label_through_contraction(
     graph: Staged, label: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
     """Contract the graph until one task can ``label`` it; each node inherits from its hub."""
-    merges = []
+    merges, loop = [], LoopState()
     while not graph.fits_task:
         merged = stage(_lowest_hash_neighbours(graph.frame, seed=len(merges)))
-        graph = stage_as_table(_contract(graph.frame, merged))
+        graph = loop.advance(_contract(graph.frame, merged))
         merges.append(merged.frame)
     labels = graph.frame.coalesce(1).mapInArrow(label, schema)
     for merged in reversed(merges):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.numbers import ROUNDING_NOISE
 from claimsieve.operators.arrays import Batches, axis_names, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, materialize, stage_and_observe, stage_as_table
+from claimsieve.operators.staging import LoopState, Staged, materialize, stage_and_observe
 
 # Up to this many features, a task's factor (features by features) is small enough to collect.
 MAX_DENSE_WIDTH = 512
@@ -144,6 +144,7 @@ def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
     basis = _times(start, np.hstack([to_basis, np.zeros_like(to_basis)]))
     current, last, image = np.hsplit(np.eye(3 * width), 3)
 
+    loop = LoopState()
     for _ in range(_MAX_ITERATIONS):
         scores = _centred_scores(cells, basis, width)
         mean, spreads, turn, _ = _decompose(scores.select("v"), _array_rows, width)
@@ -152,7 +153,7 @@ def _iterate_loadings(cells: DataFrame, k: int) -> DataFrame:
             cells, _times(scores, turn.T * inverse, mean), "id", "feature", width
         )
         joined = basis.join(returned.toDF("feature", "image"), "feature")
-        state = stage_as_table(joined.selectExpr("feature", "concat(v, image) AS v")).frame
+        state = loop.advance(joined.selectExpr("feature", "concat(v, image) AS v")).frame
         # The factor is a small stand-in for the tall matrices: it has the same inner products.
         factor = _triangular_factor(state.select("v"), _array_rows, 3 * width)
         outside = image - current @ (factor @ current).T @ (factor @ image)

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsieve.session import fresh_folder, max_broadcast_bytes, max_task_rows, shared_folder
+from claimsieve.session import (
+    fresh_folder,
+    hadoop_path,
+    max_broadcast_bytes,
+    max_task_rows,
+    shared_folder,
+)
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _WORD = 8
@@ -85,12 +91,32 @@ def stage_and_observe(df: DataFrame, aggregates: Sequence[str]) -> tuple[Staged,
 
 
 def stage_as_table(df: DataFrame) -> Staged:
-    """Stage the DataFrame as a Parquet table; for the state of a loop.
+    """Stage the DataFrame as a Parquet table, which is compressed and can be read in part."""
+    return _write_table(df, fresh_folder(df.sparkSession, "staged"))
+
+
+class LoopState:
+    """Stages the state of a loop as a table, and removes the one that it wrote the pass before.
 
     A checkpoint keeps Spark's size estimate, which joins multiply. Fed back into itself, it soon
     has millions of digits and stalls the planner. A table starts again from its true size.
     """
-    folder = fresh_folder(df.sparkSession, "staged")
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, df: DataFrame) -> Staged:
+        """Write the next state. Nothing may read the previous one after this."""
+        folder = fresh_folder(df.sparkSession, "loop")
+        staged = _write_table(df, folder)
+        if self._folder:
+            file_system, previous = hadoop_path(df.sparkSession, self._folder)
+            file_system.delete(previous, True)
+        self._folder = folder
+        return staged
+
+
+def _write_table(df: DataFrame, folder: str) -> Staged:
     df.write.parquet(folder)
     frame = df.sparkSession.read.schema(df.schema).parquet(folder)
     return Staged(frame, *frame.selectExpr(*_rows_and_bytes(frame)).first())

@@ -75,6 +75,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path for a location, so that any store that Spark reaches works."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that short stages do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

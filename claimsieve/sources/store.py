@@ -18,26 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.session import concurrently
+from claimsieve.session import concurrently, hadoop_path
 
 _MARKER = "_COMPLETE"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
-    file_system, located = _hadoop_path(spark, path)
+    file_system, located = hadoop_path(spark, path)
     return file_system.makeQualified(located).toString()
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob, on any file system that Spark can reach."""
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _hadoop_path(spark, f"{escaped}/{pattern}")
+    file_system, glob = hadoop_path(spark, f"{escaped}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
@@ -60,7 +55,7 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
         number = max(versions(spark, path), default=-1) + 1
     folder = f"{path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
     yield folder
-    file_system, marker = _hadoop_path(spark, f"{folder}/{_MARKER}")
+    file_system, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
     file_system.create(marker).close()
 
 

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import stage
+from claimsieve.operators.staging import LoopState, stage
 from claimsieve.session import MAX_BROADCAST_BYTES
 from tests.support import assert_rows, configured, frame, plan_of, rows_of
 
@@ -18,6 +20,17 @@ def test_staging_an_empty_result(spark):
     assert (staged.rows, staged.size, staged.frame.count()) == (0, 0, 0)
 
 
+def test_a_loop_keeps_only_its_latest_state_and_never_touches_its_input(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    state, loop, folders = spark.read.parquet(str(tmp_path / "input")), LoopState(), []
+    for _ in range(3):
+        state = loop.advance(state.selectExpr("id + 1 AS id")).frame
+        folders.append(Path(state.inputFiles()[0].removeprefix("file://")).parent)
+    assert_rows(state, zip(range(3, 8)))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert (tmp_path / "input").exists()
+
+
 def test_a_lookup_is_only_broadcast_within_the_size_limit(spark):
     facts, lookup = spark.range(100), spark.range(1000)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_BYTES: 4000}):
