@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimsieve.llm.documents import doc_key, uniform_draw, whole_text
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, stage, stage_and_observe, stage_as_table
+from claimsieve.operators.staging import LoopState, Staged, stage, stage_and_observe
 from claimsieve.options import require_number
 
 # A target gives the relative weight of each level, or an exponent to which the levels' present
@@ -209,6 +209,7 @@ def _rake_in_task(batches: Batches, n_axes: int, max_sweeps: int) -> Batches:
 
 def _rake_by_joins(cells: DataFrame, n_axes: int, max_sweeps: int) -> DataFrame:
     """The same sweeps for more cells than fit a task, as when every web site is a source."""
+    loop = LoopState()
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", F.expr("least(weight, 1)"))
         for axis in range(n_axes):
@@ -221,7 +222,7 @@ def _rake_by_joins(cells: DataFrame, n_axes: int, max_sweeps: int) -> DataFrame:
                 .withColumn("weight", F.least(scaled, F.lit(1 / _TOLERANCE)))
                 .drop("drawn", "n_cells")
             )
-        cells = stage_as_table(cells).frame
+        cells = loop.advance(cells).frame
         if cells.where(f"abs(least(weight, 1) - before) > {_TOLERANCE}").isEmpty():
             break
     return cells.drop("before")
