@@ -41,7 +41,7 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("doc_key")
 
 
-def uniform_draw(*inputs: Column) -> Column:
+def uniform_draw(*inputs: Column | str) -> Column:
     """A number between 0 and 1, both excluded, that looks random but only depends on the inputs."""
     return (F.shiftrightunsigned(F.xxhash64(*inputs), 12) + 0.5) / 2.0**52
 

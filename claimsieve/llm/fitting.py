@@ -7,12 +7,20 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from claimsieve.llm.documents import uniform_draw
+from claimsieve.operators.staging import stage_as_table
 
 
 def bounded_sample(df: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of their content, so the same in every run."""
-    return df.orderBy(F.xxhash64(*df.columns), *df.columns).limit(size)
+    """At most ``size`` different rows, chosen by a hash of their content, so the same in every run.
+
+    The rows are first thinned to about twice that many, since a plain top-k would send ``size``
+    rows from every partition to one task.
+    """
+    staged, draw = stage_as_table(df), uniform_draw(*df.columns)
+    thinned = staged.frame.where(draw * staged.rows <= 2 * size + 100).distinct()
+    return thinned.orderBy(draw, *df.columns).limit(size)
 
 
 def span_column(n_texts: int, text_no: np.ndarray, **fields: Sequence) -> pa.ListArray:

@@ -75,7 +75,7 @@ def fit_tagger(
     """
     require_number("max_snippets", max_snippets, whole=True, positive=True)
     snippets = examples.select(whole_text(), "spans").mapInArrow(_cut_snippets, _SNIPPET)
-    snippets = materialize(snippets.distinct())
+    snippets = materialize(snippets)
     sorts = "kind <> ''", "kind = '' AND value <> ''", "value = ''"
     samples = [bounded_sample(snippets.where(sort), -(-max_snippets // 3)) for sort in sorts]
     sample = sorted(reduce(DataFrame.union, samples).collect())

@@ -29,6 +29,8 @@ _CUE_COUNTS = "cue string, n_uses bigint, n_toxic bigint, contexts bigint, texts
 _MIN_PURITY, _MIN_TEXTS, _FALSE_CUES = 0.75, 3, 0.2
 _SEQUENCE_WORDS = 32
 _CALIBRATION_STEPS = 500
+# Density only counts where the labels call for it, so that padding cannot hide a toxic passage.
+_CALIBRATION_PENALTIES = np.array([0.1, 0.1, 10])
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,9 @@ def find_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
     follow different words. Texts and contexts are counted in sketches of 64 bits.
     """
     counts = stage_as_table(
-        labelled.mapInArrow(_count_features, _CUE_COUNTS)
+        labelled.select(whole_text(), "toxic", F.xxhash64("text").alias("text_hash"))
+        .dropna()
+        .mapInArrow(_count_features, _CUE_COUNTS)
         .groupBy("cue")
         .agg(
             F.expr("sum(n_uses) AS n_uses"),
@@ -121,9 +125,7 @@ def fit_tagger(examples: DataFrame, max_sequences: int = 24_000) -> WordCrf:
     toxic = rows.where(has_spans).mapInArrow(_tagged_sequences, schema).where("tags <> 0")
     clean = rows.where(~has_spans).mapInArrow(_tagged_sequences, schema)
     n_toxic = -(-max_sequences // 4)
-    sample = bounded_sample(toxic.distinct(), n_toxic).union(
-        bounded_sample(clean.distinct(), max_sequences - n_toxic)
-    )
+    sample = bounded_sample(toxic, n_toxic).union(bounded_sample(clean, max_sequences - n_toxic))
     sequences = sample.toArrow().sort_by([("text", "ascending"), ("tags", "ascending")])
     words = Words(sequences["text"].combine_chunks())
     place = np.arange(len(words.text_no)) - words.firsts[words.text_no]
@@ -150,7 +152,8 @@ def calibrate(tagger: WordCrf, labelled: DataFrame, max_documents: int = 100_000
     evidence, weights = to_matrix(sample["evidence"]), np.zeros(3)
     optimizer = Adam([weights])
     for step in range(_CALIBRATION_STEPS):
-        gradient = (_logistic(evidence, weights) - toxic) @ evidence + 0.1 * weights
+        errors = _logistic(evidence, weights) - toxic
+        gradient = errors @ evidence + _CALIBRATION_PENALTIES * weights
         optimizer.step([gradient], 0.3 * (1 - step / _CALIBRATION_STEPS))
         weights[1:] = weights[1:].clip(0)
     return ToxicityModel(tagger, weights)
@@ -208,15 +211,15 @@ def _count_features(batches: Batches) -> Batches:
         features, numbers = words.numbered_features()
         uses = np.unique(words.text_no << 32 | words.spelling_no, return_index=True)[1]
         toxic = uses[chunk["toxic"].to_numpy(zero_copy_only=False)[words.text_no[uses]]]
-        # A context is told by the bytes before the word, and a text by its number of words.
+        # A context is told by the bytes before the word.
         text_no, back = words.text_no[toxic], words.bounds[toxic, :1] - np.arange(2, 6)
         in_text = back >= words.bounds[words.firsts[text_no], :1]
         contexts = (words.data.take(back, mode="clip") * in_text) @ np.array([1, 7, 19, 37])
-        counts = {"cue": features}
+        counts, text_hashes = {"cue": features}, chunk["text_hash"].to_numpy()[text_no]
         for name, chosen in [("n_uses", uses), ("n_toxic", toxic)]:
             used = numbers[:, words.spelling_no[chosen]].ravel()
             counts[name] = np.bincount(used, minlength=len(features))
-        for name, marks in [("contexts", contexts), ("texts", np.diff(words.firsts)[text_no])]:
+        for name, marks in [("contexts", contexts), ("texts", text_hashes)]:
             counts[name] = np.zeros(len(features), np.int64)
             np.bitwise_or.at(counts[name], used, np.tile(1 << marks % 64, len(numbers)))
         yield pa.record_batch(counts)

@@ -28,7 +28,10 @@ def test_every_filter_takes_effect_and_the_tokenizer_keeps_all(stages):
 
 def test_toxic_documents_go_and_clean_ones_stay(spark, data_dir, stages):
     labels = rows_of(read_corpus(spark, data_dir, "labels"), "doc_id", "toxic")
-    assert sum((no in stages[1]) == bool(toxic) for no, toxic in labels) <= 0.01 * len(labels)
+    assert all(no in stages[1] for no, toxic in labels if not toxic)
+    # Some documents with a toxic label are junk in which no toxic word is left.
+    missed = [no in stages[1] for no, toxic in labels if toxic]
+    assert sum(missed) <= 0.08 * len(missed)
 
 
 def test_each_text_stays_under_its_largest_id(stages):
