@@ -32,6 +32,8 @@ def chunks(batches: Batches, column: str = "text", size: int = _CHUNK_BYTES) ->
         ends = measure(values).fill_null(0).to_numpy().cumsum(dtype=np.int64)
         for first, last in runs(ends // size):
             yield batch.slice(first, last - first)
+        # Workers live on between tasks, and Arrow would hold on to all that it ever allocated.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -109,35 +111,56 @@ class PerWorker(Generic[T]):
         return state["built"]
 
 
-class UnitEncoder:
-    """Tokenizes texts unit by unit, where no token spans two units, and remembers short units.
+class UnitMemory:
+    """Tokenizes texts unit by unit, where no token spans two units, and remembers the units.
 
-    Most units are words that were seen before, so the tokenizer itself runs on few of them.
+    Most units are words that were seen before, so the tokenizer itself runs on few of them. They
+    are held in Arrow arrays, at a quarter of the size of a dictionary. When these are full, the
+    units with the fewest uses per byte are forgotten.
     """
 
-    _MAX_UNITS, _MAX_LENGTH = 600_000, 32
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode, self._known = encode, {}
-
-    def __call__(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def __init__(self, max_bytes: int = 40 * 2**20):
+        self._max_bytes = max_bytes
+        self._units, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.float32)
+
+    def encode(
+        self,
+        data: np.ndarray,
+        offsets: np.ndarray,
+        cuts: np.ndarray,
+        encode_unit: Callable[[str], list[int]],
+    ) -> pa.ListArray:
         """The ids of the texts in ``raw_bytes``; ``cuts`` marks each byte that starts a unit."""
         marks = np.append(cuts, True)
         marks[offsets] = True
         bounds = np.flatnonzero(marks)
         units = cut_at(data, bounds).dictionary_encode()
-        distinct = pa.array(self._packed_ids(as_list(units.dictionary)), pa.large_binary())
-        packed, ends = raw_bytes(distinct.take(units.indices))
-        starts = ends[np.searchsorted(bounds, offsets)] // 4
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), packed.view(np.int32))
-
-    def _packed_ids(self, units: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, units))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > self._MAX_UNITS:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode([units[place] for place in missing])):
-            packed[place] = np.array(ids, np.int32).tobytes()
-            if len(units[place]) <= self._MAX_LENGTH:
-                self._known[units[place]] = packed[place]
-        return packed
+        slots = self._slots(units.dictionary.cast(pa.string()), encode_unit)
+        ids = self._ids.take(slots).take(units.indices)
+        if self._units.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
+        starts = ids.offsets.take(np.searchsorted(bounds, offsets))
+        return pa.ListArray.from_arrays(starts, ids.values)
+
+    def _slots(self, units: pa.Array, encode_unit: Callable[[str], list[int]]) -> np.ndarray:
+        """Where each of the distinct units is held, after taking in the new ones."""
+        places = pc.index_in(self._units, units).fill_null(-1).to_numpy()
+        slots, known = np.full(len(units), -1), np.flatnonzero(places >= 0)
+        slots[places[known]] = known
+        new = units.filter(slots < 0)
+        slots[slots < 0] = len(self._units) + np.arange(len(new))
+        encoded = pa.array([encode_unit(unit) for unit in as_list(new)], self._ids.type)
+        self._units = pa.concat_arrays([self._units, new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[slots] += 1
+        return slots
+
+    def _forget(self) -> None:
+        lengths = pc.binary_length(self._units).to_numpy()
+        sizes = lengths + 4 * (self._ids.value_lengths().to_numpy() + 2)
+        order = np.argsort(-self._uses / sizes)
+        kept = np.sort(order[sizes[order].cumsum() <= 0.85 * self._max_bytes])
+        self._units, self._ids = self._units.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept]

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from claimsieve.llm.batches import UnitEncoder, as_list, offsets_of, raw_bytes
+from claimsieve.llm.batches import UnitMemory, as_list, offsets_of, raw_bytes
 
 # Values and field numbers of the SentencePiece model format.
 _BLANK, _UNKNOWN_SURFACE, _UNKNOWN_PENALTY = "▁", " ⁇ ", 10.0
@@ -86,16 +86,16 @@ class PieceModel:
         self._unknown_id = self._normalizer.unk_id()
         self._surfaces = pa.array([_surface(text, sort) for text, _, sort in pieces])
 
-        self._ranks = {text: pieces[no][1] for text, no in self._ids.items()}
+        scores = {text: pieces[no][1] for text, no in self._ids.items()}
         if kind == _BPE:
             self._scores, self._unknown_score = {}, 0.0
-            self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+            self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_survive_merging, scores))
         else:
-            self._scores = self._ranks
+            self._scores = scores
             self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
             self._may_follow = lambda left, right: True
         self._automaton = PieceAutomaton(self._ids)
-        self._units = UnitEncoder(lambda units: list(map(self._encode_unit, units)))
+        self._memory = UnitMemory()
 
         # No piece spans two bytes that are neighbours in none, so all paths meet between them.
         self._meets = np.ones((256, 256), bool)
@@ -109,7 +109,7 @@ class PieceModel:
         data, offsets = raw_bytes(normalized)
         cuts = np.ones(len(data), bool)
         cuts[1:] = self._meets.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        encoded = self._units(data, offsets, cuts)
+        encoded = self._memory.encode(data, offsets, cuts, self._encode_unit)
         return encoded if self._byte_ids else self._fuse_unknowns(encoded)
 
     def decode(self, encoded: pa.ListArray) -> list[str]:
@@ -146,18 +146,6 @@ class PieceModel:
                 ids += [self._byte_ids.get(byte, self._unknown_id) for byte in piece.encode()]
         return ids
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        symbols, rank = ["", *left, *right, ""], self._ranks.get
-        ranks = [rank(a + b, -math.inf) if a and b else -math.inf for a, b in pairwise(symbols)]
-        while (top := max(ranks)) > -math.inf:
-            at = ranks.index(top)
-            symbols[at] += symbols.pop(at + 1)
-            ranks[at - 1 : at + 2] = [
-                rank(a + b, -math.inf) if a and b else -math.inf
-                for a, b in pairwise(symbols[at - 1 : at + 2])
-            ]
-        return symbols[1:-1] == ([left, right] if left else [right])
-
     def _fuse_unknowns(self, encoded: pa.ListArray) -> pa.ListArray:
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         keep = (ids != self._unknown_id) | (np.roll(ids, 1) != self._unknown_id)
@@ -182,6 +170,21 @@ def read_model(content: bytes) -> tuple[int, list[tuple[str, float, int]]]:
     return kind, pieces
 
 
+def _survive_merging(ranks: dict[str, float], left: str, right: str) -> bool:
+    """Whether BPE, best merge first and leftmost if tied, turns the two texts into just these."""
+
+    def rank_pairs(symbols: list[str]) -> list[float]:
+        return [ranks.get(a + b, -math.inf) if a and b else -math.inf for a, b in pairwise(symbols)]
+
+    symbols = ["", *left, *right, ""]
+    merges = rank_pairs(symbols)
+    while (best := max(merges)) > -math.inf:
+        at = merges.index(best)
+        symbols[at] += symbols.pop(at + 1)
+        merges[at - 1 : at + 2] = rank_pairs(symbols[at - 1 : at + 2])
+    return symbols[1:-1] == ([left, right] if left else [right])
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer."""
     position = 0

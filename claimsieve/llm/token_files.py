@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimsieve.llm.batches import PerWorker, UnitEncoder, chunks, offsets_of, raw_bytes
+from claimsieve.llm.batches import PerWorker, UnitMemory, chunks, offsets_of, raw_bytes
 from claimsieve.llm.documents import doc_id, doc_key, whole_text
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.ordering import running_total
@@ -134,7 +134,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self._units = UnitEncoder(self._encode)
+        self._memory = UnitMemory()
         self._before, self._between = _safe_cuts(json.loads(definition))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -145,11 +145,10 @@ class TextEncoder:
         # What follows a text's last byte belongs to the next text, and justifies no cut.
         cuts[offsets[offsets > 0] - 1] = False
         cuts[1:] |= self._between.take(pairs)
-        return self._units(data, offsets, cuts)
+        return self._memory.encode(data, offsets, cuts, self._encode_unit)
 
-    def _encode(self, units: list[str]) -> list[list[int]]:
-        encode = self._tokenizer.encode
-        return [encode(unit, add_special_tokens=False).ids for unit in units]
+    def _encode_unit(self, unit: str) -> list[int]:
+        return self._tokenizer.encode(unit, add_special_tokens=False).ids
 
 
 def _safe_cuts(definition: dict) -> tuple[np.ndarray, np.ndarray]:
