@@ -19,6 +19,21 @@ from claimsieve.operators.joins import quoted
 T = TypeVar("T")
 
 _CHUNK_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(
+    df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows of text, which limits the session's batches unless it has a limit.
+
+    A task holds about six copies of a batch outside the Java heap. At Spark's default size that is
+    more than an executor's usual overhead allows.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * _CHUNK_BYTES)
+    return df.mapInArrow(function, schema)
 
 
 def chunks(batches: Batches, column: str = "text", size: int = _CHUNK_BYTES) -> Batches:
@@ -29,8 +44,8 @@ def chunks(batches: Batches, column: str = "text", size: int = _CHUNK_BYTES) ->
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        ends = measure(values).fill_null(0).to_numpy().cumsum(dtype=np.int64)
-        for first, last in runs(ends // size):
+        starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
+        for first, last in runs(starts // size):
             yield batch.slice(first, last - first)
         # Workers live on between tasks, and Arrow would hold on to all that it ever allocated.
         pa.default_memory_pool().release_unused()
@@ -94,7 +109,7 @@ def with_computed(
             new = map(pa.array, compute(chunk["_source"]), types)
             yield pa.record_batch([*chunk.columns[:-1], *new], names=result.names)
 
-    computed = df.select(*passed, source.alias("_source")).mapInArrow(run, result)
+    computed = map_texts(df.select(*passed, source.alias("_source")), run, result)
     return computed.toDF(*names, *added.names)
 
 

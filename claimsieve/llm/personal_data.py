@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimsieve.llm.batches import as_list, chunks, with_computed
+from claimsieve.llm.batches import as_list, chunks, map_texts, with_computed
 from claimsieve.llm.char_tagger import CharTagger, symbols_of
 from claimsieve.llm.contact_rules import KINDS, Span, rule_spans, well_shaped
 from claimsieve.llm.documents import uniform_draw, whole_text
@@ -74,7 +74,7 @@ def fit_tagger(
     Null or empty spans are ignored. Without examples the tagger learns only the built-in spellings.
     """
     require_number("max_snippets", max_snippets, whole=True, positive=True)
-    snippets = examples.select(whole_text(), "spans").mapInArrow(_cut_snippets, _SNIPPET)
+    snippets = map_texts(examples.select(whole_text(), "spans"), _cut_snippets, _SNIPPET)
     snippets = materialize(snippets)
     sorts = "kind <> ''", "kind = '' AND value <> ''", "value = ''"
     samples = [bounded_sample(snippets.where(sort), -(-max_snippets // 3)) for sort in sorts]

@@ -14,11 +14,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.batches import as_list, chunks, offsets_of, with_computed
+from claimsieve.llm.batches import as_list, chunks, map_texts, offsets_of, with_computed
 from claimsieve.llm.documents import whole_text
 from claimsieve.operators.arrays import Batches
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_DEALT = "bucket bigint, fingerprints array<int>, owners array<bigint>"
 _SEVERAL_OWNERS = 0
 _BUCKET_SHINGLES, _MIN_BUCKETS = 2**20, 64
 
@@ -80,8 +81,7 @@ def screen(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFr
     n_buckets = max(_MIN_BUCKETS, n_shingles * head_percent // 100 // _BUCKET_SHINGLES)
     deal = partial(_deal_heads, width=width, head_percent=head_percent, n_buckets=n_buckets)
     private = (
-        docs.select(whole_text())
-        .mapInArrow(deal, "bucket bigint, fingerprints array<int>, owners array<bigint>")
+        map_texts(docs.select(whole_text()), deal, _DEALT)
         .groupBy("bucket")
         .applyInArrow(_count_private, "tag bigint, n_private bigint")
         .groupBy("tag")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimsieve.llm.batches import PerWorker, UnitMemory, chunks, offsets_of, raw_bytes
+from claimsieve.llm.batches import PerWorker, UnitMemory, chunks, map_texts, offsets_of, raw_bytes
 from claimsieve.llm.documents import doc_id, doc_key, whole_text
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.ordering import running_total
@@ -72,7 +72,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, layout: L
     with store.new_version(spark, path) as folder:
         located = store.qualified(spark, folder)
         write = partial(_write_file, folder=located, encoder=encoder, layout=layout)
-        files = stage(ordered.select("doc_id", "text").mapInArrow(write, _MANIFEST))
+        files = stage(map_texts(ordered.select("doc_id", "text"), write, _MANIFEST))
         manifest = running_total(files, F.col("n_tokens"), ["part"], [], "start")
         manifest.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, path)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.batches import chunks, with_computed
+from claimsieve.llm.batches import chunks, map_texts, with_computed
 from claimsieve.llm.documents import doc_id, whole_text
 from claimsieve.llm.fitting import Adam, bounded_sample, span_column
 from claimsieve.llm.word_crf import ANY_WORD, WordCrf, Words, fit_crf
@@ -87,7 +87,7 @@ def find_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
     counts = stage_as_table(
         labelled.select(whole_text(), "toxic", F.xxhash64("text").alias("text_hash"))
         .dropna()
-        .mapInArrow(_count_features, _CUE_COUNTS)
+        .transform(map_texts, _count_features, _CUE_COUNTS)
         .groupBy("cue")
         .agg(
             F.expr("sum(n_uses) AS n_uses"),
@@ -122,8 +122,8 @@ def fit_tagger(examples: DataFrame, max_sequences: int = 24_000) -> WordCrf:
     require_number("max_sequences", max_sequences, whole=True, positive=True)
     rows = examples.select(whole_text(), "spans")
     has_spans, schema = F.expr("coalesce(size(spans), 0) > 0"), "text string, tags bigint"
-    toxic = rows.where(has_spans).mapInArrow(_tagged_sequences, schema).where("tags <> 0")
-    clean = rows.where(~has_spans).mapInArrow(_tagged_sequences, schema)
+    toxic = map_texts(rows.where(has_spans), _tagged_sequences, schema).where("tags <> 0")
+    clean = map_texts(rows.where(~has_spans), _tagged_sequences, schema)
     n_toxic = -(-max_sequences // 4)
     sample = bounded_sample(toxic, n_toxic).union(bounded_sample(clean, max_sequences - n_toxic))
     sequences = sample.toArrow().sort_by([("text", "ascending"), ("tags", "ascending")])
