@@ -17,12 +17,14 @@ from claimsieve.llm.divide_skip import LINKS, search_shard
 from claimsieve.llm.documents import doc_key, keep_documents
 from claimsieve.llm.shingles import screen, with_set_keys, with_shingles
 from claimsieve.operators.graph import connected_components
-from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.joins import lookup_join, salted_join
 from claimsieve.operators.ordering import rank_rows, running_total
 from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
 from claimsieve.options import require_number
 from claimsieve.session import shuffle_partitions
 
+_SHINGLE_BYTES = 8
+
 
 class JaccardJoin:
     """Links documents for which 100 * intersection >= ``percent`` * union of their shingle sets.
@@ -39,7 +41,8 @@ class JaccardJoin:
     def __init__(
         self, docs: DataFrame, width: int = 5, percent: int = 75, shard_shingles: int = 2**18
     ):
-        for name, value in dict(width=width, percent=percent, shard_shingles=shard_shingles).items():
+        options = {"width": width, "percent": percent, "shard_shingles": shard_shingles}
+        for name, value in options.items():
             require_number(name, value, whole=True, positive=True)
         if percent > 100:
             raise ValueError(f"percent must be at most 100, not {percent}")
@@ -60,6 +63,7 @@ class JaccardJoin:
         chosen = lookup_join(texts, firsts, "doc_key", frequency="n_rows")
         shingled = with_shingles(chosen.select("node", "n_shingles", "text"), width)
         self._shingled = self._rarest_first(stage_as_table(shingled.dropDuplicates(["node"])).frame)
+        self._n_shards = self._shingled.size // (_SHINGLE_BYTES * shard_shingles) + 1
 
     def components(self) -> DataFrame:
         """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``doc_key``.
@@ -109,8 +113,10 @@ class JaccardJoin:
         indexed = self._shards(None)
         links = self._search(indexed, self._routes(indexed))
         for end in ("src", "dst"):
-            ends = f"node AS {end}", f"first.doc_key.doc_id AS {end}_id", f"n_shingles AS {end}_size"
-            links = lookup_join(materialize(links), self._nodes.select(*ends), end)
+            ends = self._nodes.select(
+                f"node AS {end}", f"first.doc_key.doc_id AS {end}_id", f"n_shingles AS {end}_size"
+            )
+            links = lookup_join(materialize(links), ends, end)
         return links.selectExpr(
             "if(src_id < dst_id, src_id, dst_id) AS set_a",
             "if(src_id < dst_id, dst_id, src_id) AS set_b",
@@ -122,7 +128,7 @@ class JaccardJoin:
         postings = sets.selectExpr("node", "explode(shingles) AS shingle")
         shared = stage_as_table(postings.groupBy("shingle").count().where("count > 1"))
         return stage_as_table(
-            lookup_join(postings, shared, "shingle", frequency="count")
+            salted_join(postings, shared, "shingle", frequency="count")
             .groupBy("node")
             .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shingles"))
             .join(sets.select("node", "n_shingles"), "node")
@@ -130,7 +136,7 @@ class JaccardJoin:
         )
 
     def _prefixes(self, nodes: DataFrame, *columns: str) -> DataFrame:
-        """A row per prefix shingle. If it is the first in common, a partner can be ``room`` long."""
+        """Each prefix shingle, with the ``room``: the largest partner that can first meet there."""
         percent = self._percent
         length = f"int(size(shingles) - ({percent} * n_shingles + 99) DIV 100 + 1)"
         room = f"({100 + percent}L * (n_shared - place) - {percent} * n_shingles) DIV {percent}"
@@ -142,20 +148,18 @@ class JaccardJoin:
         ).selectExpr(*columns, "n_shingles", "shingle", f"{room} AS room")
 
     def _routes_to_leaders(self) -> tuple[DataFrame, DataFrame]:
-        """Index the lowest nodes of the prefix shingles; route each node to two that lead its own."""
+        """Index the lowest node of each prefix shingle; route a node to two such leaders."""
         prefixes = self._prefixes(self._shingled.frame, "node").select("node", "shingle")
         leaders = prefixes.groupBy("shingle").agg(
             F.expr("min(node) AS leader"), F.expr("count(*) AS n_nodes")
         )
-        n_shards = self._shingled.size // 8 // self._shard_shingles + 1
+        leaders = stage_as_table(leaders.where("n_nodes > 1"))
         followed = materialize(
-            lookup_join(
-                prefixes, stage_as_table(leaders.where("n_nodes > 1")), "shingle", "inner", "n_nodes"
-            )
+            salted_join(prefixes, leaders, "shingle", frequency="n_nodes")
             .where("leader < node")
             .groupBy("node")
             .agg(F.expr("explode(array(min(leader), mode(leader, true))) AS leader"))
-            .withColumn("shard", F.expr(f"pmod(xxhash64(leader), {n_shards})"))
+            .withColumn("shard", F.expr(f"pmod(xxhash64(leader), {self._n_shards})"))
         )
         return (
             followed.selectExpr("leader AS node", "leader AS rank", "shard").distinct(),
@@ -190,7 +194,7 @@ class JaccardJoin:
             )
             .where("lowest < highest")
         )
-        prefixes = materialize(lookup_join(prefixes, contested, "shingle", frequency="n_nodes"))
+        prefixes = materialize(salted_join(prefixes, contested, "shingle", frequency="n_nodes"))
         holders = (
             prefixes.where("rank < highest")
             .groupBy("shingle", "shard")
@@ -201,19 +205,20 @@ class JaccardJoin:
             )
         )
         return (
-            lookup_join(prefixes.where("rank > lowest").drop("shard"), holders, "shingle")
+            salted_join(prefixes.where("rank > lowest").drop("shard"), holders, "shingle")
             .where("min_rank < rank AND min_size <= room AND n_shingles <= max_room")
             .select("node", "rank", "shard")
             .distinct()
         )
 
     def _search(self, indexed: DataFrame, routes: DataFrame) -> DataFrame:
-        """Search the shards. One that gets many queries is copied, and the queries are dealt out."""
+        """Search the shards. One with many queries is copied, and these are dealt to the copies."""
         percent, routes = self._percent, materialize(routes)
-        per_part = max(1, 8 * self._shard_shingles * self._shingled.rows // (self._shingled.size + 1))
-        parts = stage(routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {per_part}) AS n_parts")))
+        per_part = self._shingled.rows // self._n_shards + 1
+        parts = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {per_part}) AS n_parts"))
+        parts, part = stage(parts), "pmod(xxhash64(node, shard), n_parts) AS part"
         queries = lookup_join(routes, parts, "shard", frequency="n_parts").selectExpr(
-            "node", "rank", "shard", "pmod(xxhash64(node, shard), n_parts) AS part", "true AS is_query"
+            "node", "rank", "shard", part, "true AS is_query"
         )
         copies = lookup_join(indexed, parts, "shard").selectExpr(
             "node", "rank", "shard", "explode(sequence(0, n_parts - 1))", "false"
@@ -227,5 +232,5 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """One row, with all its columns, of each component; ``options`` are those of ``JaccardJoin``."""
+    """One whole row of each component; the ``options`` are those of ``JaccardJoin``."""
     return keep_documents(docs, JaccardJoin(docs, **options).components())
