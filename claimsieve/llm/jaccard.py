@@ -35,7 +35,7 @@ class JaccardJoin:
     collisions of 64-bit hashes. Ids may be null or repeated, columns other than ``doc_id`` and
     ``text`` are ignored, and an empty table gives empty results.
 
-    A task holds about ``shard_shingles`` indexed shingles and as many of queries.
+    A task holds about ``shard_shingles`` indexed shingles, and at most as many of queries.
     """
 
     def __init__(
@@ -214,7 +214,8 @@ class JaccardJoin:
     def _search(self, indexed: DataFrame, routes: DataFrame) -> DataFrame:
         """Search the shards. One with many queries is copied, and these are dealt to the copies."""
         percent, routes = self._percent, materialize(routes)
-        per_part = self._shingled.rows // self._n_shards + 1
+        n_tasks = shuffle_partitions(routes.sparkSession)
+        per_part = self._shingled.rows // max(self._n_shards, n_tasks) + 1
         parts = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {per_part}) AS n_parts"))
         parts, part = stage(parts), "pmod(xxhash64(node, shard), n_parts) AS part"
         queries = lookup_join(routes, parts, "shard", frequency="n_parts").selectExpr(
@@ -225,7 +226,7 @@ class JaccardJoin:
         )
         return (
             lookup_join(self._shingled.frame, queries.union(copies), "node")
-            .repartition(shuffle_partitions(routes.sparkSession), "shard", "part")
+            .repartition(n_tasks, "shard", "part")
             .groupBy("shard", "part")
             .applyInArrow(lambda rows: search_shard(rows, percent), LINKS)
         )
