@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.vector_blocks import PROPOSALS, count_true_links, project, propose
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
+from claimsieve.operators.staging import LoopState, Staged, stage, stage_as_table
 from claimsieve.options import require_number
 from claimsieve.session import shuffle_partitions
 
+_NO_NEIGHBOURS = "CAST(array() AS array<struct<cosine: double, other: bigint>>)"
 _GROWTH = 4
 _SETTLED = 1.002
 _LEAF_SIZE = 64
@@ -68,28 +69,29 @@ def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
     """Build the graph over rows of a distinct, positive ``node`` and a usable ``vector``."""
     truth = _audit_sample(nodes, settings)
     n_projections = _projections_per_pass(nodes.rows, settings.threshold)
-    is_link = F.col("cosine") >= settings.threshold
-    state = nodes.frame.selectExpr("node", f"{settings.neighbours} AS capacity", "-2D AS bar")
-    lists, ties, n_links, recall = None, [], -1, 0.0
-
+    state = nodes.select(
+        "node",
+        "vector",
+        f"{settings.neighbours} AS capacity",
+        "-2D AS bar",
+        f"{_NO_NEIGHBOURS} AS neighbours",
+    )
+    loop, ties, n_links, recall = LoopState(), [], -1, 0.0
     for number in range(settings.max_passes):
         seeds = range(number * n_projections, (number + 1) * n_projections)
-        members = stage(nodes.frame.select("node", "vector").join(state, "node"))
-        offered = _local_joins(members, lists, seeds, settings)
+        offered = _local_joins(state, seeds, settings)
         ties.append(offered.where("cosine IS NULL").drop("cosine"))
-        offered = offered.dropna() if lists is None else offered.dropna().union(lists)
-        lists = _best(offered, state, settings)
-        state = materialize(_resized(state, lists, settings))
+        state = loop.advance(_resized(_keep_best(state.frame, offered, settings), settings))
 
-        before = n_links
-        n_links, n_enlarged = state.selectExpr("nvl(sum(n_links), 0)", "count_if(enlarged)").first()
+        lists, before = state.frame, n_links
+        n_links, n_enlarged = lists.selectExpr("nvl(sum(n_links), 0)", "count_if(enlarged)").first()
         if not n_enlarged and n_links <= before * _SETTLED:
-            recall = _recall(state, truth)
+            recall = _recall(lists, truth)
             if recall >= settings.min_recall:
-                saturated = state.where("n_links = capacity").select("node")
-                links = lists.where(is_link).drop("cosine")
-                return NeighbourGraph(links, reduce(DataFrame.union, ties), saturated, recall)
-        state = state.select("node", "capacity", "bar")
+                links = lists.selectExpr("node", "explode(slice(neighbours.other, 1, n_links))")
+                saturated = lists.where("n_links = capacity").select("node")
+                tied = reduce(DataFrame.union, ties)
+                return NeighbourGraph(links.toDF("node", "other"), tied, saturated, recall)
     raise RuntimeError(f"Not settled after {settings.max_passes} passes, at recall {recall:.3f}")
 
 
@@ -99,61 +101,61 @@ def _projections_per_pass(n_nodes: int, threshold: float) -> int:
     return max(2, math.ceil(same_side ** -math.log2(1 + n_nodes / _LEAF_SIZE)))
 
 
-def _local_joins(
-    members: Staged, lists: DataFrame | None, seeds: range, settings: Descent
-) -> DataFrame:
+def _local_joins(state: Staged, seeds: range, settings: Descent) -> DataFrame:
     """Compare the nodes within each neighbourhood and each block of a projection.
 
     Both are laid out in one range-partitioned order, so a hub's many reverse neighbours and a crowd
     of near copies are cut into blocks like everything else.
     """
-    grouped = members.frame.selectExpr("*", "0L AS group", "0L AS position").schema
-    rows = members.frame.mapInArrow(partial(project, seeds=seeds), grouped)
-    if lists is not None:
-        shuffled = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seeds[0]), "node", "other"))
-        neighbourhoods = (
-            lists.withColumn("turn", F.row_number().over(shuffled))
-            .where(F.col("turn") <= settings.neighbours)
-            .selectExpr("stack(3, node, node, node, other, other, node) AS (group, node)")
-            .distinct()
-            .withColumn("position", F.xxhash64(F.lit(seeds[0]), "group", "node"))
-        )
-        rows = rows.unionByName(lookup_join(materialize(neighbourhoods), members, "node"))
-    order = "group", "position", "node"
-    ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    member = "node", "vector", "capacity", "bar"
+    mixed = f"transform(neighbours.other, id -> struct(xxhash64({seeds[0]}, node, id), id AS id))"
+    lists = state.frame.withColumn(
+        "sample", F.expr(f"slice(sort_array({mixed}).id, 1, {settings.neighbours})")
+    )
+    as_reverse = lists.selectExpr(*member, "explode(array_append(sample, node)) AS group")
+    wanted = lists.selectExpr("node AS group", "explode(sample) AS node")
+    as_neighbour = lookup_join(wanted, state.select(*member), "node")
+    neighbourhoods = as_reverse.unionByName(as_neighbour).withColumn(
+        "position", F.xxhash64(F.lit(seeds[0]), "group", "node")
+    )
+    blocks = lists.select(*member).mapInArrow(partial(project, seeds=seeds), neighbourhoods.schema)
+
+    order, n_tasks = ("group", "position", "node"), shuffle_partitions(lists.sparkSession)
+    ordered = blocks.union(neighbourhoods).repartitionByRange(n_tasks, *order)
     compare = partial(propose, threshold=settings.threshold)
     return stage_as_table(ordered.sortWithinPartitions(*order).mapInArrow(compare, PROPOSALS)).frame
 
 
-def _best(offered: DataFrame, state: DataFrame, settings: Descent) -> DataFrame:
+def _keep_best(lists: DataFrame, offered: DataFrame, settings: Descent) -> DataFrame:
     """The new lists. Their common limit applies before the shuffle, which spares hubs a flood."""
-    nearest = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return stage_as_table(
-        offered.groupBy("node", "other")
+    nearest = Window.partitionBy("node").orderBy(F.desc("cosine"), F.desc("other"))
+    best = (
+        offered.dropna()
+        .unionByName(lists.selectExpr("node", "inline(neighbours)"))
+        .groupBy("node", "other")
         .agg(F.expr("max(cosine) AS cosine"))
         .withColumn("place", F.row_number().over(nearest))
         .where(F.col("place") <= settings.max_neighbours)
-        .join(state, "node")
-        .where("place <= capacity")
-        .select("node", "other", "cosine")
-    ).frame
-
-
-def _resized(state: DataFrame, lists: DataFrame, settings: Descent) -> DataFrame:
-    """Each list's links, its new ``capacity``, and the ``bar`` that a newcomer has to clear."""
-    filled = lists.groupBy("node").agg(
-        F.expr("count(*) AS n_listed"),
-        F.count_if(F.col("cosine") >= settings.threshold).alias("n_links"),
-        F.expr("min(cosine) AS worst"),
+        .groupBy("node")
+        .agg(F.expr("sort_array(collect_list(struct(cosine, other)), false) AS best"))
     )
-    enlarged = f"n_links <=> capacity AND capacity < {settings.max_neighbours}"
+    kept = F.expr(f"slice(coalesce(best, {_NO_NEIGHBOURS}), 1, capacity)")
+    return lists.join(best, "node", "left").withColumn("neighbours", kept)
+
+
+def _resized(lists: DataFrame, settings: Descent) -> DataFrame:
+    """Add each list's links, its new ``capacity``, and the ``bar`` that a newcomer has to clear."""
+    links = F.filter("neighbours", lambda neighbour: neighbour["cosine"] >= settings.threshold)
+    enlarged = f"n_links = capacity AND capacity < {settings.max_neighbours}"
     larger = f"least({_GROWTH} * capacity, {settings.max_neighbours})"
-    return state.join(filled, "node", "left").selectExpr(
+    return lists.withColumn("n_links", F.size(links)).selectExpr(
         "node",
-        f"if({enlarged}, {larger}, capacity) AS capacity",
-        f"if(n_listed = capacity AND NOT ({enlarged}), worst, -2) AS bar",
-        "coalesce(n_links, 0) AS n_links",
+        "vector",
+        "neighbours",
+        "n_links",
         f"{enlarged} AS enlarged",
+        f"if({enlarged}, {larger}, capacity) AS capacity",
+        f"if({enlarged}, -2, coalesce(try_element_at(neighbours.cosine, capacity), -2)) AS bar",
     )
 
 

@@ -50,8 +50,10 @@ def propose(batches: Batches, threshold: float) -> Batches:
     """
     for part, units in by_dimension(batches):
         names = "node", "group", "capacity", "bar"
-        nodes, groups, capacities, bars = (part[name].to_numpy() for name in names)
-        found = []
+        # Mutual neighbours arrive twice in each other's group, one right after the other.
+        once = np.append(True, (np.diff(part["node"]) != 0) | (np.diff(part["group"]) != 0))
+        nodes, groups, capacities, bars = (part[name].to_numpy()[once] for name in names)
+        units, found = units[once], []
         for first, end in runs(groups):
             for start in range(first, end, _BLOCK_SIZE):
                 block = slice(start, min(start + _BLOCK_SIZE, end))
