@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _PIECES, _TRAINER, _TEXT, _SCORE, _TYPE = 1, 2, 1, 2, 3
 
-_REMEMBERED_PAIRS = 2**18
+_PAIR_SLOTS, _UNIT_BYTES = 2**20, 20 * 2**20
 
 
 class PieceAutomaton:
@@ -89,13 +89,13 @@ class PieceModel:
         scores = {text: pieces[no][1] for text, no in self._ids.items()}
         if kind == _BPE:
             self._scores, self._unknown_score = {}, 0.0
-            self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_survive_merging, scores))
+            self._may_follow = _PairTable(scores).may_follow
         else:
             self._scores = scores
             self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
             self._may_follow = lambda left, right: True
         self._automaton = PieceAutomaton(self._ids)
-        self._memory = UnitMemory()
+        self._memory = UnitMemory(_UNIT_BYTES)
 
         # No piece spans two bytes that are neighbours in none, so all paths meet between them.
         self._meets = np.ones((256, 256), bool)
@@ -170,6 +170,20 @@ def read_model(content: bytes) -> tuple[int, list[tuple[str, float, int]]]:
     return kind, pieces
 
 
+class _PairTable:
+    """Remembers ``_survive_merging`` in eight bytes a pair: its hash, inverted for a no."""
+
+    def __init__(self, ranks: dict[str, float]):
+        self._ranks, self._slots = ranks, array("q", bytes(8 * _PAIR_SLOTS))
+
+    def may_follow(self, *pair: str) -> bool:
+        key = hash(pair)
+        slot = key % _PAIR_SLOTS
+        if self._slots[slot] not in (key, ~key):
+            self._slots[slot] = key if _survive_merging(self._ranks, *pair) else ~key
+        return self._slots[slot] == key
+
+
 def _survive_merging(ranks: dict[str, float], left: str, right: str) -> bool:
     """Whether BPE, best merge first and leftmost if tied, turns the two texts into just these."""
 

@@ -42,7 +42,7 @@ class PieceTokenizer:
             return [ids, ids.value_lengths(), restored]
 
         added = "ids array<int>, n_pieces bigint, round_trip boolean"
-        return with_computed(docs, whole_text(), added, compute, drop)
+        return with_computed(docs, whole_text(), added, compute, drop, chunk_bytes=2**20)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace ``ids`` by their ``text``.
