@@ -24,6 +24,8 @@ from claimsieve.options import require_number
 from claimsieve.session import shuffle_partitions
 
 _SHINGLE_BYTES = 8
+# Idle tasks are worth further copies of a shard only while these still get enough queries.
+_MAX_INDEXED_PER_QUERY = 4
 
 
 class JaccardJoin:
@@ -215,7 +217,8 @@ class JaccardJoin:
         """Search the shards. One with many queries is copied, and these are dealt to the copies."""
         percent, routes = self._percent, materialize(routes)
         n_tasks = shuffle_partitions(routes.sparkSession)
-        per_part = self._shingled.rows // max(self._n_shards, n_tasks) + 1
+        n_shares = min(max(self._n_shards, n_tasks), _MAX_INDEXED_PER_QUERY * self._n_shards)
+        per_part = self._shingled.rows // n_shares + 1
         parts = routes.groupBy("shard").agg(F.expr(f"ceil(count(*) / {per_part}) AS n_parts"))
         parts, part = stage(parts), "pmod(xxhash64(node, shard), n_parts) AS part"
         queries = lookup_join(routes, parts, "shard", frequency="n_parts").selectExpr(
