@@ -89,7 +89,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, drop: Sequence[str]
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
     was found ``by_rule``. All spans of the rules stay, and the tagger adds those that overlap none
-    of them. They are in order of start, and then of kind as in ``KINDS``.
+    of them and are no longer than the 96 characters of a training sequence. They are in order of
+    start, and then of kind as in ``KINDS``.
 
     The tagger reads every character. A null or empty text has no spans. Rows are handled one by one
     without a shuffle, so null or repeated ids need no care; a column ``spans`` is replaced.
@@ -112,7 +113,7 @@ def _combine(text: str, tagged: list[Span]) -> list[tuple]:
     for kind, start, end in tagged:
         value = text[start:end]
         start, end = end - len(value.lstrip()), start + len(value.rstrip())
-        if start < end and not covered[start:end].any():
+        if 0 < end - start <= _SEQUENCE_LENGTH and not covered[start:end].any():
             spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: span[1])
 
