@@ -57,8 +57,14 @@ def salted_join(
         counts = probed.sample(_PROBE_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
     n_salts = _salts_per_key(counts.toDF("key_hash", "n"), key_hash)
     salt = F.when(n_salts > 1, F.pmod(_row_hash(facts), n_salts)).otherwise(0).cast("int")
-    copies = lookup.frame.withColumn("_salt", F.sequence(F.lit(0), n_salts - 1))
-    copies = copies.withColumn("_salt", F.explode("_salt"))
+    # The count is used again after the explode. Spark 4.1 loses track of nested fields when a
+    # column is pruned at that very step.
+    copies = (
+        lookup.frame.withColumn("_n_salts", n_salts)
+        .withColumn("_salt", F.expr("explode(sequence(1, _n_salts))"))
+        .withColumn("_salt", F.expr("_salt % _n_salts"))
+        .drop("_n_salts")
+    )
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -69,3 +69,9 @@ def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, nothing_is_sma
 def test_facts_with_maps_and_odd_column_names_can_be_salted(spark, nothing_is_small):
     facts = spark.range(2000).selectExpr("7L AS key", "map(id, id) AS tags", "id AS `a.b``c`")
     assert lookup_join(facts, spark.range(10).toDF("key"), "key").count() == 2000
+
+
+def test_single_fields_of_a_struct_in_the_lookup_survive_salting(spark, nothing_is_small):
+    box = "named_struct('low', id, 'high', id + 1, 'unused', 0) AS box"
+    joined = lookup_join(spark.range(500), spark.range(2).selectExpr("id", box), "id")
+    assert_rows(joined.select("box.low", "box.high"), [(0, 1), (1, 2)])
