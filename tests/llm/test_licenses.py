@@ -1,8 +1,12 @@
+import random
 import re
 
 import pytest
+from hypothesis import Phase, find, settings
+from hypothesis.errors import NoSuchExample
+from hypothesis.strategies import from_regex
 
-from claimsieve.llm.license_rules import RULES, Rule
+from claimsieve.llm.license_rules import NO_LABEL, RULES, Rule
 from claimsieve.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, plan_of, rows_of
@@ -39,6 +43,7 @@ NOTICES = {
     "A GPL-compatible ISC license": ["isc"],
     "Er fährt mit dem Apache 2 Stunden zum public domain name server.": [],
 }
+EXPRESSIONS = [re.compile(rule.regex) for rule in RULES]
 
 
 def detected(spark, texts, **options):
@@ -46,6 +51,62 @@ def detected(spark, texts, **options):
     return {text: [tuple(match.values())[:3] for match in matches] for text, matches in found}
 
 
+def brute_force(text):
+    """Start, end and rank of what stands when every rule is tried at every word."""
+    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.encode().lower().decode())
+    rests = [" ".join(words[start:]) for start in range(len(words))]
+    ranks = {}
+    for rank, rule in enumerate(EXPRESSIONS):
+        for start, match in enumerate(map(rule.match, rests)):
+            if match:
+                ranks.setdefault((start, start + len(match[0].split(" "))), rank)
+    outer = [a for a in ranks if not any(b != a and b[0] <= a[0] and a[1] <= b[1] for b in ranks)]
+    return sorted(
+        (*a, ranks[a])
+        for a in outer
+        if not any(b[0] < a[1] and a[0] < b[1] and ranks[b] < ranks[a] for b in outer)
+    )
+
+
+@pytest.fixture(scope="module")
+def examples():
+    """For each rule a text in which it wins, or null if others always hide it."""
+
+    def example(rank, expression):
+        texts = from_regex(expression, alphabet="abcdefghijklmnopqrstuvwxyz0123456789éÉ© ")
+        search = settings(phases=[Phase.generate], database=None, derandomize=True)
+        try:
+            return find(
+                texts, lambda text: rank in [won for *_, won in brute_force(text)], settings=search
+            )
+        except NoSuchExample:
+            return None
+
+    return [example(*ranked) for ranked in enumerate(EXPRESSIONS)]
+
+
+def test_no_rule_is_always_hidden_by_others(examples):
+    assert [rule.pattern for rule, text in zip(RULES, examples) if text is None] == []
+
+
+def test_all_rules_alone_and_run_together_equal_brute_force(spark, examples):
+    chance, notices = random.Random(0), [*filter(None, examples), *NOTICES]
+
+    def clipped():
+        return " ".join(chance.choice(notices).split()[: chance.randint(1, 12)])
+
+    texts = [*notices, *(" ".join(clipped() for _ in range(6)) for _ in range(1000))]
+    expected = {
+        text: [
+            (RULES[rank].label, start, end)
+            for start, end, rank in brute_force(text)
+            if RULES[rank].label != NO_LABEL
+        ]
+        for text in texts
+    }
+    assert detected(spark, texts) == expected
+
+
 def test_common_notices_get_their_most_specific_label(spark):
     found = detected(spark, list(NOTICES))
     assert {text: [label for label, _, _ in found[text]] for text in found} == NOTICES
