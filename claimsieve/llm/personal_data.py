@@ -25,6 +25,7 @@ from claimsieve.llm.contact_rules import KINDS, Span, rule_spans, well_shaped
 from claimsieve.llm.documents import uniform_draw, whole_text
 from claimsieve.llm.fitting import bounded_sample
 from claimsieve.operators.arrays import Batches
+from claimsieve.operators.joins import quoted
 from claimsieve.operators.staging import materialize
 from claimsieve.options import require_number
 
@@ -46,6 +47,7 @@ _SPELLINGS = {
 _SNIPPET = "left string, value string, right string, kind string"
 _SPAN = "kind: string, start: bigint, end: bigint"
 _SEQUENCE_LENGTH, _BATCH_SIZE = 96, 48
+_CHUNK_BYTES = 2**19
 _NEAR_MISS = re.compile(r"[0-9@]\S{0,63}")
 
 
@@ -101,7 +103,31 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, drop: Sequence[str]
         return [list(map(_combine, texts, tagger.find(texts)))]
 
     added = f"spans array<struct<{_SPAN}, by_rule: boolean>>"
-    return with_computed(docs, whole_text(), added, compute, drop, chunk_bytes=2**19)
+    return with_computed(docs, whole_text(), added, compute, drop, _CHUNK_BYTES)
+
+
+def redact_personal_data(docs: DataFrame, tagger: CharTagger) -> DataFrame:
+    """Replace what ``find_personal_data`` finds in each ``text`` by its kind, as in ``[EMAIL]``.
+
+    Spans that overlap go together, under the kind of the first. A null text becomes empty. All rows
+    and other columns stay as they are.
+    """
+
+    def compute(chunk: pa.Array) -> list:
+        texts = as_list(chunk)
+        return [list(map(_redact, texts, tagger.find(texts)))]
+
+    redacted = with_computed(docs, whole_text(), "text string", compute, chunk_bytes=_CHUNK_BYTES)
+    return redacted.select(*map(quoted, docs.columns))
+
+
+def _redact(text: str, tagged: list[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end, _ in _combine(text, tagged):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def _combine(text: str, tagged: list[Span]) -> list[tuple]:

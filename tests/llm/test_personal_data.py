@@ -10,9 +10,14 @@ import pytest
 from claimsieve.llm.char_tagger import CharTagger, symbols_of, viterbi
 from claimsieve.llm.contact_rules import KINDS, rule_spans, well_shaped
 from claimsieve.llm.documents import read_corpus
-from claimsieve.llm.personal_data import find_personal_data, fit_tagger, label_by_rules
+from claimsieve.llm.personal_data import (
+    find_personal_data,
+    fit_tagger,
+    label_by_rules,
+    redact_personal_data,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -136,6 +141,23 @@ def test_ordinary_numbers_and_odd_rows_are_left_alone(spark, tagger):
     assert found_in(spark, tagger, texts) == [[]] * len(texts)
 
 
+def test_redaction_leaves_nothing_of_a_span_and_all_of_the_rest(spark, tagger):
+    left, right = prose(0, 9), prose(1, 9)
+    texts = {
+        f"🙂 kim@example.com {left} (415) 555-0123 {right}": f"🙂 [EMAIL] {left} [PHONE] {right}",
+        f"{left} kim@192.0.2.17.example {right}": f"{left} [EMAIL] {right}",
+        f"{prose(2, 20_000)} 192.0.2.17": f"{prose(2, 20_000)} [IP]",
+        left: left,
+        "": "",
+        None: "",
+    }
+    docs = with_clashes(documents(spark, [(None, text) for text in texts] * 2))
+    redacted = redact_personal_data(docs, tagger)
+    assert redacted.dtypes == docs.dtypes
+    assert_rows(redacted, [(no, texts[text], *rest) for no, text, *rest in rows_of(docs)])
+    assert redact_personal_data(documents(spark, []), tagger).count() == 0
+
+
 def test_a_new_kind_is_learned_from_labelled_spans(spark):
     examples = [(None, None), ("x", [None, {"kind": None, "start": 0, "end": 1}])]
     for no in range(100):
