@@ -17,6 +17,7 @@ from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import quoted
 
 T = TypeVar("T")
+UnitEncoder = Callable[[pa.Array], pa.ListArray | list[list[int]]]
 
 _CHUNK_BYTES = 2 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -144,28 +145,28 @@ class UnitMemory:
         data: np.ndarray,
         offsets: np.ndarray,
         cuts: np.ndarray,
-        encode_unit: Callable[[str], list[int]],
+        encode_units: UnitEncoder,
     ) -> pa.ListArray:
         """The ids of the texts in ``raw_bytes``; ``cuts`` marks each byte that starts a unit."""
         marks = np.append(cuts, True)
         marks[offsets] = True
         bounds = np.flatnonzero(marks)
         units = cut_at(data, bounds).dictionary_encode()
-        slots = self._slots(units.dictionary.cast(pa.string()), encode_unit)
+        slots = self._slots(units.dictionary.cast(pa.string()), encode_units)
         ids = self._ids.take(slots).take(units.indices)
         if self._units.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         starts = ids.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(starts, ids.values)
 
-    def _slots(self, units: pa.Array, encode_unit: Callable[[str], list[int]]) -> np.ndarray:
+    def _slots(self, units: pa.Array, encode_units: UnitEncoder) -> np.ndarray:
         """Where each of the distinct units is held, after taking in the new ones."""
         places = pc.index_in(self._units, units).fill_null(-1).to_numpy()
         slots, known = np.full(len(units), -1), np.flatnonzero(places >= 0)
         slots[places[known]] = known
         new = units.filter(slots < 0)
         slots[slots < 0] = len(self._units) + np.arange(len(new))
-        encoded = pa.array([encode_unit(unit) for unit in as_list(new)], self._ids.type)
+        encoded = pa.array(encode_units(new), self._ids.type)
         self._units = pa.concat_arrays([self._units, new])
         self._ids = pa.concat_arrays([self._ids, encoded])
         self._uses = np.pad(self._uses, (0, len(new)))

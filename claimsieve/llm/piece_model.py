@@ -109,7 +109,7 @@ class PieceModel:
         data, offsets = raw_bytes(normalized)
         cuts = np.ones(len(data), bool)
         cuts[1:] = self._meets.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        encoded = self._memory.encode(data, offsets, cuts, self._encode_unit)
+        encoded = self._memory.encode(data, offsets, cuts, self._encode_units)
         return encoded if self._byte_ids else self._fuse_unknowns(encoded)
 
     def decode(self, encoded: pa.ListArray) -> list[str]:
@@ -137,6 +137,9 @@ class PieceModel:
             end -= len(last[end])
         return path[::-1]
 
+    def _encode_units(self, units: pa.Array) -> list[list[int]]:
+        return list(map(self._encode_unit, as_list(units)))
+
     def _encode_unit(self, unit: str) -> list[int]:
         ids = []
         for piece in self.segment(unit):

@@ -28,8 +28,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from claimsieve.llm.batches import PerWorker, UnitMemory, chunks, map_texts, offsets_of, raw_bytes
+from tokenizers.pre_tokenizers import ByteLevel
+
+from claimsieve.llm.batches import (
+    PerWorker,
+    UnitMemory,
+    as_list,
+    chunks,
+    cut_at,
+    map_texts,
+    offsets_of,
+    raw_bytes,
+)
 from claimsieve.llm.documents import doc_id, doc_key, whole_text
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.ordering import running_total
@@ -39,6 +49,7 @@ from claimsieve.sources import store
 
 _MANIFEST = "part int, file string, n_docs bigint, n_tokens bigint, n_sequences bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_UNITS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -135,7 +146,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._memory = UnitMemory()
-        self._before, self._between = _safe_cuts(json.loads(definition))
+        parsed = json.loads(definition)
+        self._before, self._between = _safe_cuts(parsed)
+        self._n_bytes = _bytes_per_id(parsed, self.n_ids) if self._before.any() else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(texts)
@@ -145,10 +158,43 @@ class TextEncoder:
         # What follows a text's last byte belongs to the next text, and justifies no cut.
         cuts[offsets[offsets > 0] - 1] = False
         cuts[1:] |= self._between.take(pairs)
-        return self._memory.encode(data, offsets, cuts, self._encode_unit)
-
-    def _encode_unit(self, unit: str) -> list[int]:
-        return self._tokenizer.encode(unit, add_special_tokens=False).ids
+        return self._memory.encode(data, offsets, cuts, self._encode_units)
+
+    def _encode_units(self, units: pa.Array) -> pa.ListArray:
+        """A unit that may be cut off after any text shares a call with the one before it.
+
+        That saves most of the cost of the calls. The ids are parted again by their bytes.
+        """
+        if self._n_bytes is None:
+            return self._encode_each(units)
+        data, offsets = raw_bytes(units)
+        longer = np.flatnonzero(np.diff(offsets) > 1)
+        first_pairs = data[offsets[longer]].astype(np.uint16) << 8 | data[offsets[longer] + 1]
+        joined = longer[self._before.take(first_pairs) & (longer % _UNITS_PER_CALL > 0)]
+        ids = self._encode_each(cut_at(data, np.delete(offsets, joined))).values
+        bounds = np.searchsorted(offsets_of(self._n_bytes.take(ids)), offsets)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in as_list(texts)], pa.list_(pa.int32()))
+
+
+def _bytes_per_id(definition: dict, n_ids: int) -> np.ndarray | None:
+    """How many bytes each id stands for, if a byte-level model spells every text exactly."""
+    model = definition["model"]
+    if (
+        "merges" not in model
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+    ):
+        return None
+    n_bytes = np.zeros(n_ids, np.int64)
+    n_bytes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    for token in definition["added_tokens"]:
+        n_bytes[token["id"]] = len(token["content"].encode())
+    return n_bytes
 
 
 def _safe_cuts(definition: dict) -> tuple[np.ndarray, np.ndarray]:

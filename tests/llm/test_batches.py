@@ -17,14 +17,14 @@ def test_chunks_are_bounded_and_keep_every_row_whole():
 def test_a_full_memory_keeps_its_frequent_units_and_stays_right():
     memory, encoded = UnitMemory(max_bytes=2000), []
 
-    def encode_unit(unit):
-        encoded.append(unit)
-        return list(unit.encode())
+    def encode_units(units):
+        encoded.extend(units.to_pylist())
+        return [list(unit.encode()) for unit in units.to_pylist()]
 
     for no in range(30):
         texts = [f"{prose(no, 20)} often", "", "x" * 3000]
         data, offsets = raw_bytes(pa.array(texts))
-        ids = memory.encode(data, offsets, data == ord(" "), encode_unit)
+        ids = memory.encode(data, offsets, data == ord(" "), encode_units)
         assert ids.to_pylist() == [list(text.encode()) for text in texts]
     assert (encoded.count(" often"), encoded.count("x" * 3000)) == (1, 30)
 
