@@ -28,6 +28,8 @@ from claimsieve.options import require_number
 _CUE_COUNTS = "cue string, n_uses bigint, n_toxic bigint, contexts bigint, texts bigint"
 _MIN_PURITY, _MIN_TEXTS, _FALSE_CUES = 0.75, 3, 0.2
 _SEQUENCE_WORDS = 32
+# Words and their features take about forty times the memory of their text.
+_CHUNK_BYTES = 2**20
 _CALIBRATION_STEPS = 500
 # Density only counts where the labels call for it, so that padding cannot hide a toxic passage.
 _CALIBRATION_PENALTIES = np.array([0.1, 0.1, 10])
@@ -71,7 +73,7 @@ def label_spans(labelled: DataFrame) -> DataFrame:
         return [span_column(len(texts), words.text_no[firsts], **found)]
 
     spans = "spans array<struct<start: bigint, end: bigint>>"
-    marked = with_computed(labelled.where("toxic"), F.col("text"), spans, mark)
+    marked = with_computed(labelled.where("toxic"), F.col("text"), spans, mark, (), _CHUNK_BYTES)
     clean = labelled.where("NOT toxic").withColumn("spans", F.array())
     return materialize(marked.where("size(spans) > 0")).unionByName(clean).drop("toxic")
 
@@ -144,7 +146,8 @@ def calibrate(tagger: WordCrf, labelled: DataFrame, max_documents: int = 100_000
         return [to_column(_evidence(words, tagger.marginals(words)))]
 
     rows = labelled.select("text", "toxic", F.xxhash64("text").alias("text_hash"))
-    rows = with_computed(rows, whole_text(), "evidence array<double>", compute, ["text"])
+    added = "evidence array<double>"
+    rows = with_computed(rows, whole_text(), added, compute, ["text"], _CHUNK_BYTES)
     sample = bounded_sample(rows.dropna(), max_documents).toArrow()
     toxic = sample["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
@@ -184,7 +187,8 @@ def score_toxicity(
         return [scores, (scores >= threshold).astype(np.int32), spans]
 
     spans = "toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
-    return with_computed(docs, whole_text(), f"score double, predicted int, {spans}", compute, drop)
+    added = f"score double, predicted int, {spans}"
+    return with_computed(docs, whole_text(), added, compute, drop, _CHUNK_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -206,7 +210,7 @@ def _logistic(evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _count_features(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
         words = Words(chunk["text"])
         features, numbers = words.numbered_features()
         uses = np.unique(words.text_no << 32 | words.spelling_no, return_index=True)[1]
@@ -227,7 +231,7 @@ def _count_features(batches: Batches) -> Batches:
 
 def _tagged_sequences(batches: Batches) -> Batches:
     """Stretches of text, each with one bit per word that is set if the word is toxic."""
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
         words = Words(chunk["text"])
         spans = chunk["spans"].flatten()
         owners = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths().fill_null(0))

@@ -93,7 +93,7 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability that a word is toxic, and that the next one is too.
 
-    The chains lie end to end from ``firsts``, and all of them advance together.
+    The chains lie end to end from ``firsts``.
     """
     odds, bond = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)), np.exp(coupling)
     forward = _messages(odds, bond, firsts)
@@ -134,13 +134,18 @@ def fit_crf(words: Words, toxic: np.ndarray, penalty: float = 0.1, steps: int =
 
 
 def _messages(odds: np.ndarray, bond: float, firsts: np.ndarray) -> np.ndarray:
-    """The factor by which all that precedes a word in its chain changes the word's odds."""
-    lengths = np.diff(firsts)
-    longest_first = firsts[:-1][np.argsort(-lengths)]
-    n_longer = len(lengths) - np.bincount(lengths).cumsum()
-    messages = np.ones(len(odds))
-    for step, n_running in enumerate(n_longer[1:-1].tolist()):
-        at = longest_first[:n_running] + step
-        belief = odds[at] * messages[at]
-        messages[at + 1] = (1 + bond * belief) / (1 + belief)
+    """The factor by which all that precedes a word in its chain changes the word's odds.
+
+    All words pass their message on at once, and again whenever the one that they got has changed.
+    That ends in exactly the numbers of a pass from word to word. Since a word's influence fades
+    quickly, it takes a few sweeps however long the chain is.
+    """
+    messages, has_next = np.ones(len(odds)), np.ones(len(odds), bool)
+    has_next[firsts[firsts > 0] - 1] = False
+    senders = np.flatnonzero(has_next)
+    while len(senders):
+        belief, receivers = odds[senders] * messages[senders], senders + 1
+        passed = (1 + bond * belief) / (1 + belief)
+        senders = receivers[(passed != messages[receivers]) & has_next[receivers]]
+        messages[receivers] = passed
     return messages

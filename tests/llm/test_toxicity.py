@@ -43,6 +43,19 @@ def test_forward_backward_equals_a_sum_over_all_paths():
         assert both[start:end] == pytest.approx([*(weights @ bonds / weights.sum()), 0])
 
 
+@pytest.mark.parametrize("coupling", [-8.0, 0.0, 8.0])
+def test_a_long_chain_of_undecided_words_equals_a_pass_from_word_to_word(coupling):
+    scores = np.random.default_rng(1).normal(-coupling if coupling > 0 else 4, 0.1, 3000)
+    steps = [np.exp([[0, score], [0, score + coupling]]) for score in scores]
+    forward, backward = [np.array([1.0, 0])], [np.ones(2)]
+    for step, step_back in zip(steps, reversed(steps)):
+        forward.append(forward[-1] @ step / forward[-1].sum())
+        backward.append(step_back @ backward[-1] / backward[-1].sum())
+    weights = np.array(forward[1:]) * backward[-2::-1]
+    alone, _ = forward_backward(scores, coupling, np.array([0, len(scores)]))
+    assert alone == pytest.approx(weights[:, 1] / weights.sum(axis=1), rel=1e-10)
+
+
 def test_offsets_count_code_points_to_the_end_of_a_long_text(spark, model):
     text = f"🙂 é «Zuffel» {prose(7, 30_000)} GROBNIK!"
     [(predicted, spans)] = rows_of(
