@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.nn_descent import Descent, descend
-from claimsieve.llm.vector_blocks import mark_core, weigh_tile
+from claimsieve.llm.vector_blocks import ANGLE_ERROR, measure_angles, reach_tile, weigh_tile
+from claimsieve.llm.vector_tiles import compare_in_tiles
 from claimsieve.operators.graph import both_ways, connected_components
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import rank_rows
 from claimsieve.operators.staging import materialize, stage, stage_as_table
 
-_TILE_SIZE = 2048
 _USABLE = """exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 
@@ -25,7 +26,8 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     Returns for every row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable), ``kept`` (whether that is its own) and the search's audited
     ``recall``. Every link is true; few may be missed. Equal vectors are searched as one node. Where
-    a crowd of near copies overflows the longest list, its links are counted exactly, not listed.
+    a crowd of near copies overflows the longest list, its links are not listed but found exactly,
+    also those to other crowds and to lone vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Repeated rows link with each other and get the
@@ -55,9 +57,14 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
         .fillna({"saturated": False})
     )
     listed = lookup_join(links.toDF("node", "dst"), saturated, "node", "left_anti")
-    linked = lookup_join(listed, nodes.select("node AS dst", "weight AS linked"), "dst").drop("dst")
+    weights = labelled.where("NOT saturated").selectExpr("node AS dst", "weight AS linked")
+    linked = lookup_join(listed, nodes.derive(weights), "dst").drop("dst")
     if saturated.rows:
-        linked = linked.union(_links_in_crowds(labelled, settings.threshold))
+        crowded, bridges = _links_of_crowds(labelled, settings.threshold)
+        linked = linked.union(crowded)
+        merged = connected_components(bridges).select("node AS component", "component AS merged")
+        labelled = lookup_join(labelled.drop("vector"), merged, "component", "left")
+        labelled = labelled.withColumn("component", F.coalesce("merged", "component"))
 
     components = labelled.groupBy("component").agg(
         F.expr("min(first_id) AS component_id"), F.expr("count(*) AS n_nodes")
@@ -80,15 +87,17 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     )
 
 
-def _links_in_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Parts of the weight that each saturated node is ``linked`` with in its component.
+def _links_of_crowds(nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """All links with a saturated end, as parts of the weight that each ``node`` is ``linked`` with
+    and as edges between components.
 
-    The *core* around a crowd's centre is linked throughout, so its total weight settles all pairs
-    inside it. Only pairs with a node outside the core are compared, in tiles that return sums.
+    A *crowd* is the saturated nodes of a component. Its *core*, within half the threshold angle of
+    its centre, is linked throughout, so the core's total weight settles all pairs inside it. Only
+    pairs with a node outside the core are compared, in tiles that return sums.
     """
-    centres = (
-        nodes.where("saturated")
-        .selectExpr("component", "posexplode(vector)")
+    saturated = nodes.where("saturated").select("component", "node", "vector", "weight")
+    centres = stage(
+        saturated.selectExpr("component", "posexplode(vector)")
         .groupBy("component", "pos")
         .agg(F.expr("avg(col) AS mean"), F.expr("count(*) AS n"))
         .groupBy("component")
@@ -97,33 +106,44 @@ def _links_in_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
             F.expr("max(n) AS n_saturated"),
         )
     )
-    members = lookup_join(nodes, centres, "component", frequency="n_saturated")
-    members = members.select("component", "node", "vector", "weight", "saturated", "centre")
-    marked = members.drop("centre").withColumn("in_core", F.lit(True)).schema
-    members = materialize(members.mapInArrow(partial(mark_core, threshold=threshold), marked))
+    members = lookup_join(saturated, centres, "component", frequency="n_saturated")
+    measured = members.drop("centre").withColumn("angle", F.lit(0.0)).schema
+    members = materialize(members.mapInArrow(measure_angles, measured))
+    members = members.withColumn("in_core", F.col("angle") < math.acos(threshold) / 2 - ANGLE_ERROR)
 
     core = members.where("in_core").drop("vector")
     totals = core.groupBy("component").agg(F.expr("sum(weight) AS core_weight"))
-    inside = lookup_join(core.where("saturated"), totals, "component", frequency="core_weight")
+    inside = lookup_join(core, totals, "component", frequency="core_weight")
+
+    radii = members.groupBy("component").agg(F.expr("max(angle) AS radius"))
+    nearby = _within_reach(nodes, centres.frame.join(radii, "component"), threshold)
 
     # Queries in the core meet the nodes outside it, and the other queries meet all nodes.
-    sides = "component", "node", "vector", "weight"
-    queries = members.where("saturated").selectExpr(
-        *sides, "in_core AS from_core", "true AS is_query"
-    )
+    sides = "component AS crowd", "component", "node", "vector", "weight", "true AS saturated"
+    queries = members.selectExpr(*sides, "in_core AS from_core", "true AS is_query")
     met_by = "explode(if(in_core, array(false), array(false, true)))"
     rows = queries.union(members.selectExpr(*sides, met_by, "false"))
-    grid = rows.groupBy("component", "from_core").agg(
-        F.expr(f"ceil(count_if(is_query) / {_TILE_SIZE}) AS height"),
-        F.expr(f"ceil(count_if(NOT is_query) / {_TILE_SIZE}) AS width"),
+    rows = rows.union(nearby.selectExpr("*", "explode(array(false, true))", "false"))
+    weigh = partial(weigh_tile, threshold=threshold)
+    schema = "node bigint, linked bigint, src bigint, dst bigint"
+    compared = materialize(compare_in_tiles(rows, ["crowd", "from_core"], weigh, schema))
+    return (
+        compared.select("node", "linked").union(inside.selectExpr("node", "core_weight - weight")),
+        compared.where("src <> dst").select("src", "dst").distinct(),
+    )
+
+
+def _within_reach(nodes: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Each ``crowd`` with the other nodes that its ``centre`` and ``radius`` cannot rule out."""
+    others = nodes.selectExpr(
+        "component", "node", "CAST(vector AS array<double>) AS vector", "weight", "saturated"
     )
-    tile_rows = "if(is_query, array(node % height), sequence(0, height - 1))"
-    tile_columns = "if(is_query, sequence(0, width - 1), array(node % width))"
-    compared = (
-        lookup_join(rows, grid.where("height * width > 0"), ["component", "from_core"])
-        .withColumn("y", F.explode(F.expr(tile_rows)))
-        .withColumn("x", F.explode(F.expr(tile_columns)))
-        .groupBy("component", "from_core", "y", "x")
-        .applyInArrow(lambda tile: weigh_tile(tile, threshold), "node bigint, linked bigint")
+    rows = (
+        crowds.selectExpr("component AS node", "centre AS vector", "radius", "true AS is_query")
+        .unionByName(others.withColumn("is_query", F.lit(False)), allowMissingColumns=True)
+        .withColumn("dimension", F.size("vector"))
     )
-    return compared.union(inside.selectExpr("node", "core_weight - weight"))
+    schema = """crowd bigint, component bigint, node bigint, vector array<double>, weight bigint,
+        saturated boolean"""
+    reach = partial(reach_tile, threshold=threshold)
+    return materialize(compare_in_tiles(rows, ["dimension"], reach, schema))

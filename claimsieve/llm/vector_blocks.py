@@ -12,6 +12,8 @@ from claimsieve.llm.batches import chunks, runs
 from claimsieve.operators.arrays import Batches, to_matrix
 
 PROPOSALS = "node bigint, other bigint, cosine double"
+# More than rounding can change an angle that is taken from a cosine.
+ANGLE_ERROR = 1e-5
 _CODE_BITS, _BLOCK_SIZE = 62, 128
 
 
@@ -82,25 +84,62 @@ def count_true_links(batches: Batches, queries: list[pa.RecordBatch], threshold:
                 yield pa.record_batch({"node": query_part["node"], "n_true": counts})
 
 
-def mark_core(batches: Batches, threshold: float) -> Batches:
-    """Say whether each vector is within half the threshold angle of its ``centre``.
+def measure_angles(batches: Batches) -> Batches:
+    """Add each vector's ``angle`` to its ``centre``: the widest if that has no direction."""
+    for part, units in by_dimension(batches):
+        cosines = (units * unit_rows(part["centre"])).sum(axis=1)
+        angles = np.arccos(np.nan_to_num(cosines, nan=-1).clip(-1, 1))
+        yield part.drop_columns("centre").append_column("angle", pa.array(angles))
+
+
+def reach_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each query, the centre of a ``crowd``, the rows outside it that may link with it.
 
-    Any two that are, link with each other by the triangle inequality.
+    By the triangle inequality, none does that is beyond its ``radius`` plus the threshold angle.
     """
-    half_angle = ((1 + threshold) / 2) ** 0.5 + 1e-9
-    for part, units in by_dimension(batches):
-        in_core = (units * unit_rows(part["centre"])).sum(axis=1) >= half_angle
-        yield part.drop_columns("centre").append_column("in_core", pa.array(in_core))
+    centres, others = _sides(tile)
+    near = np.zeros((len(centres), len(others)), bool)
+    if near.size:
+        reach = centres["radius"].to_numpy() + np.arccos(threshold) + ANGLE_ERROR
+        least = np.where(reach < np.pi, np.cos(reach), -np.inf)
+        far = unit_rows(centres["vector"]) @ unit_rows(others["vector"]).T < least[:, None]
+        own = centres["node"].to_numpy()[:, None] == others["component"].to_numpy()
+        near = ~(far | (own & others["saturated"].to_numpy()))
+    crowd_no, other_no = near.nonzero()
+    found = others.select(["component", "node", "vector", "weight", "saturated"]).take(other_no)
+    return found.add_column(0, "crowd", centres["node"].take(crowd_no))
 
 
 def weigh_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each query in the tile, the total ``weight`` of the other rows that it links with."""
-    queries, others = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-    totals = np.zeros(len(queries), np.int64)
+    """The total ``weight`` across the tile that each row links with, its crowd and its component.
+
+    A saturated row gets its links where it is a query, so on the other side they count as 0.
+    """
+    queries, others = _sides(tile)
+    forth, back = np.zeros(len(queries), np.int64), np.zeros(len(others), np.int64)
+    for block, linked in _linked_blocks(queries, others, threshold):
+        forth[block] = linked @ others["weight"].to_numpy()
+        back += queries["weight"].to_numpy()[block] @ linked
+    rows = pa.concat_tables([queries, others]).select(["node", "crowd", "component"])
+    counted = np.append(forth, np.where(others["saturated"].to_numpy(), 0, back))
+    found = rows.rename_columns(["node", "src", "dst"]).add_column(1, "linked", pa.array(counted))
+    return found.filter(np.append(forth, back) > 0)
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+
+
+def _linked_blocks(
+    queries: pa.Table, others: pa.Table, threshold: float
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of the queries, each with a matrix of which others they link with."""
     if len(queries) and len(others):
-        sides = queries, unit_rows(queries["vector"]), others, unit_rows(others["vector"])
-        totals = _weigh_links(*sides, threshold, others["weight"].to_numpy())
-    return pa.table({"node": queries["node"], "linked": totals})
+        asking, nodes = queries["node"].to_numpy(), others["node"].to_numpy()
+        asked, units = unit_rows(queries["vector"]), unit_rows(others["vector"])
+        for start in range(0, len(asking), _BLOCK_SIZE):
+            block = slice(start, start + _BLOCK_SIZE)
+            yield block, (asked[block] @ units.T >= threshold) & (asking[block, None] != nodes)
 
 
 def _weigh_links(

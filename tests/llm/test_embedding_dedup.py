@@ -49,6 +49,26 @@ def test_pairs_chains_and_crowds_equal_brute_force(spark):
     assert_rows(found, brute_force(matrix), RESULT)
 
 
+def test_one_pair_joins_two_large_crowds_and_another_adds_a_lone_vector(spark):
+    offsets = np.random.default_rng(3).normal(size=(6001, 62))
+    # Vectors of neighbouring centres link only if they lie in the same direction from these.
+    offsets[3000], offsets[6000] = offsets[0], offsets[1]
+    offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
+    angles = np.repeat([0, 1, -1], [3000, 3000, 1]) * math.acos(0.899)
+    matrix = np.column_stack([7 * np.cos(angles), 7 * np.sin(angles), offsets])
+    found = deduplicate_vectors(embeddings(spark, list(enumerate(matrix.tolist()))))
+    n_links = {0: 3000, 1: 3000, 3000: 3000, 6000: 1}
+    assert_rows(found, [(no, n_links.get(no, 2999), 0, no == 0) for no in range(6001)], RESULT)
+
+
+def test_a_ring_of_copies_without_a_centre_beside_longer_vectors(spark, either_size):
+    half = [[float(x), 8.0 - abs(x)] for x in range(-8, 8)]
+    ring = np.array([*half, *half[:3], *-np.array(half)])
+    rows = [*enumerate(ring.tolist()), (100, [1.0, 2.0, 3.0])]
+    found = deduplicate_vectors(embeddings(spark, rows), Descent(neighbours=2, max_neighbours=2))
+    assert_rows(found, [*brute_force(ring), (100, 0, 100, True)], RESULT)
+
+
 def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(1000, 64))
