@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.nn_descent import Descent, descend
+from claimsieve.llm.nn_descent import Descent, NeighbourGraph, descend
 from claimsieve.llm.vector_blocks import ANGLE_ERROR, measure_angles, reach_tile, weigh_tile
 from claimsieve.llm.vector_tiles import compare_in_tiles
 from claimsieve.operators.graph import both_ways, connected_components
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import materialize, stage, stage_as_table
+from claimsieve.operators.staging import Staged, materialize, stage, stage_as_table
 
 _USABLE = """exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
@@ -27,7 +27,8 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     (the smallest id reachable), ``kept`` (whether that is its own) and the search's audited
     ``recall``. Every link is true; few may be missed. Equal vectors are searched as one node. Where
     a crowd of near copies overflows the longest list, its links are not listed but found exactly,
-    also those to other crowds and to lone vectors.
+    also those to other crowds and to lone vectors. The recall is the lower of that in crowds and
+    that outside them; it is null if links outside are so rare that the audit's sample has none.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Repeated rows link with each other and get the
@@ -69,7 +70,8 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     components = labelled.groupBy("component").agg(
         F.expr("min(first_id) AS component_id"), F.expr("count(*) AS n_nodes")
     )
-    totals = linked.groupBy("node").agg(F.expr("sum(linked) AS linked"))
+    totals = materialize(linked.groupBy("node").agg(F.expr("sum(linked) AS linked")))
+    recall = _final_recall(graph, totals, saturated, settings)
     found = (
         lookup_join(labelled.drop("vector"), components, "component", frequency="n_nodes")
         .join(totals, "node", "left")
@@ -83,10 +85,22 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(component_id, vec_id) AS component_id"),
         F.expr("coalesce(component_id, vec_id) <=> vec_id AS kept"),
-        F.lit(float(graph.recall)).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
+def _final_recall(
+    graph: NeighbourGraph, totals: DataFrame, saturated: Staged, settings: Descent
+) -> float | None:
+    """Hold the final counts against the true ones, for crowds and for the rest on their own."""
+    audited = lookup_join(graph.truth.frame.join(totals, "node", "left"), saturated, "node", "left")
+    shares = audited.groupBy("saturated").agg(F.expr("avg(nvl(linked, 0) / n_true) AS share"))
+    recall = min((row.share for row in shares.collect()), default=1.0)
+    if recall < settings.min_recall:
+        raise RuntimeError(f"The counted links have a recall of only {recall:.3f}")
+    return None if graph.recall is None else recall
+
+
 def _links_of_crowds(nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """All links with a saturated end, as parts of the weight that each ``node`` is ``linked`` with
     and as edges between components.

@@ -16,7 +16,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.llm.vector_blocks import PROPOSALS, count_true_links, project, propose
+from claimsieve.llm.vector_blocks import PROPOSALS, audit_tile, project, propose
+from claimsieve.llm.vector_tiles import compare_in_tiles
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import LoopState, Staged, stage, stage_as_table
 from claimsieve.options import require_number
@@ -25,6 +26,7 @@ from claimsieve.session import shuffle_partitions
 _NO_NEIGHBOURS = "CAST(array() AS array<struct<cosine: double, other: bigint>>)"
 _GROWTH = 4
 _SETTLED = 1.002
+_AUDITED_SHARE = 0.02
 _LEAF_SIZE = 64
 
 
@@ -33,9 +35,11 @@ class Descent:
     """The settings of a search.
 
     A list starts with room for ``neighbours``. It is *saturated* when all of them are links, and
-    is then enlarged, up to ``max_neighbours``. The descent ends once a pass enlarges no list and
-    adds next to no links, and an audit of ``audit_size`` nodes against all others shows that their
-    lists have ``min_recall`` of what they should. If ``max_passes`` do not get there, it fails.
+    is then enlarged, up to ``max_neighbours``. Links between two unsaturated nodes are *ordinary*,
+    and only they show progress, since a crowd fills its lists at once. The descent ends once a pass
+    enlarges no list and adds next to no ordinary links, and an audit shows that the lists have
+    ``min_recall`` of them. If ``max_passes`` do not get there, it fails. The audit compares one
+    node in fifty, or about ``audit_size`` if that is more, with all others.
     """
 
     threshold: float = 0.9
@@ -56,18 +60,30 @@ class Descent:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``links`` from a ``node`` to an ``other``, further ``ties`` of nodes that links connect,
-    the nodes that are still ``saturated`` at the largest list size, and the audited ``recall``."""
+    """``links`` from a ``node`` to an ``other``, further ``ties`` of nodes that links connect, and
+    the nodes that are still ``saturated`` at the largest list size.
+
+    ``truth`` has the audited nodes that have links, with the weight of all of these as ``n_true``.
+    ``recall`` is that of the ordinary links, or None if only a sample was audited and it has none.
+    """
 
     links: DataFrame
     ties: DataFrame
     saturated: DataFrame
-    recall: float
+    truth: Staged
+    recall: float | None
 
 
 def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
-    """Build the graph over rows of a distinct, positive ``node`` and a usable ``vector``."""
-    truth = _audit_sample(nodes, settings)
+    """Build the graph over rows of a distinct, positive ``node`` and a usable ``vector``.
+
+    An optional ``weight`` says how many equal vectors a node stands for.
+    """
+    if "weight" not in nodes.frame.columns:
+        nodes = nodes.select("*", "1L AS weight")
+    n_audited = max(settings.audit_size, math.ceil(_AUDITED_SHARE * nodes.rows))
+    audited = nodes.frame.where(f"pmod(xxhash64(node), {max(nodes.rows, 1)}) < {n_audited}")
+    truth = _true_links(audited, nodes.frame, settings.threshold)
     n_projections = _projections_per_pass(nodes.rows, settings.threshold)
     state = nodes.select(
         "node",
@@ -76,22 +92,29 @@ def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
         "-2D AS bar",
         f"{_NO_NEIGHBOURS} AS neighbours",
     )
-    loop, ties, n_links, recall = LoopState(), [], -1, 0.0
+    loop, ties, recall = LoopState(), [], 0.0
     for number in range(settings.max_passes):
         seeds = range(number * n_projections, (number + 1) * n_projections)
         offered = _local_joins(state, seeds, settings)
         ties.append(offered.where("cosine IS NULL").drop("cosine"))
         state = loop.advance(_resized(_keep_best(state.frame, offered, settings), settings))
 
-        lists, before = state.frame, n_links
-        n_links, n_enlarged = lists.selectExpr("nvl(sum(n_links), 0)", "count_if(enlarged)").first()
-        if not n_enlarged and n_links <= before * _SETTLED:
-            recall = _recall(lists, truth)
-            if recall >= settings.min_recall:
-                links = lists.selectExpr("node", "explode(slice(neighbours.other, 1, n_links))")
-                saturated = lists.where("n_links = capacity").select("node")
+        if number == 0 or not state.frame.where("enlarged").isEmpty():
+            continue
+        links = state.frame.selectExpr(
+            "node", "explode(slice(neighbours.other, 1, n_links)) AS other", "earlier"
+        ).selectExpr("node", "other", "array_contains(earlier, other) AS known")
+        saturated = state.derive(state.frame.where("n_links = capacity").select("node"))
+        ordinary = lookup_join(links, saturated, "node", "left_anti")
+        ordinary = lookup_join(ordinary, saturated.select("node AS other"), "other", "left_anti")
+        n_links, before = ordinary.selectExpr("count(*)", "count_if(known)").first()
+        if n_links <= before * _SETTLED:
+            recall = _recall(nodes, ordinary, saturated, truth, settings.threshold)
+            if recall is None and n_audited >= nodes.rows:
+                recall = 1.0
+            if recall is None or recall >= settings.min_recall:
                 tied = reduce(DataFrame.union, ties)
-                return NeighbourGraph(links.toDF("node", "other"), tied, saturated, recall)
+                return NeighbourGraph(links.drop("known"), tied, saturated.frame, truth, recall)
     raise RuntimeError(f"Not settled after {settings.max_passes} passes, at recall {recall:.3f}")
 
 
@@ -140,6 +163,7 @@ def _keep_best(lists: DataFrame, offered: DataFrame, settings: Descent) -> DataF
         .agg(F.expr("sort_array(collect_list(struct(cosine, other)), false) AS best"))
     )
     kept = F.expr(f"slice(coalesce(best, {_NO_NEIGHBOURS}), 1, capacity)")
+    lists = lists.withColumn("earlier", F.col("neighbours.other"))
     return lists.join(best, "node", "left").withColumn("neighbours", kept)
 
 
@@ -152,6 +176,7 @@ def _resized(lists: DataFrame, settings: Descent) -> DataFrame:
         "node",
         "vector",
         "neighbours",
+        "earlier",
         "n_links",
         f"{enlarged} AS enlarged",
         f"if({enlarged}, {larger}, capacity) AS capacity",
@@ -159,20 +184,25 @@ def _resized(lists: DataFrame, settings: Descent) -> DataFrame:
     )
 
 
-def _audit_sample(nodes: Staged, settings: Descent) -> Staged:
-    """Those of a fixed sample of nodes that have links, with their number by brute force."""
-    vectors = nodes.frame.select("node", "vector")
-    sample = vectors.orderBy(F.xxhash64("node")).limit(settings.audit_size).toArrow()
-    count = partial(count_true_links, queries=sample.to_batches(), threshold=settings.threshold)
-    return stage(
-        vectors.mapInArrow(count, "node bigint, n_true bigint")
-        .where("n_true > 0")
-        .groupBy("node")
-        .agg(F.expr("sum(n_true) AS n_true"))
-    )
-
-
-def _recall(state: DataFrame, truth: Staged) -> float:
-    """The mean over nodes, so that a few crowds cannot make up for many missed pairs."""
-    audited = lookup_join(state, truth, "node")
-    return audited.selectExpr("nvl(avg(least(n_links / least(n_true, capacity), 1)), 1)").first()[0]
+def _true_links(queries: DataFrame, others: DataFrame, threshold: float) -> Staged:
+    """Those of the queries that link with others, and the weight of these, by brute force."""
+    sides = "node", "vector", "weight", "size(vector) AS dimension"
+    rows = queries.selectExpr(*sides, "true AS is_query").union(others.selectExpr(*sides, "false"))
+    count = partial(audit_tile, threshold=threshold)
+    counts = compare_in_tiles(rows, ["dimension"], count, "node bigint, n_true bigint")
+    return stage(counts.groupBy("node").agg(F.expr("sum(n_true) AS n_true")))
+
+
+def _recall(
+    nodes: Staged, ordinary: DataFrame, saturated: Staged, truth: Staged, threshold: float
+) -> float | None:
+    """The share of its ordinary links that an audited node lists, as a mean over those with any."""
+    if not saturated.frame.isEmpty():
+        unsaturated = lookup_join(nodes.frame, saturated, "node", "left_anti")
+        audited = lookup_join(unsaturated, truth, "node", "left_semi")
+        truth = _true_links(audited, unsaturated, threshold)
+    listed = lookup_join(ordinary, truth, "node", "left_semi")
+    weighed = lookup_join(listed, nodes.select("node AS other", "weight"), "other")
+    found = weighed.groupBy("node").agg(F.expr("sum(weight) AS linked"))
+    audited = truth.frame.join(found, "node", "left")
+    return audited.selectExpr("avg(nvl(linked, 0) / n_true)").first()[0]

@@ -74,14 +74,13 @@ def propose(batches: Batches, threshold: float) -> Batches:
         yield pa.record_batch({"node": node, "other": other, "cosine": cosine})
 
 
-def count_true_links(batches: Batches, queries: list[pa.RecordBatch], threshold: float) -> Batches:
-    """For each of the queries, how many other nodes of these batches it links with."""
-    asked = list(by_dimension(queries))
-    for part, units in by_dimension(batches):
-        for query_part, query_units in asked:
-            if query_units.shape[1] == units.shape[1]:
-                counts = _weigh_links(query_part, query_units, part, units, threshold, weights=1)
-                yield pa.record_batch({"node": query_part["node"], "n_true": counts})
+def audit_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each query that has links in the tile, the total ``weight`` of their other ends."""
+    queries, others = _sides(tile)
+    totals = np.zeros(len(queries), np.int64)
+    for block, linked in _linked_blocks(queries, others, threshold):
+        totals[block] = linked @ others["weight"].to_numpy()
+    return pa.table({"node": queries["node"], "n_true": totals}).filter(totals > 0)
 
 
 def measure_angles(batches: Batches) -> Batches:
@@ -142,22 +141,6 @@ def _linked_blocks(
             yield block, (asked[block] @ units.T >= threshold) & (asking[block, None] != nodes)
 
 
-def _weigh_links(
-    queries: pa.Table | pa.RecordBatch,
-    query_units: np.ndarray,
-    others: pa.Table | pa.RecordBatch,
-    units: np.ndarray,
-    threshold: float,
-    weights: np.ndarray | int,
-) -> np.ndarray:
-    asking, nodes, totals = queries["node"].to_numpy(), others["node"].to_numpy(), []
-    for start in range(0, len(asking), _BLOCK_SIZE):
-        block = slice(start, start + _BLOCK_SIZE)
-        linked = (query_units[block] @ units.T >= threshold) & (asking[block, None] != nodes)
-        totals.append((linked * weights).sum(axis=1))
-    return np.concatenate(totals)
-
-
 def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows that are connected to an earlier one, and for each the earliest such."""
     own = roots = np.arange(len(linked))

@@ -1,8 +1,10 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from claimsieve.llm import nn_descent
 from claimsieve.llm.embedding_dedup import deduplicate_vectors
 from claimsieve.llm.nn_descent import Descent, descend
 from claimsieve.operators.staging import stage
@@ -81,6 +83,37 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     assert found.first().recall == pytest.approx(recall, abs=0.01)
 
 
+def test_a_crowd_does_not_make_up_for_missed_pairs(spark):
+    chance = np.random.default_rng(4)
+    planes = np.linalg.qr(chance.normal(size=(300, 64, 2))).Q
+    pairs = [planes[:, :, 0], planes @ [0.901, math.sqrt(1 - 0.901**2)]]
+    matrix = np.vstack([*pairs, around(chance, np.eye(64)[0], 1400, 0.01)])
+    rows = embeddings(spark, list(enumerate(matrix.tolist())))
+
+    def withhold_some(lists, offered, settings):
+        offered = offered.where("cosine NOT BETWEEN 0.9 AND 0.902 OR (node + other) % 15 > 0")
+        return keep_best(lists, offered, settings)
+
+    keep_best = nn_descent._keep_best
+    with mock.patch.object(nn_descent, "_keep_best", withhold_some):
+        with pytest.raises(RuntimeError, match="Not settled"):
+            deduplicate_vectors(rows, Descent(max_neighbours=6, max_passes=6))
+
+
+def test_the_audit_grows_with_the_table(spark):
+    matrix = around(np.random.default_rng(5), np.eye(8)[0], 1500, 0.01)
+    nodes = frame(spark, list(enumerate(matrix.tolist(), 1)), "node bigint, vector array<double>")
+    graph = descend(stage(nodes), Descent(max_neighbours=6, audit_size=1))
+    assert graph.truth.rows == pytest.approx(30, abs=15)
+    assert set(rows_of(graph.truth.frame, "n_true")) == {(1499,)}
+
+
+@pytest.mark.parametrize(("audit_size", "recall"), [(4, None), (16, 1.0)])
+def test_without_links_only_a_full_audit_gives_a_recall(spark, audit_size, recall):
+    rows = embeddings(spark, list(enumerate(np.eye(16).tolist())))
+    assert deduplicate_vectors(rows, Descent(audit_size=audit_size)).first().recall == recall
+
+
 def test_only_saturated_lists_grow_and_a_crowd_is_never_listed_in_full(spark):
     chance = np.random.default_rng(2)
     axes = np.eye(8)
