@@ -49,6 +49,12 @@ _SPAN = "kind: string, start: bigint, end: bigint"
 _SEQUENCE_LENGTH, _BATCH_SIZE = 96, 48
 _CHUNK_BYTES = 2**19
 _NEAR_MISS = re.compile(r"[0-9@]\S{0,63}")
+# Far into an unbroken run the network has nothing to go by, so a long span of a built-in kind has
+# to show an at sign in some spelling, or digits in groups.
+_HALLMARKS = {
+    "email": re.compile(r"@|(?<![a-z])at(?![a-z])", re.IGNORECASE),
+    **dict.fromkeys(("ip", "card", "phone"), re.compile(r"[0-9]\W+[0-9]")),
+}
 
 
 def label_by_rules(docs: DataFrame, n_documents: int = 20_000) -> DataFrame:
@@ -91,8 +97,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, drop: Sequence[str]
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
     was found ``by_rule``. All spans of the rules stay, and the tagger adds those that overlap none
-    of them and are no longer than the 96 characters of a training sequence. They are in order of
-    start, and then of kind as in ``KINDS``.
+    of them, however long. One that is longer than a training sequence and of a built-in kind must
+    roughly have that kind's shape. They are in order of start, and then of kind as in ``KINDS``.
 
     The tagger reads every character. A null or empty text has no spans. Rows are handled one by one
     without a shuffle, so null or repeated ids need no care; a column ``spans`` is replaced.
@@ -139,11 +145,16 @@ def _combine(text: str, tagged: list[Span]) -> list[tuple]:
     for kind, start, end in tagged:
         value = text[start:end]
         start, end = end - len(value.lstrip()), start + len(value.rstrip())
-        if 0 < end - start <= _SEQUENCE_LENGTH and not covered[start:end].any():
+        if start < end and _plausible(kind, text[start:end]) and not covered[start:end].any():
             spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: span[1])
 
 
+def _plausible(kind: str, value: str) -> bool:
+    hallmark = _HALLMARKS.get(kind)
+    return len(value) <= _SEQUENCE_LENGTH or not hallmark or bool(hallmark.search(value))
+
+
 def _cut_snippets(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         rows = [snippet for row in chunk.to_pylist() for snippet in _snippets(**row)]
@@ -160,7 +171,7 @@ def _snippets(text: str, spans: list[dict] | None) -> Iterator[tuple[str, str, s
     edges = [0, *(edge for span in usable for edge in span[1:]), len(text)]
     gaps, reach = [text[a:b] for a, b in zip(edges[::2], edges[1::2])], _SEQUENCE_LENGTH
     for left, span, right in zip(gaps, usable, gaps[1:]):
-        yield left[-reach:], text[span.start : span.end][:reach], right[:reach], span.kind
+        yield left[-reach:], text[span.start : span.end], right[:reach], span.kind
     for gap in filter(None, gaps):
         start = zlib.crc32(gap.encode()) % max(1, len(gap) - reach)
         yield gap[start : start + reach], "", gap[start + reach : start + 2 * reach], ""
@@ -171,7 +182,7 @@ def _snippets(text: str, spans: list[dict] | None) -> Iterator[tuple[str, str, s
 def _training_batches(
     snippets: Sequence[Row], kinds: Sequence[str], chance: random.Random
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless symbols and tags, with every value whole and at a random place in its sequence."""
+    """Endless symbols and tags, with every value at a random place in its sequence."""
     plain = [row for row in snippets if not row.value] or [("", "", "", "")]
     labelled = [row for row in snippets if row.kind] or plain
     near_misses = [row for row in snippets if row.value and not row.kind] or plain
@@ -189,15 +200,25 @@ def _training_batches(
         pools = chance.choices([labelled, near_misses, plain, None], [3, 2, 3, 5], k=_BATCH_SIZE)
         for column, pool in enumerate(pools):
             left, value, right, kind = chance.choice(pool) if pool else respelled()
-            start = chance.randint(0, _SEQUENCE_LENGTH - len(value))
-            text = left[max(0, len(left) - start) :].rjust(start) + value + right
+            start = _place(len(value), chance)
+            lead, skipped = max(start, 0), max(-start, 0)
+            text = left[max(0, len(left) - lead) :].rjust(lead) + value[skipped:] + right
             texts.append(text[:_SEQUENCE_LENGTH].ljust(_SEQUENCE_LENGTH))
             if kind and value:
-                tags[start : start + len(value), column] = 2 * kinds.index(kind) + 2
-                tags[start, column] -= 1
+                tags[lead : start + len(value), column] = 2 * kinds.index(kind) + 2
+                if not skipped:
+                    tags[start, column] -= 1
         yield symbols_of("".join(texts)).reshape(_BATCH_SIZE, -1).T, tags
 
 
+def _place(length: int, chance: random.Random) -> int:
+    """Where a value starts in its sequence. A longer one shows its head, tail or middle."""
+    room, context = _SEQUENCE_LENGTH - length, _SEQUENCE_LENGTH // 2
+    if room >= 0:
+        return chance.randint(0, room)
+    return chance.randint(*chance.choice([(0, context), (room - context, room), (room, 0)]))
+
+
 def _invent(placeholder: str, chance: random.Random) -> str:
     if placeholder == "N":
         return "9" * chance.randint(1, 3)

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -170,5 +171,32 @@ def test_a_new_kind_is_learned_from_labelled_spans(spark):
     assert found_in(spark, fitted, [text]) == [[("member", "#77777#m", False)]]
 
 
+def test_a_long_labelled_value_is_learned_to_its_end_and_redacted(spark):
+    # Made-up keys, whose last part looks unlike their first hundred characters.
+    def key(no, groups):
+        return "#" + f"{no:03}#" * groups + "~^" * 20
+
+    examples = []
+    for no in range(100):
+        lead, value = prose(no, 9), key(no, 30)
+        span = {"kind": "key", "start": len(lead) + 1, "end": len(lead) + 1 + len(value)}
+        examples.append((f"{lead} {value} {prose(-no, 9)}", [span]))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    fitted = fit_tagger(frame(spark, examples, schema), steps=200)
+    left, value, right = prose(500, 5), key(777, 200), prose(501, 5)
+    texts = [f"{left} {value} {right}"]
+    assert found_in(spark, fitted, texts) == [[("key", value, False)]]
+    redacted = redact_personal_data(documents(spark, texts), fitted)
+    assert_rows(redacted, [(f"{left} [KEY] {right}",)], ["text"])
+
+
+def test_a_long_tagged_span_is_judged_by_its_shape(spark):
+    # A made-up address.
+    address = "robin." * 20 + "lee [at] example [dot] org"
+    tags_all = SimpleNamespace(find=lambda texts: [[("email", 0, len(text))] for text in texts])
+    assert found_in(spark, tags_all, [address]) == [[("email", address, False)]]
+    assert found_in(spark, tags_all, ["x" * 500]) == [[]]
+
+
 def test_an_empty_table(spark):
     assert found_in(spark, fit_tagger(label_by_rules(documents(spark, [])), steps=2), []) == []
