@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm import mixing, personal_data, sharding, token_files, toxicity
+from claimsieve.llm.byte_pairs import BytePairTokenizer
 from claimsieve.llm.contact_rules import KINDS
 from claimsieve.llm.digest_index import deduplicate
 from claimsieve.llm.documents import doc_id, read_corpus, whole_text
@@ -20,6 +21,7 @@ from claimsieve.session import fresh_folder
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
 
@@ -122,3 +124,17 @@ def token_sequences(
     token_files.write_token_files(read_corpus(spark, data_dir), tokenizer, output, layout)
     stored = token_files.read_token_files(spark, output)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def byte_pair_tokens(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of its ids and their text."""
+    tokenizer = BytePairTokenizer(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizers))
+    docs = read_corpus(spark, data_dir).select(doc_id(), "text")
+    return tokenizer.round_trip(docs, drop=["text"]).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
