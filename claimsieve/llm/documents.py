@@ -17,7 +17,7 @@ from claimsieve.sources.tables import table_path
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Scan ``documents``, ``labels`` or ``embeddings`` of a data folder, with all its columns."""
+    """Scan ``documents`` or another corpus table of a data folder, with all its columns."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
