@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.billing import cycles, tariff, violations
+from claimsieve.billing import bundles, cycles, tariff, violations
 from claimsieve.sources.tables import read_table, read_tables
 
 
@@ -38,3 +38,8 @@ def code_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers who were paid more than once for the same procedure and amount within a visit."""
     return violations.repeated_billing(read_table(spark, data_dir, "claims"))
+
+
+def procedure_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedures that are billed together in a visit, and how much more often than by chance."""
+    return bundles.procedure_bundles(read_table(spark, data_dir, "claims"))
