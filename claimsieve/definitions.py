@@ -1,12 +1,15 @@
 """Plain DuckDB SQL that states what the queries return, for checking them on small data.
 
 Each definition is a file in the ``sql`` folder of its query's package. It reads the tables of a
-data folder by name, and the other definitions that it lists in a ``-- uses:`` line.
+data folder by name, and the other definitions that it lists in a ``-- uses:`` line. To apply a
+definition to other data, it writes ``{{name}}`` below its own ``WITH`` clauses, which then take the
+place of the tables and definitions of their names.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from pathlib import Path
 
 
@@ -23,8 +26,11 @@ def sql_definitions() -> dict[str, str]:
         )
         return list(dict.fromkeys(needed for part in direct for needed in [*used_by(part), part]))
 
-    def statement(name: str) -> str:
-        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{bodies[part]})" for part in used_by(name))
-        return f"WITH {parts}\nSELECT * FROM (\n{bodies[name]})" if parts else bodies[name]
+    def statement(name: str, replaced: Container[str] = ()) -> str:
+        own = re.findall(r"(\w+) AS \(", bodies[name])
+        body = re.sub(r"\{\{(\w+)\}\}", lambda inner: statement(inner[1], own), bodies[name])
+        needed = [part for part in used_by(name) if part not in replaced]
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{bodies[part]})" for part in needed)
+        return f"WITH {parts}\nSELECT * FROM (\n{body})" if parts else body
 
     return {name: statement(name) for name in bodies}

@@ -32,16 +32,24 @@ SHARE_AND_RATE_RULES = ("p90", "iqr")
 POOLED_FAMILY = "X"
 
 
+def declared_costs(lines: DataFrame, groupings: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``member_costs`` in the peer groups that can be read from the lines themselves."""
+    return member_costs(with_declared_groups(lines, groupings), [*by, *PEER_KEY])
+
+
 def peer_costs(claims: Claims, groupings: Sequence[str]) -> DataFrame:
     """``member_costs`` per peer group. A provider with several specialisms has a row in each."""
     require_choices("grouping", groupings, GROUPINGS)
-    lines, parts = Rollups.of(claims).lines, []
+    rollups, parts = Rollups.of(claims), []
     if declared := [grouping for grouping in groupings if grouping != "learned"]:
-        parts.append(member_costs(with_declared_groups(lines, declared), PEER_KEY))
+        parts.append(rollups.summary(declared_costs, declared))
     if "learned" in groupings:
         costs, peers = concurrently(
-            lines.sparkSession,
-            [lambda: materialize(member_costs(lines)), lambda: clustering.learned_peers(claims)],
+            rollups.lines.sparkSession,
+            [
+                lambda: materialize(rollups.summary(member_costs)),
+                lambda: clustering.learned_peers(claims),
+            ],
         )
         parts.append(costs.join(peers, "provider_id"))
     return reduce(DataFrame.unionByName, parts)

@@ -35,7 +35,7 @@ def combination_codes(
     weight: float = 1.0,
 ) -> DataFrame:
     """Flag providers who bill both ``codes`` in one visit. Each such visit costs ``unit_loss``."""
-    counts = lines.pair_counts(claims, codes)
+    counts = Rollups.of(claims).summary(lines.pair_counts, codes)
     loss = f"pair_visits * {float(unit_loss)}"
     return violation_hits(counts, "pair_visits", loss, MODELS["combination"], weight)
 
@@ -50,7 +50,7 @@ def periodic_often(
 ) -> DataFrame:
     """Flag providers who give a member a periodic treatment on more than ``max_number`` dates."""
     require_number("max_number", max_number, whole=True)
-    counts = lines.periodic_counts(claims, max_number, family)
+    counts = Rollups.of(claims).summary(lines.periodic_counts, max_number, family)
     loss = f"periodic_excess * {float(unit_loss)}"
     return violation_hits(counts, "periodic_excess", loss, MODELS["periodic_often"], weight)
 

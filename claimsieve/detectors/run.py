@@ -18,7 +18,7 @@ from claimsieve.detectors.settings import (
     validate_settings,
 )
 from claimsieve.features.rollups import Claims, Rollups
-from claimsieve.functions.dates import HOLIDAYS, as_date
+from claimsieve.functions.dates import HOLIDAYS, has_holiday_in
 from claimsieve.operators.staging import materialize
 from claimsieve.schemas import HITS
 from claimsieve.session import concurrently
@@ -48,7 +48,7 @@ def run_detectors(
     if year is not None:
         rollups = rollups.of_year(year)
         holidays = settings["weekends"].get("holidays", HOLIDAYS) if "weekends" in settings else ()
-        if holidays and all(as_date(day).year != year for day in holidays):
+        if holidays and not has_holiday_in(year, holidays):
             log.warning("None of the holidays lies in %d, so only weekends count as off days", year)
     lines = rollups.lines
     own = [

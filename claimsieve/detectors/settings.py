@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsieve.detectors import outliers, rules, trends
@@ -20,6 +20,7 @@ from claimsieve.functions.numbers import finite
 from claimsieve.operators.outliers import RULES
 from claimsieve.options import require_choice, require_dates, require_number, require_texts
 from claimsieve.patterns.peers import DECLARED_GROUPINGS, GROUPINGS
+from claimsieve.sources import store
 
 Settings = Mapping[str, Mapping[str, Any]]
 CustomDetectors = Mapping[str, Callable[..., DataFrame]]
@@ -116,6 +117,22 @@ def validate_settings(settings: Settings, custom: CustomDetectors | None = None)
             raise ValueError(f"Bad settings for detector {name!r}: {problem}") from None
 
 
+def write_settings(spark: SparkSession, settings: Settings, path: str) -> str:
+    """Publish settings under ``path``, and return the JSON file that holds them."""
+    validate_settings(settings)
+    with store.new_version(spark, path) as folder:
+        store.write_json(spark, settings, f"{folder}/settings.json")
+    return f"{folder}/settings.json"
+
+
+def read_settings(spark: SparkSession, path: str) -> Settings:
+    """The settings in a JSON file, or those that were last published under a path."""
+    folder = store.latest_version(spark, path)
+    settings = store.read_json(spark, f"{folder}/settings.json" if folder else path)
+    validate_settings(settings)
+    return settings
+
+
 def judge_saved_settings(saved: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each saved setting, and whether its whole profile is ``runnable``."""
     verdict = F.when(~F.col("detector").isin(*DETECTORS), "unknown_detector")

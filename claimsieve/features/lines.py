@@ -32,26 +32,34 @@ def claim_features(claims: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFram
     )
 
 
-def pair_visits(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> DataFrame:
+def pair_visits(
+    claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR, by: Sequence[str] = ()
+) -> DataFrame:
     """The visits in which both codes of the pair were billed, whatever the amounts."""
     first, second = (F.bool_or(F.col("procedure_code") == code) for code in pair)
     return (
         complete(claims, *VISIT)
         .where(F.col("procedure_code").isin(*pair))
-        .groupBy(*VISIT)
+        .groupBy(*by, *VISIT)
         .agg((first & second).alias("has_both"))
         .where("has_both")
-        .select(*VISIT)
+        .select(*by, *VISIT)
     )
 
 
-def pair_counts(claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR) -> DataFrame:
+def pair_counts(
+    claims: Claims, pair: Sequence[str] = codes.FORBIDDEN_PAIR, by: Sequence[str] = ()
+) -> DataFrame:
     """Per provider that has any: its number of ``pair_visits``."""
-    return pair_visits(claims, pair).groupBy("provider_id").agg(F.expr("count(*) AS pair_visits"))
+    visits = pair_visits(claims, pair, by)
+    return visits.groupBy(*by, "provider_id").agg(F.expr("count(*) AS pair_visits"))
 
 
 def periodic_overruns(
-    claims: Claims, max_number: int = PERIODIC_ALLOWANCE, family: str = codes.PERIODIC_FAMILY
+    claims: Claims,
+    max_number: int = PERIODIC_ALLOWANCE,
+    family: str = codes.PERIODIC_FAMILY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The members with periodic treatments on more than ``max_number`` dates at one provider.
 
@@ -61,10 +69,11 @@ def periodic_overruns(
     return (
         complete(claims, *VISIT)
         .where(codes.in_families([family]))
-        .groupBy("provider_id", "member_id")
+        .groupBy(*by, "provider_id", "member_id")
         .agg(F.collect_set("treatment_date").alias("dates"))
         .where(f"size(dates) > {max_number}")
         .selectExpr(
+            *by,
             "provider_id",
             "member_id",
             "bigint(size(dates)) AS n_dates",
@@ -75,8 +84,11 @@ def periodic_overruns(
 
 
 def periodic_counts(
-    claims: Claims, max_number: int = PERIODIC_ALLOWANCE, family: str = codes.PERIODIC_FAMILY
+    claims: Claims,
+    max_number: int = PERIODIC_ALLOWANCE,
+    family: str = codes.PERIODIC_FAMILY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per provider that has any: its ``periodic_excess``, the treatments beyond the allowance."""
-    overruns = periodic_overruns(claims, max_number, family)
-    return overruns.groupBy("provider_id").agg(F.expr("sum(n_excess) AS periodic_excess"))
+    overruns = periodic_overruns(claims, max_number, family, by)
+    return overruns.groupBy(*by, "provider_id").agg(F.expr("sum(n_excess) AS periodic_excess"))

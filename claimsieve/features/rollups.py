@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import threading
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.dates import HOLIDAYS, Holidays, as_date, in_year, is_off_day
+from claimsieve.functions.dates import HOLIDAYS, Holidays, in_year, is_off_day, split_holidays
 from claimsieve.functions.numbers import total
 from claimsieve.operators.staging import materialize
 
 T = TypeVar("T")
 
+# Called as `summarize(lines, *options, by=())`. Each row of its result comes from the lines of one
+# provider that agree in the columns `by`.
+Summarizer = Callable[..., DataFrame]
+
 
 class Rollups:
     """Claim lines together with their shared aggregates.
@@ -23,8 +29,9 @@ class Rollups:
     of them, from any thread, and the lines are scanned once per aggregate, not once per function.
     """
 
-    def __init__(self, lines: DataFrame, shared: bool = True):
+    def __init__(self, lines: DataFrame, shared: bool = True, holidays: Holidays = HOLIDAYS):
         self.lines = lines
+        self.holidays = holidays
         self._shared = shared
         self._results: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -36,7 +43,7 @@ class Rollups:
 
     def of_year(self, year: int) -> Rollups:
         """New rollups of the treatments in one year."""
-        return Rollups(self.lines.where(in_year(year)), self._shared)
+        return Rollups(self.lines.where(in_year(year)), self._shared, self.holidays)
 
     def once(self, key: Hashable, compute: Callable[[], T]) -> T:
         """The result kept under ``key``, computed by the first caller that needs it."""
@@ -45,20 +52,21 @@ class Rollups:
                 self._results[key] = compute()
             return self._results[key]
 
+    def summary(self, summarize: Summarizer, *options: object) -> DataFrame:
+        """Sum the lines up. Detectors read them in no other way, so subclasses can store the sums."""
+        return summarize(self.lines, *options)
+
     def by_code(self) -> DataFrame:
         """``n_lines`` and ``revenue`` per provider, specialism (even if null) and code."""
-        paid = complete(self.lines, "provider_id", "procedure_code", "paid_amt")
-        codes = paid.groupBy("provider_id", "prov_specialism", "procedure_code").agg(*_volume())
-        return self._keep("code", codes)
+        return self._keep("code", self.summary(code_totals))
 
     def by_month(self, holidays: Holidays | None = None) -> DataFrame:
         """``provider_months`` by ``month_no``, 1 to 12, with all years together.
 
         A caller that does not use the off-day columns leaves ``holidays`` open.
         """
-        holidays = HOLIDAYS if holidays is None else holidays
-        months = provider_months(self.lines, F.month("treatment_date").alias("month_no"), holidays)
-        return self._keep(("month", *holidays), months)
+        holidays = self.holidays if holidays is None else holidays
+        return self._keep(("month", *holidays), self.summary(month_totals, holidays))
 
     def _keep(self, key: Hashable, aggregate: DataFrame) -> DataFrame:
         # For a single use it stays lazy, so that the user's filters and columns reach the scan.
@@ -73,14 +81,13 @@ class StoredMonths(Rollups):
     """
 
     def __init__(self, months: DataFrame, holidays: Holidays = HOLIDAYS):
-        super().__init__(months, shared=False)
-        self._holidays = holidays
+        super().__init__(months, shared=False, holidays=holidays)
 
     def of_year(self, year: int) -> Rollups:
-        return StoredMonths(self.lines.where(in_year(year, "month_start")), self._holidays)
+        return StoredMonths(self.lines.where(in_year(year, "month_start")), self.holidays)
 
     def by_month(self, holidays: Holidays | None = None) -> DataFrame:
-        if holidays is not None and {*map(as_date, holidays)} != {*map(as_date, self._holidays)}:
+        if holidays is not None and split_holidays(holidays) != split_holidays(self.holidays):
             raise ValueError("The stored months were kept with other holidays")
         sums = ("n_lines", "revenue", "off_day_lines", "off_day_paid")
         months = self.lines.groupBy("provider_id", F.month("month_start").alias("month_no"))
@@ -95,12 +102,31 @@ def complete(claims: Claims, *columns: str) -> DataFrame:
     return Rollups.of(claims).lines.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def provider_months(lines: DataFrame, month: Column, holidays: Holidays = HOLIDAYS) -> DataFrame:
+def summary_name(summarize: Summarizer, options: Sequence[object]) -> str:
+    """A folder name for a summary, which stays the same when its options pass through JSON."""
+    written = json.dumps(options, default=str).encode()
+    return f"{summarize.__name__}-{hashlib.sha256(written).hexdigest()[:12]}"
+
+
+def code_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary behind ``Rollups.by_code``."""
+    paid = complete(lines, "provider_id", "procedure_code", "paid_amt")
+    return paid.groupBy(*by, "provider_id", "prov_specialism", "procedure_code").agg(*_volume())
+
+
+def month_totals(lines: DataFrame, holidays: Holidays, by: Sequence[str] = ()) -> DataFrame:
+    """The summary behind ``Rollups.by_month``."""
+    return provider_months(lines, F.month("treatment_date").alias("month_no"), holidays, by)
+
+
+def provider_months(
+    lines: DataFrame, month: Column, holidays: Holidays = HOLIDAYS, by: Sequence[str] = ()
+) -> DataFrame:
     """Per provider and ``month``, its lines and revenue, and the part of those on off days."""
     off_day = is_off_day(holidays=holidays)
     return (
         complete(lines, "provider_id", "treatment_date", "paid_amt")
-        .groupBy("provider_id", month)
+        .groupBy(*by, "provider_id", month)
         .agg(
             *_volume(),
             F.count_if(off_day).alias("off_day_lines"),

@@ -1,3 +1,4 @@
+-- uses: holidays
 SELECT *, CASE WHEN is_off_day THEN paid_amt WHEN NOT is_off_day THEN 0 END::DECIMAL(18, 2) AS off_day_amt
 FROM (
     SELECT *,
@@ -7,6 +8,6 @@ FROM (
            month(treatment_date)::INTEGER AS month_no,
            (month_no - 1) // 2 AS period_no,
            isodow(treatment_date) > 5
-               OR treatment_date IN ('2016-01-01', '2016-08-10', '2016-11-25', '2016-12-25') AS is_off_day
+               OR treatment_date IN (SELECT holiday FROM holidays) AS is_off_day
     FROM claims
 )

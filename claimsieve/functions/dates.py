@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Dates, their ISO texts, or texts of the form `--MM-DD` for that day of every year.
 Holidays = Sequence[dt.date | str]
 
 # The standard claims year and its holidays.
 CLAIMS_YEAR = 2016
 HOLIDAYS = ("2016-01-01", "2016-08-10", "2016-11-25", "2016-12-25")
+YEARLY_HOLIDAYS = ("--01-01", "--08-10", "--11-25", "--12-25")
 
 WORKING_DAYS_PER_WEEK = 5
 PAYMENT_WEEK_END = "Wed"
 
+_LEAP_YEAR = 2000
+
 
 def as_date(day: dt.date | str) -> dt.date:
     """A date from either a date or its ISO text, as settings files hold it."""
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
+def split_holidays(holidays: Holidays) -> tuple[set[dt.date], set[tuple[int, int]]]:
+    """The holidays that are single dates, and the month and day of those that recur."""
+    recurring = {day for day in holidays if str(day).startswith("--")}
+    in_any_year = (as_date(f"{_LEAP_YEAR}{day[1:]}") for day in recurring)
+    single = {as_date(day) for day in holidays if day not in recurring}
+    return single, {(day.month, day.day) for day in in_any_year}
+
+
+def has_holiday_in(year: int, holidays: Holidays) -> bool:
+    """Whether any of the holidays lies in the year."""
+    single, recurring = split_holidays(holidays)
+    absent = set() if calendar.isleap(year) else {(2, 29)}
+    return bool(recurring - absent) or any(day.year == year for day in single)
+
+
 def quarter_ends(year: int) -> list[dt.date]:
     """The last day of each quarter."""
     return [dt.date(year, *end) for end in ((3, 31), (6, 30), (9, 30), (12, 31))]
@@ -30,7 +50,12 @@ def quarter_ends(year: int) -> list[dt.date]:
 
 def is_holiday(day: str = "treatment_date", holidays: Holidays = HOLIDAYS) -> Column:
     """Whether the day is one of the holidays."""
-    return F.col(day).isin([as_date(holiday) for holiday in holidays])
+    single, recurring = split_holidays(holidays)
+    listed = F.col(day).isin(sorted(single))
+    if not recurring:
+        return listed
+    month_days = sorted(100 * month + day_no for month, day_no in recurring)
+    return listed | (100 * F.month(day) + F.day(day)).isin(month_days)
 
 
 def is_off_day(day: str = "treatment_date", holidays: Holidays = HOLIDAYS) -> Column:

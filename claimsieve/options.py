@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from numbers import Integral, Real
 
-from claimsieve.functions.dates import as_date
+from claimsieve.functions.dates import split_holidays
 
 
 def require_choice(name: str, value: object, allowed: Sequence[str]) -> None:
@@ -37,9 +37,8 @@ def require_texts(name: str, value: object, count: int | None = None) -> None:
 
 
 def require_dates(name: str, value: object) -> None:
-    """Refuse anything but a list of dates or their ISO texts."""
+    """Refuse anything but a list of dates, their ISO texts, or yearly days as ``--MM-DD``."""
     try:
-        for day in value:
-            as_date(day)
+        split_holidays(value)
     except (TypeError, ValueError):
         raise ValueError(f"{name} must be a list of dates, not {value!r}") from None

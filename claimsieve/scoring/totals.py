@@ -15,6 +15,9 @@ from claimsieve.operators.staging import stage
 # The points that the highest severity, the most money and the most flags are each worth.
 STANDARD_BLEND = (40, 40, 20)
 
+# Totals that agree to this many decimals are tied.
+RANK_DECIMALS = 8
+
 TOTALS = {
     "provider_id": "bigint",
     "weighted_score": "double",
@@ -24,7 +27,6 @@ TOTALS = {
 }
 
 _INGREDIENTS = ("weighted_score", "monetary", "n_flags")
-_RANK_DECIMALS = 8
 
 
 def clean_hits(hits: DataFrame) -> DataFrame:
@@ -87,6 +89,21 @@ def top_suspects(totals: DataFrame, k: int | None = 5) -> DataFrame:
     return ranked.select("risk_rank", "provider_id", "total_score", "monetary", "n_flags")
 
 
+def rank_movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each provider of either ranking with its score and rank in both, null where it is absent.
+
+    Its ``movement`` is new, dropped, up (towards rank 1), down or same.
+    """
+    earlier, later = (
+        ranking.selectExpr("provider_id", f"total_score AS score_{at}", f"risk_rank AS rank_{at}")
+        for ranking, at in ((before, "before"), (after, "after"))
+    )
+    movement = """CASE WHEN rank_before IS NULL THEN 'new' WHEN rank_after IS NULL THEN 'dropped'
+        WHEN rank_after < rank_before THEN 'up' WHEN rank_after > rank_before THEN 'down'
+        ELSE 'same' END"""
+    return earlier.join(later, "provider_id", "full").withColumn("movement", F.expr(movement))
+
+
 def _riskiest_first() -> list[Column]:
     # Rounding keeps the order of summation from deciding between equal scores.
-    return [F.round("total_score", _RANK_DECIMALS).desc(), F.col("provider_id")]
+    return [F.round("total_score", RANK_DECIMALS).desc(), F.col("provider_id")]

@@ -7,12 +7,14 @@ or the new content. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Container, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +75,23 @@ def scan(spark: SparkSession, schema: StructType | str, folders: Sequence[str])
     return spark.read.schema(schema).parquet(*folders)
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def write_json(spark: SparkSession, content: object, file: str) -> None:
+    """Write a few settings as a new file. Dates become their ISO texts."""
+    file_system, located = hadoop_path(spark, file)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(json.dumps(content, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, file: str) -> Any:
+    """The content of a small JSON file, on any file system that Spark can reach."""
+    return json.loads(spark.read.text(file, wholetext=True).first().value)
+
+
+def publish(df: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's whole content, and return a scan of what was written."""
-    return scan(df.sparkSession, df.schema, [write_version(df, path)])
+    folder = write_version(df, path, partitionBy=list(folders_by) or None)
+    written = scan(df.sparkSession, df.schema, [folder])
+    return written.select(df.columns) if folders_by else written
 
 
 def publish_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
