@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.billing.tariff import paid_above_tariff
 from claimsieve.detectors import run
 from claimsieve.detectors.settings import STANDARD_SETTINGS, standard_settings
-from claimsieve.functions.dates import CLAIMS_YEAR
-from claimsieve.plans import hybrid, overviews, profiles, reruns
+from claimsieve.functions.dates import CLAIMS_YEAR, YEARLY_HOLIDAYS
+from claimsieve.plans import hybrid, overviews, profiles, reruns, years
+from claimsieve.plans.refresh import RankingStore
 from claimsieve.schemas import HITS
 from claimsieve.session import fresh_folder
 from claimsieve.sources.tables import read_table, read_tables, table_path
@@ -31,6 +32,21 @@ def files_to_ranking(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def yearly_risk_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank providers in every treatment year on its own, beside their rank of the year before."""
+    claims_path, output = table_path(data_dir, "claims"), output or fresh_folder(spark, "yearly")
+    return years.run_yearly(spark, claims_path, STANDARD_SETTINGS, YEARLY_HOLIDAYS, output)
+
+
+def ranking_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring a stored ranking up to date after visit corrections, and show who moved."""
+    store = RankingStore(spark, output or fresh_folder(spark, "refreshed"))
+    if not store.exists():
+        store.create(read_table(spark, data_dir, "claims"))
+    store.refresh(read_table(spark, data_dir, "visit_corrections"))
+    return store.movements(since=0)
+
+
 def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of all nine detectors with the standard settings."""
     return run.run_detectors(read_table(spark, data_dir, "claims"))
