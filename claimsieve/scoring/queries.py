@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.detectors.run import run_detectors
-from claimsieve.scoring import totals, tuning
-from claimsieve.sources.tables import read_table
+from claimsieve.scoring import totals, tuning, weights
+from claimsieve.session import fresh_folder
+from claimsieve.sources.tables import read_table, read_tables
 
 
 def total_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,12 @@ def detector_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of each of the nine detectors against finished investigations."""
     hits = run_detectors(read_table(spark, data_dir, "claims"))
     return tuning.model_precision(hits, read_table(spark, data_dir, "investigations"))
+
+
+def tune_detector_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Weights under which proven offenders score above cleared providers, saved as settings."""
+    claims, investigations = read_tables(spark, data_dir, "claims", "investigations")
+    output = output or fresh_folder(spark, "weights")
+    return weights.tune_detector_weights(claims, investigations, output)
