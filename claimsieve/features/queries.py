@@ -46,3 +46,8 @@ def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's revenue per two-month period, set against the population's."""
     return timeline.seasonal_profile(read_table(spark, data_dir, "claims"))
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each provider's revenue changed level, beside its gradual trend."""
+    return timeline.revenue_change_points(read_table(spark, data_dir, "claims"))

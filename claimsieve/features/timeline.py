@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.features.rollups import Claims, Rollups
 from claimsieve.functions.dates import period_of_month
 from claimsieve.functions.numbers import ratio, total
+from claimsieve.operators.change_points import fit_line_and_step
 from claimsieve.operators.staging import materialize
 from claimsieve.schemas import TOTAL
 
@@ -29,6 +30,19 @@ def cumulative_revenue(claims: Claims) -> DataFrame:
     )
 
 
+def revenue_change_points(claims: Claims) -> DataFrame:
+    """Whether each provider's revenue changed in a step or gradually, and when.
+
+    Its series runs over ``n_months``, from its first to its last month with lines, empty months
+    counting as 0; a single month gives no row. ``slope`` is the monthly rise of the least-squares
+    line. The best step, the earliest if tied, goes from ``mean_before`` to ``mean_after`` in
+    ``step_month``. ``line_fit`` and ``step_fit`` are the shares of the variance that each explains,
+    null for constant revenue.
+    """
+    fits = fit_line_and_step(Rollups.of(claims).by_month(), ["provider_id"], "month_no", "revenue")
+    return fits.withColumnsRenamed({"length": "n_months", "step_at": "step_month"})
+
+
 def seasonal_profile(claims: Claims) -> DataFrame:
     """Per provider and two-month period with lines, its share of revenue beside the population's.
 
