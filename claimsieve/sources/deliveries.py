@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.csv_text import split_fields, typed, unquote
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import materialize
+from claimsieve.operators.staging import materialize, stage_as_table
 from claimsieve.options import require_choice
 from claimsieve.schemas import CLAIMS, CSV_HEADERS, ddl
 from claimsieve.sources.exports import FORMATS
 from claimsieve.sources.store import publish_all
+from claimsieve.sources.text_files import numbered_lines
 
 LINE_KEY = {"file_id": "bigint", "line_no": "int"}
 RAW_LINES = {**LINE_KEY, "line_text": "string"}
@@ -30,19 +30,12 @@ IS_HEADER = "line_no = 0"
 def read_delivery(spark: SparkSession, path: str, format: str = "csv") -> DataFrame:
     """The numbered lines of a folder of CSV files, or of a Parquet table that holds such lines.
 
-    A CSV file's ``file_id`` is ``xxhash64`` of its path, and line breaks always end a record.
+    CSV files are read as ``numbered_lines``, so line breaks always end a record.
     """
     require_choice("format", format, FORMATS)
     if format == "parquet":
         return spark.read.schema(ddl(RAW_LINES)).parquet(path)
-    lines = spark.read.text(path).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place_in_block",
-        "value AS line_text",
-    )
-    numbered = rank_rows(lines, ["block", "place_in_block"], ["file_id"])
-    return numbered.selectExpr("file_id", "int(rank - 1) AS line_no", "line_text")
+    return numbered_lines(spark, path)[0]
 
 
 def header_layouts(lines: DataFrame) -> DataFrame:
@@ -107,6 +100,24 @@ def load_delivery(lines: DataFrame, output: str) -> DataFrame:
     return publish_all(output, claims=accepted, rejected=rejected)["claims"]
 
 
+def load_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load a folder of CSV files so that every line can be traced to its place.
+
+    Publishes ``claims`` and ``rejected`` as ``load_delivery`` does, and as ``files`` the path behind
+    each id. Returns all ``numbered_lines`` with a ``status``: header, accepted or rejected.
+    """
+    lines, files = numbered_lines(spark, folder)
+    status = F.expr(f"if({IS_HEADER}, 'header', nvl2(reason, 'rejected', 'accepted'))")
+    parsed = stage_as_table(parse_lines(lines, lines).withColumn("status", status)).frame
+    publish_all(
+        output,
+        claims=parsed.where("status = 'accepted'").select(*ACCEPTED_LINES),
+        rejected=parsed.where("status = 'rejected'").select(*REJECTED_LINES),
+        files=files,
+    )
+    return parsed.select(*RAW_LINES, "status")
+
+
 def audit_delivery(lines: DataFrame) -> DataFrame:
     """Per file, how many lines were sent again, rejected for each reason, and accepted."""
     distinct = lines.groupBy(*RAW_LINES).agg(F.expr("count(*) - 1 AS n_resent"))
