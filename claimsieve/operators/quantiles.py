@@ -44,6 +44,17 @@ def group_percentiles(
     )
 
 
+def lower_medians(df: DataFrame, value: str, by: Sequence[str], copies: str = "1L") -> DataFrame:
+    """Per group, the ``median`` that is one of its values: the lower of two middle ones.
+
+    ``copies`` is an SQL expression for how often a row counts. Null values are ignored.
+    """
+    values = df.select(*by, F.col(value).alias("_value"), F.expr(copies).alias("_copies"))
+    middle = {"median": "(n_values - 1) div 2"}
+    picked = _pick_by_counting(values.where("_value IS NOT NULL"), by, middle, "sum(_copies)")
+    return picked.drop("n_values")
+
+
 def relative_to_median(
     df: DataFrame | Staged, value: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,8 +76,10 @@ def _pick_from_lists(values: DataFrame, by: Sequence[str], positions: dict[str,
     )
 
 
-def _pick_by_counting(values: DataFrame, by: Sequence[str], positions: dict[str, str]) -> DataFrame:
-    copies = values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies"))
+def _pick_by_counting(
+    values: DataFrame, by: Sequence[str], positions: dict[str, str], count: str = "count(*)"
+) -> DataFrame:
+    copies = values.groupBy(*by, "_value").agg(F.expr(f"{count} AS _copies"))
     tally = stage(copies.withColumn("_key", group_key(by)))
     sizes = tally.derive(tally.frame.groupBy("_key").agg(F.expr("sum(_copies) AS n_values")))
     counted = running_total(tally, F.col("_copies"), ["_value"], by, "_through")

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.session import concurrently, fresh_folder
-from claimsieve.sources import deliveries, exports, quality
-from claimsieve.sources.corrections import ClaimsStore
-from claimsieve.sources.tables import read_table
+from claimsieve.sources import deliveries, exports, imputation, quality, releases
+from claimsieve.sources.corrections import ClaimsStore, apply_corrections, latest_corrections
+from claimsieve.sources.store import publish
+from claimsieve.sources.tables import read_table, read_tables
 
 
 def read_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,3 +66,18 @@ def claims_correction_merge(
         store.create(read_table(spark, data_dir, "claims"))
     store.merge(read_table(spark, data_dir, "visit_corrections"))
     return store.read()
+
+
+def claims_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Release the claims at fixed paths, then their corrected form, with its control totals."""
+    claims, corrections = read_tables(spark, data_dir, "claims", "visit_corrections")
+    output = output or fresh_folder(spark, "release")
+    paths = {name: f"{output}/{name}" for name in exports.FORMATS}
+    corrected = apply_corrections(claims, latest_corrections(corrections))
+    return releases.release_claims([claims, corrected], paths, f"{output}/control_totals")
+
+
+def claims_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill in missing amounts and specialisms, and publish the lines as a claims table."""
+    filled = imputation.impute_claims(*read_tables(spark, data_dir, "claims", "tariff"))
+    return publish(filled, f"{output or fresh_folder(spark, 'imputed')}/claims")
