@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.catalog import named_queries
 from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings, validate_settings
+from claimsieve.functions.dates import YEARLY_HOLIDAYS
 from claimsieve.plans.hybrid import rank_delivery, run_hybrid
+from claimsieve.plans.refresh import RankingStore
+from claimsieve.plans.years import YEAR, run_yearly
+from claimsieve.schemas import TABLES, ddl
 from claimsieve.scoring.totals import top_suspects
 from claimsieve.session import build_session
-from claimsieve.sources.deliveries import read_delivery
-from claimsieve.sources.exports import FORMATS
+from claimsieve.sources.deliveries import load_folder, read_delivery
+from claimsieve.sources.exports import FORMATS, read_claims
 from claimsieve.sources.store import latest_version, publish
 
 
@@ -57,6 +61,29 @@ def _rank_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return top_suspects(ranking).orderBy("risk_rank")
 
 
+def _rank_years(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    ranking = run_yearly(
+        spark, args.claims, args.settings, args.holidays, args.output, format=args.format
+    )
+    return ranking.where("risk_rank <= 5").orderBy(YEAR, "risk_rank")
+
+
+def _store_ranking(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    claims = read_claims(spark, args.claims, args.format)
+    ranking = RankingStore(spark, args.output).create(claims, args.settings)
+    return top_suspects(ranking).orderBy("risk_rank")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    corrections = spark.read.schema(ddl(TABLES["visit_corrections"])).parquet(args.corrections)
+    movements = RankingStore(spark, args.store).refresh(corrections)
+    return movements.groupBy("movement").count()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_folder(spark, args.delivery, args.output).groupBy("status").count()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
     writes = "output" in inspect.signature(query).parameters
@@ -90,7 +117,31 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("year", type=int, help="the year of treatment to score")
     delivery.set_defaults(job=_rank_delivery)
 
-    for command in (rank, delivery):
+    years = commands.add_parser("rank-years", help="rank every treatment year on its own")
+    years.add_argument("claims", help="a file or folder of claims")
+    years.add_argument(
+        "--holidays",
+        type=lambda text: text.split(","),
+        default=YEARLY_HOLIDAYS,
+        help="dates and days of every year, as in --holidays=2017-04-17,--12-25",
+    )
+    years.set_defaults(job=_rank_years)
+
+    stored = commands.add_parser("store-ranking", help="rank, and keep what a refresh needs")
+    stored.add_argument("claims", help="a file or folder of claims")
+    stored.set_defaults(job=_store_ranking)
+
+    refresh = commands.add_parser("refresh", help="apply visit corrections to a stored ranking")
+    refresh.add_argument("corrections", help="a Parquet file or folder of visit corrections")
+    refresh.add_argument("store", help="the output folder of store-ranking")
+    refresh.set_defaults(job=_refresh)
+
+    load = commands.add_parser("load", help="load a folder of CSV files, tracing every line")
+    load.add_argument("delivery", help="a folder of CSV files")
+    load.add_argument("output", help="the folder for the claims and the rejected lines")
+    load.set_defaults(job=_load)
+
+    for command in (rank, delivery, years, stored):
         command.add_argument("output", help="the folder for the hit list and the ranking")
         command.add_argument("--format", choices=FORMATS, default="parquet")
         command.add_argument(
