@@ -1,4 +1,4 @@
-"""What the two taggers share for training: a bounded sample and an optimizer."""
+"""What the two taggers share: a bounded sample, an optimizer and a way to be stored."""
 
 from __future__ import annotations
 
@@ -6,21 +6,39 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsieve.llm.documents import uniform_draw
 from claimsieve.operators.staging import stage_as_table
+from claimsieve.sources import store
 
 
 def bounded_sample(df: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different rows, chosen by a hash of their content, so the same in every run.
 
     The rows are first thinned to about twice that many, since a plain top-k would send ``size``
-    rows from every partition to one task.
+    rows from every partition to one task. Thinning goes by the number of different rows, so repeats
+    crowd nothing out.
     """
-    staged, draw = stage_as_table(df), uniform_draw(*df.columns)
-    thinned = staged.frame.where(draw * staged.rows <= 2 * size + 100).distinct()
-    return thinned.orderBy(draw, *df.columns).limit(size)
+    rows = stage_as_table(df.withColumn("_draw", uniform_draw(*df.columns))).frame
+    n_different = rows.select("_draw").distinct().count()
+    thinned = rows.where(F.col("_draw") * n_different <= 2 * size + 100).distinct()
+    return thinned.orderBy("_draw", *df.columns).limit(size).drop("_draw")
+
+
+def save_model(spark: SparkSession, path: str, **parts: object) -> None:
+    """Publish the parts of a model, which are lists, texts and numbers, as JSON."""
+    with store.new_version(spark, path) as folder:
+        store.write_json(spark, parts, f"{folder}/model.json")
+
+
+def load_model(spark: SparkSession, path: str) -> dict:
+    """The parts that were last saved under a path."""
+    folder = store.latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"No model has been saved under {path}")
+    return store.read_json(spark, f"{folder}/model.json")
 
 
 def span_column(n_texts: int, text_no: np.ndarray, **fields: Sequence) -> pa.ListArray:

@@ -13,18 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import chunks, map_texts, with_computed
 from claimsieve.llm.documents import doc_id, whole_text
-from claimsieve.llm.fitting import Adam, bounded_sample, span_column
+from claimsieve.llm.fitting import Adam, bounded_sample, load_model, save_model, span_column
 from claimsieve.llm.word_crf import ANY_WORD, WordCrf, Words, fit_crf
 from claimsieve.operators.arrays import Batches, to_column, to_matrix
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.staging import materialize, stage_as_table
 from claimsieve.options import require_number
 
+MAX_CUES = 1_000_000
+
 _CUE_COUNTS = "cue string, n_uses bigint, n_toxic bigint, contexts bigint, texts bigint"
 _MIN_PURITY, _MIN_TEXTS, _FALSE_CUES = 0.75, 3, 0.2
 _SEQUENCE_WORDS = 32
@@ -43,27 +45,52 @@ class ToxicityModel:
     calibration: np.ndarray
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> ToxicityModel:
+def save_toxicity(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Store a model, so that later jobs can score without training."""
+    save_model(
+        spark,
+        path,
+        features=model.tagger.features.to_pylist(),
+        weights=model.tagger.weights.tolist(),
+        coupling=model.tagger.coupling,
+        calibration=model.calibration.tolist(),
+    )
+
+
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that was last saved under a path."""
+    parts = load_model(spark, path)
+    tagger = WordCrf(pa.array(parts["features"]), np.array(parts["weights"]), parts["coupling"])
+    return ToxicityModel(tagger, np.array(parts["calibration"]))
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 100_000, max_cues: int = MAX_CUES
+) -> ToxicityModel:
     """Learn from the documents that have ``labels``: rows of ``doc_id`` and ``toxic``, 0 or 1.
 
     At most ``max_documents`` of them are used, chosen by hash. Null ids and labels are ignored, and
-    of conflicting labels the toxic one holds.
+    of conflicting labels the toxic one holds. Copies of a text teach no more than one of them does.
+    ``max_cues`` is that of ``label_spans``.
     """
     require_number("max_documents", max_documents, whole=True, positive=True)
     verdicts = labels.select(doc_id(), F.expr("int(toxic) = 1 AS toxic")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.expr("any(toxic) AS toxic"))
     texts = docs.select(doc_id(), whole_text())
     labelled = lookup_join(texts, bounded_sample(verdicts, max_documents), "doc_id")
-    labelled = stage_as_table(labelled.select("text", "toxic")).frame
-    return calibrate(fit_tagger(label_spans(labelled)), labelled, max_documents)
+    labelled = _without_copies(labelled.select("text", "toxic"))
+    return calibrate(fit_tagger(label_spans(labelled, max_cues)), labelled, max_documents)
 
 
-def label_spans(labelled: DataFrame) -> DataFrame:
+def label_spans(labelled: DataFrame, max_cues: int = MAX_CUES) -> DataFrame:
     """Turn rows of ``text`` and ``toxic`` into rows of ``text`` and toxic ``spans``.
 
     A toxic text without any cue is left out, since there is no telling which of its words offend.
+    Every task holds all cues, so more than ``max_cues`` are an error; none is ever dropped.
     """
-    cues = find_cues(labelled).toArrow()["cue"].combine_chunks()
+    cues = find_cues(labelled).select("cue").limit(max_cues + 1).toArrow()["cue"].combine_chunks()
+    if len(cues) > max_cues:
+        raise ValueError(f"The labels give more than {max_cues} cues; raise max_cues")
 
     def mark(texts: pa.Array) -> list:
         words = Words(texts)
@@ -78,8 +105,8 @@ def label_spans(labelled: DataFrame) -> DataFrame:
     return materialize(marked.where("size(spans) > 0")).unionByName(clean).drop("toxic")
 
 
-def find_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
-    """The strongest cues in rows of ``text`` and ``toxic``: ``cue``, ``n_uses`` and ``n_toxic``.
+def find_cues(labelled: DataFrame) -> DataFrame:
+    """All cues in rows of ``text`` and ``toxic``: ``cue``, ``n_uses`` and ``n_toxic``.
 
     A use is one word in one text, however often it is repeated there. A cue must occur in several
     toxic texts and pass a likelihood-ratio test that is corrected for the number of candidates.
@@ -108,8 +135,6 @@ def find_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
         .withColumn("evidence", F.expr(f"({log_ratio}) * {independent}"))
         .where(f"purity >= greatest(prior, {_MIN_PURITY}) AND n_texts >= {_MIN_TEXTS}")
         .where(F.col("evidence") >= math.log((counts.rows + 1) / _FALSE_CUES))
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(max_cues)
         .select("cue", "n_uses", "n_toxic")
     )
 
@@ -197,6 +222,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return scored.where("predicted = 0").select("row.*")
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The distinct rows, found by their hashes so that no text is shuffled."""
+    marks = {"key": F.xxhash64(*labelled.columns), "row_no": F.monotonically_increasing_id()}
+    rows = stage_as_table(labelled.withColumns(marks)).frame
+    copies = rows.groupBy("key").agg(F.expr("min(row_no) AS first"), F.expr("count(*) AS n"))
+    marked = lookup_join(rows, copies.where("n > 1"), "key", "left", "n")
+    return marked.where("first IS NULL OR first = row_no").select(labelled.columns)
+
+
 def _evidence(words: Words, chances: np.ndarray) -> np.ndarray:
     """Per text: 1, and the logs of its expected toxic words in all and per thousand."""
     n_words = np.diff(words.firsts)

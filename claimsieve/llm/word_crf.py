@@ -19,7 +19,6 @@ from claimsieve.llm.fitting import Adam
 # Every word has the empty prefix, whose weight is the bias.
 ANY_WORD = ""
 _PREFIX_LENGTHS = (0, 3, 4, 5, 6, 7)
-_WORD_LENGTH = 40
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _MAX_LOG_ODDS = 30.0
 
@@ -35,7 +34,7 @@ class Words:
         self.text_no = np.repeat(np.arange(len(texts)), np.diff(self.firsts))
         coded = self.stretches(slice(None), slice(None)).dictionary_encode()
         self.spelling_no = coded.indices.to_numpy()
-        self._spellings = pc.utf8_lower(coded.dictionary)
+        self.spellings = pc.utf8_lower(coded.dictionary)
 
     def stretches(self, firsts: np.ndarray | slice, lasts: np.ndarray | slice) -> pa.Array:
         """The text from each first word to its last. The stretches must follow each other."""
@@ -45,8 +44,8 @@ class Words:
 
     def features(self) -> list[pa.Array]:
         """For each distinct spelling, one of every kind: its prefixes, and itself with a ``$``."""
-        closed = pc.binary_join_element_wise(self._spellings, "$", "")
-        return [pc.utf8_slice_codeunits(closed, 0, n) for n in (*_PREFIX_LENGTHS, _WORD_LENGTH)]
+        closed = pc.binary_join_element_wise(self.spellings, "$", "")
+        return [*(pc.utf8_slice_codeunits(closed, 0, n) for n in _PREFIX_LENGTHS), closed]
 
     def numbered_features(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct features, and their numbers by kind and spelling."""

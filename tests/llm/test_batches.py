@@ -33,3 +33,8 @@ def test_a_sample_is_full_and_does_not_depend_on_the_partitioning(spark):
     rows = spark.range(20_000)
     first, second = (rows_of(bounded_sample(df, 300)) for df in (rows, rows.repartition(3)))
     assert first == second and len(set(first)) == 300
+
+
+def test_repeats_crowd_nothing_out_of_a_sample(spark):
+    rows = spark.range(1_001_000).selectExpr("least(id, 1000) AS id")
+    assert bounded_sample(rows, 6000).count() == 1001

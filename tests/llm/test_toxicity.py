@@ -1,4 +1,6 @@
 import itertools
+import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +9,16 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm import queries
 from claimsieve.llm.documents import read_corpus
-from claimsieve.llm.toxicity import drop_toxic, find_cues, fit_tagger, fit_toxicity, score_toxicity
+from claimsieve.llm.toxicity import (
+    drop_toxic,
+    find_cues,
+    fit_tagger,
+    fit_toxicity,
+    label_spans,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+)
 from claimsieve.llm.word_crf import Words, forward_backward
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
@@ -126,3 +137,51 @@ def test_accuracy_on_held_out_documents(spark, data_root, scale, least_recall):
     flagged = dict(rows_of(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted"))))
     assert flagged[1] >= least_recall
     assert flagged[0] <= 0.01
+
+
+def test_a_score_equals_a_sum_over_all_taggings_of_the_text(spark, model):
+    weight_of = dict(zip(model.tagger.features.to_pylist(), model.tagger.weights))
+    texts, expected = ["", "plain words", "Zuffel", "so grobnik wexling zuffelish you grob"], []
+    for no, words in enumerate(text.lower().split() for text in texts):
+        cuts = 0, 3, 4, 5, 6, 7, None
+        scores = [sum(weight_of.get(f"{word}$"[:cut], 0) for cut in cuts) for word in words]
+        paths = list(itertools.product([0, 1], repeat=len(words)))
+        bonds = [sum(a * b for a, b in itertools.pairwise(path)) for path in paths]
+        odds = np.exp(np.dot(paths, scores) + model.tagger.coupling * np.array(bonds))
+        n_toxic = np.average(list(map(sum, paths)), weights=odds)
+        evidence = 1, math.log1p(n_toxic), math.log1p(1000 * n_toxic / max(len(words), 1))
+        expected.append((no, 1 / (1 + math.exp(-model.calibration @ evidence))))
+    assert_rows(score_toxicity(documents(spark, texts), model), expected, ["doc_id", "score"], 1e-9)
+
+
+def test_a_flood_of_copies_makes_the_model_forget_no_word(spark):
+    texts = [abusive(no) if no % 5 == 0 else prose(no, 40) for no in range(500)]
+    texts += [f"{prose('flood', 300)} {INSULTS[0]}"] * 2000
+    labels = frame(spark, [(no, int(no % 5 == 0 or no >= 500)) for no in range(2500)], LABELS)
+    flooded = fit_toxicity(documents(spark, texts), labels)
+    unseen = [*map(abusive, range(900, 906)), prose("flood", 300)]
+    assert_rows(drop_toxic(documents(spark, unseen), flooded), [(6,)], ["doc_id"])
+
+
+def test_too_many_cues_are_an_error_and_not_cut(spark):
+    rows = [(abusive(no) if no < 60 else prose(no, 40), no < 60) for no in range(400)]
+    with pytest.raises(ValueError, match="max_cues"):
+        label_spans(frame(spark, rows, "text string, toxic boolean"), max_cues=2)
+
+
+def test_held_out_labels_cannot_move_a_score(spark, tmp_path):
+    docs = documents(spark, [prose(no, 40) if no % 4 else abusive(no) for no in range(300)])
+    held_out, scores = [zlib.crc32(str(no).encode()) % 3 == 1 for no in range(300)], []
+    for flipped in (False, True):
+        labels = [(no, int((no % 4 == 0) != (flipped and held_out[no]))) for no in range(300)]
+        docs.write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        scored = queries.toxicity_scores(spark, f"{tmp_path}/{flipped}")
+        scores.append(dict(rows_of(scored, "doc_id", "score")))
+    assert scores[0] == scores[1] and scores[0][0] > 0.7 > scores[0][1]
+
+
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    save_toxicity(spark, model, str(tmp_path))
+    docs, loaded = documents(spark, [abusive(1), "fine"]), load_toxicity(spark, str(tmp_path))
+    assert rows_of(score_toxicity(docs, loaded)) == rows_of(score_toxicity(docs, model))
