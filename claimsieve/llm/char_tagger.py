@@ -7,7 +7,8 @@ in place of sigmoid and tanh. Arrays are laid out as step, direction, unit, sequ
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -116,24 +117,35 @@ class CharTagger:
         The network reads windows that overlap by two margins, and a character takes its scores from
         the window that has it outside the margins. One best path through the whole text then
         reconciles them, so a span that crosses from one window to the next comes out whole.
+
+        Only the scores of two runs of windows are held at a time. Of the others one number per
+        character is kept, and they are read again where that leaves room for a span.
         """
         stride = window - 2 * margin
         lengths = np.array([len(text) for text in texts])
         starts = offsets_of(lengths // stride + 1) * stride
         windows = np.concatenate([_windows(text, window, margin) for text in texts])
-        groups = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-        scores = np.concatenate(
-            [self.tag_scores(group.T.copy())[margin : margin + stride] for group in groups], axis=2
-        )
-        doubtful = self._doubtful(scores)
+        runs = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
+        run_starts = offsets_of(list(map(len, runs))) * stride
+
+        @lru_cache(maxsize=2)
+        def scores_of(run: int) -> np.ndarray:
+            return self.tag_scores(runs[run].T.copy())[margin : margin + stride]
+
+        def scores_between(first: int, end: int) -> Iterator[np.ndarray]:
+            for run in np.flatnonzero((run_starts[1:] > first) & (run_starts[:-1] < end)).tolist():
+                places = np.arange(max(first, run_starts[run]), min(end, run_starts[run + 1]))
+                window_no, step = np.divmod(places - run_starts[run], stride)
+                yield scores_of(run)[step, :, window_no]
+
+        doubtful = self._doubtful([self._best_gains(scores_of(run)) for run in range(len(runs))])
         for start, length, end in zip(starts, lengths, starts[1:]):
             doubtful[start + length : end] = False
 
         found = [[] for _ in texts]
         for first, end in true_runs(doubtful).tolist():
-            window_no, step = np.divmod(np.arange(first, end), stride)
             text_no = np.searchsorted(starts, first, "right") - 1
-            path = viterbi(scores[step, :, window_no], self.transitions)
+            path = viterbi(np.concatenate(list(scores_between(first, end))), self.transitions)
             found[text_no] += self.spans_of(path, first - int(starts[text_no]))
         return found
 
@@ -147,20 +159,33 @@ class CharTagger:
                 spans.append(Span(kind, spans.pop().start if goes_on else place, place + 1))
         return spans
 
-    def _doubtful(self, scores: np.ndarray) -> np.ndarray:
+    def _best_gains(self, scores: np.ndarray) -> np.ndarray:
+        """For each character, the most that it can gain by being in a span."""
+        moves = self.transitions - self.transitions[0, 0]
+        best = np.full_like(scores[:, 0], -np.inf)
+        for tag, entry in enumerate(moves.max(axis=0)[1:], 1):
+            np.maximum(best, scores[:, tag] + entry, out=best)
+        return (best - scores[:, 0]).T.ravel()
+
+    def _doubtful(self, gains: Sequence[np.ndarray]) -> np.ndarray:
         """Mark the characters that may be in a span; the best path provably has no others in one.
 
         Against staying outside, a span gains at most the sum of its characters' best cases. Where
         no interval through a character has a positive sum, the path must be outside there, and the
         stretches between such characters can be decoded one by one.
         """
-        moves = self.transitions - self.transitions[0, 0]
-        best = np.full_like(scores[:, 0], -np.inf)
-        for tag, entry in enumerate(moves.max(axis=0)[1:], 1):
-            np.maximum(best, scores[:, tag] + entry, out=best)
-        sums = np.append(0, (best - scores[:, 0]).T).cumsum()
-        gains = np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1]
-        return gains + moves[1:, 0].max() > 0
+        within = (np.append(0, run).cumsum() for run in gains)
+        totals, lows, highs = np.array([(sums[-1], sums.min(), sums.max()) for sums in within]).T
+        bases, marks = totals.cumsum() - totals, []
+        leaving = self.transitions[1:, 0].max() - self.transitions[0, 0]
+        for no, run in enumerate(gains):
+            # The sums of the runs before and after this one count by their extremes.
+            lowest, highest = min((bases + lows)[:no], default=0), (bases + highs)[no + 1 :]
+            sums = bases[no] + np.append(0, run).cumsum()
+            behind = np.minimum.accumulate(sums.clip(max=lowest))
+            ahead = np.maximum.accumulate(sums.clip(min=max(highest, default=-np.inf))[::-1])[::-1]
+            marks.append(ahead[1:] - behind[:-1] + leaving > 0)
+        return np.concatenate(marks)
 
     def _backpropagate(self, symbols: np.ndarray, trace: list, d_scores: np.ndarray) -> list:
         d_scores = np.stack([d_scores, d_scores[::-1]], axis=1)
@@ -194,10 +219,11 @@ class CharTagger:
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
     """The best tags for scores by step and tag, between two characters that are outside."""
-    best, sources = transitions[0] + scores[0].astype(np.float64), []
-    for row in scores[1:]:
+    best = transitions[0] + scores[0].astype(np.float64)
+    sources = np.zeros_like(scores[1:], np.min_scalar_type(len(transitions)))
+    for row, source in zip(scores[1:], sources):
         reached = best[:, None] + transitions
-        sources.append(reached.argmax(axis=0))
+        source[:] = reached.argmax(axis=0)
         best = reached.max(axis=0) + row
     path = [int((best + transitions[:, 0]).argmax())]
     for source in reversed(sources):

@@ -16,14 +16,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.batches import as_list, chunks, map_texts, with_computed
 from claimsieve.llm.char_tagger import CharTagger, symbols_of
 from claimsieve.llm.contact_rules import KINDS, Span, rule_spans, well_shaped
 from claimsieve.llm.documents import uniform_draw, whole_text
-from claimsieve.llm.fitting import bounded_sample
+from claimsieve.llm.fitting import bounded_sample, load_model, save_model
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import quoted
 from claimsieve.operators.staging import materialize
@@ -49,11 +49,11 @@ _SPAN = "kind: string, start: bigint, end: bigint"
 _SEQUENCE_LENGTH, _BATCH_SIZE = 96, 48
 _CHUNK_BYTES = 2**19
 _NEAR_MISS = re.compile(r"[0-9@]\S{0,63}")
-# Far into an unbroken run the network has nothing to go by, so a long span of a built-in kind has
-# to show an at sign in some spelling, or digits in groups.
+# Far into an unbroken run the network has nothing to go by, so a span of a built-in kind has to
+# show an at sign in some spelling, digits in groups, or as many in a row as a number can have.
 _HALLMARKS = {
     "email": re.compile(r"@|(?<![a-z])at(?![a-z])", re.IGNORECASE),
-    **dict.fromkeys(("ip", "card", "phone"), re.compile(r"[0-9]\W+[0-9]")),
+    **dict.fromkeys(("ip", "card", "phone"), re.compile(r"\d\W+\d|(?<!\d)\d{9,19}(?!\d)")),
 }
 
 
@@ -92,16 +92,31 @@ def fit_tagger(
     return tagger
 
 
+def save_tagger(spark: SparkSession, tagger: CharTagger, path: str) -> None:
+    """Store a tagger, so that later jobs can use it without training."""
+    save_model(spark, path, kinds=tagger.kinds, weights=[part.tolist() for part in tagger.weights])
+
+
+def load_tagger(spark: SparkSession, path: str) -> CharTagger:
+    """The tagger that was last saved under a path."""
+    parts = load_model(spark, path)
+    tagger = CharTagger(parts["kinds"])
+    for weights, saved in zip(tagger.weights, parts["weights"], strict=True):
+        weights[...] = saved
+    return tagger
+
+
 def find_personal_data(docs: DataFrame, tagger: CharTagger, drop: Sequence[str] = ()) -> DataFrame:
     """Add the ``spans`` of personal data in each ``text``, and leave out the columns in ``drop``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
-    was found ``by_rule``. All spans of the rules stay, and the tagger adds those that overlap none
-    of them, however long. One that is longer than a training sequence and of a built-in kind must
-    roughly have that kind's shape. They are in order of start, and then of kind as in ``KINDS``.
+    was found ``by_rule``. All spans of the rules stay, and the tagger adds, whole, those that
+    these do not cover completely. One of a built-in kind must roughly have that kind's shape. They
+    are in order of start, and then of kind as in ``KINDS``.
 
-    The tagger reads every character. A null or empty text has no spans. Rows are handled one by one
-    without a shuffle, so null or repeated ids need no care; a column ``spans`` is replaced.
+    The tagger reads every character. Beyond a fixed amount, a text takes about 15 bytes of memory
+    per character. A null or empty text has no spans. Rows are handled one by one without a shuffle,
+    so null or repeated ids need no care; a column ``spans`` is replaced.
     """
 
     def compute(chunk: pa.Array) -> list:
@@ -137,22 +152,21 @@ def _redact(text: str, tagged: list[Span]) -> str:
 
 
 def _combine(text: str, tagged: list[Span]) -> list[tuple]:
-    ruled = sorted(rule_spans(text), key=lambda span: KINDS.index(span.kind))
-    covered = np.zeros(len(text), bool)
+    ruled, covered = rule_spans(text), np.zeros(len(text), bool)
     for span in ruled:
         covered[span.start : span.end] = True
     spans = [(*span, True) for span in ruled]
     for kind, start, end in tagged:
         value = text[start:end]
         start, end = end - len(value.lstrip()), start + len(value.rstrip())
-        if start < end and _plausible(kind, text[start:end]) and not covered[start:end].any():
+        if start < end and _plausible(kind, text[start:end]) and not covered[start:end].all():
             spans.append((kind, start, end, False))
-    return sorted(spans, key=lambda span: span[1])
+    return sorted(spans, key=lambda span: (span[1], (*KINDS, span[0]).index(span[0])))
 
 
 def _plausible(kind: str, value: str) -> bool:
     hallmark = _HALLMARKS.get(kind)
-    return len(value) <= _SEQUENCE_LENGTH or not hallmark or bool(hallmark.search(value))
+    return not hallmark or bool(hallmark.search(value))
 
 
 def _cut_snippets(batches: Batches) -> Batches:

@@ -1,13 +1,17 @@
 """All addresses and numbers here are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from claimsieve.llm import char_tagger, personal_data, queries
 from claimsieve.llm.char_tagger import CharTagger, symbols_of, viterbi
 from claimsieve.llm.contact_rules import KINDS, rule_spans, well_shaped
 from claimsieve.llm.documents import read_corpus
@@ -15,7 +19,9 @@ from claimsieve.llm.personal_data import (
     find_personal_data,
     fit_tagger,
     label_by_rules,
+    load_tagger,
     redact_personal_data,
+    save_tagger,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
@@ -200,3 +206,39 @@ def test_a_long_tagged_span_is_judged_by_its_shape(spark):
 
 def test_an_empty_table(spark):
     assert found_in(spark, fit_tagger(label_by_rules(documents(spark, [])), steps=2), []) == []
+
+
+@pytest.mark.parametrize("address", ["robin.müller@example.org", "sean.o'brien@example.com"])
+def test_a_tagged_span_stays_whole_where_a_rule_finds_only_a_part(spark, address):
+    tags_all = SimpleNamespace(find=lambda texts: [[("email", 0, len(text))] for text in texts])
+    expected = [("email", address, False), ("email", re.split("[ü']", address)[1], True)]
+    assert found_in(spark, tags_all, [address]) == [expected]
+    assert_rows(redact_personal_data(documents(spark, [address]), tags_all), [("[EMAIL]",)], ["text"])
+
+
+def test_short_runs_of_windows_find_the_same_spans_in_bounded_memory(tagger):
+    text = " ".join(f"{prose(no, 20 + no % 7)} (415) 555-0123" for no in range(1500))
+    expected = tagger.find([text])
+    with mock.patch.object(char_tagger, "_WINDOWS_AT_ONCE", 40):
+        tracemalloc.start()
+        found, (_, peak) = tagger.find([text]), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert found == expected and len(found[0]) == 1500
+    assert peak < 25 * len(text)
+
+
+def test_the_digest_and_the_list_of_spans_equal_the_plain_patterns(spark, data_dir, tagger):
+    texts = dict(rows_of(read_corpus(spark, data_dir), "doc_id", "text"))
+    with mock.patch.object(personal_data, "fit_tagger", return_value=tagger):
+        found = queries.personal_data_spans(spark, data_dir)
+    for no, digest, spans in rows_of(found, "doc_id", "base_sha256", "spans"):
+        base = sorted(by_plain_patterns(texts[no]), key=lambda span: (span[1], KINDS.index(span[0])))
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
+        assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in spans.split(",") if span in listed] == listed
+
+
+def test_a_saved_tagger_has_the_same_kinds_and_weights(spark, tagger, tmp_path):
+    save_tagger(spark, tagger, str(tmp_path))
+    loaded = load_tagger(spark, str(tmp_path))
+    assert loaded.kinds == tagger.kinds and all(map(np.array_equal, loaded.weights, tagger.weights))
