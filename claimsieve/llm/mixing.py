@@ -7,6 +7,7 @@ A cell's weight, cut off at 1, is the probability with which each of its documen
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,33 +18,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.documents import doc_key, uniform_draw, whole_text
+from claimsieve.llm.topics import N_TOPICS, fit_topics, with_signatures
 from claimsieve.operators.arrays import Batches
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import LoopState, Staged, stage, stage_and_observe
+from claimsieve.operators.staging import LoopState, Staged, stage_and_observe, stage_as_table
 from claimsieve.options import require_number
 
+log = logging.getLogger(__name__)
+
 # A target gives the relative weight of each level, or an exponent to which the levels' present
 # shares are raised: 1 keeps them, 0 makes them equal.
 Target = Mapping[str | None, float] | float
 
 STANDARD_TARGETS: Mapping[str, Target] = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 
-# Words that give away what a document is about, for corpora that come without topics.
-TOPIC_KEYWORDS: Mapping[str, Sequence[str]] = {
-    "finance": ("invoice", "payment", "premium", "reimbursement", "tax"),
-    "health": ("clinic", "diagnosis", "patient", "therapy", "treatment"),
-    "legal": ("copyright", "court", "liability", "license", "licensed", "rights"),
-    "software": ("api", "compiler", "database", "password", "server", "token"),
-}
 _TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The fitted ``probability`` of each ``cell``, beside its ``n_docs``, ``tokens`` and goals."""
+    """The fitted ``probability`` of each ``cell``, beside its ``n_docs``, ``tokens`` and goals.
+
+    ``last_change`` is the most that the last sweep changed a probability.
+    """
 
     cells: Staged
     dimensions: Sequence[str]
+    last_change: float
+
+    @property
+    def converged(self) -> bool:
+        """Whether further sweeps would leave the probabilities as they are."""
+        return self.last_change <= _TOLERANCE
 
     def sample(self, described: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``probability`` and ``kept`` to every row, replacing columns of these names.
@@ -78,34 +84,13 @@ class Mix:
         return reduce(DataFrame.union, per_dimension)
 
 
-def describe(docs: DataFrame, topics: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add ``doc_key``, ``n_tokens`` (words) and ``topic``, replacing columns of these names.
+def describe(docs: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
+    """For every row: ``doc_key``, ``source``, ``lang``, ``n_tokens`` (words) and ``topic``.
 
-    The topic is the one with the most different keywords in the text, the first by name if tied,
-    and ``general`` without any. A null text has no words.
+    The topic is the table's own column of that name. Without one, ``n_topics`` are learned from
+    all the texts. A null text has no words.
     """
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[^\s\p{Punct}]+"), 0)
-    keywords = F.lit(sorted({word for listed in topics.values() for word in listed}))
-
-    def best_topic(found: Column) -> Column:
-        votes = [
-            F.struct((-F.size(F.array_intersect(found, F.lit(list(listed))))), F.lit(name))
-            for name, listed in topics.items()
-        ]
-        winner = F.array_min(F.array(F.struct(F.lit(0), F.lit("")), *votes))["col2"]
-        return F.when(F.size(found) > 0, winner).otherwise("general")
-
-    # The column ``topic`` holds first the words and then the keywords, so each is computed once.
-    return (
-        docs.withColumns({"doc_key": doc_key(), "topic": words})
-        .withColumns(
-            {
-                "n_tokens": F.size("topic").cast("bigint"),
-                "topic": F.array_intersect("topic", keywords),
-            }
-        )
-        .withColumn("topic", best_topic(F.col("topic")))
-    )
+    return _describe(docs, n_topics)[0]
 
 
 def fit_mix(
@@ -122,6 +107,9 @@ def fit_mix(
     contradict each other, the last one holds; ``Mix.report`` shows what was reached. A null or
     negative token count is 0, and such rows follow their cell. An empty table gives an empty mix.
 
+    Weights for none but absent levels are refused. If ``max_sweeps`` do not settle the
+    probabilities, that is logged, and the mix says so in ``converged``.
+
     Rows are summed per cell before the shuffle, so a dominant source costs nothing extra.
     """
     _check(targets, keep_share, max_sweeps)
@@ -131,10 +119,13 @@ def fit_mix(
         ),
         ["coalesce(sum(tokens), 0)"],
     )
-    with_goals = cells.frame.withColumn("weight", F.lit(float(keep_share)))
-    for axis, target in enumerate(targets.values()):
+    start = F.lit(float(keep_share))
+    with_goals = cells.frame.withColumns({"weight": start, "before": start})
+    for axis, (name, target) in enumerate(targets.items()):
         level = F.xxhash64(F.col("cell")[axis])
         goals = _goals(cells.frame, axis, target, keep_share * total)
+        if total and isinstance(target, Mapping) and goals.where(f"goal{axis} > 0").isEmpty():
+            raise ValueError(f"The target for {name} gives no weight to any level that has tokens")
         with_goals = lookup_join(
             with_goals.withColumn(f"level{axis}", level), cells.derive(goals), f"level{axis}"
         )
@@ -144,16 +135,39 @@ def fit_mix(
         raked = with_goals.coalesce(1).mapInArrow(rake, with_goals.schema)
     else:
         raked = _rake_by_joins(with_goals, len(targets), max_sweeps)
-    return Mix(stage(raked.withColumn("probability", F.expr("least(weight, 1)"))), list(targets))
+    fitted, [last_change] = stage_and_observe(
+        raked.withColumn("probability", F.expr("least(weight, 1)")),
+        ["coalesce(max(abs(probability - before)), 0)"],
+    )
+    mix = Mix(fitted, list(targets), last_change)
+    if not mix.converged:
+        log.warning("After %d sweeps, a probability still changed by %.2g", max_sweeps, last_change)
+    return mix
 
 
-def mix_documents(docs: DataFrame, seed: int = 0, **options: object) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, seed: int = 0, n_topics: int = N_TOPICS, **options: object
+) -> DataFrame:
     """The rows that a mix of source, language and topic keeps, with their columns unchanged.
 
-    ``options`` are those of ``fit_mix``. The texts are read twice and not shuffled.
+    Topics are those of ``describe``, so a column ``topic`` is used; no other name can clash.
+    ``options`` are those of ``fit_mix``. The texts, however long, are read twice and not shuffled.
     """
-    described = describe(docs.selectExpr("doc_id", "text", "source", "lang", "struct(*) AS whole"))
-    return fit_mix(described, **options).sample(described, seed).where("kept").select("whole.*")
+    described, whole_rows = _describe(docs, n_topics)
+    return fit_mix(described, **options).sample(whole_rows, seed).where("kept").select("whole.*")
+
+
+def _describe(docs: DataFrame, n_topics: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``describe``, and the same with the ``whole`` row in place of ``n_tokens``."""
+    known = [doc_key(), "source", "lang", "text", F.struct("*").alias("whole")]
+    if "topic" in map(str.lower, docs.columns):
+        rows = docs.select(*known, F.col("topic").alias("topic"))
+        n_words = F.regexp_count(whole_text(), F.lit(r"[\p{L}\p{M}\p{N}]+")).cast("bigint")
+        return rows.select("doc_key", "source", "lang", n_words.alias("n_tokens"), "topic"), rows
+    rows = docs.select(known)
+    signed = stage_as_table(with_signatures(rows.drop("whole"))).frame
+    topics = fit_topics(signed, n_topics)
+    return topics.assign(signed), topics.label(rows)
 
 
 def _check(targets: Mapping[str, Target], keep_share: float, max_sweeps: int) -> None:
@@ -203,8 +217,10 @@ def _rake_in_task(batches: Batches, n_axes: int, max_sweeps: int) -> Batches:
             weight = np.minimum(weight * factor, 1 / _TOLERANCE)
         if np.abs(np.minimum(weight, 1) - before).max() <= _TOLERANCE:
             break
-    place = cells.schema.get_field_index("weight")
-    yield from cells.set_column(place, cells.field(place), [weight]).to_batches()
+    for name, values in (("weight", weight), ("before", before)):
+        place = cells.schema.get_field_index(name)
+        cells = cells.set_column(place, cells.field(place), [values])
+    yield from cells.to_batches()
 
 
 def _rake_by_joins(cells: DataFrame, n_axes: int, max_sweeps: int) -> DataFrame:
@@ -225,4 +241,4 @@ def _rake_by_joins(cells: DataFrame, n_axes: int, max_sweeps: int) -> DataFrame:
         cells = loop.advance(cells).frame
         if cells.where(f"abs(least(weight, 1) - before) > {_TOLERANCE}").isEmpty():
             break
-    return cells.drop("before")
+    return cells

@@ -87,8 +87,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance in a flatter mix of source, language and topic, and its fate."""
-    described = mixing.describe(read_corpus(spark, data_dir))
-    rows = materialize(described.select(doc_id(), "source", "lang", "topic", "n_tokens", "doc_key"))
+    described = materialize(mixing.describe(read_corpus(spark, data_dir)))
+    rows = described.select("doc_key.doc_id", "source", "lang", "topic", "n_tokens", "doc_key")
     return mixing.fit_mix(rows).sample(rows).drop("doc_key")
 
 

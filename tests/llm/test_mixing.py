@@ -1,10 +1,12 @@
 import itertools
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from claimsieve.llm.mixing import describe, fit_mix, mix_documents
 from claimsieve.session import MAX_TASK_ROWS
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, configured, frame, rows_of
 
 CELLS = "source string, lang string, n_tokens bigint"
@@ -55,11 +57,57 @@ def test_scarce_levels_are_kept_whole_and_unlisted_ones_left_out(spark):
     assert chances(mix) == pytest.approx({("rare",): 1, ("web",): 0.5, ("spam",): 0})
 
 
-def test_words_are_counted_and_topics_follow_the_most_keywords(spark):
-    texts = [None, " . ", "The COURT, its liability; a server", "tax court", "plain wörds"]
-    expected = [(0, "general"), (0, "general"), (6, "legal"), (2, "finance"), (2, "general")]
-    found = describe(with_clashes(documents(spark, [*texts, "a " * 50_000])))
-    assert_rows(found, [*expected, (50_000, "general")], ["n_tokens", "topic"])
+def test_raking_equals_plain_python_on_three_dimensions(spark):
+    chance = random.Random(0)
+    cells = {cell: chance.randrange(1, 400) for cell in itertools.product("abcd", "xyz", "pq")}
+    weights = dict.fromkeys(cells, 0.5)
+    for _, (axis, power) in itertools.product(range(300), enumerate([0.5, 0.2, 0.9])):
+        members = {level: [cell for cell in cells if cell[axis] == level] for level in "abcdxyzpq"}
+        shares = {level: sum(map(cells.get, members[level])) ** power for level in members}
+        for level, own in members.items():
+            goal = 0.5 * sum(cells.values()) * shares[level] / sum(shares.values())
+            drawn = sum(cells[cell] * min(weights[cell], 1) for cell in own)
+            weights |= {cell: weights[cell] * goal / drawn for cell in own}
+    schema = "source string, lang string, topic string, n_tokens bigint"
+    rows = frame(spark, [(*cell, tokens) for cell, tokens in cells.items()], schema)
+    targets = {"source": 0.5, "lang": 0.2, "topic": 0.9}
+    mix, hasty = fit_mix(rows, targets, 0.5), fit_mix(rows, targets, 0.5, max_sweeps=2)
+    assert chances(mix) == pytest.approx({cell: min(weights[cell], 1) for cell in cells}, abs=1e-5)
+    assert mix.converged and not hasty.converged
+
+
+def test_a_table_is_mixed_by_its_own_topics(spark):
+    docs = documents(spark, [prose(no, 10) for no in range(400)])
+    docs = docs.selectExpr("*", "if(doc_id % 4 = 0, 'code', 'news') AS topic")
+    mixed = mix_documents(docs, targets={"topic": {"news": 1, "code": 1}}, keep_share=0.5)
+    counts = dict(rows_of(mixed.groupBy("topic").count()))
+    assert counts == {"code": 100, "news": pytest.approx(100, abs=20)}
+    with pytest.raises(ValueError, match="no weight to any level"):
+        mix_documents(docs, targets={"topic": {"sports": 1}})
+
+
+def test_words_are_counted_alike_with_given_and_with_learned_topics(spark):
+    docs = documents(spark, [None, " . ", "The COURT, its liability; plain wörds", "a " * 50_000])
+    for rows in (docs, with_clashes(docs)):
+        assert_rows(describe(rows), enumerate([0, 0, 6, 50_000]), ["doc_key.doc_id", "n_tokens"])
+
+
+def test_learned_topics_follow_the_subjects_and_not_the_languages(spark):
+    def text(no):
+        chance = random.Random(no)
+        grammar = [f"grammar{no % 2}x{word}" for word in chance.sample(range(70), 60)]
+        terms = [f"subject{no % 3}x{word}" for word in chance.sample(range(60), 30)]
+        return " ".join([*grammar, *terms, prose(no, 20)])
+
+    rows = [(no, text(no), ["en", None][no % 2], "web", 0) for no in range(900)]
+    docs = frame(spark, rows, DOCUMENTS)
+    topics = dict(rows_of(describe(docs), "doc_key.doc_id", "topic"))
+    subjects = defaultdict(Counter)
+    for no, topic in topics.items():
+        subjects[topic][no % 3] += 1
+    assert sum(max(counts.values()) for counts in subjects.values()) >= 0.97 * 900
+    only_first = mix_documents(docs.repartition(5), targets={"topic": {topics[0]: 1}}, keep_share=1)
+    assert_rows(only_first, [row for row in rows if topics[row[0]] == topics[0]])
 
 
 def test_nulls_repeats_and_extra_columns_pass_through_a_mix_that_keeps_all(spark):
