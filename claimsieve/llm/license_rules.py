@@ -326,9 +326,17 @@ class Rule:
     @property
     def regex(self) -> str:
         """The pattern in full, bound to the start of a text and the end of a word."""
+        if _fewest_words(_expand(self.pattern)) > MAX_WORDS:
+            raise ValueError(f"A rule sees only {MAX_WORDS} words, too few for: {self.pattern}")
         return f"^(?:{_expand(self.pattern).replace('licens', 'licen[sc]')})(?![^ ])"
 
 
+def _fewest_words(pattern: str) -> int:
+    """A lower bound, from the blanks that are neither optional nor in a group or class."""
+    shorter = re.sub(r"\\.|\[[^\]]*\]|\([^()]*\)| [?*]", "", pattern)
+    return pattern.count(" ") + 1 if shorter == pattern else _fewest_words(shorter)
+
+
 def _expand(pattern: str) -> str:
     return re.sub("|".join(_ABBREVIATIONS), lambda name: _expand(_ABBREVIATIONS[name[0]]), pattern)
 

@@ -158,3 +158,9 @@ def test_odd_rows_are_scanned_without_python_or_a_shuffle(spark):
 
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_a_rule_that_is_too_long_to_match_is_refused():
+    assert Rule("x", " ".join(["word"] * 48) + "(?: more)?", 1.0).regex
+    with pytest.raises(ValueError, match="48 words"):
+        Rule("x", " ".join(["word"] * 49), 1.0).regex
