@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.catalog import named_queries
 from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings, validate_settings
 from claimsieve.functions.dates import YEARLY_HOLIDAYS
+from claimsieve.operators.staging import scratch_scope
 from claimsieve.plans.hybrid import rank_delivery, run_hybrid
 from claimsieve.plans.refresh import RankingStore
 from claimsieve.plans.years import YEAR, run_yearly
@@ -38,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "locate":
         print(_current_folder(spark, args.path))
     else:
-        args.job(spark, args).show(truncate=60)
+        with scratch_scope(spark):
+            args.job(spark, args).show(truncate=60)
 
 
 def _current_folder(spark: SparkSession, path: str) -> str:

@@ -7,10 +7,11 @@ single task and a distributed route from a measurement instead of an estimate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 _WORD = 8
 _DERIVED_VALUE_BYTES = 48
 _METRICS = "staged"
+_SCOPE = "claimsieve.scratch"
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def stage_and_observe(df: DataFrame, aggregates: Sequence[str]) -> tuple[Staged,
 
 def stage_as_table(df: DataFrame) -> Staged:
     """Stage the DataFrame as a Parquet table, which is compressed and can be read in part."""
-    return _write_table(df, fresh_folder(df.sparkSession, "staged"))
+    return _write_table(df, _scratch_folder(df.sparkSession, "staged"))
 
 
 class LoopState:
@@ -107,15 +109,38 @@ class LoopState:
 
     def advance(self, df: DataFrame) -> Staged:
         """Write the next state. Nothing may read the previous one after this."""
-        folder = fresh_folder(df.sparkSession, "loop")
+        folder = _scratch_folder(df.sparkSession, "loop")
         staged = _write_table(df, folder)
         if self._folder:
-            file_system, previous = hadoop_path(df.sparkSession, self._folder)
-            file_system.delete(previous, True)
+            _remove(df.sparkSession, self._folder)
         self._folder = folder
         return staged
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block stages once it ends. It must write out what it returns."""
+    context, folder = spark.sparkContext, fresh_folder(spark, "scratch")
+    # Threads that are started by `concurrently` inherit a local property.
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        _remove(spark, folder)
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> str:
+    shared, _, name = fresh_folder(spark, label).rpartition("/")
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or shared}/{name}"
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, located = hadoop_path(spark, own_folder)
+    file_system.delete(located, True)
+
+
 def _write_table(df: DataFrame, folder: str) -> Staged:
     df.write.parquet(folder)
     frame = df.sparkSession.read.schema(df.schema).parquet(folder)

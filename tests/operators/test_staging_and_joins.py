@@ -1,11 +1,12 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import LoopState, stage
-from claimsieve.session import MAX_BROADCAST_BYTES
+from claimsieve.operators.staging import LoopState, scratch_scope, stage, stage_as_table
+from claimsieve.session import MAX_BROADCAST_BYTES, concurrently
 from tests.support import assert_rows, configured, frame, plan_of, rows_of
 
 
@@ -75,3 +76,13 @@ def test_single_fields_of_a_struct_in_the_lookup_survive_salting(spark, nothing_
     box = "named_struct('low', id, 'high', id + 1, 'unused', 0) AS box"
     joined = lookup_join(spark.range(500), spark.range(2).selectExpr("id", box), "id")
     assert_rows(joined.select("box.low", "box.high"), [(0, 1), (1, 2)])
+
+
+def test_a_scope_removes_the_tables_that_it_staged_and_no_others(spark):
+    outside = stage_as_table(spark.range(2)).frame
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, [lambda: stage_as_table(spark.range(3))])
+        files = [Path(urlparse(file).path) for file in inside.frame.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert outside.count() == stage_as_table(spark.range(2)).frame.count() == 2
