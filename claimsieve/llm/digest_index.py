@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.documents import ascii_lower, doc_id, doc_key, whole_text
@@ -16,6 +15,8 @@ from claimsieve.options import require_number
 from claimsieve.session import fresh_folder, shuffle_partitions
 from claimsieve.sources import store
 
+_COMPACTED = "_COMPACTED"
+
 
 class DigestIndex:
     """The SHA-256 ``digest`` of every text seen so far, with the ``keep_id`` that holds it.
@@ -49,13 +50,16 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """A bucketed scan of all complete appends."""
+        appends = store.versions(self._spark, self._path)
         batches = " ".join(
             f"PARTITION (batch = {number}) LOCATION {_literal(folder)}"
-            for number, folder in store.versions(self._spark, self._path).items()
+            for number, folder in appends.items()
         )
         if batches:
             self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {batches}")
-        return self._spark.table(self._table).select("digest", "keep_id")
+        marks = store.matching_paths(self._spark, self._path, f"*/{_COMPACTED}")
+        first = max((no for no in appends if f"{appends[no]}/{_COMPACTED}" in marks), default=0)
+        return self._spark.table(self._table).where(f"batch >= {first}").select("digest", "keep_id")
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Sort-merge join rows of distinct ``digest`` to the index, bucket by bucket."""
@@ -65,12 +69,22 @@ class DigestIndex:
     def append(self, offered: DataFrame) -> None:
         """Add the unseen ones among rows of distinct ``digest`` and their ``doc_id``."""
         unseen = self.join(offered, "left_anti").selectExpr("digest", "doc_id AS keep_id")
+        with store.new_version(self._spark, self._path) as folder:
+            self._write(unseen, folder)
+
+    def compact(self) -> None:
+        """Rewrite all entries as one file per bucket. Older folders are not read again after it."""
+        with store.new_version(self._spark, self._path) as folder:
+            # An aggregation makes Spark read each bucket in one task, without a shuffle.
+            self._write(self.entries().distinct(), folder)
+            store.write_json(self._spark, True, f"{folder}/{_COMPACTED}")
+
+    def _write(self, entries: DataFrame, folder: str) -> None:
         # Spark writes buckets only through a table. Dropping an external one leaves its files.
         outlet = f"{self._table}_{uuid.uuid4().hex}"
-        with store.new_version(self._spark, self._path) as folder:
-            writer = unseen.write.bucketBy(self.buckets, "digest").sortBy("digest")
-            writer.saveAsTable(outlet, format="parquet", path=folder)
-            self._spark.sql(f"DROP TABLE {outlet}")
+        writer = entries.write.bucketBy(self.buckets, "digest").sortBy("digest")
+        writer.saveAsTable(outlet, format="parquet", path=folder)
+        self._spark.sql(f"DROP TABLE {outlet}")
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex | None = None, appends: int = 2) -> DataFrame:
@@ -80,8 +94,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None, appends: int
     index stays with the document that holds it there. Otherwise the row with the largest id stays:
     a null id loses to any other, and of tied or repeated rows exactly one is kept. Running the same
     documents again gives the same answer, so a failed job can simply be repeated. Without an
-    ``index``, a new one is started in the shared folder. The texts enter it in up to ``appends``
-    steps, newest ids first, each of which is durable on its own.
+    ``index``, a new one is started in the shared folder. The rows are offered to it in up to
+    ``appends`` ranges of ids, highest first, so the anti-join turns away the copies in later ones.
+    Each step is durable on its own.
 
     Returns ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with this text), ``kept``,
     ``text_sha256`` and ``doc_key`` for each row; none for an empty table. Other columns are
@@ -92,19 +107,23 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None, appends: int
     index = index or DigestIndex(spark, fresh_folder(spark, "digests"))
     digest = F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("digest")
     place = F.struct(doc_key(), F.monotonically_increasing_id().alias("row_no")).alias("place")
-    rows = materialize(docs.select(doc_id(), digest, place))
-    groups, [lowest, highest] = stage_and_observe(
-        rows.groupBy("digest").agg(
-            F.expr("max(doc_id) AS doc_id"),
-            F.expr("max(place) AS last_place"),
-            F.expr("count(*) AS group_size"),
-        ),
-        ["coalesce(min(doc_id), 0)", "coalesce(max(doc_id), 0)"],
+    staged, [lowest, highest] = stage_and_observe(
+        docs.select(doc_id(), digest, place), ["nvl(min(doc_id), 0)", "nvl(max(doc_id), 0)"]
+    )
+    rows, starts = staged.frame, _range_starts(lowest, highest, appends)
+    range_no = sum((F.expr(f"if(doc_id >= {start}, 1, 0)") for start in starts[1:]), F.lit(0))
+    offers = materialize(
+        rows.groupBy(range_no.alias("range_no"), "digest").agg(
+            F.expr("max(doc_id) AS doc_id"), F.expr("max(place) AS place"), F.expr("count(*) AS n")
+        )
     )
-    for in_range in _descending_ranges(lowest, highest, appends):
-        index.append(groups.frame.where(in_range))
+    for number in reversed(range(len(starts))):
+        index.append(offers.where(f"range_no = {number}"))
 
-    owners = index.join(groups.frame.drop("doc_id"), "inner")
+    groups = offers.groupBy("digest").agg(
+        F.expr("max(place) AS last_place"), F.expr("sum(n) AS group_size")
+    )
+    owners = index.join(groups, "inner")
     return lookup_join(rows, owners, "digest", frequency="group_size").selectExpr(
         "doc_id",
         "keep_id",
@@ -115,11 +134,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None, appends: int
     )
 
 
-def _descending_ranges(lowest: int, highest: int, count: int) -> list[Column]:
-    """Conditions that together cover every id once; null goes with the lowest."""
-    bounds = sorted({lowest + (highest + 1 - lowest) * step // count for step in range(count + 1)})
-    known = F.coalesce("doc_id", F.lit(lowest))
-    return [known.between(start, end - 1) for start, end in pairwise(bounds)][::-1]
+def _range_starts(lowest: int, highest: int, count: int) -> list[int]:
+    return sorted({lowest + (highest + 1 - lowest) * step // count for step in range(count)})
 
 
 def _literal(text: str) -> str:

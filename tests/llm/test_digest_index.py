@@ -1,10 +1,12 @@
 import hashlib
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from claimsieve.llm import queries
 from claimsieve.llm.digest_index import DigestIndex, deduplicate
 from claimsieve.llm.documents import keep_documents
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -76,3 +78,29 @@ def test_the_index_is_sorted_and_joined_without_a_shuffle_or_python(spark, tmp_p
 
 def test_an_empty_table(spark):
     assert deduplicate(documents(spark, [])).count() == 0
+
+
+def test_the_anti_join_turns_away_the_copies_in_the_lower_half_of_a_corpus(spark, data_dir):
+    join, turned_away = DigestIndex.join, []
+
+    def counting(index, rows, how):
+        joined = join(index, rows, how)
+        if how == "left_anti":
+            turned_away.append(rows.count() - joined.count())
+        return joined
+
+    with mock.patch.object(DigestIndex, "join", counting):
+        owners = dict(rows_of(queries.exact_duplicates(spark, data_dir), "doc_id", "keep_id"))
+    middle = (min(owners) + max(owners) + 1) // 2
+    assert turned_away == [0, len({keep for no, keep in owners.items() if no < middle <= keep})]
+    assert turned_away[1] > 0
+
+
+def test_a_compacted_index_has_a_file_per_bucket_and_goes_on_as_before(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    deduplicate(documents(spark, list(map(str, range(40)))), index)
+    index.compact()
+    assert index.entries().selectExpr("input_file_name()").distinct().count() == 2
+    later = deduplicate(documents(spark, [(50, "7"), (51, "new")]), index, appends=1)
+    assert_rows(later, [(50, 7, 1, False), (51, 51, 1, True)], VERDICT)
+    assert_rows(index.entries(), zip([*range(40), 51]), ["keep_id"])
