@@ -61,8 +61,8 @@ class JaccardJoin:
         screened = stage(screen(self._sets.frame, texts, width, percent))
         order = [F.desc("shared_share"), "set_key"]
         self._nodes = stage(rank_rows(screened, order, name="node"))
-        firsts = self._nodes.select("first.doc_key", "node", "n_shingles", "n_rows")
-        chosen = lookup_join(texts, firsts, "doc_key", frequency="n_rows")
+        firsts = self._nodes.select("first.doc_key", "node", "n_shingles")
+        chosen = lookup_join(texts, firsts, "doc_key", frequency=self._rows)
         shingled = with_shingles(chosen.select("node", "n_shingles", "text"), width)
         self._shingled = self._rarest_first(stage_as_table(shingled.dropDuplicates(["node"])).frame)
         self._n_shards = self._shingled.size // (_SHINGLE_BYTES * shard_shingles) + 1
@@ -90,9 +90,10 @@ class JaccardJoin:
         grouped = (
             self._sets.frame.join(headed.select("set_key", "head"), "set_key", "left")
             .where("n_rows > 1 OR head IS NOT NULL")
-            .selectExpr("set_key", "coalesce(head, first).doc_key AS head", "n_rows")
+            .selectExpr("set_key", "coalesce(head, first).doc_key AS head")
         )
-        return lookup_join(self._rows, grouped, "set_key", "left", "n_rows").selectExpr(
+        # The empty set is in no lookup, so only the rows themselves can tell how frequent it is.
+        return lookup_join(self._rows, grouped, "set_key", "left").selectExpr(
             "doc_key.doc_id",
             "n_shingles",
             "coalesce(head, doc_key).doc_id AS component_id",
@@ -102,8 +103,8 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """For every row: ``doc_id``, and as ``set_id`` the smallest id that has the same set."""
-        sets = self._sets.select("set_key", "first.doc_key AS first", "n_rows")
-        return lookup_join(self._rows, sets, "set_key", "left", "n_rows").selectExpr(
+        sets = self._sets.select("set_key", "first.doc_key AS first")
+        return lookup_join(self._rows, sets, "set_key", "left").selectExpr(
             "doc_key.doc_id", "coalesce(first, doc_key).doc_id AS set_id"
         )
 
@@ -189,14 +190,11 @@ class JaccardJoin:
         prefixes = self._prefixes(nodes, "node", "rank", "shard")
         contested = stage(
             prefixes.groupBy("shingle")
-            .agg(
-                F.expr("min(rank) AS lowest"),
-                F.expr("max(rank) AS highest"),
-                F.expr("count(*) AS n_nodes"),
-            )
+            .agg(F.expr("min(rank) AS lowest"), F.expr("max(rank) AS highest"))
             .where("lowest < highest")
         )
-        prefixes = materialize(salted_join(prefixes, contested, "shingle", frequency="n_nodes"))
+        # A large family's own shingles are frequent but not contested, and need salt all the same.
+        prefixes = materialize(salted_join(prefixes, contested, "shingle"))
         holders = (
             prefixes.where("rank < highest")
             .groupBy("shingle", "shard")

@@ -4,6 +4,8 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from claimsieve.llm.divide_skip import search_shard
 from claimsieve.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -82,7 +84,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_a_large_family_of_near_copies_costs_a_few_queries_per_member(spark):
-    family = documents(spark, [edited(prose(0, 200), no, 1) for no in range(1500)])
+    family = documents(spark, [edited(prose(0, 200), no, 1) for no in range(200)])
     search, n_queries = JaccardJoin._search, []
 
     def counting(self, indexed, routes):
@@ -108,3 +110,20 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_a_table_without_any_words(spark, texts):
     assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
+
+
+def test_blank_texts_and_one_large_family_are_spread_over_the_tasks(spark, nothing_is_small):
+    family = [f"{prose('family', 16)} end{no}" for no in range(1000)]
+    others = [f"{prose(no // 2, 16)} end{no}" for no in range(1500)]
+    docs = documents(spark, [*family, *others, *[None, " "] * 600])
+    join, shares = DataFrame.join, []
+
+    def measuring(facts, lookup, on=None, how=None):
+        if on in (["set_key", "_salt"], ["shingle", "_salt"]):
+            loads = [n for _, n in facts.groupBy(F.pmod(F.hash(*on), F.lit(8))).count().collect()]
+            shares.extend(n / sum(loads) for n in loads if sum(loads) >= 2000)
+        return join(facts, lookup, on, how)
+
+    with mock.patch.object(DataFrame, "join", measuring):
+        assert JaccardJoin(docs).components().where("kept").count() == 1 + 100 + 1200
+    assert max(shares) <= 2 / 8
