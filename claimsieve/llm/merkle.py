@@ -118,7 +118,7 @@ class MerkleManifest:
         self._crown = _Forest(spark, f"{folder}/crown", arity, n_trees, n_trees)
 
     def subroots(self) -> DataFrame:
-        """Each group's ``name``, ``n_leaves`` and ``subroot``, to see where two data sets differ."""
+        """Each group's ``name``, ``n_leaves`` and ``subroot``, to see where data sets differ."""
         return self._subroots.select("name", "n_leaves", _as_hex("subroot").alias("subroot"))
 
     def proofs(self) -> DataFrame:
@@ -174,7 +174,7 @@ class MerkleManifest:
         lower = self._trees.with_paths(leaves.withColumn("tree", F.coalesce("tree", nowhere)))
         proof = F.transform(
             F.concat("path", "upper"),
-            lambda step: F.struct(*(_as_hex(step[side]).alias(side) for side in ("before", "after"))),
+            lambda step: F.struct(*(_as_hex(step[at]).alias(at) for at in ("before", "after"))),
         )
         return lookup_join(lower, upper, "tree", "left", "n_leaves").select(
             "doc_id",

@@ -57,7 +57,7 @@ def prefix_trie(
     Turns go by ``turn``, null first, and ties by role and text; a repeated row is a further turn. A
     null role or text is empty, and a row without ``conv_id`` is in no conversation. Other columns
     are ignored, and without conversations there is no root either. Texts of any length are hashed
-    where they lie, and turns are told apart by 128 bits. A task holds about ``shard_turns`` of them.
+    where they lie, and turns are told apart by 128 bits. A task holds about ``shard_turns``.
     """
     require_number("shard_turns", shard_turns, whole=True, positive=True)
     numbered = _numbered_turns(turns, F.length("text") if tokens is None else tokens)

@@ -2,7 +2,8 @@
 
 Every stage gets all that the one before it kept, and all but the last return rows of the documents
 table with their columns unchanged, whatever these are. A null text is an empty one, ids may be null
-or repeated, and an empty table stays empty.
+or repeated, and an empty table stays empty. Texts of any length are read whole; a task needs up to
+forty times the size of its longest one in memory.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from claimsieve.llm.mixing import mix_documents
 from claimsieve.llm.pieces import PieceTokenizer
 from claimsieve.llm.queries import PIECE_TOKENIZER, tokenizer_file, toxicity_model
 from claimsieve.llm.toxicity import drop_toxic
+from claimsieve.operators.staging import scratch_scope
 from claimsieve.session import build_session, fresh_folder
 from claimsieve.sources.store import publish
 
@@ -40,7 +42,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample 60% of the words so that large sources, languages and topics dominate less.
 
-    A null source or language counts as one of its own.
+    A null source or language counts as one of its own. Topics are learned from the texts, unless
+    the table has a column ``topic``.
     """
     return mix_documents(docs)
 
@@ -68,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or fresh_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, step in STAGES:
-        docs = publish(step(spark, docs, sf_dir), f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = publish(step(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 

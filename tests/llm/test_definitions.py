@@ -1,10 +1,13 @@
 """The queries that SQL can state return what it states."""
 
+import zlib
+
 import pytest
 
 from claimsieve.llm import definitions, queries
 from tests.support import (
     assert_matches_sql,
+    assert_rows,
     assert_scalable,
     duck,
     plan_of,
@@ -36,6 +39,9 @@ def test_shards_hold_every_document_and_grow_only_into_the_new_one(spark, data_d
     placed = queries.document_shards(spark, data_dir)
     sizes = "SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size FROM documents"
     assert_matches_sql(placed.select("doc_id", "size"), duck(data_dir), sizes)
+    texts = duck(data_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall()
+    checksums = [(no, zlib.crc32(text.encode())) for no, text in texts]
+    assert_rows(placed, checksums, ["doc_id", "text_crc32"])
     assert {shard for (shard,) in rows_of(placed, "shard")} == set(range(8))
     assert set(rows_of(placed.where("grown_shard <> shard"), "grown_shard")) == {(8,)}
 

@@ -3,8 +3,9 @@ import pytest
 import corpus_pipeline
 from claimsieve.llm.documents import read_corpus
 from claimsieve.sources.store import read_published
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.llm.test_jaccard import brute_force, shingles
+from tests.llm.test_toxicity import abusive
 from tests.support import assert_scalable, frame, recorded_plans, rows_of
 
 
@@ -61,3 +62,14 @@ def test_empty_and_damaged_tables_go_through_all_stages(spark, tmp_path, texts):
     assert read_published(spark, str(tmp_path / "out/source_mix")).dtypes == docs.dtypes
     distinct = read_published(spark, str(tmp_path / "out/jaccard_join"))
     assert encoded.count() <= distinct.count() == len({text or "" for text in texts})
+
+
+def test_toxic_rows_go_from_a_damaged_table(spark, tmp_path):
+    taught = [(no, prose(no, 40) if no % 4 else abusive(no)) for no in range(300)]
+    odd = [(None, text) for text in [*ODD_TEXTS, abusive(1000)]] * 2
+    docs = with_clashes(frame(spark, [(*row, None, None, None) for row in taught + odd], DOCUMENTS))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [*((no, int(no % 4 == 0)) for no in range(300)), (None, 1), (1, None)] * 2
+    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.remove_toxic(spark, docs, str(tmp_path))
+    assert kept.count() == 225 + 2 * len(ODD_TEXTS)

@@ -24,8 +24,8 @@ def digest(ids):
 
 def brute_force(rows, turnless=()):
     said = defaultdict(tuple, dict.fromkeys(turnless, ()))
-    cleaned = [(no, turn is not None, turn, role or "", text or "") for no, turn, role, text in rows]
-    for no, _, _, role, text in sorted(row for row in cleaned if row[0] is not None):
+    filled = [(no, turn is not None, turn, role or "", text or "") for no, turn, role, text in rows]
+    for no, _, _, role, text in sorted(row for row in filled if row[0] is not None):
         said[no] += ((role, text),)
     members = defaultdict(list)
     for no, turns in said.items():
@@ -99,7 +99,8 @@ def test_nulls_ties_repeats_and_extra_columns(spark, either_size):
     chance = random.Random(5)
     choices = [None, *range(12)], [None, 0, 0, 1], [None, "", "a", "b"], ODD_TEXTS
     rows = [tuple(map(chance.choice, choices)) for _ in range(60)]
-    rows += [*rows[:9], (20, 0, "a", "bc"), (21, 0, "ab", "c"), (22, 4, None, ""), (23, 1, "", None)]
+    rows += [*rows[:9], (20, 0, "a", "bc"), (21, 0, "ab", "c")]
+    rows += [(22, 4, None, ""), (23, 1, "", None)]
     with recorded_plans() as plans:
         nodes = prefix_trie(with_clashes(frame(spark, rows, TURNS)))
     assert_rows(nodes, brute_force(rows))

@@ -1,7 +1,10 @@
+import json
+import math
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from claimsieve.llm.sharding import Shard, assign_shards, number_slots, regular_tree, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -19,6 +22,24 @@ def moves(spark, before, after):
     return Counter((old[no], new[no]) for no in old if old[no] != new[no])
 
 
+def test_placement_equals_a_descent_in_plain_python(spark):
+    tree = [replace(shard, weight=1 + shard.shard % 3) for shard in regular_tree(11)]
+    weights = {(shard.region, shard.rack, str(shard.shard)): shard.weight for shard in tree}
+
+    def wait(doc_id, path):
+        seed = xxh64_intdigest(json.dumps(path).encode(), 42)
+        draw = ((xxh64_intdigest(doc_id.to_bytes(8, "little"), seed) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / sum(weights[leaf] for leaf in weights if leaf[: len(path)] == path)
+
+    def descend(doc_id, path=()):
+        below = {leaf[: len(path) + 1] for leaf in weights if leaf[: len(path)] == path}
+        winner = min(below, key=lambda child: wait(doc_id, child))
+        return int(winner[-1]) if winner in weights else descend(doc_id, winner)
+
+    placed = assign_shards(spark.range(2000).toDF("doc_id"), tree)
+    assert_rows(placed, [(no, descend(no)) for no in range(2000)], ["doc_id", "shard"])
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     weights = [1, 3, 0, 2, 0.5, 1.5]
     shards = [replace(shard, weight=weights[shard.shard]) for shard in regular_tree(6)]
