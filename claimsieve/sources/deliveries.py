@@ -103,8 +103,8 @@ def load_delivery(lines: DataFrame, output: str) -> DataFrame:
 def load_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of CSV files so that every line can be traced to its place.
 
-    Publishes ``claims`` and ``rejected`` as ``load_delivery`` does, and as ``files`` the path behind
-    each id. Returns all ``numbered_lines`` with a ``status``: header, accepted or rejected.
+    Publishes ``claims`` and ``rejected`` as ``load_delivery`` does, and as ``files`` the path
+    behind each id. Returns all ``numbered_lines`` with a ``status``: header, accepted or rejected.
     """
     lines, files = numbered_lines(spark, folder)
     status = F.expr(f"if({IS_HEADER}, 'header', nvl2(reason, 'rejected', 'accepted'))")

@@ -65,11 +65,11 @@ def _median_rates(claims: DataFrame, gaps: DataFrame) -> list[Staged]:
     unpriced = gaps.where("paid_amt IS NULL AND list_price IS NULL")
     wanted = stage(unpriced.select(*_PROVIDER_CODE).distinct())
     codes = wanted.derive(wanted.frame.select("procedure_code").distinct())
-    payments = materialize(claims.where("paid_amt > 0").groupBy(*_PROVIDER_CODE, "paid_amt").count())
+    tally = materialize(claims.where("paid_amt > 0").groupBy(*_PROVIDER_CODE, "paid_amt").count())
 
     def medians(needed: Staged, name: str) -> Staged:
         by = needed.frame.columns
-        found = lower_medians(lookup_join(payments, needed, by, "left_semi"), "paid_amt", by, "count")
+        found = lower_medians(lookup_join(tally, needed, by, "left_semi"), "paid_amt", by, "count")
         return stage(found.withColumnRenamed("median", name))
 
     steps = [partial(medians, wanted, "own_rate"), partial(medians, codes, "code_rate")]

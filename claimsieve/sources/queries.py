@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.session import concurrently, fresh_folder
-from claimsieve.sources import deliveries, exports, imputation, quality, releases
+from claimsieve.sources import deliveries, exports, imputation, netting, quality, releases
 from claimsieve.sources.corrections import ClaimsStore, apply_corrections, latest_corrections
 from claimsieve.sources.store import publish
 from claimsieve.sources.tables import read_table, read_tables
@@ -81,3 +81,11 @@ def claims_imputation(spark: SparkSession, data_dir: str, output: str | None = N
     """Fill in missing amounts and specialisms, and publish the lines as a claims table."""
     filled = imputation.impute_claims(*read_tables(spark, data_dir, "claims", "tariff"))
     return publish(filled, f"{output or fresh_folder(spark, 'imputed')}/claims")
+
+
+def claims_reversal_netting(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Pair reversals with the payments that they undo, and publish the claims without both."""
+    claims = read_table(spark, data_dir, "claims")
+    return netting.net_reversals(claims, output or fresh_folder(spark, "netted"))

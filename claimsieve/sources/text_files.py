@@ -16,7 +16,7 @@ def numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
     A file called ``<number>.csv``, compressed or not, has that id, and any other the hash of its
     path. Two files with the same id are refused. Lines count from 0, blank ones too, and end with
-    LF, CR LF or CR. Files that are empty, or whose name starts with ``.`` or ``_``, are passed over.
+    LF, CR LF or CR. Files that are empty, or whose name starts with ``.`` or ``_``, are skipped.
 
     A large file is read in many splits. Only the splits' line counts are brought together, to give
     each the number of its first line, so the texts are never sorted.
