@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsieve.operators import clusters
 from claimsieve.operators.arrays import axis_names
 from claimsieve.operators.neighbours import neighbour_distances
-from claimsieve.patterns import clustering, peers
+from claimsieve.patterns import clustering, peers, validation
 from claimsieve.sources.tables import read_table
 
 _PRINCIPAL = axis_names(clustering.COMPONENTS)
@@ -60,3 +60,8 @@ def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How isolated each billing pattern is, by the distance to its four nearest neighbours."""
     points = clustering.pattern_points(read_table(spark, data_dir, "claims"))
     return neighbour_distances(points.frame, "provider_id", _SCALED, k=clustering.MIN_SAMPLES - 1)
+
+
+def peer_group_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well learned peer groups are separated, and how far they agree with the specialisms."""
+    return validation.validate_peer_groups(read_table(spark, data_dir, "claims"))

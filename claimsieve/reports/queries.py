@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.reports import activity, distributions, estimates
+from claimsieve.reports import activity, distributions, drivers, estimates
 from claimsieve.session import fresh_folder
 from claimsieve.sources.store import publish
 from claimsieve.sources.tables import read_table
@@ -65,3 +65,8 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick screen for high cost per member, with estimated member counts and limits."""
     return estimates.screen_costs(read_table(spark, data_dir, "claims"))
+
+
+def cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether volume, mix or price lifts each provider's cost per member above its peers'."""
+    return drivers.cost_drivers(read_table(spark, data_dir, "claims"))
