@@ -26,11 +26,13 @@ def sql_definitions() -> dict[str, str]:
         )
         return list(dict.fromkeys(needed for part in direct for needed in [*used_by(part), part]))
 
-    def statement(name: str, replaced: Container[str] = ()) -> str:
+    def expanded(name: str) -> str:
         own = re.findall(r"(\w+) AS \(", bodies[name])
-        body = re.sub(r"\{\{(\w+)\}\}", lambda inner: statement(inner[1], own), bodies[name])
+        return re.sub(r"\{\{(\w+)\}\}", lambda inner: statement(inner[1], own), bodies[name])
+
+    def statement(name: str, replaced: Container[str] = ()) -> str:
         needed = [part for part in used_by(name) if part not in replaced]
-        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{bodies[part]})" for part in needed)
-        return f"WITH {parts}\nSELECT * FROM (\n{body})" if parts else body
+        parts = ",\n".join(f"{part} AS MATERIALIZED (\n{expanded(part)})" for part in needed)
+        return f"WITH {parts}\nSELECT * FROM (\n{expanded(name)})" if parts else expanded(name)
 
     return {name: statement(name) for name in bodies}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.operators.norms import OWN_NORMS, Norms
 from claimsieve.operators.quantiles import relative_to_median
 from claimsieve.schemas import HITS
 
@@ -44,10 +45,16 @@ def as_hits(
 
 
 def violation_hits(
-    counts: DataFrame, count: str, monetary: str, model: str, weight: float
+    counts: DataFrame,
+    count: str,
+    monetary: str,
+    model: str,
+    weight: float,
+    norms: Norms = OWN_NORMS,
 ) -> DataFrame:
     """Hits from a ``count`` of violations per provider; the median offender scores 1."""
-    return as_hits(relative_to_median(counts, count, "score"), model, weight, monetary=monetary)
+    scored = relative_to_median(counts, count, "score", norms=norms.under(count))
+    return as_hits(scored, model, weight, monetary=monetary)
 
 
 def checked_hits(result: object, detector: str) -> DataFrame:

@@ -21,6 +21,7 @@ from claimsieve.operators.outliers import RULES, peer_outliers, with_excess_scor
 from claimsieve.operators.staging import materialize, stage
 from claimsieve.options import require_choice, require_choices
 from claimsieve.patterns import clustering
+from claimsieve.patterns.baseline import noise_on_stored_map
 from claimsieve.patterns.peers import DECLARED_GROUPINGS, GROUPINGS, PEER_KEY, with_declared_groups
 from claimsieve.session import concurrently
 
@@ -62,7 +63,8 @@ def cost_outliers(
     require_choices("rule", rules, RULES)
     rollups = Rollups.of(claims)
     costs = rollups.once(("costs", *groupings), lambda: stage(peer_costs(rollups, groupings)))
-    return peer_outliers(costs, "cost_per_member", PEER_KEY, rules).selectExpr(
+    norms = rollups.norms.under("costs")
+    return peer_outliers(costs, "cost_per_member", PEER_KEY, rules, norms).selectExpr(
         "peer_grouping",
         "outlier_rule",
         "peer_group",
@@ -97,8 +99,9 @@ def upcoding_outliers(
         .agg(per_mode.alias("per_mode"))
         .selectExpr(*PEER_KEY, "provider_id", "inline(per_mode) AS (detector_mode, share, stake)")
     )
-    by = [*PEER_KEY, "detector_mode"]
-    return with_excess_score(peer_outliers(shares, "share", by, rules), by).selectExpr(
+    by, norms = [*PEER_KEY, "detector_mode"], Rollups.of(claims).norms.under("upcoding")
+    flagged = peer_outliers(shares, "share", by, rules, norms)
+    return with_excess_score(flagged, by, norms).selectExpr(
         "peer_grouping",
         "detector_mode",
         "outlier_rule",
@@ -135,7 +138,8 @@ def free_rate_outliers(
             ratio(total("revenue"), F.sum("n_lines")).alias("rate"),
         )
     )
-    return with_excess_score(peer_outliers(rates, "rate", by, rules), by).selectExpr(
+    norms = Rollups.of(claims).norms.under("free_rates")
+    return with_excess_score(peer_outliers(rates, "rate", by, rules, norms), by, norms).selectExpr(
         "peer_grouping",
         "detector_mode",
         "outlier_rule",
@@ -212,5 +216,7 @@ def billing_pattern(
 
     Without any cluster there is no norm to depart from, and no hit.
     """
-    flagged = clustering.noise_map(claims, k, eps, min_samples).where("nearest_id IS NOT NULL")
+    rollups = Rollups.of(claims)
+    find_noise = noise_on_stored_map if rollups.norms.is_stored else clustering.noise_map
+    flagged = find_noise(rollups, k, eps, min_samples).where("nearest_id IS NOT NULL")
     return as_hits(flagged, MODELS["billing"], weight, score="relative_distance", monetary="0")

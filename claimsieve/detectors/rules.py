@@ -35,9 +35,10 @@ def combination_codes(
     weight: float = 1.0,
 ) -> DataFrame:
     """Flag providers who bill both ``codes`` in one visit. Each such visit costs ``unit_loss``."""
-    counts = Rollups.of(claims).summary(lines.pair_counts, codes)
+    rollups = Rollups.of(claims)
+    counts = rollups.summary(lines.pair_counts, codes)
     loss = f"pair_visits * {float(unit_loss)}"
-    return violation_hits(counts, "pair_visits", loss, MODELS["combination"], weight)
+    return violation_hits(counts, "pair_visits", loss, MODELS["combination"], weight, rollups.norms)
 
 
 def periodic_often(
@@ -50,9 +51,10 @@ def periodic_often(
 ) -> DataFrame:
     """Flag providers who give a member a periodic treatment on more than ``max_number`` dates."""
     require_number("max_number", max_number, whole=True)
-    counts = Rollups.of(claims).summary(lines.periodic_counts, max_number, family)
+    rollups, model = Rollups.of(claims), MODELS["periodic_often"]
+    counts = rollups.summary(lines.periodic_counts, max_number, family)
     loss = f"periodic_excess * {float(unit_loss)}"
-    return violation_hits(counts, "periodic_excess", loss, MODELS["periodic_often"], weight)
+    return violation_hits(counts, "periodic_excess", loss, model, weight, rollups.norms)
 
 
 def weekends_holidays(
@@ -69,9 +71,9 @@ def weekends_holidays(
     than ``sigmas`` deviations above the mean of those who do any, with the part above that limit.
     """
     require_choice("mode", mode, OFF_DAY_MODES)
+    rollups = Rollups.of(claims)
     flagged = materialize(
-        Rollups.of(claims)
-        .by_month(holidays)
+        rollups.by_month(holidays)
         .groupBy("provider_id")
         .agg(
             F.expr("sum(off_day_lines) / sum(n_lines) AS share"),
@@ -80,11 +82,13 @@ def weekends_holidays(
         .where("share > 0")
     )
     if mode == "too_many":
-        spread = F.nullifzero(F.stddev_samp("share"))
-        limit = flagged.select(F.avg("share") + sigmas * spread).scalar()
+        spread = F.stddev_samp("share")
+        mean = F.when(spread == 0, F.max("share")).otherwise(F.avg("share"))
+        limit = rollups.norms.value("off_day_limit", flagged.select(mean + sigmas * spread))
         flagged = flagged.withColumn("upper_limit", limit).where(exceeds("share", "upper_limit"))
         flagged = flagged.withColumn("monetary", F.expr("monetary * (share - upper_limit)"))
-    flagged = flagged.withColumn("mean_share", flagged.select(F.avg("share")).scalar())
+    mean_share = rollups.norms.value("off_day_mean", flagged.select(F.avg("share")))
+    flagged = flagged.withColumn("mean_share", mean_share)
     return as_hits(flagged, MODELS["weekends"], weight, score="share / mean_share")
 
 

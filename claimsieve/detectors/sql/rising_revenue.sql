@@ -1,10 +1,6 @@
--- uses: cumulative_revenue
-WITH ratios AS (
-    SELECT provider_id, sum(revenue)::DOUBLE / 12 / nullif(avg(slope), 0) AS growth
-    FROM cumulative_revenue GROUP BY provider_id
-)
+-- uses: growth_ratios
 SELECT provider_id, 'Rising revenue' AS model,
        (growth - 1) / nullif(stddev_pop(growth) OVER (), 0) - 2 AS score,
        0::DOUBLE AS monetary, 2::DOUBLE AS weight
-FROM ratios
+FROM growth_ratios
 QUALIFY score > 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.detectors.hits import MODELS, as_hits
-from claimsieve.features.rollups import Claims
+from claimsieve.features.rollups import Claims, Rollups
 from claimsieve.features.timeline import cumulative_revenue, seasonal_profile
 from claimsieve.functions.numbers import ROUNDING_NOISE, exceeds, ratio
 from claimsieve.operators.staging import materialize
@@ -44,7 +44,8 @@ def rising_revenue(claims: Claims, *, sigmas: float = 2.0, weight: float = 1.0)
     ratios = materialize(growth_ratios(claims))
     deviation = F.stddev_pop("growth")
     is_real = deviation > F.abs(F.avg("growth")) * ROUNDING_NOISE
-    spread = ratios.select(F.when(is_real, deviation)).scalar()
+    norms = Rollups.of(claims).norms
+    spread = norms.value("growth_spread", ratios.select(F.when(is_real, deviation)))
     scaled = ratios.withColumn("z", F.try_divide(F.col("growth") - 1, spread))
     return _hits_above(scaled, "z", sigmas, MODELS["increasing_revenue"], weight)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.dates import HOLIDAYS, Holidays, in_year, is_off_day, split_holidays
 from claimsieve.functions.numbers import total
+from claimsieve.operators.norms import OWN_NORMS, Norms
 from claimsieve.operators.staging import materialize
 
 T = TypeVar("T")
@@ -27,11 +28,19 @@ class Rollups:
 
     Functions that take ``Claims`` accept this in place of the lines. Pass one instance to several
     of them, from any thread, and the lines are scanned once per aggregate, not once per function.
+    ``norms`` is where detectors get the figures that they compare a provider with.
     """
 
-    def __init__(self, lines: DataFrame, shared: bool = True, holidays: Holidays = HOLIDAYS):
+    def __init__(
+        self,
+        lines: DataFrame,
+        shared: bool = True,
+        holidays: Holidays = HOLIDAYS,
+        norms: Norms = OWN_NORMS,
+    ):
         self.lines = lines
         self.holidays = holidays
+        self.norms = norms
         self._shared = shared
         self._results: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -43,7 +52,7 @@ class Rollups:
 
     def of_year(self, year: int) -> Rollups:
         """New rollups of the treatments in one year."""
-        return Rollups(self.lines.where(in_year(year)), self._shared, self.holidays)
+        return Rollups(self.lines.where(in_year(year)), self._shared, self.holidays, self.norms)
 
     def once(self, key: Hashable, compute: Callable[[], T]) -> T:
         """The result kept under ``key``, computed by the first caller that needs it."""
@@ -53,7 +62,7 @@ class Rollups:
             return self._results[key]
 
     def summary(self, summarize: Summarizer, *options: object) -> DataFrame:
-        """Sum the lines up. Detectors read them in no other way, so subclasses can store the sums."""
+        """Sum the lines up. Detectors read them in no other way, so a subclass can keep sums."""
         return summarize(self.lines, *options)
 
     def by_code(self) -> DataFrame:

@@ -67,7 +67,7 @@ def seasonal_profile(claims: Claims) -> DataFrame:
     )
     relative_gap = "try_divide(own_share - population_share, population_share)"
     return (
-        periods.withColumn("everyone", everyone.scalar())
+        periods.withColumn("everyone", Rollups.of(claims).norms.value("seasons", everyone))
         .withColumn(
             "population_share", ratio(F.expr("everyone.per_period[period_no]"), "everyone.whole")
         )

@@ -18,7 +18,7 @@ MAX_LENGTH = 12
 
 # Every `k * (n - k)` divides this, which turns the gains of all cuts into whole numbers.
 _COMMON_DENOMINATOR = math.lcm(*(k * (n - k) for n in range(MAX_LENGTH + 1) for k in range(1, n)))
-# Those have up to 66 digits and a decimal holds 38, so they are written in three digits of this base.
+# Those have up to 66 digits and a decimal holds 38, so each is held as three digits of this base.
 _BASE = 10**15
 _WHOLE = "decimal(38, 0)"
 

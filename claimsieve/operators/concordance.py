@@ -15,8 +15,8 @@ def concordance(df: DataFrame, score: str, positive: str, by: Sequence[str] = ()
     """Per group, its ``n_pairs`` of a positive and a negative row, and the positives' ``points``.
 
     A pair gives 2 points if the positive row scores higher and 1 if they tie, so the area under the
-    ROC curve is ``points / (2 * n_pairs)`` (Mann and Whitney, 1947). Rows are counted per score, and
-    a running total tells how many negatives lie below each. Rows with a null are ignored.
+    ROC curve is ``points / (2 * n_pairs)`` (Mann and Whitney, 1947). Rows are counted per score,
+    and a running total tells how many negatives lie below each. Rows with a null are ignored.
     """
     tally = stage(
         df.dropna(subset=[score, positive])

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from claimsieve.functions.numbers import exceeds
 from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.norms import OWN_NORMS, Norms
 from claimsieve.operators.quantiles import group_percentiles, relative_to_median
 from claimsieve.operators.staging import Staged, stage
 from claimsieve.options import require_choices
@@ -45,7 +46,11 @@ def peer_limits(
 
 
 def compare_with_peers(
-    df: DataFrame | Staged, value: str, by: Sequence[str], rules: Sequence[str]
+    df: DataFrame | Staged,
+    value: str,
+    by: Sequence[str],
+    rules: Sequence[str],
+    norms: Norms = OWN_NORMS,
 ) -> DataFrame:
     """Every row once per rule, beside the columns of ``peer_limits``.
 
@@ -54,30 +59,40 @@ def compare_with_peers(
     other rows both are null. Rows whose group is null have no peers and are left out.
     """
     rows = stage(df)
-    limits = rows.derive(peer_limits(rows, value, by, rules), per_row=len(rules))
+    limits = norms.table(
+        "limits", lambda: rows.derive(peer_limits(rows, value, by, rules), per_row=len(rules))
+    )
     compared = lookup_join(rows.frame, limits, by)
-    excess = F.when(_above_limit(rows.frame, value), F.expr(f"{value} - upper_limit"))
+    excess = F.when(_above_limit(rows.frame, value, norms), F.expr(f"{value} - upper_limit"))
     spread_score = F.expr("try_divide(double(excess), double(abs(upper_limit - median_value)))")
     return compared.withColumn("excess", excess).withColumn("spread_score", spread_score)
 
 
 def peer_outliers(
-    df: DataFrame | Staged, value: str, by: Sequence[str], rules: Sequence[str]
+    df: DataFrame | Staged,
+    value: str,
+    by: Sequence[str],
+    rules: Sequence[str],
+    norms: Norms = OWN_NORMS,
 ) -> DataFrame:
     """The rows of ``compare_with_peers`` that lie above their limit."""
-    return compare_with_peers(df, value, by, rules).where("excess IS NOT NULL")
+    return compare_with_peers(df, value, by, rules, norms).where("excess IS NOT NULL")
 
 
-def with_excess_score(outliers: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_excess_score(
+    outliers: DataFrame, by: Sequence[str], norms: Norms = OWN_NORMS
+) -> DataFrame:
     """Add ``excess_score``: an outlier's excess relative to the median excess in its group."""
-    return relative_to_median(outliers, "excess", "excess_score", [*by, "outlier_rule"])
+    return relative_to_median(outliers, "excess", "excess_score", [*by, "outlier_rule"], norms)
 
 
-def _above_limit(df: DataFrame, value: str) -> Column:
+def _above_limit(df: DataFrame, value: str, norms: Norms) -> Column:
     above = F.expr(f"{value} > upper_limit")
     if not isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
         return above
-    # A percentile is one of the values or lies between two neighbours, so rounding cannot put a
-    # value on its wrong side. Only a limit beyond the quartiles can be met by coincidence.
+    if norms.is_stored:
+        return exceeds(value, "upper_limit")
+    # A percentile of these very values is one of them or lies between two neighbours, so rounding
+    # cannot put one on its wrong side. Only a limit beyond the quartiles can be met by coincidence.
     is_extrapolated = F.expr("outlier_rule = 'iqr' AND upper_limit <> median_value")
     return F.when(is_extrapolated, exceeds(value, "upper_limit")).otherwise(above)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.joins import lookup_join, with_group_value
+from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.norms import OWN_NORMS, Norms
 from claimsieve.operators.ordering import group_key, running_total
 from claimsieve.operators.staging import Staged, stage
 
@@ -56,12 +57,15 @@ def lower_medians(df: DataFrame, value: str, by: Sequence[str], copies: str = "1
 
 
 def relative_to_median(
-    df: DataFrame | Staged, value: str, name: str, by: Sequence[str] = ()
+    df: DataFrame | Staged, value: str, name: str, by: Sequence[str] = (), norms: Norms = OWN_NORMS
 ) -> DataFrame:
     """Add ``value`` divided by its median within the group, so that a typical row gets 1."""
     rows = stage(df)
-    medians = group_percentiles(rows, value, by, [50]).selectExpr(*by, "double(p50) AS _median")
-    joined = with_group_value(rows, medians, by)
+
+    def medians() -> DataFrame:
+        return group_percentiles(rows, value, by, [50]).selectExpr(*by, "double(p50) AS _median")
+
+    joined = norms.attach("medians", rows, medians, by)
     return joined.withColumn(name, F.expr(f"try_divide(double({value}), _median)")).drop("_median")
 
 

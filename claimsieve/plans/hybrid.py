@@ -13,6 +13,7 @@ from claimsieve.detectors.settings import (
     Settings,
     validate_settings,
 )
+from claimsieve.scoring.cutoffs import apply_cutoffs
 from claimsieve.scoring.totals import risk_ranking, total_score
 from claimsieve.sources.deliveries import load_delivery
 from claimsieve.sources.exports import read_claims
@@ -32,11 +33,12 @@ def run_hybrid(
     format: str = "parquet",
     year: int | None = None,
     custom: CustomDetectors | None = None,
+    cutoffs: DataFrame | None = None,
 ) -> DataFrame:
     """``rank_providers`` for a claims export. Bad settings are refused before it is opened."""
     validate_settings(settings, custom)
     claims = read_claims(spark, claims_path, format)
-    return rank_providers(claims, settings, output, year=year, custom=custom)
+    return rank_providers(claims, settings, output, year=year, custom=custom, cutoffs=cutoffs)
 
 
 def rank_delivery(
@@ -55,9 +57,14 @@ def rank_providers(
     *,
     year: int | None = None,
     custom: CustomDetectors | None = None,
+    cutoffs: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish ``hits`` and ``ranking`` under ``output``, log the top five; return the ranking."""
-    hits = publish(run_detectors(claims, settings, custom, year), f"{output}/hits")
+    """Publish ``hits`` and ``ranking`` under ``output``, log the top five; return the ranking.
+
+    ``cutoffs`` are those that ``tune_cutoffs`` published; hits below them are left out.
+    """
+    hits = run_detectors(claims, settings, custom, year)
+    hits = publish(hits if cutoffs is None else apply_cutoffs(hits, cutoffs), f"{output}/hits")
     ranking = publish(risk_ranking(total_score(hits)), f"{output}/ranking")
     for row in ranking.orderBy("risk_rank").take(_REPORTED):
         log.info(

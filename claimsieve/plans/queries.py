@@ -11,10 +11,11 @@ from claimsieve.billing.tariff import paid_above_tariff
 from claimsieve.detectors import run
 from claimsieve.detectors.settings import STANDARD_SETTINGS, standard_settings
 from claimsieve.functions.dates import CLAIMS_YEAR, YEARLY_HOLIDAYS
-from claimsieve.plans import hybrid, overviews, profiles, reruns, years
+from claimsieve.plans import baseline, hybrid, overviews, profiles, reruns, years
 from claimsieve.plans.refresh import RankingStore
-from claimsieve.schemas import HITS
+from claimsieve.schemas import CLAIMS, HITS
 from claimsieve.session import fresh_folder
+from claimsieve.sources.deliveries import load_delivery
 from claimsieve.sources.tables import read_table, read_tables, table_path
 
 
@@ -47,6 +48,15 @@ def ranking_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.movements(since=0)
 
 
+def baseline_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn the detectors' norms from the claims, and rank by them after the new deliveries."""
+    claims, lines = read_tables(spark, data_dir, "claims", "claim_files")
+    output = output or fresh_folder(spark, "baseline")
+    baseline.learn_baseline(claims, f"{output}/baseline")
+    delivered = load_delivery(lines, f"{output}/delivery").select(*CLAIMS)
+    return baseline.score_against_baseline(f"{output}/baseline", claims.union(delivered), output)
+
+
 def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of all nine detectors with the standard settings."""
     return run.run_detectors(read_table(spark, data_dir, "claims"))

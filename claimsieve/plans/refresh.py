@@ -29,6 +29,8 @@ from claimsieve.sources import store
 
 log = logging.getLogger(__name__)
 
+_STORED_LINES = ddl({**CLAIMS, "bucket": "int"})
+
 
 @dataclass(frozen=True)
 class RankingStore:
@@ -119,10 +121,10 @@ class RankingStore:
 
     def _current_lines(self, providers: Staged, in_force: DataFrame, buckets: int) -> DataFrame:
         wanted = providers.frame.select(_bucket(buckets)).distinct().collect()
-        billed = store.read_published(self.spark, f"{self.path}/lines", f"{ddl(CLAIMS)}, bucket int")
+        billed = store.read_published(self.spark, f"{self.path}/lines", _STORED_LINES)
         billed = billed.where(F.col("bucket").isin([row.bucket for row in wanted]))
-        theirs = (lookup_join(df, providers, "provider_id", "left_semi") for df in (billed, in_force))
-        return stage_as_table(fixes.apply_corrections(*theirs)).frame
+        theirs = partial(lookup_join, lookup=providers, on="provider_id", how="left_semi")
+        return stage_as_table(fixes.apply_corrections(theirs(billed), theirs(in_force))).frame
 
 
 class _EditionSummaries(Rollups):
@@ -134,7 +136,8 @@ class _EditionSummaries(Rollups):
 
     def summary(self, summarize: Summarizer, *options: object) -> DataFrame:
         name, fresh = summary_name(summarize, options), summarize(self.lines, *options)
-        return self.once(name, lambda: _keep(self._completed(name, fresh), f"{self._folder}/{name}"))
+        folder = f"{self._folder}/{name}"
+        return self.once(name, lambda: _keep(self._completed(name, fresh), folder))
 
     def _completed(self, name: str, fresh: DataFrame) -> DataFrame:
         return fresh

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.detectors.run import run_detectors
-from claimsieve.scoring import totals, tuning, weights
+from claimsieve.scoring import cutoffs, totals, tuning, weights
 from claimsieve.session import fresh_folder
 from claimsieve.sources.tables import read_table, read_tables
 
@@ -48,3 +48,15 @@ def tune_detector_weights(
     claims, investigations = read_tables(spark, data_dir, "claims", "investigations")
     output = output or fresh_folder(spark, "weights")
     return weights.tune_detector_weights(claims, investigations, output)
+
+
+def tune_flag_cutoffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each detector the score from which it catches most offenders beyond its false alarms."""
+    claims, investigations = read_tables(spark, data_dir, "claims", "investigations")
+    output = output or fresh_folder(spark, "cutoffs")
+    return cutoffs.tune_cutoffs(run_detectors(claims), investigations, output)
+
+
+def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each model of the incoming hit list adds to a provider's total."""
+    return totals.score_breakdown(read_table(spark, data_dir, "scenario_hits"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.numbers import finite
-from claimsieve.operators.joins import with_group_value
+from claimsieve.operators.norms import OWN_NORMS, Norms
 from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import stage
+from claimsieve.operators.staging import materialize, stage
 
 # The points that the highest severity, the most money and the most flags are each worth.
 STANDARD_BLEND = (40, 40, 20)
@@ -49,24 +49,26 @@ def hit_sums(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def blend_sums(
-    sums: DataFrame, by: Sequence[str] = (), blend: Sequence[float] = STANDARD_BLEND
+    sums: DataFrame,
+    by: Sequence[str] = (),
+    blend: Sequence[float] = STANDARD_BLEND,
+    norms: Norms = OWN_NORMS,
 ) -> DataFrame:
     """Turn ``hit_sums`` into totals, with maxima taken within ``by``."""
-    terms = (
-        f"coalesce({float(points)}D * try_divide({name}, highest.{name}), 0)"
-        for name, points in zip(_INGREDIENTS, blend, strict=True)
-    )
-    blended = f"{' + '.join(terms)} AS total_score"
+    blended = f"{' + '.join(_points(blend))} AS total_score"
     providers = stage(sums.withColumn("weighted_score", F.try_divide("score_sum", "weight_sum")))
     maxima = ", ".join(f"max({name}) AS {name}" for name in _INGREDIENTS)
     highest = providers.frame.groupBy(*by).agg(F.expr(f"struct({maxima}) AS highest"))
-    return with_group_value(providers, highest, by).selectExpr(
+    return norms.attach("maxima", providers, lambda: highest, by).selectExpr(
         *by, "provider_id", *_INGREDIENTS, blended
     )
 
 
 def total_score(
-    hits: DataFrame, by: Sequence[str] = (), blend: Sequence[float] = STANDARD_BLEND
+    hits: DataFrame,
+    by: Sequence[str] = (),
+    blend: Sequence[float] = STANDARD_BLEND,
+    norms: Norms = OWN_NORMS,
 ) -> DataFrame:
     """One row per flagged provider, with a ``total_score`` from 0 to 100.
 
@@ -74,7 +76,34 @@ def total_score(
     and ``n_flags`` (the number of hits), each relative to its highest value among all providers. An
     ingredient that is undefined adds nothing, and a hit of weight 0 still adds money and a flag.
     """
-    return blend_sums(hit_sums(hits, by), by, blend)
+    return blend_sums(hit_sums(hits, by), by, blend, norms)
+
+
+def score_breakdown(hits: DataFrame, blend: Sequence[float] = STANDARD_BLEND) -> DataFrame:
+    """Per provider and model, the ``points`` that its ``n_hits`` add to the ``total_score``.
+
+    These are split into ``severity_points``, ``money_points`` and ``flag_points``. ``reason_rank``
+    is 1 for the model that adds most; ties go to the first by name.
+    """
+    provider = Window.partitionBy("provider_id")
+    severity = F.try_divide("score_sum", F.sum("weight_sum").over(provider))
+    wholes = F.struct(*(F.sum(name).over(provider).alias(name) for name in _INGREDIENTS))
+    parts = hit_sums(hits, ["model"]).withColumn("weighted_score", severity)
+    parts = materialize(parts.withColumn("whole", wholes))
+    highest = parts.select(F.struct(*(F.max(f"whole.{name}").alias(name) for name in _INGREDIENTS)))
+    kinds = "severity_points", "money_points", "flag_points"
+    by_points = provider.orderBy(F.round("points", RANK_DECIMALS).desc(), "model")
+    return (
+        parts.withColumn("highest", highest.scalar())
+        .selectExpr(
+            "provider_id",
+            "model",
+            "n_flags AS n_hits",
+            *(f"{term} AS {kind}" for term, kind in zip(_points(blend), kinds)),
+        )
+        .withColumn("points", F.expr(" + ".join(kinds)))
+        .withColumn("reason_rank", F.row_number().over(by_points))
+    )
 
 
 def risk_ranking(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,6 +133,13 @@ def rank_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     return earlier.join(later, "provider_id", "full").withColumn("movement", F.expr(movement))
 
 
+def _points(blend: Sequence[float]) -> list[str]:
+    return [
+        f"coalesce({float(points)}D * try_divide({name}, highest.{name}), 0)"
+        for name, points in zip(_INGREDIENTS, blend, strict=True)
+    ]
+
+
 def _riskiest_first() -> list[Column]:
     # Rounding keeps the order of summation from deciding between equal scores.
     return [F.round("total_score", RANK_DECIMALS).desc(), F.col("provider_id")]

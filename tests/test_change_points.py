@@ -43,7 +43,8 @@ def test_fits_equal_fractions_on_ties_gaps_and_the_largest_amounts(spark):
         kept = [(no, amount) for no, amount in enumerate(cents) if amount or no in ends]
         all_series.append({first + no: Decimal(f"{amount}e-2") for no, amount in kept})
     rows = [(no, *point) for no, series in enumerate(all_series) for point in series.items()]
-    found = fit_line_and_step(frame(spark, rows, "id int, at int, y decimal(28,2)"), ["id"], "at", "y")
+    points = frame(spark, rows, "id int, at int, y decimal(28,2)")
+    found = fit_line_and_step(points, ["id"], "at", "y")
     expected = [(no, *with_fractions(series)) for no, series in enumerate(all_series)]
     assert_rows(found, expected, tolerance=1e-12)
 
@@ -55,7 +56,8 @@ def test_a_step_a_trend_and_constant_revenue_without_any_python(spark):
         for who, amounts in monthly.items()
         for month, paid in enumerate(amounts, 3)
     ]
-    lines += [line(1, paid=5), line(1, paid=-5), line(None), line(4, paid=None, treated="2016-09-01")]
+    lines += [line(1, paid=5), line(1, paid=-5), line(None)]
+    lines += [line(4, paid=None, treated="2016-09-01")]
     found = revenue_change_points(claims_of(spark, lines))
     expected = [(1, 5, 9.0, 0.75, 6, 10.0, 40.0, 1.0), (2, 3, 10.0, 1.0, 4, 10.0, 25.0, 0.75)]
     assert_rows(found, [*expected, (3, 2, 0.0, None, 4, 7.0, 7.0, None)])

@@ -37,8 +37,8 @@ def brute_force(lines):
             code=median_low(rates or [None]),
         )
         usual = min(multimode(row[6] for row in own if row[6] is not None), default=None)
-        specialism, specialism_from = first_of(given=specialism, provider=usual)
-        yield member, who, code, paid, treated, billed, specialism, party, paid_from, specialism_from
+        specialism, group_from = first_of(given=specialism, provider=usual)
+        yield member, who, code, paid, treated, billed, specialism, party, paid_from, group_from
 
 
 def test_filled_lines_equal_brute_force(spark, either_size):
@@ -53,7 +53,8 @@ def test_filled_lines_equal_brute_force(spark, either_size):
     lines += [*lines[:30], line(99, code="Z9", paid=None, specialism=None), (None,) * 8]
     expected = list(brute_force(lines))
     assert {row[8] for row in expected} == {"given", "tariff", "provider", "code", "missing"}
-    assert_rows(impute_claims(claims_of(spark, lines), table(spark, "tariff", TARIFF.items())), expected)
+    filled = impute_claims(claims_of(spark, lines), table(spark, "tariff", TARIFF.items()))
+    assert_rows(filled, expected)
 
 
 def test_the_median_of_a_dominant_group_is_found_in_slices(spark, nothing_is_small):

@@ -7,9 +7,11 @@ import pytest
 from claimsieve import STANDARD_SETTINGS, read_published, run_hybrid, write_claims
 from claimsieve.cli import main
 from claimsieve.detectors.hits import MODELS
+from claimsieve.detectors.settings import write_settings
 from claimsieve.plans.overviews import report_costs, summarize_claims
 from claimsieve.plans.profiles import run_profiles
 from claimsieve.plans.reruns import resume_run, retune, store_hit_list
+from claimsieve.scoring.totals import TOTALS as TOTAL_COLUMNS
 from tests.support import (
     SATURDAY,
     add_file,
@@ -151,3 +153,15 @@ def test_the_located_folder_holds_only_the_latest_export(spark, tmp_path, capsys
         write_claims(claims_of(spark, [line(provider)]), str(tmp_path))
     main(["locate", str(tmp_path)])
     assert pq.read_table(capsys.readouterr().out.strip())["provider_id"].to_pylist() == [2]
+
+
+def test_the_command_line_loads_ranks_by_year_and_refreshes(spark, tmp_path, capsys):
+    folder = write_claims(claims_of(spark, LINES), f"{tmp_path}/export", "csv")
+    options = ["--settings", write_settings(spark, RULES, f"{tmp_path}/settings")]
+    main(["load", folder, f"{tmp_path}/loaded"])
+    claims = f"{tmp_path}/loaded/claims"
+    main(["rank-years", claims, f"{tmp_path}/years", "--holidays=--12-25,2016-01-01", *options])
+    assert_rows(read_published(spark, f"{tmp_path}/years/ranking"), TOTALS, TOTAL_COLUMNS)
+    main(["store-ranking", claims, f"{tmp_path}/store", *options])
+    main(["refresh", add_file(tmp_path, "visit_corrections", []), f"{tmp_path}/store"])
+    assert "same" in capsys.readouterr().out

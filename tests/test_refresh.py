@@ -37,7 +37,8 @@ def correction(number, provider, member, codes, hour=0):
 @pytest.fixture
 def store(spark, tmp_path):
     """Provider 1 bills the forbidden pair in four visits, and so on down to none for provider 5."""
-    lines = [line(no, member, code) for no in range(1, 5) for member in range(5 - no) for code in PAIR]
+    visits = [(provider, member) for provider in range(1, 5) for member in range(5 - provider)]
+    lines = [line(*visit, code) for visit in visits for code in PAIR]
     created = RankingStore(spark, str(tmp_path))
     created.create(claims_of(spark, [*lines, line(5), line(None)]), PAIR_RULE, buckets=64)
     return created
@@ -73,7 +74,8 @@ def test_only_corrected_providers_are_opened_and_summed_again(spark, store):
     first, second = (call.args[0].lines for call in run.call_args_list)
     assert_rows(first, [line(3, 0, "A1"), *(line(3, 1, code) for code in PAIR)])
     assert len(others) >= 4 and second.isEmpty()
-    assert_rows(store.table("hits"), [(1, 136), (2, 102), (3, 34), (4, 34)], ["provider_id", "monetary"])
+    losses = [(1, 136), (2, 102), (3, 34), (4, 34)]
+    assert_rows(store.table("hits"), losses, ["provider_id", "monetary"])
 
 
 def test_a_stopped_refresh_changes_nothing_and_can_be_repeated(spark, store):
@@ -89,7 +91,8 @@ def test_a_stopped_refresh_changes_nothing_and_can_be_repeated(spark, store):
 def test_batches_in_the_wrong_order_end_in_the_ranking_of_a_full_run(spark, data_root, tmp_path):
     claims, corrections = read_tables(spark, data_root / "sf0.001", "claims", "visit_corrections")
     settings = {name: options for name, options in STANDARD_SETTINGS.items() if name != "billing"}
-    settings["weekends"] = {"weight": 3, "mode": "all", "holidays": [dt.date(2016, 5, 5), "--03-07"]}
+    holidays = [dt.date(2016, 5, 5), "--03-07"]
+    settings["weekends"] = {"weight": 3, "mode": "all", "holidays": holidays}
     store = RankingStore(spark, str(tmp_path))
     store.create(claims, settings)
     for batch in ("correction_id % 3 > 0", "correction_id % 3 < 2"):

@@ -18,7 +18,7 @@ START = {"a": 1, "b": 0.5, "c": 2, "unused": 1}
 
 
 def cases(spark, outcomes):
-    rows = [(no, who, day("2017-01-01"), None, outcome) for no, (who, outcome) in enumerate(outcomes)]
+    rows = [(no, who, day("2017-01-01"), None, end) for no, (who, end) in enumerate(outcomes)]
     return table(spark, "investigations", rows)
 
 
@@ -71,7 +71,7 @@ def test_brute_force_finds_no_better_single_change(spark):
 
     tuning = tune_weights(hits_of(spark, hits), cases(spark, outcomes), START)
     assert tuning.quality == quality(tuning.weights) > tuning.start_quality == quality(START)
-    changes = ({**tuning.weights, model: weight} for model, weight in product(START, ALLOWED_WEIGHTS))
+    changes = ({**tuning.weights, model: other} for model, other in product(START, ALLOWED_WEIGHTS))
     assert max(map(quality, changes)) == tuning.quality
     assert tuning.weights["unused"] == 1
 

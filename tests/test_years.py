@@ -44,7 +44,8 @@ def test_a_year_without_any_holiday_is_scored_with_a_warning(spark, tmp_path, ca
 
 def test_recurring_and_single_holidays():
     holidays = ["--02-29", dt.date(2017, 1, 2)]
-    assert [year for year in range(2015, 2021) if has_holiday_in(year, holidays)] == [2016, 2017, 2020]
+    years = [year for year in range(2015, 2021) if has_holiday_in(year, holidays)]
+    assert years == [2016, 2017, 2020]
 
 
 def test_three_years_share_their_scans_and_do_not_affect_each_other(spark, data_root, tmp_path):
@@ -55,8 +56,8 @@ def test_three_years_share_their_scans_and_do_not_affect_each_other(spark, data_
         )
     assert len(re.findall(r"FileScan parquet .*claims\.parquet", "".join(plans))) == 5
     connection = duck(folder)
-    connection.sql("CREATE TABLE one_year AS SELECT * FROM claims WHERE year(treatment_date) = 2016")
-    connection.sql("CREATE OR REPLACE VIEW claims AS SELECT * FROM one_year")
+    connection.sql("CREATE TABLE alone AS SELECT * FROM claims WHERE year(treatment_date) = 2016")
+    connection.sql("CREATE OR REPLACE VIEW claims AS SELECT * FROM alone")
     alone = ranking.where("treatment_year = 2016").drop("treatment_year", *RANKS[-2:])
     assert_matches_sql(alone, connection, sql_definitions()["hybrid_risk_ranking"])
 
