@@ -55,9 +55,10 @@ class Topics:
 
     def _nearest(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("language", _language())
+        lead = F.expr("nvl(zip_with(affinity, baseline, (a, b) -> a - b), affinity)")
         return (
             lookup_join(keyed, self.baselines, "language", "left", "n_docs")
-            .withColumn("lead", F.expr("nvl(zip_with(affinity, baseline, (a, b) -> a - b), affinity)"))
+            .withColumn("lead", lead)
             .withColumn("topic", F.expr("concat('topic-', array_position(lead, array_max(lead)))"))
             .select(*rows.drop("affinity").columns, "topic")
         )
@@ -89,7 +90,8 @@ def fit_topics(signed: DataFrame, n_topics: int = N_TOPICS, passes: int = 6) ->
         )
     )
     centred = lookup_join(rows, means, "language", frequency="n_docs")
-    points = stage_as_table(centred.selectExpr("zip_with(signature, mean, (a, b) -> a - b) AS point"))
+    point = F.expr("zip_with(signature, mean, (a, b) -> a - b) AS point")
+    points = stage_as_table(centred.select(point))
     centres = _to_length(np.random.default_rng(0).normal(size=(n_topics, _WIDTH)))
     for _ in range(passes):
         gather = partial(_sum_by_nearest, centres=centres)

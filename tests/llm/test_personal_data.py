@@ -213,7 +213,8 @@ def test_a_tagged_span_stays_whole_where_a_rule_finds_only_a_part(spark, address
     tags_all = SimpleNamespace(find=lambda texts: [[("email", 0, len(text))] for text in texts])
     expected = [("email", address, False), ("email", re.split("[ü']", address)[1], True)]
     assert found_in(spark, tags_all, [address]) == [expected]
-    assert_rows(redact_personal_data(documents(spark, [address]), tags_all), [("[EMAIL]",)], ["text"])
+    redacted = redact_personal_data(documents(spark, [address]), tags_all)
+    assert_rows(redacted, [("[EMAIL]",)], ["text"])
 
 
 def test_short_runs_of_windows_find_the_same_spans_in_bounded_memory(tagger):
@@ -232,7 +233,7 @@ def test_the_digest_and_the_list_of_spans_equal_the_plain_patterns(spark, data_d
     with mock.patch.object(personal_data, "fit_tagger", return_value=tagger):
         found = queries.personal_data_spans(spark, data_dir)
     for no, digest, spans in rows_of(found, "doc_id", "base_sha256", "spans"):
-        base = sorted(by_plain_patterns(texts[no]), key=lambda span: (span[1], KINDS.index(span[0])))
+        base = sorted(by_plain_patterns(texts[no]), key=lambda it: (it[1], KINDS.index(it[0])))
         listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in listed] == listed
