@@ -11,7 +11,7 @@ run may be short; even a single node gets a parent, unless it is all that is lef
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from claimsieve.llm.documents import doc_id
 from claimsieve.operators.joins import lookup_join, quoted
 from claimsieve.operators.ordering import rank_rows
-from claimsieve.operators.staging import materialize, stage, stage_and_observe
+from claimsieve.operators.staging import Staged, materialize, stage, stage_and_observe
 from claimsieve.options import require_number, require_texts
-from claimsieve.session import max_broadcast_bytes, max_task_rows
+from claimsieve.session import max_task_rows
 from claimsieve.sources import store
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -136,7 +136,9 @@ class MerkleManifest:
         the first that equals it, or else the first. With an unknown id it has no proof and fails.
         """
         key, entry = F.struct(doc_id()).alias("key"), "min(struct(tree, index, digest, step))"
-        rows = materialize(docs.select(key, leaf_digest(self._fields).alias("claimed")))
+        # The number sets equal rows apart, so that the joins can spread them.
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        rows = materialize(docs.select(key, leaf_digest(self._fields).alias("claimed"), row_no))
         leaves = self._trees.level(0).select("*", key, F.expr(f"{_STEP} AS step"))
         firsts = stage(
             leaves.groupBy("key").agg(F.expr(f"{entry} AS first"), F.expr("count(*) AS n_leaves"))
@@ -148,10 +150,11 @@ class MerkleManifest:
             .agg(F.expr(f"{entry} AS equal"))
         )
         matched = lookup_join(rows, firsts, "key", "left")
-        matched = (
+        matched = materialize(
             lookup_join(matched, equals, ["key", "claimed"], "left", rows)
-            .selectExpr("key.doc_id", "claimed", "coalesce(equal, first) AS entry")
-            .selectExpr("doc_id", "claimed", "entry.*", "entry.step.*")
+            .selectExpr("key.doc_id", "claimed", "row_no", "coalesce(equal, first) AS entry")
+            .selectExpr("doc_id", "claimed", "row_no", "entry.*", "entry.step.*")
+            .drop("step")
         )
         return (
             self._with_proofs(matched, "claimed")
@@ -169,14 +172,12 @@ class MerkleManifest:
     def _with_proofs(self, leaves: DataFrame, *others: str) -> DataFrame:
         upper = self._crown.with_paths(self._crown.level(0)).selectExpr("index AS tree", "path")
         upper = self._subroots.join(upper.withColumnRenamed("path", "upper"), "tree").drop("name")
-        # Rows without a leaf get trees that match nothing and differ, so as not to meet in a task.
-        nowhere = -1 - F.pmod(F.xxhash64(F.spark_partition_id(), "doc_id", *others), F.lit(2**32))
-        lower = self._trees.with_paths(leaves.withColumn("tree", F.coalesce("tree", nowhere)))
+        lower = self._trees.with_paths(leaves, join=lookup_join)
         proof = F.transform(
             F.concat("path", "upper"),
             lambda step: F.struct(*(_as_hex(step[at]).alias(at) for at in ("before", "after"))),
         )
-        return lookup_join(lower, upper, "tree", "left", "n_leaves").select(
+        return lookup_join(lower, upper, "tree", "left", leaves).select(
             "doc_id",
             _as_hex("digest").alias("leaf"),
             _as_hex("subroot").alias("subroot"),
@@ -214,31 +215,34 @@ class _Forest:
         every_node = reduce(DataFrame.union, map(self.level, range(self._height + 1)))
         return every_node.where("width = 1").select("tree", "digest")
 
-    def with_paths(self, nodes: DataFrame, height: int = 0) -> DataFrame:
+    def with_paths(
+        self, nodes: DataFrame, height: int = 0, join: Callable[..., DataFrame] | None = None
+    ) -> DataFrame:
         """Add each node's ``path``: its own step and those above it; none if it has no parent.
 
         Paths are handed down from level to level, so the joins see each node once, and not each
-        leaf once per level.
+        leaf once per level. ``join`` is for the first step, if a node can be in many of the rows.
         """
         if height == self._height:
             return nodes.withColumn("path", F.expr(f"slice(array({_STEP}), 1, 0)"))
         parents = self.with_paths(self.level(height + 1), height + 1)
         parents = parents.selectExpr("tree", "index AS parent", "path")
         n_digests = 1 + (self._height - height - 1) * self._arity
-        return (
-            nodes.withColumn("parent", F.expr(f"index DIV {self._arity}"))
-            .join(self._hinted(parents, height + 1, n_digests), ["tree", "parent"], "left")
-            .withColumn("path", F.expr(f"coalesce(concat(array({_STEP}), path), array())"))
+        joined = (join or _even_join)(
+            nodes.withColumn("parent", F.expr(f"index DIV {self._arity}")),
+            self._bounded(parents, height + 1, n_digests),
+            ["tree", "parent"],
+            "left",
         )
+        return joined.withColumn("path", F.expr(f"coalesce(concat(array({_STEP}), path), array())"))
 
     def _with_siblings(self, nodes: DataFrame, height: int) -> DataFrame:
         """The self-join of a level, which adds the digests ``before`` and ``after`` each node."""
         arity, others = self._arity, nodes.selectExpr("tree", "index AS sibling", "digest AS other")
         shifted = f"index - index % {arity} + (index + shift) % {arity}"
         by_shifts = f"explode(transform(sequence(1, {arity - 1}), shift -> {shifted}))"
-        met = nodes.withColumn("sibling", F.expr("index ^ 1" if arity == 2 else by_shifts)).join(
-            self._hinted(others, height, 1), ["tree", "sibling"], "left"
-        )
+        asking = nodes.withColumn("sibling", F.expr("index ^ 1" if arity == 2 else by_shifts))
+        met = _even_join(asking, self._bounded(others, height, 1), ["tree", "sibling"], "left")
         sides = {"before": "sibling < index", "after": "sibling > index AND sibling < width"}
         met = met.withColumns({side: F.expr(f"if({on}, other, X'')") for side, on in sides.items()})
         if arity == 2:
@@ -252,10 +256,15 @@ class _Forest:
         """Each node of a level, even the last of its tree, answers to this share of the leaves."""
         return self._n_leaves // self._arity ** max(height - 1, 0)
 
-    def _hinted(self, level: DataFrame, height: int, digests_per_node: int) -> DataFrame:
-        """Mark a level for broadcasting if its height proves it small."""
-        size = self._most_nodes(height) * digests_per_node * _BYTES_PER_DIGEST
-        return F.broadcast(level) if size <= max_broadcast_bytes(self._spark) else level
+    def _bounded(self, level: DataFrame, height: int, digests_per_node: int) -> Staged:
+        """A level with the bound on its size that follows from its height."""
+        rows = self._most_nodes(height)
+        return Staged(level, rows, rows * digests_per_node * _BYTES_PER_DIGEST)
+
+
+def _even_join(nodes: DataFrame, level: Staged, on: list[str], how: str) -> DataFrame:
+    """``lookup_join`` for keys that are known to need no salt."""
+    return nodes.join(F.broadcast(level.frame) if level.fits_broadcast else level.frame, on, how)
 
 
 def _as_hex(digests: Column | str) -> Column:

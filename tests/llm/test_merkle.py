@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -122,3 +123,13 @@ def test_an_empty_table_has_no_root_and_vouches_for_nothing(spark, tmp_path):
 def test_senseless_options_are_refused(spark, tmp_path, options):
     with pytest.raises(ValueError):
         write_manifest(documents(spark, []), str(tmp_path), **options)
+
+
+def test_floods_of_one_row_and_of_unknown_ones_are_spread(spark, manifest, nothing_is_small):
+    docs = spark.range(0, 20_000, numPartitions=40).selectExpr(
+        "if(id % 2 = 0, NULL, 999) AS doc_id",
+        *(f"string(NULL) AS {name}" for name in ("text", "lang", "source", "n_chars")),
+    )
+    checked = rows_of(manifest.verify(docs), F.spark_partition_id(), "verified")
+    assert sum(verified for _, verified in checked) == 10_000
+    assert max(Counter(task for task, _ in checked).values()) <= 2 * 20_000 / 8
