@@ -61,24 +61,23 @@ def prefix_trie(
     """
     require_number("shard_turns", shard_turns, whole=True, positive=True)
     numbered = _numbered_turns(turns, F.length("text") if tokens is None else tokens)
-    paths, [deepest] = stage_and_observe(
-        _paths(numbered, conversations, shard_turns), ["coalesce(max(band), 0)"]
+    bands, [deepest] = stage_and_observe(
+        _bands(numbered, conversations, shard_turns), ["coalesce(max(band), 0)"]
     )
-    alone, merged, below = [], [], None
+    paths = _anchored(bands.frame, shard_turns)
+    nodes, below = [], None
     for band in range(deepest, -1, -1):
-        members, top = paths.frame.where(F.col("band") == band), band * shard_turns
+        members = paths.where(F.col("band") == band)
         if below is None:
             members = members.withColumns(dict.fromkeys(_BELOW, F.expr("0L")))
         else:
             members = members.join(below, "conv_id", "left").fillna(0, list(_BELOW))
-        parts = _node_parts(members, shard_turns).withColumn("depth", F.col("depth") + top)
-        alone.append(parts.where("size(name) = 0").withColumn("ends_sha256", F.sha2("ends", 256)))
-        merged.append(_merge_shared(parts.where("size(name) > 0")))
+        whole = _whole_nodes(_node_parts(members, shard_turns))
+        nodes.append(whole.withColumn("depth", F.col("depth") + band * shard_turns))
         # A topmost node's totals travel up with its smallest member.
-        totals = ["conv_id", *(f"{total} AS {name}" for name, total in _BELOW.items())]
-        tops = (nodes[-1].where(f"depth = {top}").selectExpr(*totals) for nodes in (alone, merged))
-        below = reduce(DataFrame.union, tops)
-    return _with_parents(reduce(DataFrame.union, alone), reduce(DataFrame.union, merged))
+        totals = (f"{total} AS {name}" for name, total in _BELOW.items())
+        below = whole.where("depth = 0").selectExpr("conv_id", *totals)
+    return _with_parents(reduce(DataFrame.union, nodes))
 
 
 def _numbered_turns(turns: DataFrame, tokens: Column) -> DataFrame:
@@ -113,8 +112,8 @@ def _numbered_turns(turns: DataFrame, tokens: Column) -> DataFrame:
     return numbered.select("conv_id", "depth", "digest", "tokens")
 
 
-def _paths(numbered: DataFrame, conversations: DataFrame | None, band_turns: int) -> DataFrame:
-    """Per conversation and ``band``, its ``path`` and ``tokens``. The root is a turn at depth 0."""
+def _bands(numbered: DataFrame, conversations: DataFrame | None, band_turns: int) -> DataFrame:
+    """Per conversation and ``band``, its ``marks`` and ``tokens``. The root is the turn 0."""
     root = "struct(0L AS depth, X'' AS digest, 0L AS tokens)"
     own = "struct(depth, digest, tokens)"
     after_root = f"inline(if(depth = 1, array({root}, {own}), array({own})))"
@@ -123,23 +122,32 @@ def _paths(numbered: DataFrame, conversations: DataFrame | None, band_turns: int
         listed = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
         steps = steps.union(listed.selectExpr("conv_id", f"inline(array({root}))"))
     mark = "array(xxhash64(1, depth, digest), xxhash64(2, digest, depth))"
-    by_band = Window.partitionBy("conv_id").orderBy("band")
-    anchor = (F.bit_xor(half).over(by_band).bitwiseXOR(F.col(half)) for half in ("high", "low"))
     return (
         steps.withColumn("mark", F.expr(mark))
         .groupBy("conv_id", F.expr(f"depth DIV {band_turns} AS band"))
-        .agg(
-            F.expr("sort_array(collect_set(struct(depth, mark, tokens))) AS steps"),
-            F.expr("bit_xor(if(depth > 0, mark[0], 0)) AS high"),
-            F.expr("bit_xor(if(depth > 0, mark[1], 0)) AS low"),
-        )
-        .select(
-            "conv_id",
-            "band",
-            F.concat(F.array(*anchor), F.flatten("steps.mark")).alias("path"),
-            F.expr("concat(array(0L), steps.tokens) AS tokens"),
-            F.lead("band").over(by_band).isNull().alias("is_last"),
-        )
+        .agg(F.expr("sort_array(collect_set(struct(depth, mark, tokens))) AS steps"))
+        .selectExpr("conv_id", "band", "steps.mark AS marks", "steps.tokens")
+    )
+
+
+def _anchored(bands: DataFrame, band_turns: int) -> DataFrame:
+    """Start each band's ``path`` with the name of the node above it, and say if it ``is_last``."""
+    by_band = Window.partitionBy("conv_id").orderBy("band")
+    halves = [f"aggregate(marks, 0L, (sum, mark) -> sum ^ mark[{at}]) AS half{at}" for at in (0, 1)]
+    long = bands.where(f"band > 0 OR size(marks) = {band_turns}")
+    above = (F.bit_xor(half).over(by_band).bitwiseXOR(F.col(half)) for half in ("half0", "half1"))
+    links = long.selectExpr("conv_id", "band", *halves).select(
+        "conv_id",
+        "band",
+        F.array(*above).alias("anchor"),
+        F.lead("band").over(by_band).alias("next_band"),
+    )
+    return lookup_join(bands, links, ["conv_id", "band"], "left").selectExpr(
+        "conv_id",
+        "band",
+        "concat(coalesce(anchor, array(0L, 0L)), flatten(marks)) AS path",
+        "concat(array(0L), tokens) AS tokens",
+        "next_band IS NULL AS is_last",
     )
 
 
@@ -166,10 +174,12 @@ def _node_parts(members: DataFrame, shard_turns: int) -> DataFrame:
     return stage_as_table(map_texts(informed, traverse_shards, NODE_PART)).frame
 
 
-def _merge_shared(shared: DataFrame) -> DataFrame:
-    """Sum up the parts that several shards have of a node."""
+def _whole_nodes(parts: DataFrame) -> DataFrame:
+    """Sum up the parts of the nodes that have a ``name``. All others are whole, and stay put."""
+    shared = parts.where("size(name) > 0")
     merged = shared.groupBy("name", "parent", "depth").agg(
-        F.expr("min(conv_id) AS conv_id"), *(F.sum(name).alias(name) for name in _SUMS)
+        *(F.min(name).alias(name) for name in ("conv_id", "parent_conv_id")),
+        *(F.sum(name).alias(name) for name in _SUMS),
     )
     # SHA-256 can only be taken in order. A node's ids stream through it, one row per shard.
     ends = shared.select("name", "first_end", "ends").repartition("name")
@@ -178,7 +188,9 @@ def _merge_shared(shared: DataFrame) -> DataFrame:
         _digest_ends,
         "name array<bigint>, ends_sha256 string",
     )
-    return materialize(merged.join(digests, "name"))
+    merged = materialize(merged.join(digests, "name"))
+    alone = parts.where("size(name) = 0").withColumn("ends_sha256", F.sha2("ends", 256))
+    return merged.union(alone.select(merged.columns))
 
 
 def _digest_ends(batches: Batches) -> Batches:
@@ -195,9 +207,11 @@ def _digest_ends(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _with_parents(alone: DataFrame, merged: DataFrame) -> DataFrame:
-    """All nodes. Those under a merged one, which may have any number, look up its ``conv_id``."""
-    parents = merged.selectExpr("name AS parent", "conv_id AS parent_conv_id", "n_children AS n")
-    asking = alone.where("size(parent) > 0").select(*merged.columns).union(merged)
+def _with_parents(nodes: DataFrame) -> DataFrame:
+    """The children of a merged node, of which there may be any number, look up its ``conv_id``."""
+    parents = nodes.where("size(name) > 0").selectExpr(
+        "name AS parent", "conv_id AS parent_conv_id", "n_children AS n"
+    )
+    asking = nodes.where("size(parent) > 0").drop("parent_conv_id")
     told = lookup_join(asking, parents, "parent", "left", "n")
-    return told.select(*_NODE).union(alone.where("size(parent) = 0").select(*_NODE))
+    return told.select(*_NODE).union(nodes.where("size(parent) = 0").select(*_NODE))
