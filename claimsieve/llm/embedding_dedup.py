@@ -28,7 +28,7 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
     ``recall``. Every link is true; few may be missed. Equal vectors are searched as one node. Where
     a crowd of near copies overflows the longest list, its links are not listed but found exactly,
     also those to other crowds and to lone vectors. The recall is the lower of that in crowds and
-    that outside them; it is null if links outside are so rare that the audit's sample has none.
+    that outside them.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Repeated rows link with each other and get the
@@ -91,14 +91,14 @@ def deduplicate_vectors(embeddings: DataFrame, settings: Descent = Descent()) ->
 
 def _final_recall(
     graph: NeighbourGraph, totals: DataFrame, saturated: Staged, settings: Descent
-) -> float | None:
+) -> float:
     """Hold the final counts against the true ones, for crowds and for the rest on their own."""
     audited = lookup_join(graph.truth.frame.join(totals, "node", "left"), saturated, "node", "left")
     shares = audited.groupBy("saturated").agg(F.expr("avg(nvl(linked, 0) / n_true) AS share"))
     recall = min((row.share for row in shares.collect()), default=1.0)
     if recall < settings.min_recall:
         raise RuntimeError(f"The counted links have a recall of only {recall:.3f}")
-    return None if graph.recall is None else recall
+    return recall
 
 
 def _links_of_crowds(nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:

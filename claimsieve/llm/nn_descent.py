@@ -5,6 +5,9 @@ Every pass gathers a sample of each node's neighbours and reverse neighbours, co
 each other, and lets every node keep the best that it is offered. As in later implementations, the
 lists are also fed from blocks of nodes that random projections put side by side. This starts the
 descent and gets it out of local optima.
+
+Only the first two passes, and any after a failed audit, involve all nodes. The others shuffle just
+the *active* ones, whose lists gained a link or more room, and their neighbours.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ class Descent:
     and only they show progress, since a crowd fills its lists at once. The descent ends once a pass
     enlarges no list and adds next to no ordinary links, and an audit shows that the lists have
     ``min_recall`` of them. If ``max_passes`` do not get there, it fails. The audit compares one
-    node in fifty, or about ``audit_size`` if that is more, with all others.
+    node in fifty, or about ``audit_size`` if that is more, with all others. While none of them
+    has an ordinary link, it takes four times as many.
     """
 
     threshold: float = 0.9
@@ -64,14 +68,14 @@ class NeighbourGraph:
     the nodes that are still ``saturated`` at the largest list size.
 
     ``truth`` has the audited nodes that have links, with the weight of all of these as ``n_true``.
-    ``recall`` is that of the ordinary links, or None if only a sample was audited and it has none.
+    ``recall`` is that of the ordinary links, and 1 if there are none at all.
     """
 
     links: DataFrame
     ties: DataFrame
     saturated: DataFrame
     truth: Staged
-    recall: float | None
+    recall: float
 
 
 def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
@@ -81,21 +85,20 @@ def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
     """
     if "weight" not in nodes.frame.columns:
         nodes = nodes.select("*", "1L AS weight")
-    n_audited = max(settings.audit_size, math.ceil(_AUDITED_SHARE * nodes.rows))
-    audited = nodes.frame.where(f"pmod(xxhash64(node), {max(nodes.rows, 1)}) < {n_audited}")
-    truth = _true_links(audited, nodes.frame, settings.threshold)
+    audit = _Audit(nodes, settings)
     n_projections = _projections_per_pass(nodes.rows, settings.threshold)
     state = nodes.select(
         "node",
         "vector",
         f"{settings.neighbours} AS capacity",
         "-2D AS bar",
+        "0 AS n_links",
         f"{_NO_NEIGHBOURS} AS neighbours",
     )
-    loop, ties, recall = LoopState(), [], 0.0
+    loop, ties, recall, full_pass = LoopState(), [], 0.0, 1
     for number in range(settings.max_passes):
         seeds = range(number * n_projections, (number + 1) * n_projections)
-        offered = _local_joins(state, seeds, settings)
+        offered = _local_joins(state, seeds, settings, only_active=number > full_pass)
         ties.append(offered.where("cosine IS NULL").drop("cosine"))
         state = loop.advance(_resized(_keep_best(state.frame, offered, settings), settings))
 
@@ -109,37 +112,63 @@ def descend(nodes: Staged, settings: Descent) -> NeighbourGraph:
         ordinary = lookup_join(ordinary, saturated.select("node AS other"), "other", "left_anti")
         n_links, before = ordinary.selectExpr("count(*)", "count_if(known)").first()
         if n_links <= before * _SETTLED:
-            recall = _recall(nodes, ordinary, saturated, truth, settings.threshold)
-            if recall is None and n_audited >= nodes.rows:
-                recall = 1.0
-            if recall is None or recall >= settings.min_recall:
-                tied = reduce(DataFrame.union, ties)
-                return NeighbourGraph(links.drop("known"), tied, saturated.frame, truth, recall)
+            recall = audit.recall(ordinary, saturated)
+            if recall >= settings.min_recall:
+                links, tied = links.drop("known"), reduce(DataFrame.union, ties)
+                return NeighbourGraph(links, tied, saturated.frame, audit.truth, recall)
+            full_pass = number + 1
     raise RuntimeError(f"Not settled after {settings.max_passes} passes, at recall {recall:.3f}")
 
 
+class _Audit:
+    """The ``truth`` about a sample of the nodes, which is widened until it says something."""
+
+    def __init__(self, nodes: Staged, settings: Descent):
+        self._nodes, self._threshold = nodes, settings.threshold
+        self._size = max(settings.audit_size, math.ceil(_AUDITED_SHARE * nodes.rows))
+        self.truth = self._examine(0, self._size)
+
+    def recall(self, ordinary: DataFrame, saturated: Staged) -> float:
+        """The mean share of its ordinary links that an audited node lists."""
+        while True:
+            measured = _recall(self._nodes, ordinary, saturated, self.truth, self._threshold)
+            if measured is not None or self._size >= self._nodes.rows:
+                return 1.0 if measured is None else measured
+            self.truth = self.truth.union(self._examine(self._size, _GROWTH * self._size))
+            self._size *= _GROWTH
+
+    def _examine(self, first: int, end: int) -> Staged:
+        nodes, lot = self._nodes.frame, F.pmod(F.xxhash64("node"), F.lit(max(self._nodes.rows, 1)))
+        return _true_links(nodes.where(lot.between(first, end - 1)), nodes, self._threshold)
+
+
 def _projections_per_pass(n_nodes: int, threshold: float) -> int:
     """Enough that a pair right at the threshold is expected to share a block once in a pass."""
     same_side = 1 - math.acos(threshold) / math.pi
     return max(2, math.ceil(same_side ** -math.log2(1 + n_nodes / _LEAF_SIZE)))
 
 
-def _local_joins(state: Staged, seeds: range, settings: Descent) -> DataFrame:
+def _local_joins(state: Staged, seeds: range, settings: Descent, only_active: bool) -> DataFrame:
     """Compare the nodes within each neighbourhood and each block of a projection.
 
     Both are laid out in one range-partitioned order, so a hub's many reverse neighbours and a crowd
     of near copies are cut into blocks like everything else.
     """
     member = "node", "vector", "capacity", "bar"
-    mixed = f"transform(neighbours.other, id -> struct(xxhash64({seeds[0]}, node, id), id AS id))"
-    lists = state.frame.withColumn(
+    salt = seeds.start
+    mixed = f"transform(neighbours.other, id -> struct(xxhash64({salt}, node, id), id AS id))"
+    lists = (state.where("active") if only_active else state).frame.withColumn(
         "sample", F.expr(f"slice(sort_array({mixed}).id, 1, {settings.neighbours})")
     )
     as_reverse = lists.selectExpr(*member, "explode(array_append(sample, node)) AS group")
     wanted = lists.selectExpr("node AS group", "explode(sample) AS node")
-    as_neighbour = lookup_join(wanted, state.select(*member), "node")
+    members = state.select(*member)
+    if only_active:
+        needed = wanted.select("node").distinct()
+        members = stage(lookup_join(members.frame, needed, "node", "left_semi"))
+    as_neighbour = lookup_join(wanted, members, "node")
     neighbourhoods = as_reverse.unionByName(as_neighbour).withColumn(
-        "position", F.xxhash64(F.lit(seeds[0]), "group", "node")
+        "position", F.xxhash64(F.lit(salt), "group", "node")
     )
     blocks = lists.select(*member).mapInArrow(partial(project, seeds=seeds), neighbourhoods.schema)
 
@@ -172,13 +201,14 @@ def _resized(lists: DataFrame, settings: Descent) -> DataFrame:
     links = F.filter("neighbours", lambda neighbour: neighbour["cosine"] >= settings.threshold)
     enlarged = f"n_links = capacity AND capacity < {settings.max_neighbours}"
     larger = f"least({_GROWTH} * capacity, {settings.max_neighbours})"
-    return lists.withColumn("n_links", F.size(links)).selectExpr(
+    return lists.withColumns({"n_before": F.col("n_links"), "n_links": F.size(links)}).selectExpr(
         "node",
         "vector",
         "neighbours",
         "earlier",
         "n_links",
         f"{enlarged} AS enlarged",
+        f"n_links > n_before OR {enlarged} AS active",
         f"if({enlarged}, {larger}, capacity) AS capacity",
         f"if({enlarged}, -2, coalesce(try_element_at(neighbours.cosine, capacity), -2)) AS bar",
     )

@@ -9,7 +9,7 @@ from claimsieve.llm.embedding_dedup import deduplicate_vectors
 from claimsieve.llm.nn_descent import Descent, descend
 from claimsieve.operators.staging import stage
 from tests.llm.corpus import smallest_reachable, with_clashes
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, configured, frame, rows_of
 
 RESULT = "vec_id", "n_links", "component_id", "kept"
 
@@ -101,17 +101,36 @@ def test_a_crowd_does_not_make_up_for_missed_pairs(spark):
 
 
 def test_the_audit_grows_with_the_table(spark):
-    matrix = around(np.random.default_rng(5), np.eye(8)[0], 1500, 0.01)
+    chance = np.random.default_rng(5)
+    matrix = np.vstack([around(chance, spot, 2, 0.01) for spot in chance.normal(size=(750, 64))])
     nodes = frame(spark, list(enumerate(matrix.tolist(), 1)), "node bigint, vector array<double>")
-    graph = descend(stage(nodes), Descent(max_neighbours=6, audit_size=1))
+    graph = descend(stage(nodes), Descent(audit_size=1))
     assert graph.truth.rows == pytest.approx(30, abs=15)
-    assert set(rows_of(graph.truth.frame, "n_true")) == {(1499,)}
+    assert set(rows_of(graph.truth.frame, "n_true")) == {(1,)}
 
 
-@pytest.mark.parametrize(("audit_size", "recall"), [(4, None), (16, 1.0)])
-def test_without_links_only_a_full_audit_gives_a_recall(spark, audit_size, recall):
-    rows = embeddings(spark, list(enumerate(np.eye(16).tolist())))
-    assert deduplicate_vectors(rows, Descent(audit_size=audit_size)).first().recall == recall
+def test_an_audit_without_ordinary_links_is_widened_to_all_nodes(spark):
+    matrix = around(np.random.default_rng(5), np.eye(8)[0], 1500, 0.01)
+    nodes = frame(spark, list(enumerate(matrix.tolist(), 1)), "node bigint, vector array<double>")
+    graph = descend(stage(nodes), Descent(max_neighbours=6, audit_size=100))
+    assert rows_of(graph.truth.frame, "n_true") == [(1499,)] * 1500
+    assert graph.recall == 1
+
+
+def test_the_neighbours_of_an_active_node_meet_without_any_projection(spark):
+    # Nodes 1 and 4 each list two others, which do not know of each other. Only node 1 is active.
+    lists = {1: [2, 3], 2: [], 3: [], 4: [5, 6], 5: [], 6: []}
+    rows = [
+        (node, [1.0, node / 100], 6, -2.0, [{"other": no} for no in others], node == 1)
+        for node, others in lists.items()
+    ]
+    schema = """node bigint, vector array<double>, capacity int, bar double,
+        neighbours array<struct<other: bigint>>, active boolean"""
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        state = stage(frame(spark, rows, schema))
+        offered = nn_descent._local_joins(state, range(0), Descent(), only_active=True)
+    assert (2, 3) in rows_of(offered, "node", "other")
+    assert offered.where("node > 3 OR other > 3").isEmpty()
 
 
 def test_only_saturated_lists_grow_and_a_crowd_is_never_listed_in_full(spark):
