@@ -71,7 +71,8 @@ def frequent_itemsets(
     least = math.ceil(share * n_baskets)
     # An item on too few rows is in too few baskets. Without those, no basket can be larger than
     # the mean one divided by the share.
-    possible = lookup_join(rows, uses.where(f"count >= {least}"), "_item", "left_semi", "count")
+    common = uses.derive(uses.frame.where(f"count >= {least}"))
+    possible = lookup_join(rows, common, "_item", "left_semi", "count")
     baskets = (
         possible.groupBy(*basket)
         .agg(F.expr("sort_array(collect_set(_item)) AS rest"))
