@@ -75,14 +75,14 @@ def stopping_before_commit(table_name):
 
 
 @contextmanager
-def queries_run_ahead(request, test, spark, data_dir):
+def queries_run_ahead(request, test, spark, data_dir, queries=None):
     """Futures of the results of the queries, by ``name``, for which ``test`` is going to run.
 
     On small data a query keeps about one core busy, so several are run side by side.
     """
 
     def run(name):
-        return materialize(named_queries()[name](spark, data_dir))
+        return materialize((queries or named_queries())[name](spark, data_dir))
 
     selected = [item for item in request.session.items if item.function is test]
     names = [item.callspec.params["name"] for item in selected]
