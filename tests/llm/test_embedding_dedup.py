@@ -117,6 +117,12 @@ def test_an_audit_without_ordinary_links_is_widened_to_all_nodes(spark):
     assert graph.recall == 1
 
 
+@pytest.mark.parametrize("audit_size", [4, 16])
+def test_without_any_link_the_recall_is_still_measured(spark, audit_size):
+    rows = embeddings(spark, list(enumerate(np.eye(16).tolist())))
+    assert deduplicate_vectors(rows, Descent(audit_size=audit_size)).first().recall == 1
+
+
 def test_the_neighbours_of_an_active_node_meet_without_any_projection(spark):
     # Nodes 1 and 4 each list two others, which do not know of each other. Only node 1 is active.
     lists = {1: [2, 3], 2: [], 3: [], 4: [5, 6], 5: [], 6: []}

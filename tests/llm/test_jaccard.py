@@ -84,7 +84,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_a_large_family_of_near_copies_costs_a_few_queries_per_member(spark):
-    family = documents(spark, [edited(prose(0, 200), no, 1) for no in range(200)])
+    family = documents(spark, [edited(prose(0, 200), no, 1) for no in range(1500)])
     search, n_queries = JaccardJoin._search, []
 
     def counting(self, indexed, routes):
@@ -114,7 +114,7 @@ def test_a_table_without_any_words(spark, texts):
 
 def test_blank_texts_and_one_large_family_are_spread_over_the_tasks(spark, nothing_is_small):
     family = [f"{prose('family', 16)} end{no}" for no in range(1000)]
-    others = [f"{prose(no // 2, 16)} end{no}" for no in range(1500)]
+    others = [f"{prose(no // 2, 16)} end{no}" for no in range(200)]
     docs = documents(spark, [*family, *others, *[None, " "] * 600])
     join, shares = DataFrame.join, []
 
