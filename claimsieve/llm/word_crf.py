@@ -21,6 +21,7 @@ ANY_WORD = ""
 _PREFIX_LENGTHS = (0, 3, 4, 5, 6, 7)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _MAX_LOG_ODDS = 30.0
+_CHAINS_AT_ONCE = 2048
 
 
 class Words:
@@ -117,21 +118,34 @@ def fit_crf(words: Words, toxic: np.ndarray, penalty: float = 0.1, steps: int =
     renumbered = np.full(len(features), len(used))
     renumbered[used] = np.arange(len(used))
     numbers, bias = renumbered[numbers], renumbered[numbers[0, 0]]
+    n_toxic = np.bincount(words.spelling_no, toxic)
     n_bonds = toxic.sum() - len(words.spans(toxic)[0])
 
     weights, coupling = np.zeros(len(used)), np.zeros(1)
     weights[bias] = np.log(toxic.mean())
     optimizer = Adam([weights, coupling])
     for step in range(steps):
-        scores = np.append(weights, 0)[numbers].sum(axis=0)[words.spelling_no]
-        alone, both = forward_backward(scores, coupling[0], words.firsts)
-        surplus = np.tile(np.bincount(words.spelling_no, alone - toxic), len(numbers))
+        scores = np.append(weights, 0)[numbers].sum(axis=0)
+        expected, expected_bonds = _expectations(words, scores, coupling[0])
+        surplus = np.tile(expected - n_toxic, len(numbers))
         gradient = np.bincount(numbers.ravel(), surplus)[: len(used)] + penalty * weights
         gradient[bias] -= penalty * weights[bias]
-        optimizer.step([gradient, both.sum() - n_bonds + coupling], 0.5 * (1 - step / steps))
+        optimizer.step([gradient, expected_bonds - n_bonds + coupling], 0.5 * (1 - step / steps))
     return WordCrf(features.take(used), weights, float(coupling[0]))
 
 
+def _expectations(words: Words, scores: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+    """From each spelling's score, how often it is expected to be toxic, and two words in a row."""
+    per_spelling, bonds = np.zeros(len(scores)), 0.0
+    for start in range(0, len(words.firsts) - 1, _CHAINS_AT_ONCE):
+        firsts = words.firsts[start : start + _CHAINS_AT_ONCE + 1]
+        spellings = words.spelling_no[firsts[0] : firsts[-1]]
+        alone, both = forward_backward(scores[spellings], coupling, firsts - firsts[0])
+        per_spelling += np.bincount(spellings, alone, len(scores))
+        bonds += both.sum()
+    return per_spelling, bonds
+
+
 def _messages(odds: np.ndarray, bond: float, firsts: np.ndarray) -> np.ndarray:
     """The factor by which all that precedes a word in its chain changes the word's odds.
 
