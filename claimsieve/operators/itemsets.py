@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import LoopState, Staged, stage
-from claimsieve.session import concurrently
+from claimsieve.operators.staging import LoopState, Staged, stage, stage_and_observe
+
+# These two only choose the items that are tried as bits. The result does not depend on them.
+_MAX_BITS = 1024
+_LARGE_MEAN_BASKET = 16
+_WORD_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -63,25 +67,12 @@ def frequent_itemsets(
     share = Fraction(str(min_support))
     if not 0 < share <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    rows = rows.select(*basket, F.col(item).alias("_item")).dropna()
-    n_baskets, uses = concurrently(
-        rows.sparkSession,
-        [rows.select(*basket).distinct().count, lambda: stage(rows.groupBy("_item").count())],
-    )
+    keys = [F.col(name).alias(f"_key{no}") for no, name in enumerate(basket)]
+    rows = rows.select(*keys, F.col(item).alias("item")).dropna()
+    baskets, n_baskets = _count_baskets(rows, rows.columns[:-1], share)
     least = math.ceil(share * n_baskets)
-    # An item on too few rows is in too few baskets. Without those, no basket can be larger than
-    # the mean one divided by the share.
-    common = uses.derive(uses.frame.where(f"count >= {least}"))
-    possible = lookup_join(rows, common, "_item", "left_semi", "count")
-    baskets = (
-        possible.groupBy(*basket)
-        .agg(F.expr("sort_array(collect_set(_item)) AS rest"))
-        .groupBy("rest")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "n")
-    )
     loop, levels = LoopState(), []
-    projections = loop.advance(baskets)
+    projections = loop.advance(baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "n"))
     while projections.rows or not levels:
         extensions = stage(_frequent_extensions(projections.frame, least))
         levels.append(extensions.select("array_append(prefix, item) AS items", "n"))
@@ -89,6 +80,62 @@ def frequent_itemsets(
     return FrequentItemsets(reduce(Staged.union, levels), n_baskets)
 
 
+def _count_baskets(rows: DataFrame, keys: Sequence[str], share: Fraction) -> tuple[DataFrame, int]:
+    """How many baskets ``n`` have each sorted ``rest``, and how many baskets there are in all.
+
+    An item on too few rows is in too few baskets, and may be left out of a rest. How many are too
+    few is only known once the baskets are counted, so that pass takes the likely items along as
+    bits. Only if another item then proves common are the baskets gathered a second time.
+    """
+    uses, [n_rows] = stage_and_observe(rows.groupBy("item").count(), ["coalesce(sum(count), 0)"])
+    likely = uses.frame.where(f"count >= {math.ceil(share * n_rows / _LARGE_MEAN_BASKET)}")
+    bits = stage(
+        likely.orderBy(F.desc("count"), "item")
+        .limit(_MAX_BITS)
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .selectExpr("posexplode(items) AS (bit, item)")
+    )
+    masks, [n_baskets] = stage_and_observe(_masks(rows, keys, bits), ["coalesce(sum(n), 0)"])
+    common = stage(uses.frame.where(f"count >= {math.ceil(share * n_baskets)}"))
+    # Both tables hold the most used items, so the longer one contains the other.
+    if common.rows <= bits.rows:
+        baskets = _unpack(masks.frame, bits)
+    else:
+        # Without the rare items, no basket is larger than the mean one divided by the share.
+        baskets = (
+            lookup_join(rows, common, "item", "left_semi", "count")
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_set(item)) AS rest"), F.expr("1L AS n"))
+        )
+    return baskets.groupBy("rest").agg(F.expr("sum(n) AS n")), n_baskets
+
+
+def _masks(rows: DataFrame, keys: Sequence[str], bits: Staged) -> DataFrame:
+    """How many baskets ``n`` have each ``mask``, the words in which their items' bits are set.
+
+    Unlike sets, words of a fixed width are aggregated in generated code, without a sort.
+    """
+    words = (
+        f"bit_or(if(bit DIV {_WORD_BITS} = {no}, shiftleft(1L, bit % {_WORD_BITS}), 0L))"
+        for no in range(max(1, math.ceil(bits.rows / _WORD_BITS)))
+    )
+    return (
+        lookup_join(rows, bits, "item", "left")
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(words)}) AS mask"))
+        .groupBy("mask")
+        .agg(F.expr("count(*) AS n"))
+    )
+
+
+def _unpack(masks: DataFrame, bits: Staged) -> DataFrame:
+    items = bits.frame.selectExpr("sort_array(collect_list(item))").scalar()
+    is_set = f"bit_get(mask[int(bit DIV {_WORD_BITS})], bit % {_WORD_BITS}) = 1"
+    return masks.withColumn("items", items).selectExpr(
+        f"filter(items, (item, bit) -> {is_set}) AS rest", "n"
+    )
+
+
 def _frequent_extensions(projections: DataFrame, least: int) -> DataFrame:
     return (
         projections.selectExpr("prefix", "explode(rest) AS item", "n")

@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 
 from claimsieve.billing.bundles import procedure_bundles
+from claimsieve.operators import itemsets
 from claimsieve.operators.itemsets import frequent_itemsets
-from tests.support import assert_rows, claims_of, line, rows_of
+from tests.support import assert_rows, assert_scalable, claims_of, line, recorded_plans, rows_of
 
 
 def lines_of(visits):
@@ -58,6 +59,38 @@ def test_bundles_have_no_size_limit_and_a_visit_with_hundreds_of_codes_does_not_
     assert sizes == {size: size * len(list(combinations(large, size))) for size in range(2, 9)}
 
 
+def test_visits_are_grouped_once_and_without_sets(spark):
+    rows = spark.range(900).selectExpr("id DIV 3 AS item", "id % 3 AS bit")
+    with recorded_plans() as plans:
+        found = frequent_itemsets(rows, ["item"], "bit", 0.5)
+    subsets = [list(subset) for size in (1, 2, 3) for subset in combinations(range(3), size)]
+    assert_rows(found.counts.frame, [(subset, 300) for subset in subsets])
+    everything = "".join(plans)
+    assert everything.count("Range (0, 900") == 2 and "collect_set" not in everything
+    assert_scalable(everything)
+
+
+@pytest.mark.parametrize("max_bits", [129, 130])
+def test_codes_in_several_words_or_beyond_the_last_bit_all_count(spark, monkeypatch, max_bits):
+    monkeypatch.setattr(itemsets, "_MAX_BITS", max_bits)
+    visits = [[f"C{no:03}", f"C{(no + 1) % 130:03}"] for no in range(130)] * 2 + [["rare"]]
+    share = Fraction(2, len(visits))
+    with recorded_plans() as plans:
+        found = procedure_bundles(claims_of(spark, lines_of(visits)), share)
+    assert_rows(found, by_enumeration(visits, share))
+    assert ("collect_set" in "".join(plans)) == (max_bits < 130)
+
+
+def test_a_flood_of_one_line_hides_no_bundle(spark):
+    visits = [["A1"] * 2000, ["H1", "I1"], ["H1", "I1"], ["H1"]]
+    found = procedure_bundles(claims_of(spark, lines_of(visits)), 0.5)
+    assert_rows(found, [("H1", "I1", 2, 2, 2 / 3, 4 / 3), ("I1", "H1", 2, 2, 1.0, 4 / 3)])
+
+
+def test_no_visits_have_no_bundles(spark):
+    assert procedure_bundles(claims_of(spark, [line(None)])).isEmpty()
+
+
 @pytest.mark.parametrize("share", [0, -0.1, 1.5])
 def test_an_impossible_share_is_refused(spark, share):
     with pytest.raises(ValueError, match="min_support"):
