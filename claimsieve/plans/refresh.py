@@ -1,25 +1,31 @@
 """A stored ranking that follows visit corrections without summing up all claims again.
 
-Detectors see the claims only through summaries in which every row comes from the lines of one
-provider. These are stored. A refresh retracts the rows of the corrected providers, sums just their
-lines anew, and runs the detectors on the patched summaries. Limits, clusters and maxima are thus
-all current, and the result is that of a full run.
+Detectors see the claims only through summaries per provider, and these are stored. Each of them
+adds up over *histories*, the lines of one member at one provider. A refresh retracts what the
+corrected histories gave before, adds what they give now, and runs the detectors on the patched
+summaries. Limits, clusters and maxima are thus all current, and the result is that of a full run.
+A correction costs no more at a provider with a third of all lines than at any other.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.detectors.outliers import declared_costs
 from claimsieve.detectors.run import run_detectors
 from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings, validate_settings
-from claimsieve.features.rollups import Rollups, Summarizer, summary_name
+from claimsieve.features.lines import pair_counts, periodic_counts
+from claimsieve.features.providers import member_costs
+from claimsieve.features.rollups import Rollups, Summarizer, code_totals, month_totals, summary_name
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.staging import Staged, stage, stage_as_table
+from claimsieve.operators.retraction import RETRACTED, Sums, as_changes
+from claimsieve.operators.staging import Staged, materialize, stage
 from claimsieve.options import require_number
 from claimsieve.schemas import CLAIMS, ddl
 from claimsieve.scoring.totals import rank_movements, risk_ranking, total_score
@@ -30,6 +36,16 @@ from claimsieve.sources import store
 log = logging.getLogger(__name__)
 
 _STORED_LINES = ddl({**CLAIMS, "bucket": "int"})
+_HISTORY = ["provider_id", "member_id"]
+_COSTS = Sums("n_members", ["total_paid"], {"cost_per_member": ("total_paid", "n_members")})
+_SUMS = {
+    code_totals: Sums("n_lines", ["revenue"]),
+    month_totals: Sums("n_lines", ["revenue", "off_day_lines", "off_day_paid"]),
+    member_costs: _COSTS,
+    declared_costs: _COSTS,
+    pair_counts: Sums("pair_visits"),
+    periodic_counts: Sums("periodic_excess"),
+}
 
 
 @dataclass(frozen=True)
@@ -57,18 +73,18 @@ class RankingStore:
     ) -> DataFrame:
         """Store the claims and return their ranking. The ``settings`` hold for all refreshes.
 
-        Providers are dealt into ``buckets`` folders, by default one per shuffle partition. A
-        refresh opens only those with a corrected provider.
+        Histories are dealt into ``buckets`` folders, by default one per shuffle partition. A
+        refresh opens only those with a corrected history.
         """
         validate_settings(settings)
         buckets = shuffle_partitions(self.spark) if buckets is None else buckets
         require_number("buckets", buckets, whole=True, positive=True)
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a ranking")
-        dealt = claims.select(*CLAIMS, _bucket(buckets)).hint("rebalance", "bucket")
+        dealt = claims.select(*CLAIMS, _bucket(_HISTORY, buckets)).hint("rebalance", "bucket")
         store.write_version(dealt, f"{self.path}/lines", partitionBy="bucket")
         with store.new_version(self.spark, f"{self.path}/editions") as folder:
-            setup = {"settings": settings, "buckets": buckets}
+            setup = {"settings": settings, "buckets": buckets, "dealt_by": _HISTORY}
             store.write_json(self.spark, setup, f"{folder}/setup.json")
             _keep(store.scan(self.spark, ddl(fixes.LATEST), []), f"{folder}/corrections")
             return _rank(_EditionSummaries(claims, folder), settings, folder)
@@ -83,11 +99,19 @@ class RankingStore:
         setup = store.read_json(self.spark, f"{earlier}/setup.json")
         with store.new_version(self.spark, f"{self.path}/editions") as folder:
             store.write_json(self.spark, setup, f"{folder}/setup.json")
-            in_force, touched = self._take_in(corrections, earlier, folder)
-            log.info("Summing up the lines of %d corrected providers anew", touched.rows)
-            lines = self._current_lines(touched, in_force, setup["buckets"])
-            summaries = _PatchedSummaries(lines, folder, earlier, touched)
-            ranking = _rank(summaries, setup["settings"], folder)
+            known = store.scan(self.spark, ddl(fixes.LATEST), [f"{earlier}/corrections"])
+            news = stage(fixes.not_yet_applied(fixes.latest_corrections(corrections), known))
+            log.info("Summing up the histories of %d corrected visits anew", news.rows)
+            in_force = fixes.latest_per_visit(known.union(news.frame))
+            changes, *_ = concurrently(
+                self.spark,
+                [
+                    partial(self._changed_histories, known, news, setup),
+                    partial(_keep, in_force, f"{folder}/corrections"),
+                    partial(_keep, fixes.unusable_corrections(corrections), f"{folder}/unusable"),
+                ],
+            )
+            ranking = _rank(_PatchedSummaries(changes, folder, earlier), setup["settings"], folder)
             return _keep(rank_movements(self.table("ranking"), ranking), f"{folder}/movements")
 
     def table(self, name: str, edition: int | None = None) -> DataFrame:
@@ -105,26 +129,17 @@ class RankingStore:
             raise FileNotFoundError(f"{self.path} holds no such ranking")
         return folder
 
-    def _take_in(self, received: DataFrame, earlier: str, folder: str) -> tuple[DataFrame, Staged]:
-        """Store the corrections that are now in force; also find the providers with new ones."""
-        known = store.scan(self.spark, ddl(fixes.LATEST), [f"{earlier}/corrections"])
-        news = stage(fixes.not_yet_applied(fixes.latest_corrections(received), known)).frame
-        in_force, touched, _ = concurrently(
-            self.spark,
-            [
-                partial(_keep, fixes.latest_per_visit(known.union(news)), f"{folder}/corrections"),
-                partial(stage, news.select("provider_id").distinct()),
-                partial(_keep, fixes.unusable_corrections(received), f"{folder}/unusable"),
-            ],
-        )
-        return in_force, touched
-
-    def _current_lines(self, providers: Staged, in_force: DataFrame, buckets: int) -> DataFrame:
-        wanted = providers.frame.select(_bucket(buckets)).distinct().collect()
+    def _changed_histories(self, known: DataFrame, news: Staged, setup: dict) -> DataFrame:
+        """The lines of the histories with ``news``: as they were, retracted, and as they are."""
+        histories = news.derive(news.frame.select(*_HISTORY).distinct())
+        # A store that names no such columns was dealt by provider alone.
+        bucket = _bucket(setup.get("dealt_by", ["provider_id"]), setup["buckets"])
+        wanted = histories.frame.select(bucket).distinct().collect()
         billed = store.read_published(self.spark, f"{self.path}/lines", _STORED_LINES)
         billed = billed.where(F.col("bucket").isin([row.bucket for row in wanted]))
-        theirs = partial(lookup_join, lookup=providers, on="provider_id", how="left_semi")
-        return stage_as_table(fixes.apply_corrections(theirs(billed), theirs(in_force))).frame
+        theirs = partial(lookup_join, lookup=histories, on=_HISTORY, how="left_semi")
+        before = materialize(fixes.apply_corrections(theirs(billed), theirs(known)))
+        return as_changes(before, materialize(fixes.apply_corrections(before, news)))
 
 
 class _EditionSummaries(Rollups):
@@ -135,24 +150,26 @@ class _EditionSummaries(Rollups):
         self._folder = folder
 
     def summary(self, summarize: Summarizer, *options: object) -> DataFrame:
-        name, fresh = summary_name(summarize, options), summarize(self.lines, *options)
+        name = summary_name(summarize, options)
         folder = f"{self._folder}/{name}"
-        return self.once(name, lambda: _keep(self._completed(name, fresh), folder))
+        return self.once(name, lambda: _keep(self._sum_up(summarize, options), folder))
 
-    def _completed(self, name: str, fresh: DataFrame) -> DataFrame:
-        return fresh
+    def _sum_up(self, summarize: Summarizer, options: Sequence[object]) -> DataFrame:
+        return summarize(self.lines, *options)
 
 
 class _PatchedSummaries(_EditionSummaries):
-    """Has only the lines of the ``touched`` providers; the others keep their ``earlier`` rows."""
+    """Has only the lines that are ``changes``, and works them into the ``earlier`` summaries."""
 
-    def __init__(self, lines: DataFrame, folder: str, earlier: str, touched: Staged):
-        super().__init__(lines, folder)
-        self._earlier, self._touched = earlier, touched
+    def __init__(self, changes: DataFrame, folder: str, earlier: str):
+        super().__init__(changes, folder)
+        self._earlier = earlier
 
-    def _completed(self, name: str, fresh: DataFrame) -> DataFrame:
-        stored = store.scan(fresh.sparkSession, fresh.schema, [f"{self._earlier}/{name}"])
-        return fresh.unionByName(lookup_join(stored, self._touched, "provider_id", "left_anti"))
+    def _sum_up(self, summarize: Summarizer, options: Sequence[object]) -> DataFrame:
+        changes = summarize(self.lines, *options, by=[RETRACTED])
+        folder = f"{self._earlier}/{summary_name(summarize, options)}"
+        stored = store.scan(changes.sparkSession, changes.drop(RETRACTED).schema, [folder])
+        return _SUMS[summarize].patch(stored, changes)
 
 
 def _rank(summaries: Rollups, settings: Settings, folder: str) -> DataFrame:
@@ -165,5 +182,7 @@ def _keep(df: DataFrame, folder: str) -> DataFrame:
     return store.scan(df.sparkSession, df.schema, [folder])
 
 
-def _bucket(buckets: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64(provider_id), {buckets})) AS bucket")
+def _bucket(by: Sequence[str], buckets: int) -> Column:
+    """The hash of an id depends on its type, so corrections and claims are given the same."""
+    ids = (F.col(name).cast(CLAIMS[name]) for name in by)
+    return F.pmod(F.xxhash64(*ids), buckets).cast("int").alias("bucket")

@@ -25,6 +25,7 @@ from tests.support import (
 
 PAIR_RULE = standard_settings("combination")
 PAIR = "H1", "I1"
+IDS = ["provider_id", "member_id"]
 MOVEMENT = "provider_id", "rank_before", "rank_after", "movement"
 
 
@@ -59,11 +60,11 @@ def test_providers_enter_leave_and_move(spark, store, either_size):
     assert_rows(store.table("hits"), zip([1, 2, 3, 5]), ["provider_id"])
 
 
-def test_only_corrected_providers_are_opened_and_summed_again(spark, store):
+def test_only_corrected_histories_are_opened_and_summed_again(spark, store):
     others = [
         file
         for file in Path(store.path).glob("lines/**/*.parquet")
-        if 3 not in pq.read_table(file)["provider_id"].to_pylist()
+        if {"provider_id": 3, "member_id": 0} not in pq.read_table(file, columns=IDS).to_pylist()
     ]
     for file in others:
         file.write_bytes(b"made unreadable for the test")
@@ -72,12 +73,39 @@ def test_only_corrected_providers_are_opened_and_summed_again(spark, store):
         for corrections in ([newer], [older, newer]):
             store.refresh(table(spark, "visit_corrections", corrections))
     first, second = (call.args[0].lines for call in run.call_args_list)
-    assert_rows(first, [line(3, 0, "A1"), *(line(3, 1, code) for code in PAIR)])
+    assert_rows(first, [(*line(3, 0, "A1"), False), *((*line(3, 0, code), True) for code in PAIR)])
     assert len(others) >= 4 and second.isEmpty()
     losses = [(1, 136), (2, 102), (3, 34), (4, 34)]
     assert_rows(store.table("hits"), losses, ["provider_id", "monetary"])
 
 
+def test_a_dominant_provider_is_spread_and_its_other_members_are_not_summed_again(spark, tmp_path):
+    lines = [line(1, member, code) for member in range(2000) for code in PAIR]
+    store = RankingStore(spark, str(tmp_path))
+    store.create(claims_of(spark, lines), PAIR_RULE, buckets=8)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("lines/*/*/part*")) < 1000
+    corrections = table(spark, "visit_corrections", [correction(1, 1, 7, [])])
+    narrow_ids = corrections.withColumns({name: corrections[name].cast("int") for name in IDS})
+    with mock.patch.object(refresh, "run_detectors", wraps=run_detectors) as run:
+        store.refresh(narrow_ids)
+    assert run.call_args.args[0].lines.count() == 2
+    assert_rows(store.table("hits"), [(1, 1999 * 34)], ["provider_id", "monetary"])
+
+
+def test_members_and_allowances_follow_a_visit_that_is_withdrawn_and_restored(spark, tmp_path):
+    dates = MONDAY, "2016-05-02", "2016-06-06"
+    lines = [line(1, 1, "B1", treated=date) for date in dates] + [line(1, 2), line(1, None)]
+    store = RankingStore(spark, str(tmp_path))
+    store.create(claims_of(spark, lines), standard_settings("costs", "periodic_often"))
+    steps = [([], [(1, money(20), 20.0)], []), (["B1"], [(2, money(40), 20.0)], [(1, 23)])]
+    for hour, (codes, costs, hits) in enumerate(steps):
+        corrections = [correction(2 * hour + member, 1, member, codes, hour) for member in (1, 2)]
+        store.refresh(table(spark, "visit_corrections", corrections))
+        measures = "n_members", "total_paid", "cost_per_member"
+        assert_rows(store.table("declared_costs-*"), costs, measures)
+        assert_rows(store.table("hits"), hits, ["provider_id", "monetary"])
+
+
 def test_a_stopped_refresh_changes_nothing_and_can_be_repeated(spark, store):
     corrections = table(spark, "visit_corrections", [correction(1, 4, 0, [])])
     with stopping_before_commit("editions"):
