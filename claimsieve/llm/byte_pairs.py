@@ -60,6 +60,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text: those of the pattern's matches, each merged on its own."""
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._transduce(texts)
         data, offsets = raw_bytes(texts)
         return self._words.encode(data, offsets, _word_starts(data), self._transduce)
 
@@ -105,8 +107,9 @@ class BytePairTokenizer:
     whole texts, in time and memory linear in their length and without a shuffle, so null or
     repeated ids and empty tables need no care. Columns that have the name of a result are replaced.
 
-    Like all usual ones, the ``pattern`` must start anew at a blank after a visible character. A
-    word between two such places then takes the transducer only the first time that it is met.
+    The default ``pattern`` starts anew at a blank after a visible character, so a word between two
+    such places takes the transducer only the first time that it is met. Another pattern may match
+    or look across blanks, and is therefore run over each whole text, which is slower.
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN):

@@ -27,9 +27,9 @@ def rank_file(tokens):
     return b"".join(base64.b64encode(token) + b" %d\n" % no for no, token in enumerate(tokens))
 
 
-def library_for(content):
+def library_for(content, pattern=SPLIT_PATTERN):
     ranks = read_ranks(content)
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,16 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_makes(seed):
     assert BytePairCodec(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("pattern", [r"\S+\s*|\s+", r"[^\n]+|\n", r"(?s).{1,3}", r"a+|b(?= a)"])
+def test_patterns_that_cross_blanks_look_ahead_or_skip_text(pattern):
+    content = rank_file([*SINGLE_BYTES, b"a ", b" b", b"ab", b"a b", b"aa", b"  "])
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aab  \né", k=chance.randrange(20))) for _ in range(300)]
+    codec, library = BytePairCodec(content, pattern), library_for(content, pattern)
+    for some in (texts, [""], texts[::-1]):
+        assert codec.encode(pa.array(some)).to_pylist() == list(map(library.encode_ordinary, some))
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "ha", "=-", "漢", prose(1, 700).replace(" ", "")])
 def test_tokens_leave_an_endless_piece_after_a_bounded_delay(rules, unit):
     machine, state, longest_wait = LazyTransducer(rules.step), START, 0
