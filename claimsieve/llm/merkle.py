@@ -121,12 +121,19 @@ class MerkleManifest:
         """Each group's ``name``, ``n_leaves`` and ``subroot``, to see where data sets differ."""
         return self._subroots.select("name", "n_leaves", _as_hex("subroot").alias("subroot"))
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """For every leaf: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
         A proof has a step for each level from the leaf up: the siblings ``before`` and ``after``.
+        For a spot check, ``wanted`` has the ``doc_id`` of the leaves to prove, null included, and
+        only their ancestors are gathered. Repeated and unknown ids add nothing.
         """
-        return self._with_proofs(self._trees.level(0))
+        leaves, key = self._trees.level(0), F.struct(doc_id()).alias("key")
+        if wanted is None:
+            return self._with_proofs(leaves)
+        keys = wanted.select(key).distinct()
+        chosen = stage(lookup_join(leaves.select("*", key), keys, "key", "left_semi").drop("key"))
+        return self._through_crown(self._trees.climb(chosen), chosen.frame)
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """For every row, the ``proofs`` of its id, its ``folded_root`` and if that is ``verified``.
@@ -170,9 +177,13 @@ class MerkleManifest:
         return gone.select("doc_id", _as_hex("digest").alias("leaf"))
 
     def _with_proofs(self, leaves: DataFrame, *others: str) -> DataFrame:
+        lower = self._trees.with_paths(leaves, join=lookup_join)
+        return self._through_crown(lower, leaves, *others)
+
+    def _through_crown(self, lower: DataFrame, leaves: DataFrame, *others: str) -> DataFrame:
+        """Make proofs of ``lower``, which is the ``leaves`` with their paths to the subroots."""
         upper = self._crown.with_paths(self._crown.level(0)).selectExpr("index AS tree", "path")
         upper = self._subroots.join(upper.withColumnRenamed("path", "upper"), "tree").drop("name")
-        lower = self._trees.with_paths(leaves, join=lookup_join)
         proof = F.transform(
             F.concat("path", "upper"),
             lambda step: F.struct(*(_as_hex(step[at]).alias(at) for at in ("before", "after"))),
@@ -236,6 +247,25 @@ class _Forest:
         )
         return joined.withColumn("path", F.expr(f"coalesce(concat(array({_STEP}), path), array())"))
 
+    def climb(self, leaves: Staged) -> DataFrame:
+        """``with_paths`` for some leaves. An ancestor's index is computed, so one join finds all."""
+        spans = F.lit([self._arity**height for height in range(self._height + 1)])
+        asking = leaves.frame.select(
+            "tree", "index", "doc_id", "digest", F.posexplode(spans).alias("height", "span")
+        ).withColumn("ancestor", F.expr("index DIV span"))
+        place = ["tree", "height", "ancestor"]
+        levels = (self.level(no).withColumn("height", F.lit(no)) for no in range(self._height + 1))
+        steps = reduce(DataFrame.union, levels).where("width > 1")
+        steps = steps.selectExpr("tree", "height", "index AS ancestor", f"{_STEP} AS step")
+        asked = leaves.derive(asking.groupBy(*place).count(), self._height + 1)
+        found = lookup_join(steps, asked, place, frequency="count")
+        in_order = "sort_array(collect_list(struct(height, step))).step"
+        return (
+            lookup_join(asking, found, place, "left")
+            .groupBy("tree", "index", "doc_id", "digest")
+            .agg(F.expr(f"array_compact({in_order}) AS path"))
+        )
+
     def _with_siblings(self, nodes: DataFrame, height: int) -> DataFrame:
         """The self-join of a level, which adds the digests ``before`` and ``after`` each node."""
         arity, others = self._arity, nodes.selectExpr("tree", "index AS sibling", "digest AS other")

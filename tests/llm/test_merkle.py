@@ -89,6 +89,19 @@ def test_any_arity_by_shuffled_joins_without_python(spark, tmp_path, nothing_is_
     assert not re.search("Broadcast|Python|Arrow", everything)
 
 
+def test_a_spot_check_gives_the_proofs_of_just_the_wanted_ids(spark, manifest, either_size):
+    ids = [None, 999, ROWS[0][0], *(row[0] for row in ROWS[::2])]
+    wanted = frame(spark, [(no, "extra") for no in ids], "doc_id int, key string")
+    assert_rows(manifest.proofs(wanted), [row for row in brute_force(ODD_ROWS) if row[0] in ids])
+
+
+def test_a_spot_check_of_wider_runs_and_of_no_ids(spark, tmp_path):
+    docs = frame(spark, ROWS, DOCUMENTS)
+    manifest = write_manifest(docs, str(tmp_path), arity=3)
+    assert_rows(manifest.proofs(docs), brute_force(ROWS, 3))
+    assert manifest.proofs(documents(spark, [])).isEmpty()
+
+
 def test_every_kind_of_change_is_found_and_nothing_else(spark, manifest):
     changed = [
         (*row[:field], value, *row[field + 1 :])
