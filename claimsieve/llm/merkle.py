@@ -248,7 +248,7 @@ class _Forest:
         return joined.withColumn("path", F.expr(f"coalesce(concat(array({_STEP}), path), array())"))
 
     def climb(self, leaves: Staged) -> DataFrame:
-        """``with_paths`` for some leaves. An ancestor's index is computed, so one join finds all."""
+        """``with_paths`` for some leaves. Ancestors are found by computed index, all at once."""
         spans = F.lit([self._arity**height for height in range(self._height + 1)])
         asking = leaves.frame.select(
             "tree", "index", "doc_id", "digest", F.posexplode(spans).alias("height", "span")
