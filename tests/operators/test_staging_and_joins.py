@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve.operators.joins import lookup_join
+from claimsieve.operators.joins import lookup_join, screened_anti_join
 from claimsieve.operators.staging import LoopState, scratch_scope, stage, stage_as_table
 from claimsieve.session import MAX_BROADCAST_BYTES, concurrently
 from tests.support import assert_rows, configured, frame, plan_of, rows_of
@@ -49,6 +49,16 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     assert_rows(lookup_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("limit", [10**6, 12_000, 4000, 320, -1])
+def test_a_screened_anti_join_is_exact_however_full_its_filter_is(spark, limit):
+    key = "int(CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 2999 END) AS key"
+    facts = spark.range(9000).selectExpr("id % 3 AS payload", key, "string(id % 2) AS side")
+    lookup = spark.range(400).selectExpr("nullif(id % 390 * 7, 0) AS key", "'1' AS side", "id")
+    expected = facts.join(lookup, ["key", "side"], "left_anti")
+    with configured(spark, {MAX_BROADCAST_BYTES: limit}):
+        assert_rows(screened_anti_join(facts, stage(lookup), ["key", "side"]), rows_of(expected))
+
+
 def test_copies_of_a_hot_key_are_spread_over_tasks(spark, nothing_is_small):
     facts = spark.range(64_000, numPartitions=32).selectExpr("7L AS key")
     joined = lookup_join(facts, spark.range(10).toDF("key"), "key")
