@@ -36,10 +36,13 @@ class Sums:
     totals: Sequence[str] = ()
     ratios: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
-    def patch(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def patch(
+        self, stored: DataFrame, changes: DataFrame, together: Sequence[str] = ()
+    ) -> DataFrame:
         """The table after ``changes``: rows like its own, to be added unless ``retracted``.
 
         Taking back more than a group holds is an error, as the changes then belong to other data.
+        Groups that agree in the key columns ``together`` end up in the same partition.
         """
         summed = {name: stored.schema[name].dataType for name in (self.count, *self.totals)}
         for name, kind in summed.items():
@@ -51,9 +54,9 @@ class Sums:
             for name, kind in summed.items()
         )
         count, overdrawn = F.col(self.count), f"More {self.count} were retracted than are stored"
+        rows = stored.withColumn(RETRACTED, F.lit(False)).unionByName(changes)
         return (
-            stored.withColumn(RETRACTED, F.lit(False))
-            .unionByName(changes)
+            (rows.repartition(*together) if together else rows)
             .groupBy(*keys)
             .agg(*(total.alias(name) for name, total in zip(summed, net)))
             .where(F.when(count < 0, F.raise_error(overdrawn)).otherwise(count > 0))

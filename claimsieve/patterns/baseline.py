@@ -24,7 +24,9 @@ def noise_on_stored_map(rollups: Rollups, k: int, eps: float, min_samples: int)
     A code that the map has never seen counts towards a provider's revenue, but has no loading.
     """
     norms, axes, scaled = rollups.norms.under("billing"), axis_names(k), axis_names(k, "z")
-    mix = materialize(revenue_mix(rollups))
+    mix = revenue_mix(rollups).drop("revenue")
+    if norms.learning:
+        mix = materialize(mix)
     learned = partial(pattern_clusters, rollups, k, eps, min_samples)
 
     loadings = norms.table("loadings", lambda: _loadings(mix, learned(), axes))

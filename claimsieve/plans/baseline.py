@@ -15,35 +15,42 @@ from claimsieve.detectors.settings import (
     read_settings,
     validate_settings,
 )
-from claimsieve.features.rollups import Rollups
+from claimsieve.features.rollups import Claims, Rollups
 from claimsieve.operators.norms import StoredNorms
 from claimsieve.operators.staging import stage
 from claimsieve.scoring.totals import risk_ranking, total_score
 from claimsieve.sources import store
 
 
-def learn_baseline(claims: DataFrame, path: str, settings: Settings = STANDARD_SETTINGS) -> None:
+def learn_baseline(claims: Claims, path: str, settings: Settings = STANDARD_SETTINGS) -> None:
     """Publish the settings, and every figure that a run with them takes across providers."""
     validate_settings(settings)
     if settings.get("costs", {}).get("grouping") == "learned":
         raise ValueError("A baseline needs declared peer groups; learned ones change with each run")
-    with store.new_version(claims.sparkSession, path) as folder:
-        norms = StoredNorms(claims.sparkSession, folder, learning=True)
-        total_score(run_detectors(Rollups(claims, norms=norms), settings), norms=norms)
-        store.write_json(claims.sparkSession, settings, f"{folder}/settings.json")
+    rollups = _shared(claims)
+    spark = rollups.lines.sparkSession
+    with store.new_version(spark, path) as folder:
+        norms = StoredNorms(spark, folder, learning=True)
+        total_score(run_detectors(rollups.with_norms(norms), settings), norms=norms)
+        store.write_json(spark, settings, f"{folder}/settings.json")
 
 
-def score_against_baseline(path: str, claims: DataFrame, output: str) -> DataFrame:
+def score_against_baseline(path: str, claims: Claims, output: str) -> DataFrame:
     """Publish ``hits`` and ``ranking`` under the baseline at ``path``; return the ranking.
 
     Nothing is learned anew, so a total can exceed 100. A peer group without a limit in the baseline
     gives no hit. Where the baseline flagged nobody to scale by, a hit has no score, and an
     ingredient of the total without a maximum gives no points.
     """
-    spark = claims.sparkSession
+    rollups = _shared(claims)
+    spark = rollups.lines.sparkSession
     folder = store.latest_version(spark, path)
     if folder is None:
         raise FileNotFoundError(f"No baseline has been published under {path}")
     norms, settings = StoredNorms(spark, folder), read_settings(spark, f"{folder}/settings.json")
-    hits = store.publish(run_detectors(Rollups(claims, norms=norms), settings), f"{output}/hits")
+    hits = store.publish(run_detectors(rollups.with_norms(norms), settings), f"{output}/hits")
     return store.publish(risk_ranking(stage(total_score(hits, norms=norms))), f"{output}/ranking")
+
+
+def _shared(claims: Claims) -> Rollups:
+    return claims if isinstance(claims, Rollups) else Rollups(claims)

@@ -13,8 +13,9 @@ from claimsieve.detectors.settings import STANDARD_SETTINGS, standard_settings
 from claimsieve.functions.dates import CLAIMS_YEAR, YEARLY_HOLIDAYS
 from claimsieve.plans import baseline, hybrid, overviews, profiles, reruns, years
 from claimsieve.plans.refresh import RankingStore
+from claimsieve.plans.summaries import KeptSummaries
 from claimsieve.schemas import CLAIMS, HITS
-from claimsieve.session import fresh_folder
+from claimsieve.session import concurrently, fresh_folder
 from claimsieve.sources.deliveries import load_delivery
 from claimsieve.sources.tables import read_table, read_tables, table_path
 
@@ -52,9 +53,15 @@ def baseline_scoring(spark: SparkSession, data_dir: str, output: str | None = No
     """Learn the detectors' norms from the claims, and rank by them after the new deliveries."""
     claims, lines = read_tables(spark, data_dir, "claims", "claim_files")
     output = output or fresh_folder(spark, "baseline")
-    baseline.learn_baseline(claims, f"{output}/baseline")
-    delivered = load_delivery(lines, f"{output}/delivery").select(*CLAIMS)
-    return baseline.score_against_baseline(f"{output}/baseline", claims.union(delivered), output)
+    known, path = KeptSummaries(claims), f"{output}/baseline"
+    _, delivered = concurrently(
+        spark,
+        [
+            lambda: baseline.learn_baseline(known, path),
+            lambda: load_delivery(lines, f"{output}/delivery").select(*CLAIMS),
+        ],
+    )
+    return baseline.score_against_baseline(path, known.plus(delivered), output)
 
 
 def run_detectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.detectors.outliers import declared_costs
 from claimsieve.detectors.run import run_detectors
 from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings, validate_settings
-from claimsieve.features.lines import pair_counts, periodic_counts
-from claimsieve.features.providers import member_costs
-from claimsieve.features.rollups import Rollups, Summarizer, code_totals, month_totals, summary_name
+from claimsieve.features.rollups import Rollups, Summarizer, summary_name
 from claimsieve.operators.joins import lookup_join
-from claimsieve.operators.retraction import RETRACTED, Sums, as_changes
+from claimsieve.operators.retraction import RETRACTED, as_changes
 from claimsieve.operators.staging import Staged, materialize, stage
 from claimsieve.options import require_number
+from claimsieve.plans.summaries import HISTORY, SUMS
 from claimsieve.schemas import CLAIMS, ddl
 from claimsieve.scoring.totals import rank_movements, risk_ranking, total_score
 from claimsieve.session import concurrently, shuffle_partitions
@@ -36,16 +34,6 @@ from claimsieve.sources import store
 log = logging.getLogger(__name__)
 
 _STORED_LINES = ddl({**CLAIMS, "bucket": "int"})
-_HISTORY = ["provider_id", "member_id"]
-_COSTS = Sums("n_members", ["total_paid"], {"cost_per_member": ("total_paid", "n_members")})
-_SUMS = {
-    code_totals: Sums("n_lines", ["revenue"]),
-    month_totals: Sums("n_lines", ["revenue", "off_day_lines", "off_day_paid"]),
-    member_costs: _COSTS,
-    declared_costs: _COSTS,
-    pair_counts: Sums("pair_visits"),
-    periodic_counts: Sums("periodic_excess"),
-}
 
 
 @dataclass(frozen=True)
@@ -81,10 +69,10 @@ class RankingStore:
         require_number("buckets", buckets, whole=True, positive=True)
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a ranking")
-        dealt = claims.select(*CLAIMS, _bucket(_HISTORY, buckets)).hint("rebalance", "bucket")
+        dealt = claims.select(*CLAIMS, _bucket(HISTORY, buckets)).hint("rebalance", "bucket")
         store.write_version(dealt, f"{self.path}/lines", partitionBy="bucket")
         with store.new_version(self.spark, f"{self.path}/editions") as folder:
-            setup = {"settings": settings, "buckets": buckets, "dealt_by": _HISTORY}
+            setup = {"settings": settings, "buckets": buckets, "dealt_by": HISTORY}
             store.write_json(self.spark, setup, f"{folder}/setup.json")
             _keep(store.scan(self.spark, ddl(fixes.LATEST), []), f"{folder}/corrections")
             return _rank(_EditionSummaries(claims, folder), settings, folder)
@@ -131,13 +119,13 @@ class RankingStore:
 
     def _changed_histories(self, known: DataFrame, news: Staged, setup: dict) -> DataFrame:
         """The lines of the histories with ``news``: as they were, retracted, and as they are."""
-        histories = news.derive(news.frame.select(*_HISTORY).distinct())
+        histories = news.derive(news.frame.select(*HISTORY).distinct())
         # A store that names no such columns was dealt by provider alone.
         bucket = _bucket(setup.get("dealt_by", ["provider_id"]), setup["buckets"])
         wanted = histories.frame.select(bucket).distinct().collect()
         billed = store.read_published(self.spark, f"{self.path}/lines", _STORED_LINES)
         billed = billed.where(F.col("bucket").isin([row.bucket for row in wanted]))
-        theirs = partial(lookup_join, lookup=histories, on=_HISTORY, how="left_semi")
+        theirs = partial(lookup_join, lookup=histories, on=HISTORY, how="left_semi")
         before = materialize(fixes.apply_corrections(theirs(billed), theirs(known)))
         return as_changes(before, materialize(fixes.apply_corrections(before, news)))
 
@@ -169,7 +157,7 @@ class _PatchedSummaries(_EditionSummaries):
         changes = summarize(self.lines, *options, by=[RETRACTED])
         folder = f"{self._earlier}/{summary_name(summarize, options)}"
         stored = store.scan(changes.sparkSession, changes.drop(RETRACTED).schema, [folder])
-        return _SUMS[summarize].patch(stored, changes)
+        return SUMS[summarize].patch(stored, changes)
 
 
 def _rank(summaries: Rollups, settings: Settings, folder: str) -> DataFrame:
