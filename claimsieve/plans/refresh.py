@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from claimsieve.detectors.run import run_detectors
 from claimsieve.detectors.settings import STANDARD_SETTINGS, Settings, validate_settings
-from claimsieve.features.rollups import Rollups, Summarizer, summary_name
+from claimsieve.features.lines import pair_counts, periodic_counts
+from claimsieve.features.rollups import Rollups, Summarizer, complete, summary_name
+from claimsieve.functions.codes import FORBIDDEN_PAIR, PERIODIC_FAMILY, in_families
 from claimsieve.operators.joins import lookup_join
 from claimsieve.operators.retraction import RETRACTED, as_changes
 from claimsieve.operators.staging import Staged, materialize, stage
 from claimsieve.options import require_number
 from claimsieve.plans.summaries import HISTORY, SUMS
-from claimsieve.schemas import CLAIMS, ddl
+from claimsieve.schemas import CLAIMS, VISIT, ddl
 from claimsieve.scoring.totals import rank_movements, risk_ranking, total_score
 from claimsieve.session import concurrently, shuffle_partitions
 from claimsieve.sources import corrections as fixes
@@ -34,6 +36,8 @@ from claimsieve.sources import store
 log = logging.getLogger(__name__)
 
 _STORED_LINES = ddl({**CLAIMS, "bucket": "int"})
+# The detectors that look at only a few procedure codes, and their summaries.
+_CODE_RULES = {"combination": pair_counts, "periodic_often": periodic_counts}
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ class RankingStore:
             setup = {"settings": settings, "buckets": buckets, "dealt_by": HISTORY}
             store.write_json(self.spark, setup, f"{folder}/setup.json")
             _keep(store.scan(self.spark, ddl(fixes.LATEST), []), f"{folder}/corrections")
-            return _rank(_EditionSummaries(claims, folder), settings, folder)
+            return _rank(_FirstSummaries(claims, folder, settings), settings, folder)
 
     def refresh(self, corrections: DataFrame) -> DataFrame:
         """Add an edition in which each visit has the lines of its latest correction.
@@ -107,7 +111,12 @@ class RankingStore:
         return self.spark.read.parquet(f"{self._edition(edition)}/{name}")
 
     def movements(self, since: int = 0) -> DataFrame:
-        """The ``rank_movements`` from an earlier edition to the latest."""
+        """The ``rank_movements`` from an earlier edition to the latest.
+
+        Those since the edition just before it are read as the refresh stored them.
+        """
+        if list(self.editions())[-2:] == [since, since + 1]:
+            return self.table("movements")
         return rank_movements(self.table("ranking", since), self.table("ranking"))
 
     def _edition(self, number: int | None = None) -> str:
@@ -146,6 +155,26 @@ class _EditionSummaries(Rollups):
         return summarize(self.lines, *options)
 
 
+class _FirstSummaries(_EditionSummaries):
+    """Sums up all claims. If both rules on codes are in the ``settings``, they share one scan."""
+
+    def __init__(self, claims: DataFrame, folder: str, settings: Settings):
+        super().__init__(claims, folder)
+        self._settings = settings
+
+    def _sum_up(self, summarize: Summarizer, options: Sequence[object]) -> DataFrame:
+        if summarize in _CODE_RULES.values() and _CODE_RULES.keys() <= self._settings.keys():
+            return summarize(self.once("rule_lines", self._rule_lines), *options)
+        return super()._sum_up(summarize, options)
+
+    def _rule_lines(self) -> DataFrame:
+        """The visit and code of every line that either rule looks at."""
+        pair = self._settings["combination"].get("codes", FORBIDDEN_PAIR)
+        family = self._settings["periodic_often"].get("family", PERIODIC_FAMILY)
+        watched = F.col("procedure_code").isin(*pair) | in_families([family])
+        return materialize(complete(self, *VISIT).where(watched).select(*VISIT, "procedure_code"))
+
+
 class _PatchedSummaries(_EditionSummaries):
     """Has only the lines that are ``changes``, and works them into the ``earlier`` summaries."""
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -10,20 +11,25 @@ from claimsieve.detectors.settings import standard_settings
 from claimsieve.plans import refresh
 from claimsieve.plans.refresh import RankingStore
 from claimsieve.sources.corrections import apply_corrections, latest_corrections
-from claimsieve.sources.tables import read_tables
+from claimsieve.sources.tables import read_table, read_tables
 from tests.support import (
     MONDAY,
+    add_file,
     assert_rows,
     claims_of,
+    configured,
     day,
     line,
     money,
+    plan_of,
+    recorded_plans,
     rows_of,
     stopping_before_commit,
     table,
 )
 
 PAIR_RULE = standard_settings("combination")
+BOTH_RULES = standard_settings("combination", "periodic_often")
 PAIR = "H1", "I1"
 IDS = ["provider_id", "member_id"]
 MOVEMENT = "provider_id", "rank_before", "rank_after", "movement"
@@ -106,6 +112,63 @@ def test_members_and_allowances_follow_a_visit_that_is_withdrawn_and_restored(sp
         assert_rows(store.table("hits"), hits, ["provider_id", "monetary"])
 
 
+@pytest.mark.parametrize("settings", [PAIR_RULE, BOTH_RULES])
+def test_the_rules_on_codes_take_one_narrow_scan_beside_storing(spark, tmp_path, settings):
+    add_file(tmp_path, "claims", [line(code=code) for code in PAIR])
+    store = RankingStore(spark, f"{tmp_path}/store")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded_plans() as plans:
+        store.create(read_table(spark, tmp_path, "claims"), settings)
+    _, scan = re.findall(r"FileScan parquet .*claims\.parquet.*", "".join(plans))
+    assert "In(procedure_code, [H1,I1])" in scan.partition("PushedFilters")[2]
+    assert scan.partition("ReadSchema: ")[2].count(":") == 4
+
+
+@pytest.mark.parametrize(
+    "pair_options, periodic_options, pairs, overruns",
+    [
+        ({}, {}, [(1, 3)], [(1, 1), (2, 1)]),
+        ({"codes": ["B1", "É2"]}, {"family": "É", "max_number": 0}, [(1, 3)], [(1, 3), (3, 1)]),
+    ],
+)
+def test_the_shared_scan_keeps_what_each_rule_counts_among_odd_lines(
+    spark, tmp_path, pair_options, periodic_options, pairs, overruns
+):
+    # Damaged codes, made up for the test.
+    codes = [None, "", " B1", "b1", "B", "B1", "B" + "é" * 999, "É2", *PAIR]
+    dates = MONDAY, "2016-05-02", "2016-06-06", None
+    ids = (1, 1), (1, None), (None, 1)
+    lines = [line(*both, code, treated=date) for both in ids for code in codes for date in dates]
+    lines += [line(2, 1, code, None, date) for code, date in zip(codes[4:7], dates)]
+    lines += [line(3, 1, code, treated=date) for code, date in zip([" B1", "b1", "É2"], dates)]
+    settings = {
+        "combination": {**BOTH_RULES["combination"], **pair_options},
+        "periodic_often": {**BOTH_RULES["periodic_often"], **periodic_options},
+    }
+    store = RankingStore(spark, str(tmp_path))
+    store.create(claims_of(spark, lines * 2), settings)
+    assert_rows(store.table("pair_counts-*"), pairs)
+    assert_rows(store.table("periodic_counts-*"), overruns)
+
+
+def test_a_store_of_no_claims_can_be_refreshed(spark, tmp_path):
+    store = RankingStore(spark, str(tmp_path))
+    assert store.create(claims_of(spark, []), BOTH_RULES).isEmpty()
+    store.refresh(table(spark, "visit_corrections", [correction(1, 1, 1, PAIR)] * 2))
+    assert_rows(store.movements(), [(1, None, 1, "new")], MOVEMENT)
+
+
+def test_rankings_are_compared_again_only_across_several_refreshes(spark, store):
+    assert_rows(store.movements(), [("same",)] * 4, ["movement"])
+    for since, provider in enumerate([4, 3]):
+        withdrawal = table(spark, "visit_corrections", [correction(since, provider, 0, [])])
+        moved = store.refresh(withdrawal)
+        assert_rows(store.movements(since), rows_of(moved))
+        assert "Join" not in plan_of(store.movements(since))
+    assert_rows(store.movements(0).where("movement <> 'same'"), [(4, 4, None, "dropped")], MOVEMENT)
+    with pytest.raises(FileNotFoundError):
+        store.movements(3)
+
+
 def test_a_stopped_refresh_changes_nothing_and_can_be_repeated(spark, store):
     corrections = table(spark, "visit_corrections", [correction(1, 4, 0, [])])
     with stopping_before_commit("editions"):
