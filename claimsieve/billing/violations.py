Stop shuffling unrepeated lines twice in repeated_billing

Symptom: repeated_billing wrote and read 286 MB of shuffle for 0.07 GB of claims (10.6M lines).
Evidence: Its second shuffle carried 8,808,585 rows (111 MB). The distinct count of visits blanked only the date of a line that was paid once, so Spark still grouped and shuffled all those lines by member.
Fix: Blank the member too, so each task sums a provider's unrepeated lines into one row before that shuffle. Results are unchanged, and there is still one scan and no broadcast.
Effect: at 1 GB of input CPU 644 -> 401 s, shuffle 3.20 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 973 -> 805 MB; at 6 GB of input CPU 2872 -> 1762 s, shuffle 20.88 -> 14.59 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 574 -> 392 s, shuffle 2.98 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 940 -> 772 MB.

@@ -59,7 +59,9 @@ def _code_roles(rules: DataFrame) -> DataFrame:
 
 def repeated_billing(claims: DataFrame) -> DataFrame:
     """Providers who were paid more than once for the same procedure and amount within a visit."""
-    day_if_extra = "if(extra > 0, treatment_date, NULL)"
+    # A distinct count shuffles every combination of its arguments, even those that hold a null.
+    # With both null, a provider's lines that were paid only once become one row per task.
+    visit_if_extra = "if(extra > 0, member_id, NULL), if(extra > 0, treatment_date, NULL)"
     return (
         complete(claims, *VISIT, "procedure_code")
         .where("paid_amt > 0")
@@ -69,7 +71,7 @@ def repeated_billing(claims: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(extra) AS n_extra"),
             total(F.expr("if(extra > 0, extra * paid_amt, NULL)")).alias("extra_paid"),
-            F.expr(f"count(DISTINCT member_id, {day_if_extra}) AS n_visits"),
+            F.expr(f"count(DISTINCT {visit_if_extra}) AS n_visits"),
             F.expr("sum(extra) / sum(extra + 1) AS extra_share"),
         )
         .where("n_extra > 0")

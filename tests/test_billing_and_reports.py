@@ -1,16 +1,47 @@
 import datetime as dt
 
 from claimsieve.billing.cycles import billing_due_date, next_batch_date
-from claimsieve.billing.violations import code_rule_violations
+from claimsieve.billing.violations import code_rule_violations, repeated_billing
 from claimsieve.reports import estimates, queries
 from claimsieve.reports.activity import weekly_payments, working_calendar
-from tests.support import assert_rows, claims_of, day, duck, line, money, rows_of, table
+from tests.support import assert_rows, claims_of, configured, day, duck, line, money, rows_of, table
 
 
 def close_enough(estimate, exact):
     return abs(estimate - exact) <= max(0.03 * exact, 1)
 
 
+def shuffled_rows(df):
+    """How many rows each shuffle of a query without joins writes, from the scan onwards."""
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df.collect()
+    step, written = df._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        if step.nodeName() == "Exchange":
+            written.insert(0, step.longMetric("shuffleRecordsWritten").value())
+        step = step.children().head()
+    return written
+
+
+def test_lines_that_were_paid_once_are_shuffled_only_once(spark):
+    lines = [line(member=member) for member in range(1000)]
+    repeats = repeated_billing(claims_of(spark, [*lines, line()]))
+    _, *later = shuffled_rows(repeats)
+    assert 0 < sum(later) < 50
+    assert_rows(repeats, [(1, 1, 10, 1, 1 / 1001)])
+
+
+def test_repeats_count_each_visit_once_and_leave_out_incomplete_lines(spark):
+    # Damaged lines, made up for the test.
+    unused = [line(None), line(member=None), line(code=None), line(treated=None)]
+    unused += [line(paid=paid) for paid in (None, 0, -10)]
+    twice = [line(), line(code=""), line(paid=11), line(member=2), line(treated="2016-05-02")]
+    once = [line(code="a1"), line(member=3), line(2)]
+    repeats = repeated_billing(claims_of(spark, (unused + twice) * 2 + once))
+    assert_rows(repeats, [(1, 5, 51, 3, 5 / 12)])
+    assert_rows(repeated_billing(claims_of(spark, [])), [])
+
+
 def test_the_next_batch_is_strictly_after_the_treatment(spark):
     days = ["2016-06-01", "2016-03-01", "2016-03-01", None]
     batches = table(spark, "billing_batches", [(1, day(text)) for text in days])
